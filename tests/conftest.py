@@ -5,18 +5,18 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward_shop
+from tests.support import write_tables
 from tillwise.operators.joins import BROADCAST_ROWS_SETTING
 from tillwise.session import create_session
 from tillwise.sources.folders import Folder
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a time zone with daylight saving, as no result may depend on the zone."""
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = create_session("local[*]", {**settings, "spark.driver.memory": "8g"})
+    session = create_session("local[*]", {**settings, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -41,6 +41,16 @@ def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_shop.tables())
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))

@@ -1,0 +1,13 @@
+"""Control over how often Spark evaluates an expression."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like ``withColumn``, for an expression such as a parse whose parts are later filtered on.
+
+    Spark would copy the whole expression into each condition that it pushes down. It pushes none through a
+    generator, and exploding an array of one element is a generator that changes nothing.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))

@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ def divided(vector: Column, divisor: Column) -> Column:
     return F.transform(vector, lambda entry: F.coalesce(F.try_divide(entry.cast("double"), divisor), F.lit(0.0)))
 
 
-def matrix_literal(rows: list[list[float]]) -> Column:
-    """A table of numbers as one constant.
+def array_literal(numbers: np.ndarray) -> Column:
+    """A vector or matrix as one constant.
 
     It enters the generated code as data, so a loop that changes only the numbers compiles its query once.
     """
-    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), f"{'array<' * numbers.ndim}double{'>' * numbers.ndim}")

@@ -14,11 +14,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.vectors import matrix_literal
+from tillwise.functions.vectors import array_literal
 from tillwise.session import task_count
 from tillwise.sources.folders import materialize
 
-BINS = 1024
+BINS = 256
 CELLS_PER_TASK = (50_000, 5_000_000)
 
 
@@ -86,9 +86,8 @@ def _binned_cells(training: DataFrame) -> tuple[DataFrame, list[list[float]]]:
 
 
 def _weighted_histogram(cells: DataFrame, margins: np.ndarray) -> np.ndarray:
-    """Total boosting weight by feature, bin and label. ``margins`` holds each bin's net support for label 1."""
-    table = matrix_literal(margins.tolist())
-    margin = sum(table[feature][F.col("bins")[feature]] for feature in range(len(margins)))
+    """Each feature's shares of boosting weight by bin and label. ``margins`` is each bin's net support for label 1."""
+    margin = sum(array_literal(table)[F.col("bins")[feature]] for feature, table in enumerate(margins))
     weight = F.col("count") * F.exp(margin * (1 - 2 * F.col("label")))
     totals = (
         cells.select("label", "bins", weight.alias("weight"))
@@ -99,8 +98,8 @@ def _weighted_histogram(cells: DataFrame, margins: np.ndarray) -> np.ndarray:
     )
     *places, weights = (column.to_numpy() for column in totals.columns)
     histogram = np.zeros((*margins.shape, 2))
-    histogram[tuple(places)] = weights / weights.sum()
-    return histogram
+    histogram[tuple(places)] = weights
+    return histogram / histogram[0].sum()
 
 
 def _best_split(histogram: np.ndarray) -> tuple[int, int, int, int, float]:

@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import draw
 from tillwise.operators.churn.adaboost import train_adaboost
 from tillwise.session import concurrently, task_count
 from tillwise.sources.folders import materialize
@@ -24,7 +25,9 @@ from tillwise.sources.tables import union_all
 SEED = 0
 EXAMPLES_PER_TASK = (20_000, 2_000_000)
 # Candidate split points per feature in an ensemble of trees.
-ENSEMBLE_BINS = 64
+ENSEMBLE_BINS = 32
+# A forest's trees each draw their own sample, so equal examples stay in several lots that are drawn apart.
+BOOTSTRAP_LOTS = 8
 
 
 class Classifier(Protocol):
@@ -55,12 +58,12 @@ def train_logistic(training: DataFrame, inverse_strength: float = 1.0) -> MllibC
     """Minimise the summed log loss times ``inverse_strength`` plus half the squared weights."""
     penalty = 1 / (inverse_strength * max(training.count(), 1))
     estimator = LogisticRegression(regParam=penalty, standardization=False, tol=1e-8, maxIter=200)
-    return _fit_merged(estimator, training)
+    return _fit(estimator, training)
 
 
 def train_decision_tree(training: DataFrame, depth: int = 30, bins: int = 1024) -> MllibClassifier:
     """One Gini tree, as deep as MLlib allows and with bins fine enough to single out a category or brand."""
-    return _fit_merged(DecisionTreeClassifier(maxDepth=depth, maxBins=bins, seed=SEED), training)
+    return _fit(DecisionTreeClassifier(maxDepth=depth, maxBins=bins, seed=SEED), training)
 
 
 def train_boosted_trees(
@@ -68,20 +71,17 @@ def train_boosted_trees(
 ) -> MllibClassifier:
     """Gradient-boosted trees with logistic loss."""
     estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=ENSEMBLE_BINS, seed=SEED)
-    return _fit_merged(estimator, training)
+    return _fit(estimator, training)
 
 
 def train_forest(
     training: DataFrame, trees: int = 100, depth: int = 8, features_per_split: str = "sqrt"
 ) -> MllibClassifier:
-    """A random forest of Gini trees. Equal examples are not merged, as each tree draws its own sample of them."""
+    """A random forest of Gini trees."""
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy=features_per_split, maxBins=ENSEMBLE_BINS, seed=SEED
     )
-    size = training.count()
-    tasks = task_count(training.sparkSession, size * max(1, trees // 10), *EXAMPLES_PER_TASK)
-    # The draws follow the order of rows, so that order is fixed: a rerun or a retried task draws the same.
-    return _fit(estimator, training.repartition(tasks, "key").sortWithinPartitions("key"), size)
+    return _fit(estimator, training, lots=BOOTSTRAP_LOTS)
 
 
 TRAINERS: dict[str, Trainer] = {
@@ -137,19 +137,17 @@ def compare(examples: DataFrame, trainers: Mapping[str, Trainer] = TRAINERS) ->
     return union_all(*concurrently(examples.sparkSession, [partial(trial, name) for name in trainers]))
 
 
-def _fit_merged(estimator: Estimator, training: DataFrame) -> MllibClassifier:
-    """Fit to the distinct examples, weighted by their copies. Events repeat few combinations of features."""
-    merged = materialize(training.groupBy("features", "label").agg(F.count("*").cast("double").alias("copies")))
+def _fit(estimator: Estimator, training: DataFrame, lots: int = 1) -> MllibClassifier:
+    """Fit to equal examples merged into at most ``lots`` weighted rows. Events repeat few combinations of features."""
+    merged = training.groupBy("features", "label", draw(lots, SEED, "key").alias("lot"))
+    merged = materialize(merged.agg(F.count("*").cast("double").alias("copies")))
     size = merged.count()
-    tasks = task_count(training.sparkSession, size, *EXAMPLES_PER_TASK)
-    ordered = merged.repartition(tasks, "features").sortWithinPartitions("features", "label")
-    return _fit(estimator.setWeightCol("copies"), ordered, size)
-
-
-def _fit(estimator: Estimator, rows: DataFrame, size: int) -> MllibClassifier:
     if not size:
         return MllibClassifier(None)
+    tasks = task_count(training.sparkSession, size, *EXAMPLES_PER_TASK)
+    # MLlib's random draws follow the order of rows. With that fixed, a rerun or a retried task draws the same.
+    ordered = merged.repartition(tasks, "features").sortWithinPartitions("features", "label", "lot")
     # Declaring two classes saves a pass and keeps the model two-sided if one label is missing.
-    labelled = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    labelled = ordered.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     vectors = labelled.withColumn("vector", array_to_vector("features"))
-    return MllibClassifier(estimator.setFeaturesCol("vector").fit(vectors))
+    return MllibClassifier(estimator.setFeaturesCol("vector").setWeightCol("copies").fit(vectors))

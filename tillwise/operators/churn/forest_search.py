@@ -127,11 +127,14 @@ def train_small_forests(training: DataFrame, settings: Sequence[ForestSettings])
     if example is None:
         return [SmallForest([]) for _ in settings]
     per_split = {setting: setting.features_per_split(len(example["features"])) for setting in settings}
-    grown = {}
-    for features in set(per_split.values()):
+
+    def grow(features: int) -> list[Tree]:
         sharing = [setting for setting in settings if per_split[setting] == features]
         depth = max(min(setting.max_depth, setting.max_leaves - 1) for setting in sharing)
-        grown[features] = _grow(training, max(setting.trees for setting in sharing), depth, features)
+        return _grow(training, max(setting.trees for setting in sharing), depth, features)
+
+    kinds = sorted(set(per_split.values()))
+    grown = dict(zip(kinds, concurrently(training.sparkSession, [partial(grow, kind) for kind in kinds]), strict=True))
     return [
         SmallForest([cut_down(tree, depth, leaves) for tree in grown[features][:trees]])
         for (trees, _, depth, leaves), features in per_split.items()
@@ -180,7 +183,7 @@ def _grow(training: DataFrame, trees: int, depth: int, features_per_split: int)
 
 
 def _accuracies(forests: list[SmallForest], examples: DataFrame) -> list[float] | None:
-    """Judge all forests in one pass over the distinct examples."""
+    """Test all forests in one pass over the distinct examples."""
 
     @F.pandas_udf("array<int>")
     def predictions(features: pd.Series) -> pd.Series:

@@ -17,6 +17,7 @@ from tillwise.functions.numbers import clamp, ratio_or_numerator
 from tillwise.operators.cleaning import limit_carts
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.quantiles import discrete_quantiles, sketched_quantiles
+from tillwise.session import concurrently
 from tillwise.sources.folders import materialize
 
 # Each conversion rate with the counts that are its numerator and divisor.
@@ -213,7 +214,9 @@ class Catalogue:
     @cached_property
     def signals(self) -> DataFrame:
         """What ranking needs: the smoothed conversion rate and relative price of every product that has both."""
-        joined = self.product_rates.join(self.prices, "product_id")
+        spark = self.listings.sparkSession
+        prices, _ = concurrently(spark, [lambda: self.prices, lambda: self.category_rates])
+        joined = self.product_rates.join(prices, "product_id")
         return materialize(joined.select("product_id", "purchase_per_view", "relative_price"))
 
     def smoothed_products(self) -> DataFrame:

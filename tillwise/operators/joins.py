@@ -1,5 +1,7 @@
 """Joining lookup tables onto rows whose keys are very unevenly spread."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,25 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys_like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    keys_like: DataFrame | None = None,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Inner, left or left-semi join that does not send all rows of a hot key to one task.
 
     ``lookup`` has narrow rows and few of them per key. It is counted first, so it should be a stored or
     materialized table. A small one is broadcast. For a large one, a bounded sketch finds the hot keys of
     ``rows``; those are spread over ``SALTS`` tasks, each with its own copy of the matching lookup rows.
-    Where ``rows`` is costly to compute twice, ``keys_like`` names a cheaper table with the same hot keys.
+
+    Two hints save a pass: ``keys_like`` is a cheaper table with the same hot keys as ``rows``, and ``at_most``
+    a known bound on the rows of ``lookup``.
     """
-    if lookup.count() <= broadcast_rows(rows.sparkSession):
+    limit = broadcast_rows(rows.sparkSession)
+    if at_most <= limit or lookup.count() <= limit:
         return rows.join(F.broadcast(lookup), key, how)
 
     fingerprint = F.xxhash64(key)

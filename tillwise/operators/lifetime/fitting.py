@@ -12,11 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.vectors import matrix_literal
+from tillwise.functions.vectors import array_literal
+from tillwise.session import task_count
 
 log = logging.getLogger(__name__)
 
 PENALIZER = 0.01
+BUYERS_PER_TASK = (10_000, 2_000_000)
 MOST_PASSES = 200
 GRADIENT_TOLERANCE = 1e-10
 # The search moves in the logarithms of the parameters, which keeps them positive. These are lengths there.
@@ -85,13 +87,14 @@ def fit_likelihood(family: type[Model], buyers: DataFrame, penalizer: float = PE
     if not order_counts.any():
         return Fit(family, size)
 
+    buyers = buyers.coalesce(task_count(buyers.sparkSession, size, *BUYERS_PER_TASK))
     dimensions = len(fields(family))
     terms = family.buyer_terms(*[F.col("point")[index] for index in range(dimensions)])
     mean_terms = F.array(*[F.avg(term) for term in terms])
 
     def evaluate(log_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         points = np.exp(log_points)
-        probed = buyers.select("*", F.posexplode(matrix_literal(points.tolist())).alias("probe", "point"))
+        probed = buyers.select("*", F.posexplode(array_literal(points)).alias("probe", "point"))
         means = np.array([row[1] for row in sorted(probed.groupBy("probe").agg(mean_terms).collect())])
         means += [[(term * weights).sum() / size for term in family.count_terms(order_counts, *at)] for at in points]
         losses = penalizer * (points**2).sum(axis=1) - means[:, 0]

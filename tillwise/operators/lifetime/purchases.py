@@ -36,21 +36,26 @@ class PurchaseModel:
         leading 1 they all hold the factor (a-1)/c, which cancels against the c/(a-1) in front.
         """
         r, alpha, a, b = astuple(self)
-        c = (F.col("repeat_orders") - 1) + (a + b)
-        z = days / (alpha + F.col("age_days") + days)
-        log_rest = F.log1p(-z)
-
-        def add_term(state: Column, n: Column) -> Column:
-            term = state["term"] * z * (n + (a + b - 1 - r)) * ((n - 1) + a) / ((c + n) * (n + 1))
-            return F.struct(term.alias("term"), (state["total"] + term).alias("total"))
-
-        # Terms fall like z^n after growing at most like n^(a+r). This many leave nothing that a double could hold.
-        length = F.ceil((36 + 4 * (a + r)) / -F.log(z))
-        first = (a + b - 1 - r) * z
-        start = F.struct(first.alias("term"), first.alias("total"))
-        series = F.aggregate(F.sequence(F.lit(1), length), start, add_term)["total"]
-        leading = -log_rest if a == 1 else F.expm1((a - 1) * log_rest) / (1 - a)
-        return self.probability_alive() * (c * leading - F.exp((a - 1) * log_rest) * series)
+
+        def if_alive(buyer: Column) -> Column:
+            c, z = buyer["c"], buyer["z"]
+            # Terms fall like z^n after growing at most like n^(a+r). Those beyond this many vanish in a double.
+            length = F.ceil((36 + 4 * (a + r)) / -F.log(z))
+            backwards = F.sequence(length - 1, F.lit(0), F.lit(-1)).cast("array<double>")
+            nested = F.aggregate(
+                backwards,
+                F.lit(1.0),
+                lambda rest, n: 1.0 + rest * z * (n + (a + b - r)) * (n + a) / ((n + 1.0 + c) * (n + 2.0)),
+            )
+            log_rest = F.log1p(-z)
+            leading = -log_rest if a == 1 else F.expm1((a - 1) * log_rest) / (1 - a)
+            return c * leading - F.exp((a - 1) * log_rest) * (a + b - 1 - r) * z * nested
+
+        # Handing c and z in as an argument has them computed once per buyer, not once per term.
+        arguments = F.struct(
+            ((F.col("repeat_orders") - 1) + (a + b)).alias("c"), (days / (alpha + F.col("age_days") + days)).alias("z")
+        )
+        return self.probability_alive() * F.transform(F.array(arguments), if_alive)[0]
 
     @staticmethod
     def count_terms(x: np.ndarray, r: float, alpha: float, a: float, b: float) -> list[np.ndarray]:

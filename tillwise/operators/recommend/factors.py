@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -39,6 +40,8 @@ class FactorModel:
 
     users: DataFrame
     products: DataFrame
+    # A bound on the rows of either table, where one is known.
+    most_rows: float = math.inf
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
@@ -65,8 +68,8 @@ class FactorModel:
         """Add each pair's rating as ``prediction``, null where the model lacks the user or the product."""
         users = self.users.withColumnRenamed("features", "_user")
         products = self.products.withColumnRenamed("features", "_product")
-        with_users = join_lookup(pairs, users, "user_id", "left")
-        joined = join_lookup(with_users, products, "product_id", "left", keys_like=pairs)
+        with_users = join_lookup(pairs, users, "user_id", "left", at_most=self.most_rows)
+        joined = join_lookup(with_users, products, "product_id", "left", keys_like=pairs, at_most=self.most_rows)
         return joined.select(*pairs.columns, dot(F.col("_user"), F.col("_product")).alias("prediction"))
 
     def stacked(self) -> DataFrame:
@@ -109,11 +112,16 @@ class IdCodes:
         )
 
 
-def fit_coded(coded: DataFrame, settings: FactorSettings, blocks: int) -> FactorModel:
-    """Run non-negative implicit ALS on pairs from ``IdCodes.encode``. No pairs give an empty model."""
-    if coded.isEmpty():
+def fit_coded(coded: DataFrame, size: int, settings: FactorSettings, parallel_fits: int = 1) -> FactorModel:
+    """Run non-negative implicit ALS on ``size`` pairs from ``IdCodes.encode``. No pairs give an empty model.
+
+    Small inputs are cut into fewer blocks when the cores are shared among several ``parallel_fits``.
+    """
+    if not size:
         no_features = F.array().cast("array<float>").alias("features")
         return FactorModel(coded.select("user_id", no_features), coded.select("product_id", no_features))
+    smallest, largest = PAIRS_PER_BLOCK
+    blocks = task_count(coded.sparkSession, size, smallest * parallel_fits, largest)
     fitted = ALS(
         userCol="user_id",
         itemCol="product_id",
@@ -128,15 +136,15 @@ def fit_coded(coded: DataFrame, settings: FactorSettings, blocks: int) -> Factor
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     ).fit(coded)
-    return FactorModel(fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("product_id", "features"))
+    users, products = fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("product_id", "features")
+    return FactorModel(users, products, most_rows=size)
 
 
 def train_factors(pairs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Learn a vector for every user and product in a stored table of pairs with their ``interaction``."""
     codes = IdCodes.of(pairs)
     coded = codes.encode(pairs.select("user_id", "product_id", "interaction"))
-    blocks = task_count(pairs.sparkSession, coded.count(), *PAIRS_PER_BLOCK)
-    return codes.decode(fit_coded(coded, settings, blocks))
+    return codes.decode(fit_coded(coded, coded.count(), settings))
 
 
 def prediction_errors(predicted: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ from tillwise.sources.folders import materialize
 # The fewest scores that justify another task, and the most that one task should compute.
 SCORES_PER_TASK = (1_000_000, 20_000_000_000)
 # Scores that are held at a time; small enough to stay in the processor's cache.
-SCORES_PER_STEP = 1 << 18
+SCORES_PER_STEP = 1 << 17
+# Shortlisted pairs that are gathered before they are ordered and passed on.
+PAIRS_PER_BATCH = 8192
 
 
 @dataclass(frozen=True)
@@ -188,29 +190,39 @@ def _item_arrays(items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _matches(
     batch: pa.RecordBatch, item_ids: np.ndarray, items: np.ndarray, goal: Goal, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Shortlist by a fast matrix product, then order the shortlist by its exact values."""
-    if not len(item_ids):
-        return
+    """Order each query's shortlist by the exact values and keep its head."""
     query_ids, queries = batch["query_id"].to_numpy(), _matrix(batch["vector"])
     carried = batch.select(schema.names[:-3])
-    wanted = min(goal.count + goal.skips_own_id, len(item_ids))
-    step = max(16, SCORES_PER_STEP // len(item_ids))
-    for start in range(0, len(queries), step):
-        part = queries[start : start + step]
-        scores = part @ items
-        last_place = np.partition(scores, -wanted, axis=1)[:, -wanted]
-        shortlisted = scores >= (last_place - goal.tolerance(last_place))[:, None]
-        # An all-zero query ties with every item, and the lowest ids win.
-        shortlisted[~part.any(axis=1), wanted:] = False
-        rows, columns = np.divmod(np.flatnonzero(shortlisted), len(item_ids))
-        rows += start
+    for rows, columns in _shortlists(queries, items, goal):
         if goal.skips_own_id:
             others = query_ids[rows] != item_ids[columns]
             rows, columns = rows[others], columns[others]
-
         values = goal.measure(queries[rows], items.T[columns])
         positions = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
         placed = positions <= goal.count
         best = np.lexsort((goal.sign * values, rows))[placed]
         found = [positions[placed].astype(np.int32), item_ids[columns[best]], values[best]]
         yield pa.RecordBatch.from_arrays([*carried.take(rows[best]).columns, *map(pa.array, found)], schema=schema)
+
+
+def _shortlists(queries: np.ndarray, items: np.ndarray, goal: Goal) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The query and item indexes, in ascending order, of the pairs that a matrix product cannot rule out."""
+    size = items.shape[1]
+    wanted = min(goal.count + goal.skips_own_id, size)
+    if not wanted:
+        return
+    step, groups = max(16, SCORES_PER_STEP // size), min(size, max(256, 4 * wanted))
+    gathered = []
+    for start in range(0, len(queries), step):
+        part = queries[start : start + step]
+        scores = part @ items
+        # The k-th best among the winners of groups of items is a floor for the k-th best item, and cheaper to find.
+        group_best = scores[:, : size - size % groups].reshape(len(part), -1, groups).max(axis=1)
+        floor = np.partition(group_best, -wanted, axis=1)[:, -wanted]
+        shortlisted = scores >= (floor - goal.tolerance(floor))[:, None]
+        # An all-zero query ties with every item, and the lowest ids win.
+        shortlisted[~part.any(axis=1), wanted:] = False
+        gathered.append(np.flatnonzero(shortlisted) + start * size)
+        if sum(map(len, gathered)) >= PAIRS_PER_BATCH or start + step >= len(queries):
+            yield np.divmod(np.concatenate(gathered), size)
+            gathered = []

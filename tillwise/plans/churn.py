@@ -33,7 +33,8 @@ def churn_comparison_job(
 ) -> DataFrame:
     """Clean and encode the labelled events, then compare the test accuracy of six classifiers on one split."""
     folder = job_folder(spark, output_dir)
-    comparison = classifiers.compare(features.event_examples(churn_rows_cleaning(spark, data_dir, folder.path, csv_files)))
+    cleaned = churn_rows_cleaning(spark, data_dir, folder.path, csv_files)
+    comparison = classifiers.compare(features.event_examples(cleaned))
     folder.report_table("accuracy", comparison)
     return comparison
 

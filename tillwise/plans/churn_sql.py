@@ -38,7 +38,8 @@ SELECT user_id,
     count(*) FILTER (event_type = 'purchase') AS purchases,
     count(DISTINCT user_session) AS sessions,
     coalesce(sum(price) FILTER (event_type = 'purchase'), 0) AS spent,
-    (epoch_us(TIMESTAMP '2019-11-01') - epoch_us(max(event_time) FILTER (event_type = 'purchase'))) / 86400e6 AS recency,
+    (epoch_us(TIMESTAMP '2019-11-01') - epoch_us(max(event_time) FILTER (event_type = 'purchase')))
+        / 86400e6 AS recency,
     (user_id NOT IN (
         SELECT user_id FROM shop_events
         WHERE event_type = 'purchase' AND event_time >= TIMESTAMP '2019-11-01' AND event_time < TIMESTAMP '2019-12-01'

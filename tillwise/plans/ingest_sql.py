@@ -1,6 +1,6 @@
 """The results of ``ingest`` in DuckDB's SQL."""
 
-JUDGED_LINES = r"""
+_CHECKED_LINES = r"""
 split_lines AS (
     SELECT *,
         CASE WHEN regexp_full_match(line_text, '("([^"]|"")*"|[^,"]*)(,("([^"]|"")*"|[^,"]*)){8}') THEN [
@@ -27,7 +27,7 @@ typed_lines AS (
         'user_session'
     ]
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT *,
         CASE
             WHEN f IS NULL THEN 'field_count'
@@ -40,13 +40,13 @@ judged_lines AS (
 )"""
 
 ACCEPTED_LOG_EVENTS = f"""
-WITH {JUDGED_LINES}
+WITH {_CHECKED_LINES}
 SELECT line_id, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session,
     event_time::DATE AS event_date
-FROM judged_lines WHERE reason IS NULL
+FROM checked_lines WHERE reason IS NULL
 """
 
 BROKEN_LOG_LINES = f"""
-WITH {JUDGED_LINES}
-SELECT line_id, file_name, line_text, reason FROM judged_lines WHERE reason IS NOT NULL
+WITH {_CHECKED_LINES}
+SELECT line_id, file_name, line_text, reason FROM checked_lines WHERE reason IS NOT NULL
 """

@@ -53,10 +53,11 @@ def recommender_grid_search(spark: SparkSession, data_dir: str, output_dir: str
     best = tuning.best_settings(errors)
     model = train_factors(pairs, best).save(folder / "models")
     folder.report("best_model", asdict(best) | prediction_errors(model.predict(pairs)).first().asDict())
+    settings = {"factor_rank": "int", "regularisation": "double", "alpha": "double"}
     return small_table(
         spark,
         [(each.factor_rank, each.regularisation, each.alpha, rmse, each == best) for each, rmse in errors.items()],
-        {"factor_rank": "int", "regularisation": "double", "alpha": "double", "cv_rmse": "double", "is_best": "boolean"},
+        {**settings, "cv_rmse": "double", "is_best": "boolean"},
     )
 
 

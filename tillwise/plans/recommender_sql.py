@@ -66,7 +66,8 @@ FROM (SELECT *, features::DOUBLE[] AS vector, sqrt(list_dot_product(vector, vect
 SIMILAR_PRODUCTS_EXACT = f"""
 WITH directions AS (SELECT * FROM ({PRODUCT_UNIT_VECTORS}) WHERE norm > 0)
 SELECT anchor_id,
-    (row_number() OVER (PARTITION BY anchor_id ORDER BY product_id <> anchor_id, distance, product_id))::INT AS position,
+    (row_number() OVER (PARTITION BY anchor_id ORDER BY product_id <> anchor_id, distance, product_id))::INT
+        AS position,
     product_id, distance
 FROM (
     SELECT anchor.product_id AS anchor_id, other.product_id,

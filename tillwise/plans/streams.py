@@ -145,7 +145,8 @@ def recommender_live_retraining(
     """
     folder = job_folder(spark, output_dir)
     serving = ServingTable(folder / "serving")
-    retraining, live = Retraining(folder / "retraining", serving), LiveRecommendations(folder / "recommendations", serving)
+    retraining = Retraining(folder / "retraining", serving)
+    live = LiveRecommendations(folder / "recommendations", serving)
     retraining.seed(read_table(spark, data_dir, "shop_events"))
     replay = Replay(read_table(spark, data_dir, "change_messages"), folder / "input", parts)
     answering = live.start(replay.stream(), interval="200 milliseconds")

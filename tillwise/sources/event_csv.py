@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.plumbing import computed_once
 from tillwise.operators.joins import join_lookup
 from tillwise.sources.folders import Folder, materialize
 from tillwise.sources.schemas import EVENT, TABLES, ddl
@@ -49,9 +50,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     text = F.from_csv(line, ddl(dict.fromkeys(EVENT, "string")), {"escape": '"'})
-    # Filters are not pushed through a generator, so each line is split and typed only once.
-    split = lines.where(~line.rlike(_HEADER)).withColumn("text", F.explode(F.array(F.when(line.rlike(_RECORD), text))))
-    typed = split.select("*", F.inline(F.array(F.struct(*[_typed(column).alias(column) for column in EVENT]))))
+    split = computed_once(lines.where(~line.rlike(_HEADER)), "text", F.when(line.rlike(_RECORD), text))
+    event = F.struct(*[_typed(column).alias(column) for column in EVENT])
+    typed = computed_once(split, "event", event).select(*split.columns, "event.*")
 
     def unreadable(column: str) -> Column:
         return _text(column).isNotNull() & F.isnull(column)

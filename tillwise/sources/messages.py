@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.plumbing import computed_once
 from tillwise.functions.times import EPOCH, MICROS_PER_DAY
-from tillwise.sources.schemas import PAYLOAD
+from tillwise.sources.schemas import PAYLOAD, ddl
 
 RECOMMENDATION_MESSAGE = "user_id bigint, recommendations array<struct<product_id: bigint, rating: double>>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|\"-?Infinity\")\z)"
 
 # Times outside the years 1 to 9999 count as unreadable, so that one absurd value cannot stop a stream.
 _FIRST_DAY, _LAST_DAY = (date.min - EPOCH).days, (date.max - EPOCH).days
@@ -27,17 +29,15 @@ def decode_changes(messages: DataFrame, fields: Sequence[str] = tuple(PAYLOAD))
     ``payload`` is null unless the body is valid JSON with an object under that name. A field that is absent
     or of the wrong JSON type is null and leaves the others alone.
     """
-    # Spark would turn any JSON value into a string, so text fields are read as variants and checked.
-    members = ", ".join(f"{name}: {PAYLOAD[name].replace('string', 'variant')}" for name in fields)
     # Spark ignores what follows the first JSON value. Only a body that is whole and alone leads to this marker.
     framed = F.concat(F.lit("["), "body", F.lit(',{"end":true}]'))
-    parsed = F.from_json(framed, f"array<struct<payload: struct<{members}>, end: boolean>>", _STRICT_JSON)
-    # Filters are not pushed through a generator, so each body is parsed once however it is used later.
-    with_parts = messages.withColumn("_parts", F.explode(F.array(parsed)))
-    whole = (F.array_size("_parts") == 2) & F.get("_parts", 1)["end"]
-    with_raw = with_parts.withColumn("_raw", F.explode(F.array(F.when(whole, F.get("_parts", 0)["payload"]))))
-    payload = F.when(F.isnotnull("_raw"), F.struct(*[_checked(name).alias(name) for name in fields]))
-    return with_raw.select(*messages.columns, F.explode(F.array(payload)).alias("payload"))
+    layout = f"array<struct<payload: struct<{ddl({name: PAYLOAD[name] for name in fields})}>, end: boolean>>"
+    parsed = computed_once(messages, "_parts", F.from_json(framed, layout, _STRICT_JSON))
+
+    raw = F.get("_parts", 0)["payload"]
+    readable = (F.array_size("_parts") == 2) & F.get("_parts", 1)["end"] & raw.isNotNull()
+    payload = F.when(readable, F.struct(*[_checked(name, raw[name]).alias(name) for name in fields]))
+    return computed_once(parsed, "payload", payload).drop("_parts")
 
 
 def encode_recommendations(answers: DataFrame) -> DataFrame:
@@ -51,10 +51,13 @@ def decode_recommendations(messages: DataFrame) -> DataFrame:
     return messages.select("*", F.inline(F.array(F.from_json("body", RECOMMENDATION_MESSAGE)))).drop("body")
 
 
-def _checked(name: str) -> Column:
-    value = F.col("_raw")[name]
+def _checked(name: str, value: Column) -> Column:
     if PAYLOAD[name] == "string":
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        # Spark reads any JSON value into a string. Where the text leaves doubt, a second look tells its type.
+        original = F.from_json("body", f"payload struct<{name}: variant>")["payload"][name]
+        return F.when(~value.rlike(_OTHER_JSON_VALUE), value).when(
+            value.isNotNull() & (F.schema_of_variant(original) == "STRING"), value
+        )
     if name in _READABLE_RANGES:
         return F.when(value.between(*_READABLE_RANGES[name]), value)
     return value

@@ -49,7 +49,9 @@ class DashboardFeed(MessageService):
     columns: ClassVar[Mapping[str, str]]
     spellings: ClassVar[Mapping[str, str]]
 
-    def __init__(self, folder: Folder, receiver: Receiver | None = None, policy: DeliveryPolicy = DEFAULT_POLICY) -> None:
+    def __init__(
+        self, folder: Folder, receiver: Receiver | None = None, policy: DeliveryPolicy = DEFAULT_POLICY
+    ) -> None:
         super().__init__(folder)
         self.failures = AppendTable(folder / "failures")
         self.inbox = (folder / "inbox").create()
@@ -106,8 +108,8 @@ class DashboardFeed(MessageService):
     def delivered(self) -> DataFrame:
         """The rows that have reached the ``inbox``, each once."""
         layout = {self.spellings.get(column, column): data_type for column, data_type in self.columns.items()}
-        files = self.folder.spark.read.json(self.inbox.path, f"offsets array<bigint>, rows array<struct<{ddl(layout)}>>")
-        pairs = files.select(F.inline(F.arrays_zip("offsets", "rows")))
+        schema = f"offsets array<bigint>, rows array<struct<{ddl(layout)}>>"
+        pairs = self.folder.spark.read.json(self.inbox.path, schema).select(F.inline(F.arrays_zip("offsets", "rows")))
         return pairs.select("offsets", "rows.*").toDF("msg_offset", *self.columns).distinct()
 
 

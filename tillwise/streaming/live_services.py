@@ -1,8 +1,6 @@
-"""Running the shop's four live services together."""
+"""Running the shop's live services together."""
 
 import logging
-import threading
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from tillwise.sources.streams import KafkaTopic
 from tillwise.sources.tables import union_all
 from tillwise.streaming.dashboards import RecommendationFeed, TransactionFeed
 from tillwise.streaming.receivers import Receiver
-from tillwise.streaming.recommendations import LiveRecommendations, ServingTable
+from tillwise.streaming.recommendations import LiveRecommendations, Retraining, ServingTable
 from tillwise.streaming.service import Service
 from tillwise.streaming.star import StarLoader
 
@@ -21,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 class LiveServices:
-    """The star schema loader, live recommendations and two dashboard feeds.
+    """The star schema loader, live recommendations, two dashboard feeds and, if given, the ``retraining``.
 
     Each is a streaming query with its own position, so one that fails or lags does not hold up the others.
     """
@@ -30,15 +28,18 @@ class LiveServices:
         self,
         folder: Folder,
         serving: ServingTable,
+        *,
         transaction_receiver: Receiver | None = None,
         recommendation_receiver: Receiver | None = None,
         recommendation_topic: KafkaTopic | None = None,
+        retraining: Retraining | None = None,
     ) -> None:
         self.folder = folder
         self.star = StarLoader(folder / "star")
         self.recommendations = LiveRecommendations(folder / "recommendations", serving, recommendation_topic)
         self.transaction_feed = TransactionFeed(folder / "transaction_feed", transaction_receiver)
         self.recommendation_feed = RecommendationFeed(folder / "recommendation_feed", recommendation_receiver)
+        self.retraining = retraining
 
     def run(self, changes: DataFrame, interval: str | None = None) -> dict[str, str]:
         """Run all services until each has ended, and return the error of every one that failed.
@@ -46,9 +47,8 @@ class LiveServices:
         Without an ``interval`` they end when they have caught up. A failure is reported when it happens.
         """
         failures: dict[str, str] = {}
-        answered = threading.Event()
 
-        def supervise(name: str, service: Service, stream: DataFrame) -> None:
+        def supervise(name: str, service: Service, stream: DataFrame = changes) -> None:
             try:
                 service.start(stream, interval).awaitTermination()
             except Exception as error:
@@ -56,21 +56,25 @@ class LiveServices:
                 failures[name] = str(error)
                 self.folder.report(f"failure_of_{name}", {"service": name, "error": str(error)})
 
-        def answer() -> None:
-            try:
-                supervise("recommendations", self.recommendations, changes)
-            finally:
-                answered.set()
-
         def pass_answers_on() -> None:
-            # A feed that ends when it has caught up must not do so before its input is complete.
-            if interval is None:
-                answered.wait()
             supervise("recommendation_feed", self.recommendation_feed, self.recommendations.output_stream())
 
-        load_star = partial(supervise, "star", self.star, changes)
-        feed_transactions = partial(supervise, "transaction_feed", self.transaction_feed, changes)
-        concurrently(self.folder.spark, [load_star, feed_transactions, answer, pass_answers_on])
+        def answer() -> None:
+            supervise("recommendations", self.recommendations)
+            # A feed that ends when it has caught up can start only now that its input is complete.
+            if not interval:
+                pass_answers_on()
+
+        running = [
+            lambda: supervise("star", self.star),
+            lambda: supervise("transaction_feed", self.transaction_feed),
+            answer,
+        ]
+        if interval:
+            running.append(pass_answers_on)
+        if self.retraining:
+            running.append(lambda: supervise("retraining", self.retraining))
+        concurrently(self.folder.spark, running)
         return failures
 
     def output_counts(self) -> DataFrame:
