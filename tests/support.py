@@ -1,12 +1,15 @@
 """Building small tables and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -121,6 +124,30 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not differing, f"{len(differing)} rows differ in {floats_last}, such as {differing[0]}"
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def neighbour_recall(found: pd.DataFrame, ids, vectors: np.ndarray, count: int = 49) -> float:
+    """Check lists of other products for true distances and order, and give their mean recall by brute force."""
+    place, wanted, hits = pd.Index(ids), min(count, len(ids) - 1), 0
+    assert not found.duplicated(["anchor_id", "product_id"]).any()
+    assert (found["anchor_id"] != found["product_id"]).all()
+    ordered = found.sort_values(["anchor_id", "distance", "product_id"])
+    assert (ordered["position"] == ordered.groupby("anchor_id").cumcount() + 1).all()
+    assert ordered["position"].max() <= count
+
+    anchors, others = (vectors[place.get_indexer(found[column])] for column in ("anchor_id", "product_id"))
+    np.testing.assert_allclose(found["distance"], np.linalg.norm(anchors - others, axis=1), rtol=0, atol=5.01e-7)
+    for anchor_id, listed in found.groupby("anchor_id")["distance"]:
+        distances = np.sqrt(np.maximum(2 - 2 * (vectors @ vectors[place.get_loc(anchor_id)]), 0))
+        hits += (listed.to_numpy() <= np.partition(distances, wanted)[wanted] + 5.01e-7).sum()
+    return hits / (wanted * len(ids))
+
+
 def _sort_key(row: tuple) -> tuple:
     def part(value):
         if isinstance(value, list | dict):

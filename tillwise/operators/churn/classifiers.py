@@ -40,35 +40,44 @@ class Classifier(Protocol):
 Trainer = Callable[[DataFrame], Classifier]
 
 
+@dataclass(frozen=True)
+class ConstantClassifier:
+    """The ``Classifier`` that is left when the training rows do not show both labels."""
+
+    support: float
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add the same ``score`` to every example."""
+        return examples.withColumn("score", F.lit(self.support))
+
+
 @dataclass(frozen=True)
 class MllibClassifier:
-    """A ``Classifier`` around an MLlib model. Without one, as after training on no rows, it is undecided."""
+    """A ``Classifier`` around an MLlib model."""
 
-    model: Model | None
+    model: Model
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the model's probability of label 1 as ``score``."""
-        if self.model is None:
-            return examples.withColumn("score", F.lit(0.5))
         scored = self.model.transform(examples.withColumn("vector", array_to_vector("features")))
         return scored.select(*examples.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def train_logistic(training: DataFrame, inverse_strength: float = 1.0) -> MllibClassifier:
+def train_logistic(training: DataFrame, inverse_strength: float = 1.0) -> Classifier:
     """Minimise the summed log loss times ``inverse_strength`` plus half the squared weights."""
     penalty = 1 / (inverse_strength * max(training.count(), 1))
     estimator = LogisticRegression(regParam=penalty, standardization=False, tol=1e-8, maxIter=200)
     return _fit(estimator, training)
 
 
-def train_decision_tree(training: DataFrame, depth: int = 30, bins: int = 1024) -> MllibClassifier:
+def train_decision_tree(training: DataFrame, depth: int = 30, bins: int = 1024) -> Classifier:
     """One Gini tree, as deep as MLlib allows and with bins fine enough to single out a category or brand."""
     return _fit(DecisionTreeClassifier(maxDepth=depth, maxBins=bins, seed=SEED), training)
 
 
 def train_boosted_trees(
     training: DataFrame, trees: int = 20, depth: int = 5, learning_rate: float = 0.3
-) -> MllibClassifier:
+) -> Classifier:
     """Gradient-boosted trees with logistic loss."""
     estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=ENSEMBLE_BINS, seed=SEED)
     return _fit(estimator, training)
@@ -76,7 +85,7 @@ def train_boosted_trees(
 
 def train_forest(
     training: DataFrame, trees: int = 100, depth: int = 8, features_per_split: str = "sqrt"
-) -> MllibClassifier:
+) -> Classifier:
     """A random forest of Gini trees."""
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy=features_per_split, maxBins=ENSEMBLE_BINS, seed=SEED
@@ -137,17 +146,17 @@ def compare(examples: DataFrame, trainers: Mapping[str, Trainer] = TRAINERS) ->
     return union_all(*concurrently(examples.sparkSession, [partial(trial, name) for name in trainers]))
 
 
-def _fit(estimator: Estimator, training: DataFrame, lots: int = 1) -> MllibClassifier:
+def _fit(estimator: Estimator, training: DataFrame, lots: int = 1) -> Classifier:
     """Fit to equal examples merged into at most ``lots`` weighted rows. Events repeat few combinations of features."""
     merged = training.groupBy("features", "label", draw(lots, SEED, "key").alias("lot"))
     merged = materialize(merged.agg(F.count("*").cast("double").alias("copies")))
-    size = merged.count()
-    if not size:
-        return MllibClassifier(None)
+    size, lowest, highest = merged.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return ConstantClassifier(float(lowest) if size else 0.5)
     tasks = task_count(training.sparkSession, size, *EXAMPLES_PER_TASK)
     # MLlib's random draws follow the order of rows. With that fixed, a rerun or a retried task draws the same.
     ordered = merged.repartition(tasks, "features").sortWithinPartitions("features", "label", "lot")
-    # Declaring two classes saves a pass and keeps the model two-sided if one label is missing.
+    # Declaring two classes saves MLlib the pass that counts them.
     labelled = ordered.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     vectors = labelled.withColumn("vector", array_to_vector("features"))
     return MllibClassifier(estimator.setFeaturesCol("vector").setWeightCol("copies").fit(vectors))

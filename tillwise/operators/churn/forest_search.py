@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import draw
-from tillwise.operators.churn.classifiers import SEED, train_forest
+from tillwise.operators.churn.classifiers import SEED, ConstantClassifier, train_forest
 from tillwise.session import concurrently
 from tillwise.sources.folders import scratch_folder
 
@@ -36,6 +36,10 @@ MAX_LEAVES = (3, 6, 9)
 DRAWS = 10
 FOLDS = 5
 
+# Node ids, as MLlib saves them.
+ROOT = 0
+NO_CHILD = -1
+
 
 class ForestSettings(NamedTuple):
     """The size of a forest, the features that each split chooses from, and the limits of each tree."""
@@ -54,15 +58,13 @@ class Node(NamedTuple):
     """A tree node. ``support`` is its share of label 1, and ``worth`` the impurity that its split removes."""
 
     support: float
-    worth: float
-    feature: int
-    threshold: float
-    left: int
-    right: int
+    worth: float = 0.0
+    feature: int = 0
+    threshold: float = 0.0
+    left: int = NO_CHILD
+    right: int = NO_CHILD
 
 
-ROOT = 0
-NO_CHILD = -1
 Tree = dict[int, Node]
 
 
@@ -82,8 +84,7 @@ class SmallForest:
             goes_left = features[:, node.feature] <= node.threshold
             return np.where(goes_left, descend(tree, node.left), descend(tree, node.right))
 
-        mean = sum(descend(tree, ROOT) for tree in self.trees) / len(self.trees) if self.trees else 0.5
-        return np.full(len(features), mean)
+        return np.full(len(features), sum(descend(tree, ROOT) for tree in self.trees) / len(self.trees))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``support`` as ``score``."""
@@ -108,7 +109,7 @@ def cut_down(tree: Tree, max_depth: int, max_leaves: int) -> Tree:
 
     def add_leaf(node_id: int, depth: int) -> None:
         node = tree[node_id]
-        kept[node_id] = node._replace(left=NO_CHILD, right=NO_CHILD)
+        kept[node_id] = Node(node.support)
         if node.left != NO_CHILD and depth < max_depth:
             heapq.heappush(open_splits, (-node.worth, node_id, depth))
 
@@ -124,9 +125,8 @@ def cut_down(tree: Tree, max_depth: int, max_leaves: int) -> Tree:
 def train_small_forests(training: DataFrame, settings: Sequence[ForestSettings]) -> list[SmallForest]:
     """One forest per setting, from one MLlib fit per distinct number of features per split."""
     example = training.first()
-    if example is None:
-        return [SmallForest([]) for _ in settings]
-    per_split = {setting: setting.features_per_split(len(example["features"])) for setting in settings}
+    width = len(example["features"]) if example else 1
+    per_split = {setting: setting.features_per_split(width) for setting in settings}
 
     def grow(features: int) -> list[Tree]:
         sharing = [setting for setting in settings if per_split[setting] == features]
@@ -161,9 +161,11 @@ def cross_validate(
 
 def _grow(training: DataFrame, trees: int, depth: int, features_per_split: int) -> list[Tree]:
     """Fit a forest and read its nodes, fewer than ``trees * 2 ** (depth + 1)``, from the saved model."""
-    spark = training.sparkSession
+    spark, fitted = training.sparkSession, train_forest(training, trees, depth, str(features_per_split))
+    if isinstance(fitted, ConstantClassifier):
+        return [{ROOT: Node(fitted.support)}] * trees
     saved = scratch_folder(spark, "forest")
-    train_forest(training, trees, depth, str(features_per_split)).model.write().session(spark).save(saved.path)
+    fitted.model.write().session(spark).save(saved.path)
     nodes = spark.read.parquet((saved / "data").path).select("treeID", "nodeData.*")
     weight = F.col("impurityStats")[0] + F.col("impurityStats")[1]
     table = nodes.select(

@@ -19,8 +19,12 @@ log = logging.getLogger(__name__)
 
 PENALIZER = 0.01
 BUYERS_PER_TASK = (10_000, 2_000_000)
-MOST_PASSES = 200
+MOST_PASSES = 80
 GRADIENT_TOLERANCE = 1e-10
+# Rounding can keep the gradient above that. A fit has also converged if it is this flat and has stopped improving.
+FLAT_GRADIENT = 1e-4
+STALLED_PASSES = 4
+LOSS_NOISE = 1e-10
 # The search moves in the logarithms of the parameters, which keeps them positive. These are lengths there.
 LONGEST_STEP = 1.5
 PROBE_STEP = 1e-5
@@ -111,15 +115,19 @@ def _minimise(
 ) -> tuple[np.ndarray, float, bool, int]:
     """Damped Newton descent. Each pass also probes the gradient along every axis to learn the curvature."""
     probes = np.vstack([np.zeros_like(start), PROBE_STEP * np.eye(len(start))])
-    best, loss, step = start, math.inf, np.zeros_like(start)
+    best, loss, slope, step, stalled = start, math.inf, math.inf, np.zeros_like(start), 0
     for passes in range(1, MOST_PASSES + 1):
         losses, gradients = evaluate(best + step + probes)
-        if not losses[0] <= loss + 1e-11 * (1 + abs(loss)):
+        gain, gradient = loss - losses[0], gradients[0]
+        stalled = 0 if gain > LOSS_NOISE else stalled + 1
+        accepted = gain > -LOSS_NOISE
+        if accepted:
+            best, loss, slope = best + step, float(losses[0]), np.abs(gradient).max()
+        if slope < (FLAT_GRADIENT if stalled >= STALLED_PASSES else GRADIENT_TOLERANCE):
+            return best, loss, True, passes
+        if not accepted:
             step = step / 3
             continue
-        best, loss, gradient = best + step, float(losses[0]), gradients[0]
-        if np.abs(gradient).max() < GRADIENT_TOLERANCE:
-            return best, loss, True, passes
         hessian = (gradients[1:] - gradient) / PROBE_STEP
         curvatures, axes = np.linalg.eigh((hessian + hessian.T) / 2)
         # Absolute curvatures make the step go downhill even where the loss is not convex.

@@ -108,7 +108,7 @@ def exact_matches(queries: DataFrame, items: DataFrame, goal: Goal, tiling: Tili
 
 
 def approximate_neighbours(
-    vectors: DataFrame, goal: ShortestDistances, overlap: int = 12, tiling: Tiling = DEFAULT_TILING
+    vectors: DataFrame, goal: ShortestDistances, tiling: Tiling = DEFAULT_TILING, overlap: int = 12
 ) -> DataFrame:
     """Most of the nearest neighbours of every item in a stored table of unit vectors, with true distances.
 

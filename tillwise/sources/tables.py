@@ -25,13 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_export(spark: SparkSession, paths: str | list[str], name: str) -> DataFrame:
-    """Read one of ``schemas.TABLES`` from clean CSV files with a header, such as the marketing export.
+    """Read one of ``schemas.TABLES`` from clean CSV files with one header, such as the marketing export.
 
     Columns are found by name, in any case and order; an unnamed first column is the ``row_index``.
     A value of the wrong type fails the job. For raw event logs, see ``event_csv``.
     """
-    text = spark.read.csv(paths, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    text = text.withColumnRenamed("_c0", "row_index")
+    text = spark.read.csv(paths, header=True, escape='"', mode="FAILFAST").withColumnRenamed("_c0", "row_index")
     # Exports write a whole-number column that has gaps as 1.0, which only a decimal cast accepts.
     as_number = {"int": "decimal(38,0)", "bigint": "decimal(38,0)"}
     typed = [

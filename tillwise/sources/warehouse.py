@@ -9,7 +9,7 @@ from datetime import date
 from typing import Any, NamedTuple, Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources.folders import Folder, materialize
@@ -103,7 +103,8 @@ class SqlWarehouse:
     def append_segmentation(self, rows: DataFrame, study_date: date) -> bool:
         """Fill a staging table from all tasks, then copy it over in a single statement.
 
-        Spark commits per task, so a direct append could be left half done, or doubled by a retried task.
+        Spark commits per task, so a direct append could be left half done, or doubled by a retried task. The
+        rows are distinct, so copies in the staging table can only stem from a retry and are left behind.
         """
         target = self._name(SEGMENTATION_TABLE)
         staging = f"{target}_{uuid4().hex[:12]}"
@@ -115,10 +116,12 @@ class SqlWarehouse:
         dated.limit(0).write.jdbc(self.url, staging, "error", self.properties)
         try:
             dated.write.option("numPartitions", self.connections).jdbc(self.url, staging, "append", self.properties)
+            staged = self._query(f"SELECT COUNT(*) AS staged FROM {staging}")[0]
+            select = "SELECT DISTINCT" if staged > rows.count() else "SELECT"
             with self._connection() as connection:
                 quote = connection.getMetaData().getIdentifierQuoteString()
                 columns = ", ".join(f"{quote}{column}{quote}" for column in dated.columns)
-                copy = f"INSERT INTO {target} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
+                copy = f"INSERT INTO {target} ({columns}) {select} {columns} FROM {staging}"
                 connection.createStatement().executeUpdate(copy)
         finally:
             with self._connection() as connection:
@@ -139,10 +142,13 @@ class SqlWarehouse:
         return [f"'{step * 0x10000 // self.connections:04x}'" for step in range(1, self.connections)]
 
     def _numeric_edges(self, table: str, key: str) -> list[int]:
-        extent = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}) extent"
-        lowest, highest = self.spark.read.jdbc(self.url, extent, properties=self.properties).fillna(0).first()
+        extent = self._query(f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}")
+        lowest, highest = (bound or 0 for bound in extent)
         return sorted({lowest + step * (highest - lowest) // self.connections for step in range(1, self.connections)})
 
+    def _query(self, statement: str) -> Row:
+        return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self.properties).first()
+
     @contextmanager
     def _connection(self) -> Iterator[Any]:
         java = self.spark._jvm.java
