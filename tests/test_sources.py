@@ -15,8 +15,9 @@ from tests.awkward_shop import BODIES_WITHOUT_PAYLOAD, BROKEN_LINES, GOOD_LINE
 from tests.support import ABSENT, arrow_table, assert_same_rows, frame, message, physical_plan, tuples
 from tillwise.operators import star
 from tillwise.plans import churn, ingest, segments, warehouse
+from tillwise.session import concurrently
 from tillwise.sources.event_csv import parse_lines
-from tillwise.sources.folders import materialize, scratch_folder
+from tillwise.sources.folders import Folder, materialize, scratch_folder, short_lived_scratch
 from tillwise.sources.messages import decode_changes
 from tillwise.sources.schemas import EVENT, TABLES
 from tillwise.sources.streams import kafka_messages
@@ -132,6 +133,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_short_lived_scratch_removes_its_own_tables_only(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (files,) = concurrently(spark, [lambda: materialize(spark.range(3)).inputFiles()])
+    assert files
+    assert not any(Folder(spark, file).exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

@@ -2,7 +2,6 @@
 
 import io
 import json
-import threading
 import time
 import urllib.request
 from contextlib import nullcontext
@@ -148,7 +147,8 @@ def test_a_failed_service_leaves_the_others_running_and_resumes(
     topic.send(*thirds[0])
     crash_once("star/customer/batch=0")
     services = LiveServices(folder, serving)
-    assert list(services.run(topic.stream)) == ["star"]
+    services.catch_up(topic.stream)
+    assert list(services.failures) == ["star"]
     assert "the disk is gone" in folder.read_report("failure_of_star").first()["error"]
     assert services.star.tables["transaction"].folder.numbers("batch") == [0]
     assert services.star.tables["customer"].folder.numbers("batch") == []
@@ -156,27 +156,23 @@ def test_a_failed_service_leaves_the_others_running_and_resumes(
 
     topic.send(*thirds[1], *thirds[2])
     services = LiveServices(folder, serving)
-    assert services.run(topic.stream) == {}
+    services.catch_up(topic.stream)
+    assert not services.failures
     assert_same_rows(services.output_counts(), sql_table(awkward_data, streams_sql.SERVICE_OUTPUT_COUNTS))
 
 
-def test_services_keep_running_until_they_are_stopped(spark, folder, topic, serving):
-    services, outcomes = LiveServices(folder, serving), []
-    runner = threading.Thread(target=lambda: outcomes.append(services.run(topic.stream, "200 milliseconds")))
-    runner.start()
-    try:
-        topic.send(message(1, user_id=3))
-        deadline = time.monotonic() + 120
-        while not services.recommendation_feed.failures.folder.numbers("batch") and time.monotonic() < deadline:
-            time.sleep(0.2)
-        assert len(spark.streams.active) == 4
-    finally:
-        for query in spark.streams.active:
-            query.processAllAvailable()
-            query.stop()
-        runner.join()
-    assert outcomes == [{}]
-    assert tuples(services.recommendation_feed.delivered(), "msg_offset", "seq") == [(1, 1), (1, 2), (1, 3)]
+def test_stops_in_the_middle_of_batches_lose_and_double_nothing(spark, awkward_data, folder, topic, thirds, serving):
+    for batch, seconds_until_stop in zip(thirds, (0.5, 1.5, 3.0), strict=True):
+        topic.send(*batch)
+        services = LiveServices(folder, serving)
+        services.start(topic.stream, "100 milliseconds")
+        time.sleep(seconds_until_stop)
+        running = len(spark.streams.active)
+        services.stop()
+        assert (running, services.failures, spark.streams.active) == (4, {}, [])
+
+    services.catch_up(topic.stream)
+    assert_same_rows(services.output_counts(), sql_table(awkward_data, streams_sql.SERVICE_OUTPUT_COUNTS))
 
 
 def delivered_objects(feed):

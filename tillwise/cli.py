@@ -90,7 +90,15 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
         recommendation_topic=topic(options.recommendation_topic),
         retraining=retraining,
     )
-    return services.run(changes, options.interval)
+    try:
+        if options.interval:
+            services.start(changes, options.interval)
+            services.watch()
+        else:
+            services.catch_up(changes)
+    finally:
+        services.stop()
+    return services.failures
 
 
 def _parser() -> argparse.ArgumentParser:

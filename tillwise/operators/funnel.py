@@ -131,9 +131,9 @@ def smoothed_product_rates(
     return join_lookup(counts, priors, "category_id").select(*counts.columns, *_smoothed_rates(evidence))
 
 
-def with_relative_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the ``relative_price`` of each row's product, null where the stored ``prices`` have none."""
-    return join_lookup(rows, prices.select("product_id", "relative_price"), "product_id", "left")
+def with_relative_price(rows: DataFrame, prices: DataFrame, events: DataFrame) -> DataFrame:
+    """Add ``relative_price`` to rows that derive from ``events``; null where the stored ``prices`` have none."""
+    return join_lookup(rows, prices.select("product_id", "relative_price"), "product_id", "left", keys_like=events)
 
 
 def user_features(events: DataFrame, prices: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def user_features(events: DataFrame, prices: DataFrame) -> DataFrame:
         for verb, step in priced_steps.items()
     ]
     users = (
-        with_relative_price(pairs, prices)
+        with_relative_price(pairs, prices, events)
         .groupBy("user_id")
         .agg(*_summed_counts(), *breadth, *mean_prices, *price_levels, *_time_span())
     )
@@ -177,7 +177,7 @@ def spending_habits(events: DataFrame, prices: DataFrame) -> DataFrame:
     """The ``avg_relative_price_purchased`` of ``user_features`` alone, which needs only the purchases."""
     purchases = events.where(is_type("purchase")).select("user_id", "product_id")
     habit = F.avg("relative_price").alias("avg_relative_price_purchased")
-    return with_relative_price(purchases, prices).groupBy("user_id").agg(habit)
+    return with_relative_price(purchases, prices, purchases).groupBy("user_id").agg(habit)
 
 
 @dataclass

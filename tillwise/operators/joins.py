@@ -2,15 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.tillwise.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
-# A key is hot if it holds more than this share of the rows. At most 1 / HOT_SHARE keys can be.
-HOT_SHARE = 0.001
-SALTS = 256
+# This many of the most frequent keys are candidates for salting. No other key can hold 0.1% of the rows.
+HOT_KEYS = 1000
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -31,7 +30,7 @@ def join_lookup(
 
     ``lookup`` has narrow rows and few of them per key. It is counted first, so it should be a stored or
     materialized table. A small one is broadcast. For a large one, a bounded sketch finds the hot keys of
-    ``rows``; those are spread over ``SALTS`` tasks, each with its own copy of the matching lookup rows.
+    ``rows``; each is spread over tasks in proportion to its size, with a copy of its lookup rows for each.
 
     Two hints save a pass: ``keys_like`` is a cheaper table with the same hot keys as ``rows``, and ``at_most``
     a known bound on the rows of ``lookup``.
@@ -40,10 +39,7 @@ def join_lookup(
     if at_most <= limit or lookup.count() <= limit:
         return rows.join(F.broadcast(lookup), key, how)
 
-    fingerprint = F.xxhash64(key)
-    keys = (rows if keys_like is None else keys_like).select(fingerprint.alias("key"))
-    (hot_keys,) = keys.freqItems(["key"], HOT_SHARE).first()
-    salts = F.when(fingerprint.isin(hot_keys), SALTS).otherwise(1)
+    salts = _salts_per_key(rows if keys_like is None else keys_like, key)
     # Salting by input partition also separates rows that are exact copies of each other.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -55,3 +51,15 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     if keys.count() > broadcast_rows(table.sparkSession):
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def _salts_per_key(rows: DataFrame, key: str) -> Column:
+    """Into how many parts to cut each key so that none is above a quarter of an average shuffle partition."""
+    fingerprint = F.xxhash64(key)
+    total, frequent = rows.agg(F.count("*"), F.call_function("approx_top_k", fingerprint, F.lit(HOT_KEYS))).first()
+    all_parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {item: math.ceil(all_parts * size / total) for item, size in frequent if all_parts * size > total}
+    if not hot:
+        return F.lit(1)
+    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(fingerprint.isin(list(hot)), parts[fingerprint]).otherwise(1)

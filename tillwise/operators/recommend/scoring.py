@@ -58,7 +58,8 @@ def score_for_users(candidates: DataFrame, signals: DataFrame, weights: ScoreWei
     """
     usual_level = (F.coalesce("avg_relative_price_purchased", F.lit(0.0)) + 1) / 2
     score = weights.score(F.col("rating") / FULL_RATING, usual_level)
-    return join_lookup(candidates, signals, "product_id").select(
+    # A product is on each list at most once, so none can hold a large share of the rows and no salt is needed.
+    return candidates.join(signals, "product_id").select(
         "user_id", "product_id", "rating", "purchase_per_view", "relative_price", score.alias("score")
     )
 
@@ -68,7 +69,7 @@ def score_neighbours(neighbours: DataFrame, signals: DataFrame, weights: ScoreWe
     anchors = signals.select(F.col("product_id").alias("anchor_id"), F.col("relative_price").alias("anchor_price"))
     score = weights.score(1 - F.col("distance") / LARGEST_DISTANCE, price_level(F.col("anchor_price")))
     return (
-        join_lookup(neighbours, signals, "product_id")
+        neighbours.join(signals, "product_id")
         .join(anchors, "anchor_id")
         .select("anchor_id", "product_id", "distance", "purchase_per_view", "relative_price", score.alias("score"))
     )

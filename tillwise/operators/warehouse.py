@@ -33,7 +33,7 @@ def flat_events(star: StarTables) -> DataFrame:
     )
     days = star.hours.select("time_id", F.col("full_date").cast("date").cast("timestamp_ntz").alias("event_time"))
     facts = once_per_transaction(star.transactions).join(once_per_transaction(star.campaigns), "transaction_id", "left")
-    dated = join_lookup(facts, days, "time_id", "left")
+    dated = join_lookup(facts, days, "time_id", "left", keys_like=star.transactions)
     return join_lookup(dated, materialize(customers), "customer_id", "left", keys_like=star.transactions).select(
         "transaction_id",
         "event_time",

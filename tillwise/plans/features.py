@@ -62,7 +62,7 @@ def smoothed_product_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_priced_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the product's relative price and a weight for recency on every counted event."""
     events = read_table(spark, data_dir, "shop_events")
-    priced = funnel.with_relative_price(interactions.weighted_events(events), funnel.Catalogue(events).prices)
+    priced = funnel.with_relative_price(interactions.weighted_events(events), funnel.Catalogue(events).prices, events)
     return priced.select(
         "event_time", "event_type", "product_id", "user_id", "user_session", "relative_price", "recency", "recency_coef"
     )

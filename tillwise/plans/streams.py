@@ -15,6 +15,8 @@ from tillwise.streaming.live_services import LiveServices
 from tillwise.streaming.metrics import BuyerMetrics, InteractionRefresh, ProductFunnel
 from tillwise.streaming.recommendations import LiveRecommendations, Retraining, ServingTable
 
+POLL_INTERVAL = "400 milliseconds"
+
 
 def star_schema_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the change stream into two facts, three dimensions and a quarantine. Returns the paired facts."""
@@ -119,21 +121,31 @@ def product_user_dashboard_feed(spark: SparkSession, data_dir: str, output_dir:
 
 
 def streaming_services_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, parts: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Run the four live services together, stopping and restarting them between the ``parts`` of the stream.
+    """Run the four live services together, stop them with half of the stream outstanding, and restart them.
 
-    Returns the size of every output, which shows that no restart lost or doubled anything.
+    Returns the size of every output, which shows that the stop lost and doubled nothing.
     """
     folder = job_folder(spark, output_dir)
     serving = _serving_table(spark, model_dir or data_dir, folder)
-    replay = Replay(read_table(spark, data_dir, "change_messages"), folder / "input", parts)
-    for _ in replay.arrivals():
-        services = LiveServices(folder, serving)
-        failures = services.run(replay.stream())
-    if failures:
-        raise RuntimeError(f"services have failed: {failures}")
-    return services.output_counts()
+    replay = Replay(read_table(spark, data_dir, "change_messages"), folder / "input", parts=2)
+    halves = replay.arrivals()
+
+    next(halves)
+    services = LiveServices(folder, serving)
+    services.start(replay.stream(), POLL_INTERVAL)
+    try:
+        services.wait_until_idle()
+        next(halves)
+    finally:
+        services.stop()
+
+    restarted = LiveServices(folder, serving)
+    restarted.catch_up(replay.stream())
+    if restarted.failures:
+        raise RuntimeError(f"services have failed: {restarted.failures}")
+    return restarted.output_counts()
 
 
 def recommender_live_retraining(
@@ -149,7 +161,7 @@ def recommender_live_retraining(
     live = LiveRecommendations(folder / "recommendations", serving)
     retraining.seed(read_table(spark, data_dir, "shop_events"))
     replay = Replay(read_table(spark, data_dir, "change_messages"), folder / "input", parts)
-    answering = live.start(replay.stream(), interval="200 milliseconds")
+    answering = live.start(replay.stream(), POLL_INTERVAL)
     try:
         for _ in replay.arrivals():
             answering.processAllAvailable()

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,7 +30,7 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], width: int = 8) -> list[Result]:
     """Submit independent Spark actions ``width`` at a time and return their results in order."""
     with ThreadPoolExecutor(width) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.plumbing import computed_once
 from tillwise.operators.joins import join_lookup
+from tillwise.session import task_count
 from tillwise.sources.folders import Folder, materialize
 from tillwise.sources.schemas import EVENT, TABLES, ddl
 from tillwise.sources.tables import read_table
 
 REQUIRED_COLUMNS = ("event_time", "event_type", "product_id", "user_id")
+LINES_PER_TASK = (500, 5_000_000)
 
 # A field is either quoted, with inner quotes doubled, or free of commas and quotes.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -96,12 +98,12 @@ class EventArchive:
     folder: Folder
 
     def load(self, lines: DataFrame) -> None:
-        """Parse the lines once and add them to both tables."""
-        parsed = parse_once(lines)
+        """Parse the lines of new files once and add them to both tables, the quarantine first."""
+        parsed = parse_once(_from_new_files(lines, self.events()))
         self.set_aside(parsed)
-        events = _from_new_files(accepted_lines(parsed), self.events())
-        # Rebalancing gives each day few files, and splits a day that is too large for one task.
-        self._add("events", events.hint("rebalance", "event_date"), "event_date")
+        # Ranges give each day few files and still split a day that is too large for one task.
+        tasks = task_count(self.folder.spark, parsed.count(), *LINES_PER_TASK)
+        self._add("events", accepted_lines(parsed).repartitionByRange(tasks, "event_date", "line_id"), "event_date")
 
     def set_aside(self, parsed: DataFrame) -> None:
         """Add the broken ones of the parsed lines to the quarantine."""

@@ -10,7 +10,9 @@ import json
 import logging
 import tempfile
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -21,6 +23,7 @@ log = logging.getLogger(__name__)
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,19 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
             own = (Folder(spark, shared) / f"tillwise-{uuid4().hex}").create()
             own._files.deleteOnExit(own._location)
             _scratch_roots[owner] = own.uri
-    return Folder(spark, _scratch_roots[owner]) / f"{label}-{uuid4().hex}"
+    return Folder(spark, _short_lived_root.get() or _scratch_roots[owner]) / f"{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made within a ``with`` block at its end, as an endless service must."""
+    own = scratch_folder(spark, "block").create()
+    outer = _short_lived_root.set(own.path)
+    try:
+        yield
+    finally:
+        _short_lived_root.reset(outer)
+        own._files.delete(own._location, True)
 
 
 def job_folder(spark: SparkSession, output_dir: str | None) -> Folder:

@@ -29,7 +29,7 @@ _FAILURE = pa.schema({"offsets": pa.list_(pa.int64()), "body": pa.string(), "err
 class DeliveryPolicy:
     """How many rows go into one array, how it is retried at once, and after how many batches again."""
 
-    rows: int = 1000
+    rows: int = 10_000
     attempts: int = 3
     first_pause_seconds: float = 0.5
     retry_every_batches: int = 10

@@ -1,11 +1,14 @@
 """Running the shop's live services together."""
 
 import logging
+import time
+from contextlib import suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.session import concurrently
 from tillwise.sources.folders import Folder
 from tillwise.sources.streams import KafkaTopic
 from tillwise.sources.tables import union_all
@@ -17,11 +20,14 @@ from tillwise.streaming.star import StarLoader
 
 log = logging.getLogger(__name__)
 
+WATCH_SECONDS = 0.2
+
 
 class LiveServices:
     """The star schema loader, live recommendations, two dashboard feeds and, if given, the ``retraining``.
 
     Each is a streaming query with its own position, so one that fails or lags does not hold up the others.
+    ``failures`` holds the error of each service that has failed.
     """
 
     def __init__(
@@ -39,43 +45,49 @@ class LiveServices:
         self.recommendations = LiveRecommendations(folder / "recommendations", serving, recommendation_topic)
         self.transaction_feed = TransactionFeed(folder / "transaction_feed", transaction_receiver)
         self.recommendation_feed = RecommendationFeed(folder / "recommendation_feed", recommendation_receiver)
-        self.retraining = retraining
-
-    def run(self, changes: DataFrame, interval: str | None = None) -> dict[str, str]:
-        """Run all services until each has ended, and return the error of every one that failed.
-
-        Without an ``interval`` they end when they have caught up. A failure is reported when it happens.
-        """
-        failures: dict[str, str] = {}
-
-        def supervise(name: str, service: Service, stream: DataFrame = changes) -> None:
-            try:
-                service.start(stream, interval).awaitTermination()
-            except Exception as error:
-                log.exception("service %s has failed; the others go on", name)
-                failures[name] = str(error)
-                self.folder.report(f"failure_of_{name}", {"service": name, "error": str(error)})
-
-        def pass_answers_on() -> None:
-            supervise("recommendation_feed", self.recommendation_feed, self.recommendations.output_stream())
-
-        def answer() -> None:
-            supervise("recommendations", self.recommendations)
-            # A feed that ends when it has caught up can start only now that its input is complete.
-            if not interval:
-                pass_answers_on()
-
-        running = [
-            lambda: supervise("star", self.star),
-            lambda: supervise("transaction_feed", self.transaction_feed),
-            answer,
-        ]
-        if interval:
-            running.append(pass_answers_on)
-        if self.retraining:
-            running.append(lambda: supervise("retraining", self.retraining))
-        concurrently(self.folder.spark, running)
-        return failures
+        self.failures: dict[str, str] = {}
+        self._on_changes: dict[str, Service] = {
+            "star": self.star,
+            "recommendations": self.recommendations,
+            "transaction_feed": self.transaction_feed,
+            **({"retraining": retraining} if retraining else {}),
+        }
+        self._running: dict[str, StreamingQuery] = {}
+
+    def start(self, changes: DataFrame, interval: str) -> None:
+        """Resume all services from their saved positions. They look for input every ``interval``."""
+        self._start_on_changes(changes, interval)
+        self._start_recommendation_feed(interval)
+
+    def watch(self) -> None:
+        """Report each failure when it happens, until no service is left running."""
+        while self._running:
+            time.sleep(WATCH_SECONDS)
+            for name, query in list(self._running.items()):
+                if not query.isActive:
+                    self._note_end(name)
+
+    def wait_until_idle(self) -> None:
+        """Wait until every running service has worked off the input that has come so far."""
+        for query in list(self._running.values()):
+            with suppress(StreamingQueryException):
+                query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all services at once. A batch that is under way is done again after the next start."""
+        for name, query in list(self._running.items()):
+            if query.isActive:
+                self._running.pop(name, None)
+                query.stop()
+            else:
+                self._note_end(name)
+
+    def catch_up(self, changes: DataFrame) -> None:
+        """Process the input that is there now, and end."""
+        self._start_on_changes(changes, interval=None)
+        self.watch()
+        self._start_recommendation_feed(interval=None)
+        self.watch()
 
     def output_counts(self) -> DataFrame:
         """For each written output: its ``records``, the distinct ``messages`` behind them and the ``last_offset``."""
@@ -95,3 +107,26 @@ class LiveServices:
             for name, rows in outputs.items()
         ]
         return union_all(*counts)
+
+    def _start_on_changes(self, changes: DataFrame, interval: str | None) -> None:
+        for name, service in self._on_changes.items():
+            self._start(name, service, changes, interval)
+
+    def _start_recommendation_feed(self, interval: str | None) -> None:
+        self._start("recommendation_feed", self.recommendation_feed, self.recommendations.output_stream(), interval)
+
+    def _start(self, name: str, service: Service, stream: DataFrame, interval: str | None) -> None:
+        try:
+            self._running[name] = service.start(stream, interval)
+        except Exception as error:
+            self._report(name, error)
+
+    def _note_end(self, name: str) -> None:
+        query = self._running.pop(name, None)
+        if query and query.exception():
+            self._report(name, query.exception())
+
+    def _report(self, name: str, error: Exception) -> None:
+        log.error("service %s has failed; the others go on", name)
+        self.failures[name] = str(error)
+        self.folder.report(f"failure_of_{name}", {"service": name, "error": str(error)})
