@@ -1,112 +1,100 @@
 """AdaBoost with one-split trees, which MLlib lacks.
 
-Features are binned once and equal examples merged. A row's boosting weight follows from the stumps so far,
-so nothing is rewritten between stages: each is one aggregate into a histogram of bounded size.
+A row's boosting weight follows from the stumps so far, so nothing is rewritten between stages: each is one
+aggregate of the binned examples into a histogram of bounded size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import array_literal
+from tillwise.operators.churn.binning import gini_impurity, split_sides
 from tillwise.session import task_count
 from tillwise.sources.folders import materialize
 
-BINS = 256
 CELLS_PER_TASK = (50_000, 5_000_000)
 
 
 @dataclass(frozen=True)
 class Stump:
-    """Predicts the label ``below`` for a feature value under the threshold and ``above`` otherwise."""
+    """Predicts the label ``above`` from the bin ``first_above`` of one feature on, and ``below`` before it."""
 
     feature: int
-    threshold: float
+    first_above: int
     below: int
     above: int
     say: float
 
+    def votes(self, shape: tuple[int, int]) -> np.ndarray:
+        """Its say for label 1 by feature and bin."""
+        table = np.zeros(shape)
+        table[self.feature] = self.say * np.where(np.arange(shape[1]) < self.first_above, self.below, self.above)
+        return table
+
 
 @dataclass(frozen=True)
 class BoostedStumps:
-    """A fitted AdaBoost model."""
+    """A fitted AdaBoost model for examples with the given ``shape``: their numbers of features and of bins."""
 
+    shape: tuple[int, int]
     stumps: list[Stump]
 
-    def score(self, examples: DataFrame) -> DataFrame:
+    def score(self, binned: DataFrame) -> DataFrame:
         """Add ``score``: the share of the stumps' say that is for label 1."""
-        votes = [
-            F.when(F.col("features")[stump.feature] < stump.threshold, stump.below).otherwise(stump.above) * stump.say
-            for stump in self.stumps
-        ]
-        share = sum(votes) / sum(stump.say for stump in self.stumps) if votes else F.lit(0.5)
-        return examples.withColumn("score", F.least(share, F.lit(1.0)))
+        if not self.stumps:
+            return binned.withColumn("score", F.lit(0.5))
+        shares = sum(stump.votes(self.shape) for stump in self.stumps) / sum(stump.say for stump in self.stumps)
+        parts = [array_literal(table)[F.col("features")[index].cast("int")] for index, table in enumerate(shares)]
+        return binned.withColumn("score", F.least(sum(parts), F.lit(1.0)))
 
 
-def train_adaboost(training: DataFrame, stumps: int = 50, learning_rate: float = 1.0) -> BoostedStumps:
+def boost_stumps(binned: DataFrame, shape: tuple[int, int], stumps: int, learning_rate: float) -> BoostedStumps:
     """Fit up to ``stumps`` stumps by SAMME (Zhu, Zou, Rosset and Hastie, 2009), each chosen by Gini impurity.
 
     Boosting ends early with a stump that is always right, or when none beats chance.
     """
-    if training.isEmpty():
-        return BoostedStumps([])
-    cells, starts = _binned_cells(training)
-    margins = np.zeros((len(starts), max(map(len, starts))))
-    chosen = []
-    for _ in range(stumps):
-        feature, first_above, below, above, error = _best_split(_weighted_histogram(cells, margins))
+    cells = materialize(binned.groupBy(F.col("features").cast("array<int>").alias("bins"), "label").count())
+    size, chosen = cells.count(), []
+    weigh = _weighing(cells.coalesce(task_count(cells.sparkSession, size, *CELLS_PER_TASK)), shape)
+    margins = np.zeros(shape)
+    while size and len(chosen) < stumps:
+        below, above = split_sides(weigh(margins))
+        impurity = gini_impurity(below) + gini_impurity(above)
+        split = np.unravel_index(impurity.round(12).argmin(), shape)
+        error = below[split].min() + above[split].min()
         if error > 0.5 - 1e-12:
             break
         say = learning_rate * math.log((1 - error) / error) if error else 1.0
-        chosen.append(Stump(feature, starts[feature][first_above], below, above, say))
+        stump = Stump(*map(int, (*split, below[split].argmax(), above[split].argmax())), say)
+        chosen.append(stump)
         if not error:
             break
-        margins[feature, :first_above] += say * (below - 0.5)
-        margins[feature, first_above:] += say * (above - 0.5)
-    return BoostedStumps(chosen)
-
-
-def _binned_cells(training: DataFrame) -> tuple[DataFrame, list[list[float]]]:
-    """The ``count`` per ``label`` and combination of ``bins``, and for each feature the value where each bin starts."""
-    width = len(training.first()["features"])
-    values, bins = [f"value_{index}" for index in range(width)], [f"bin_{index}" for index in range(width)]
-    flat = training.select("label", *[F.col("features")[index].alias(name) for index, name in enumerate(values)])
-    quantiles = flat.approxQuantile(values, [step / BINS for step in range(1, BINS + 1)], 0.1 / BINS)
-    starts = [[-math.inf, *sorted(set(found))] for found in quantiles]
-    binned = Bucketizer(splitsArray=[[*edges, math.inf] for edges in starts], inputCols=values, outputCols=bins)
-    combination = F.array(*bins).cast("array<int>").alias("bins")
-    cells = materialize(binned.transform(flat).groupBy(combination, "label").count())
-    return cells.coalesce(task_count(cells.sparkSession, cells.count(), *CELLS_PER_TASK)), starts
-
-
-def _weighted_histogram(cells: DataFrame, margins: np.ndarray) -> np.ndarray:
-    """Each feature's shares of boosting weight by bin and label. ``margins`` is each bin's net support for label 1."""
-    margin = sum(array_literal(table)[F.col("bins")[feature]] for feature, table in enumerate(margins))
-    weight = F.col("count") * F.exp(margin * (1 - 2 * F.col("label")))
-    totals = (
-        cells.select("label", "bins", weight.alias("weight"))
-        .select("label", "weight", F.posexplode("bins").alias("feature", "bin"))
-        .groupBy("feature", "bin", "label")
-        .agg(F.sum("weight"))
-        .toArrow()
-    )
-    *places, weights = (column.to_numpy() for column in totals.columns)
-    histogram = np.zeros((*margins.shape, 2))
-    histogram[tuple(places)] = weights
-    return histogram / histogram[0].sum()
-
-
-def _best_split(histogram: np.ndarray) -> tuple[int, int, int, int, float]:
-    """The feature, the first bin above the split, the label of each side, and the weight of the mistakes."""
-    above = histogram[:, ::-1].cumsum(axis=1)[:, ::-1]
-    below = np.pad(histogram.cumsum(axis=1)[:, :-1], ((0, 0), (1, 0), (0, 0)))
-    impurity = sum(side.prod(axis=2) / np.maximum(side.sum(axis=2), 1e-300) for side in (below, above))
-    split = np.unravel_index(impurity.round(12).argmin(), impurity.shape)
-    error = below[split].min() + above[split].min()
-    return int(split[0]), int(split[1]), int(below[split].argmax()), int(above[split].argmax()), float(error)
+        margins += stump.votes(shape)
+        margins[stump.feature] -= say / 2
+    return BoostedStumps(shape, chosen)
+
+
+def _weighing(cells: DataFrame, shape: tuple[int, int]) -> Callable[[np.ndarray], np.ndarray]:
+    """A pass from each bin's net support for label 1 to the shares of boosting weight by feature, bin and label."""
+    features, bins = shape
+    slots = F.array(*[F.col("bins")[feature] + feature * bins for feature in range(features)])
+    margin = sum(F.col("margins")[F.col("bins")[feature] + feature * bins] for feature in range(features))
+    weight = (F.col("count") * F.exp(margin * (1 - 2 * F.col("label")))).alias("weight")
+    each_slot, total = F.explode(slots).alias("slot"), F.sum("weight")
+
+    def weigh(margins: np.ndarray) -> np.ndarray:
+        weighted = cells.withColumn("margins", array_literal(margins.ravel())).select("bins", "label", weight)
+        totals = weighted.select(each_slot, "label", "weight").groupBy("slot", "label").agg(total).toArrow()
+        slot, label, weights = (column.to_numpy() for column in totals.columns)
+        histogram = np.zeros((features * bins, 2))
+        histogram[slot, label] = weights * features / weights.sum()
+        return histogram.reshape(features, bins, 2)
+
+    return weigh

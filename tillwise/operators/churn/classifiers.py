@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import draw
-from tillwise.operators.churn.adaboost import train_adaboost
+from tillwise.operators.churn.adaboost import boost_stumps
+from tillwise.operators.churn.binning import Bins
 from tillwise.session import concurrently, task_count
 from tillwise.sources.folders import materialize
 from tillwise.sources.tables import union_all
 
 SEED = 0
 EXAMPLES_PER_TASK = (20_000, 2_000_000)
-# Candidate split points per feature in an ensemble of trees.
+# Bins per feature for an ensemble of trees.
 ENSEMBLE_BINS = 32
 # A forest's trees each draw their own sample, so equal examples stay in several lots that are drawn apart.
 BOOTSTRAP_LOTS = 8
@@ -63,6 +64,18 @@ class MllibClassifier:
         return scored.select(*examples.columns, vector_to_array("probability")[1].alias("score"))
 
 
+@dataclass(frozen=True)
+class BinnedClassifier:
+    """A ``Classifier`` around one that has learned from bin numbers."""
+
+    bins: Bins
+    inner: Classifier
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Bin the features and add the inner classifier's ``score``."""
+        return self.inner.score(self.bins.apply(examples))
+
+
 def train_logistic(training: DataFrame, inverse_strength: float = 1.0) -> Classifier:
     """Minimise the summed log loss times ``inverse_strength`` plus half the squared weights."""
     penalty = 1 / (inverse_strength * max(training.count(), 1))
@@ -70,27 +83,30 @@ def train_logistic(training: DataFrame, inverse_strength: float = 1.0) -> Classi
     return _fit(estimator, training)
 
 
+def train_adaboost(training: DataFrame, stumps: int = 50, learning_rate: float = 1.0, bins: int = 256) -> Classifier:
+    """One-split trees, each of which stresses the mistakes of those before it."""
+    binning = Bins.of(training, bins)
+    shape = len(binning.edges), bins
+    return BinnedClassifier(binning, boost_stumps(binning.apply(training), shape, stumps, learning_rate))
+
+
 def train_decision_tree(training: DataFrame, depth: int = 30, bins: int = 1024) -> Classifier:
     """One Gini tree, as deep as MLlib allows and with bins fine enough to single out a category or brand."""
-    return _fit(DecisionTreeClassifier(maxDepth=depth, maxBins=bins, seed=SEED), training)
+    return _fit_trees(DecisionTreeClassifier(maxDepth=depth, maxBins=bins, seed=SEED), training)
 
 
-def train_boosted_trees(
-    training: DataFrame, trees: int = 20, depth: int = 5, learning_rate: float = 0.3
-) -> Classifier:
+def train_boosted_trees(training: DataFrame, trees: int = 20, depth: int = 5, learning_rate: float = 0.3) -> Classifier:
     """Gradient-boosted trees with logistic loss."""
     estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=ENSEMBLE_BINS, seed=SEED)
-    return _fit(estimator, training)
+    return _fit_trees(estimator, training)
 
 
-def train_forest(
-    training: DataFrame, trees: int = 100, depth: int = 8, features_per_split: str = "sqrt"
-) -> Classifier:
+def train_forest(training: DataFrame, trees: int = 100, depth: int = 6, features_per_split: str = "sqrt") -> Classifier:
     """A random forest of Gini trees."""
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy=features_per_split, maxBins=ENSEMBLE_BINS, seed=SEED
     )
-    return _fit(estimator, training, lots=BOOTSTRAP_LOTS)
+    return _fit_trees(estimator, training, lots=BOOTSTRAP_LOTS)
 
 
 TRAINERS: dict[str, Trainer] = {
@@ -146,6 +162,11 @@ def compare(examples: DataFrame, trainers: Mapping[str, Trainer] = TRAINERS) ->
     return union_all(*concurrently(examples.sparkSession, [partial(trial, name) for name in trainers]))
 
 
+def _fit_trees(estimator: Estimator, training: DataFrame, lots: int = 1) -> Classifier:
+    bins = Bins.of(training, estimator.getMaxBins())
+    return BinnedClassifier(bins, _fit(estimator, bins.apply(training), lots))
+
+
 def _fit(estimator: Estimator, training: DataFrame, lots: int = 1) -> Classifier:
     """Fit to equal examples merged into at most ``lots`` weighted rows. Events repeat few combinations of features."""
     merged = training.groupBy("features", "label", draw(lots, SEED, "key").alias("lot"))

@@ -1,31 +1,17 @@
-"""Random search over forests whose trees are limited in both depth and leaves.
+"""Tuning the churn forest by cross-validating randomly drawn settings."""
 
-MLlib has no leaf limit. But a node's best split does not depend on the order in which nodes are split, so a
-tree that was grown level by level contains the one that best-first growth would give. One forest per fold
-and ``max_features`` therefore holds the forests of all other settings, and is cut down for each.
-"""
-
-from __future__ import annotations
-
-import heapq
-import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
 from statistics import fmean
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import draw
-from tillwise.operators.churn.classifiers import SEED, ConstantClassifier, train_forest
-from tillwise.session import concurrently
-from tillwise.sources.folders import scratch_folder
+from tillwise.operators.churn.binning import Bins
+from tillwise.operators.churn.classifiers import ENSEMBLE_BINS, SEED, BinnedClassifier, Classifier
+from tillwise.operators.churn.small_forests import ForestSettings, ForestTrainer, SmallForest
 
 # The values that settings are drawn from.
 TREE_COUNTS = (25, 50, 100, 150)
@@ -36,64 +22,14 @@ MAX_LEAVES = (3, 6, 9)
 DRAWS = 10
 FOLDS = 5
 
-# Node ids, as MLlib saves them.
-ROOT = 0
-NO_CHILD = -1
-
-
-class ForestSettings(NamedTuple):
-    """The size of a forest, the features that each split chooses from, and the limits of each tree."""
-
-    trees: int
-    max_features: str
-    max_depth: int
-    max_leaves: int
-
-    def features_per_split(self, width: int) -> int:
-        """What ``max_features`` comes to for examples with ``width`` features."""
-        return max(1, int({"sqrt": math.sqrt(width), "log2": math.log2(width), "all": width}[self.max_features]))
-
-
-class Node(NamedTuple):
-    """A tree node. ``support`` is its share of label 1, and ``worth`` the impurity that its split removes."""
-
-    support: float
-    worth: float = 0.0
-    feature: int = 0
-    threshold: float = 0.0
-    left: int = NO_CHILD
-    right: int = NO_CHILD
-
-
-Tree = dict[int, Node]
-
 
 @dataclass(frozen=True)
-class SmallForest:
-    """A ``Classifier`` of trees with few leaves."""
-
-    trees: list[Tree]
-
-    def support(self, features: np.ndarray) -> np.ndarray:
-        """The trees' mean support for label 1, for each row of a feature matrix."""
-
-        def descend(tree: Tree, node_id: int) -> np.ndarray | float:
-            node = tree[node_id]
-            if node.left == NO_CHILD:
-                return node.support
-            goes_left = features[:, node.feature] <= node.threshold
-            return np.where(goes_left, descend(tree, node.left), descend(tree, node.right))
-
-        return np.full(len(features), sum(descend(tree, ROOT) for tree in self.trees) / len(self.trees))
+class SearchOutcome:
+    """Each setting's mean held-out accuracy, None without rows, and the best one refitted on all training rows."""
 
-    def score(self, examples: DataFrame) -> DataFrame:
-        """Add ``support`` as ``score``."""
-
-        @F.pandas_udf("double")
-        def support(features: pd.Series) -> pd.Series:
-            return pd.Series(self.support(np.stack(features)))
-
-        return examples.withColumn("score", support("features"))
+    accuracies: dict[ForestSettings, float | None]
+    best: ForestSettings
+    classifier: Classifier
 
 
 def draw_settings(count: int = DRAWS, seed: int = SEED) -> list[ForestSettings]:
@@ -102,97 +38,18 @@ def draw_settings(count: int = DRAWS, seed: int = SEED) -> list[ForestSettings]:
     return sorted(random.Random(seed).sample(grid, count))
 
 
-def cut_down(tree: Tree, max_depth: int, max_leaves: int) -> Tree:
-    """Keep the splits that best-first growth would make: always the most worthwhile one within reach."""
-    kept: Tree = {}
-    open_splits: list[tuple[float, int, int]] = []
-
-    def add_leaf(node_id: int, depth: int) -> None:
-        node = tree[node_id]
-        kept[node_id] = Node(node.support)
-        if node.left != NO_CHILD and depth < max_depth:
-            heapq.heappush(open_splits, (-node.worth, node_id, depth))
-
-    add_leaf(ROOT, 0)
-    while open_splits and len(kept) < 2 * max_leaves - 1:
-        _, node_id, depth = heapq.heappop(open_splits)
-        node = kept[node_id] = tree[node_id]
-        add_leaf(node.left, depth + 1)
-        add_leaf(node.right, depth + 1)
-    return kept
-
-
-def train_small_forests(training: DataFrame, settings: Sequence[ForestSettings]) -> list[SmallForest]:
-    """One forest per setting, from one MLlib fit per distinct number of features per split."""
-    example = training.first()
-    width = len(example["features"]) if example else 1
-    per_split = {setting: setting.features_per_split(width) for setting in settings}
-
-    def grow(features: int) -> list[Tree]:
-        sharing = [setting for setting in settings if per_split[setting] == features]
-        depth = max(min(setting.max_depth, setting.max_leaves - 1) for setting in sharing)
-        return _grow(training, max(setting.trees for setting in sharing), depth, features)
-
-    kinds = sorted(set(per_split.values()))
-    grown = dict(zip(kinds, concurrently(training.sparkSession, [partial(grow, kind) for kind in kinds]), strict=True))
-    return [
-        SmallForest([cut_down(tree, depth, leaves) for tree in grown[features][:trees]])
-        for (trees, _, depth, leaves), features in per_split.items()
-    ]
-
-
-def cross_validate(
-    training: DataFrame, settings: Sequence[ForestSettings], folds: int = FOLDS
-) -> dict[ForestSettings, float | None]:
-    """The mean held-out accuracy of each setting over the same folds; None without any rows."""
-    fold = draw(folds, SEED, "key")
-
-    def trial(held_out: int) -> list[float] | None:
-        forests = train_small_forests(training.where(fold != held_out), settings)
-        return _accuracies(forests, training.where(fold == held_out))
-
-    outcomes = concurrently(training.sparkSession, [partial(trial, number) for number in range(folds)])
-    filled = [outcome for outcome in outcomes if outcome]
-    return {
-        setting: fmean(outcome[index] for outcome in filled) if filled else None
-        for index, setting in enumerate(settings)
-    }
-
-
-def _grow(training: DataFrame, trees: int, depth: int, features_per_split: int) -> list[Tree]:
-    """Fit a forest and read its nodes, fewer than ``trees * 2 ** (depth + 1)``, from the saved model."""
-    spark, fitted = training.sparkSession, train_forest(training, trees, depth, str(features_per_split))
-    if isinstance(fitted, ConstantClassifier):
-        return [{ROOT: Node(fitted.support)}] * trees
-    saved = scratch_folder(spark, "forest")
-    fitted.model.write().session(spark).save(saved.path)
-    nodes = spark.read.parquet((saved / "data").path).select("treeID", "nodeData.*")
-    weight = F.col("impurityStats")[0] + F.col("impurityStats")[1]
-    table = nodes.select(
-        "treeID",
-        "id",
-        F.coalesce(F.try_divide(F.col("impurityStats")[1], weight), F.lit(0.5)),
-        F.col("gain") * weight,
-        "split.featureIndex",
-        F.get("split.leftCategoriesOrThreshold", 0),
-        "leftChild",
-        "rightChild",
-    ).toArrow()
-    forest: list[Tree] = [{} for _ in range(trees)]
-    for tree_id, node_id, *fields in zip(*(column.to_pylist() for column in table.columns), strict=True):
-        forest[tree_id][node_id] = Node(*fields)
-    return forest
-
-
-def _accuracies(forests: list[SmallForest], examples: DataFrame) -> list[float] | None:
-    """Test all forests in one pass over the distinct examples."""
+def search_forests(training: DataFrame, candidates: Sequence[ForestSettings], folds: int = FOLDS) -> SearchOutcome:
+    """Try all candidates on the same folds of the training rows."""
+    bins = Bins.of(training, ENSEMBLE_BINS)
+    trainer = ForestTrainer(bins.apply(training).withColumn("fold", draw(folds, SEED, "key")), ENSEMBLE_BINS)
+    forests = trainer.grow([SmallForest(settings, fold, SEED) for settings, fold in product(candidates, range(folds))])
 
-    @F.pandas_udf("array<int>")
-    def predictions(features: pd.Series) -> pd.Series:
-        matrix = np.asfortranarray(np.stack(features))
-        return pd.Series(list(np.column_stack([forest.support(matrix) > 0.5 for forest in forests]).astype(np.int32)))
+    per_fold = {settings: [] for settings in candidates}
+    for forest, accuracy in zip(forests, trainer.held_out_accuracies(forests), strict=True):
+        if accuracy is not None:
+            per_fold[forest.settings].append(accuracy)
+    accuracies = {settings: fmean(values) if values else None for settings, values in per_fold.items()}
 
-    judged = examples.groupBy("features", "label").count().withColumn("predicted", predictions("features"))
-    hits = [(F.col("predicted")[index] == F.col("label")).cast("int") for index in range(len(forests))]
-    shares = judged.agg(*[F.sum(hit * F.col("count")) / F.sum("count") for hit in hits]).first()
-    return None if shares[0] is None else list(shares)
+    best = max(candidates, key=lambda settings: accuracies[settings] or 0.0)
+    (refitted,) = trainer.grow([SmallForest(best, seed=SEED)])
+    return SearchOutcome(accuracies, best, BinnedClassifier(bins, refitted))

@@ -5,9 +5,11 @@ values outside the brackets are reduced to bare counts before the shuffle. What
 thousandths of the group, and the ranks in it are still exact.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.vectors import array_literal
 from tillwise.operators.joins import join_lookup
 from tillwise.sources.folders import materialize
 
@@ -40,7 +42,7 @@ def interpolated_quantiles(rows: DataFrame, group: str, value: str, parts: int)
 
 def sketched_quantiles(value: str, parts: int) -> Column:
     """Aggregate: an array of actual values whose ranks miss the cuts by at most 1/``SKETCH_ACCURACY`` of n."""
-    return F.percentile_approx(value, [part / parts for part in range(1, parts)], SKETCH_ACCURACY)
+    return F.percentile_approx(value, array_literal(np.arange(1, parts) / parts), SKETCH_ACCURACY)
 
 
 def _cuts_per_group(rows: DataFrame, group: str, value: str, cuts: list[Column]) -> DataFrame:

@@ -67,18 +67,16 @@ def churn_random_forest(spark: SparkSession, data_dir: str, output_dir: str | No
 def churn_forest_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate ten randomly drawn forest settings, then refit the best and test it."""
     examples = features.event_examples(read_table(spark, data_dir, "churn_rows"))
-    training = classifiers.training_rows(examples)
-    scores = forest_search.cross_validate(training, forest_search.draw_settings())
-    best = max(scores, key=lambda settings: scores[settings] or 0.0)
-    (forest,) = forest_search.train_small_forests(training, [best])
-    outcome = classifiers.accuracy(classifiers.predict(forest, examples)).first()
-    job_folder(spark, output_dir).report("accuracy", best._asdict() | outcome.asDict())
-    settings = {"trees": "int", "max_features": "string", "max_depth": "int", "max_leaves": "int"}
-    return small_table(
-        spark,
-        [(*each, score, each == best, outcome["accuracy"] if each == best else None) for each, score in scores.items()],
-        {**settings, "cv_accuracy": "double", "is_best": "boolean", "test_accuracy": "double"},
-    )
+    search = forest_search.search_forests(classifiers.training_rows(examples), forest_search.draw_settings())
+    tested = classifiers.accuracy(classifiers.predict(search.classifier, examples)).first()
+    job_folder(spark, output_dir).report("accuracy", search.best._asdict() | tested.asDict())
+    rows = [
+        (*settings, accuracy, settings == search.best, tested["accuracy"] if settings == search.best else None)
+        for settings, accuracy in search.accuracies.items()
+    ]
+    limits = {"trees": "int", "max_features": "string", "max_depth": "int", "max_leaves": "int"}
+    outcome = {"cv_accuracy": "double", "is_best": "boolean", "test_accuracy": "double"}
+    return small_table(spark, rows, limits | outcome)
 
 
 def churn_self_labels(
