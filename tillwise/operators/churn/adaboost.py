@@ -7,8 +7,9 @@ aggregate of the binned examples into a histogram of bounded size.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import array_literal
 from tillwise.operators.churn.binning import gini_impurity, split_sides
-from tillwise.session import task_count
+from tillwise.session import cached, task_count
 from tillwise.sources.folders import materialize
 
 CELLS_PER_TASK = (50_000, 5_000_000)
 
+# A pass from each bin's net support for label 1 to the shares of boosting weight by feature, bin and label.
+Weighing = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Stump:
@@ -61,33 +65,35 @@ def boost_stumps(binned: DataFrame, shape: tuple[int, int], stumps: int, learnin
     Boosting ends early with a stump that is always right, or when none beats chance.
     """
     cells = materialize(binned.groupBy(F.col("features").cast("array<int>").alias("bins"), "label").count())
-    size, chosen = cells.count(), []
-    weigh = _weighing(cells.coalesce(task_count(cells.sparkSession, size, *CELLS_PER_TASK)), shape)
-    margins = np.zeros(shape)
-    while size and len(chosen) < stumps:
+    size = cells.count()
+    if not size:
+        return BoostedStumps(shape, [])
+    with cached(cells.coalesce(task_count(cells.sparkSession, size, *CELLS_PER_TASK))) as kept:
+        return BoostedStumps(shape, list(islice(_stumps(_weighing(kept, shape), shape, learning_rate), stumps)))
+
+
+def _stumps(weigh: Weighing, shape: tuple[int, int], learning_rate: float) -> Iterator[Stump]:
+    margins, error = np.zeros(shape), 0.5
+    while error:
         below, above = split_sides(weigh(margins))
         impurity = gini_impurity(below) + gini_impurity(above)
         split = np.unravel_index(impurity.round(12).argmin(), shape)
         error = below[split].min() + above[split].min()
         if error > 0.5 - 1e-12:
-            break
+            return
         say = learning_rate * math.log((1 - error) / error) if error else 1.0
         stump = Stump(*map(int, (*split, below[split].argmax(), above[split].argmax())), say)
-        chosen.append(stump)
-        if not error:
-            break
         margins += stump.votes(shape)
         margins[stump.feature] -= say / 2
-    return BoostedStumps(shape, chosen)
+        yield stump
 
 
-def _weighing(cells: DataFrame, shape: tuple[int, int]) -> Callable[[np.ndarray], np.ndarray]:
-    """A pass from each bin's net support for label 1 to the shares of boosting weight by feature, bin and label."""
+def _weighing(cells: DataFrame, shape: tuple[int, int]) -> Weighing:
     features, bins = shape
-    slots = F.array(*[F.col("bins")[feature] + feature * bins for feature in range(features)])
-    margin = sum(F.col("margins")[F.col("bins")[feature] + feature * bins] for feature in range(features))
+    slots = [F.col("bins")[feature] + feature * bins for feature in range(features)]
+    margin = sum(F.col("margins")[slot] for slot in slots)
     weight = (F.col("count") * F.exp(margin * (1 - 2 * F.col("label")))).alias("weight")
-    each_slot, total = F.explode(slots).alias("slot"), F.sum("weight")
+    each_slot, total = F.explode(F.array(*slots)).alias("slot"), F.sum("weight")
 
     def weigh(margins: np.ndarray) -> np.ndarray:
         weighted = cells.withColumn("margins", array_literal(margins.ravel())).select("bins", "label", weight)
