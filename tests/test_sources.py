@@ -16,7 +16,7 @@ from tests.support import ABSENT, arrow_table, assert_same_rows, frame, message,
 from tillwise.operators import star
 from tillwise.plans import churn, ingest, segments, warehouse
 from tillwise.session import concurrently
-from tillwise.sources.event_csv import parse_lines
+from tillwise.sources.event_csv import parse_lines, read_events
 from tillwise.sources.folders import Folder, materialize, scratch_folder, short_lived_scratch
 from tillwise.sources.messages import decode_changes
 from tillwise.sources.schemas import EVENT, TABLES
@@ -63,6 +63,7 @@ def test_loading_files_again_adds_only_the_new_ones(spark, tmp_path, folder):
     for _ in range(2):
         events = ingest.event_csv_ingest(spark, "", folder.path, str(logs))
     assert tuples(events.groupBy("event_date").count()) == [(date(2019, 10, 5), 2), (date(2019, 11, 6), 1)]
+    assert_same_rows(events.select(*EVENT), read_events(spark, str(logs)))
     quarantined = tuples(ingest.event_csv_rejects(spark, "", folder.path, str(logs)), "file_name", "line_text")
     assert [(Path(name).name, line) for name, line in quarantined] == [("2019-10.csv", "broken"), ("2019-11.csv", "")]
     assert "PartitionFilters: [isnotnull(event_date" in physical_plan(events.where("event_date = '2019-11-06'"))

@@ -103,6 +103,15 @@ def test_offsets_count_once_across_batches_and_bitmap_words(folder, topic):
     assert len({transaction_id for _, transaction_id in written}) == len(offsets)
 
 
+def test_a_table_of_many_files_is_streamed_in_bounded_batches(spark, awkward_data, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.streams.BATCH_BYTES_PER_CORE", 1)
+    messages = read_table(spark, awkward_data, "change_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "change_messages.parquet"))
+    facts = streams.star_schema_stream(spark, str(tmp_path), folder.path)
+    assert (folder / "transaction").numbers("batch") == [0, 1, 2]
+    assert_same_rows(facts, sql_table(awkward_data, streams_sql.STAR_SCHEMA_STREAM))
+
+
 def customers(folder, data_dir):
     return star.customer_upsert(folder, read_table(folder.spark, data_dir, "customer_dimension"))
 

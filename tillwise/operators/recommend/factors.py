@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +45,20 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        """Read the model from a folder that holds the tables ``user_factors`` and ``product_factors``."""
+        """Read a folder with the tables ``user_factors`` and ``product_factors``, or with a saved ``ALSModel``."""
+        if (Folder(spark, path) / "itemFactors").exists():
+            return cls.from_als(ALSModel.read().session(spark).load(path))
         return cls(read_table(spark, path, "user_factors"), read_table(spark, path, "product_factors"))
 
+    @classmethod
+    def from_als(cls, fitted: ALSModel, most_rows: float = math.inf) -> FactorModel:
+        """The factors of an MLlib model, under the ids that it was trained with."""
+        users, products = (
+            factors.select(F.col("id").cast("long").alias(key), "features")
+            for factors, key in ((fitted.userFactors, "user_id"), (fitted.itemFactors, "product_id"))
+        )
+        return cls(users, products, most_rows)
+
     def write(self, folder: Folder) -> None:
         """Write both tables into a new folder."""
         concurrently(
@@ -136,8 +147,7 @@ def fit_coded(coded: DataFrame, size: int, settings: FactorSettings, parallel_fi
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     ).fit(coded)
-    users, products = fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("product_id", "features")
-    return FactorModel(users, products, most_rows=size)
+    return FactorModel.from_als(fitted, most_rows=size)
 
 
 def train_factors(pairs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:

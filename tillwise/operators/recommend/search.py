@@ -108,7 +108,7 @@ def exact_matches(queries: DataFrame, items: DataFrame, goal: Goal, tiling: Tili
 
 
 def approximate_neighbours(
-    vectors: DataFrame, goal: ShortestDistances, tiling: Tiling = DEFAULT_TILING, overlap: int = 12
+    vectors: DataFrame, goal: ShortestDistances, tiling: Tiling = DEFAULT_TILING, overlap: int = 20
 ) -> DataFrame:
     """Most of the nearest neighbours of every item in a stored table of unit vectors, with true distances.
 
@@ -123,7 +123,7 @@ def approximate_neighbours(
 
     distinct = points.where(F.col("copy") == 1).select("item_id", "vector")
     size, lowest_id = distinct.agg(F.count("*"), F.min("item_id")).first()
-    cell_size = max(3 * goal.count, math.sqrt(size / overlap))
+    cell_size = max(2.5 * goal.count, math.sqrt(size / overlap))
     centres = distinct.where(held_out(1 / cell_size, 0, "item_id") | (F.col("item_id") == lowest_id))
 
     seekers = points.select(F.col("item_id").alias("query_id"), "vector", F.col("vector").alias("point"), "copy")

@@ -10,7 +10,7 @@ from tillwise.sources.messages import decode_recommendations
 from tillwise.sources.streams import Replay, table_stream
 from tillwise.sources.tables import read_table
 from tillwise.streaming import star
-from tillwise.streaming.dashboards import ProductUserFeed, RecommendationFeed, TransactionFeed
+from tillwise.streaming.dashboards import DashboardFeed, ProductUserFeed, RecommendationFeed, TransactionFeed
 from tillwise.streaming.live_services import LiveServices
 from tillwise.streaming.metrics import BuyerMetrics, InteractionRefresh, ProductFunnel
 from tillwise.streaming.recommendations import LiveRecommendations, Retraining, ServingTable
@@ -101,23 +101,19 @@ def recommendation_dashboard_feed(
 ) -> DataFrame:
     """Read the recommendation messages as a second stream and deliver one numbered row per product."""
     folder = job_folder(spark, output_dir)
-    feed = RecommendationFeed(folder / "recommendation_feed")
-    feed.catch_up(_answer_changes(spark, data_dir, model_dir, folder).output_stream())
-    return feed.delivered().select("msg_offset", "user_id", "seq", "product_id", "ratings")
+    answers = _answer_changes(spark, data_dir, model_dir, folder).output_stream()
+    delivered = _deliver(RecommendationFeed(folder / "recommendation_feed"), answers)
+    return delivered.select("msg_offset", "user_id", "seq", "product_id", "ratings")
 
 
 def transaction_dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver every change message as a dashboard row with readable times."""
-    feed = TransactionFeed(job_folder(spark, output_dir))
-    feed.catch_up(_changes(spark, data_dir))
-    return feed.delivered()
+    return _deliver(TransactionFeed(job_folder(spark, output_dir)), _changes(spark, data_dir))
 
 
 def product_user_dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver the product and the user of every change message to a dashboard."""
-    feed = ProductUserFeed(job_folder(spark, output_dir))
-    feed.catch_up(_changes(spark, data_dir))
-    return feed.delivered()
+    return _deliver(ProductUserFeed(job_folder(spark, output_dir)), _changes(spark, data_dir))
 
 
 def streaming_services_restart(
@@ -185,3 +181,10 @@ def _answer_changes(spark: SparkSession, data_dir: str, model_dir: str | None, f
     live = LiveRecommendations(folder / "recommendations", _serving_table(spark, model_dir or data_dir, folder))
     live.catch_up(_changes(spark, data_dir))
     return live
+
+
+def _deliver(feed: DashboardFeed, stream: DataFrame) -> DataFrame:
+    feed.catch_up(stream)
+    if failure := feed.outstanding().select("error").first():
+        raise RuntimeError(f"some deliveries have failed and wait for the next run: {failure['error']}")
+    return feed.delivered()

@@ -28,10 +28,16 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], width: int = 8) -> list[Result]:
-    """Submit independent Spark actions ``width`` at a time and return their results in order."""
-    with ThreadPoolExecutor(width) as pool:
+    """Submit independent Spark actions ``width`` at a time and return their results in order.
+
+    After a failure, those under way are waited for and the others are not started.
+    """
+    pool = ThreadPoolExecutor(width)
+    try:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def task_count(spark: SparkSession, work: int, smallest: int, largest: int) -> int:

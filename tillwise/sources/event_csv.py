@@ -32,12 +32,12 @@ _REJECTED = {**TABLES["event_file_lines"], "reason": "string"}
 
 
 def read_log_lines(spark: SparkSession, data_dir: str, csv_files: str | None = None) -> DataFrame:
-    """``line_id``, ``file_name`` and ``line_text`` from the table of lines, or from the files at ``csv_files``.
+    """The lines of the logs: from the data folder's table of lines, or from the files at ``csv_files``."""
+    return read_file_lines(spark, csv_files) if csv_files else read_table(spark, data_dir, "event_file_lines")
 
-    Lines that come from files get ids that are unique within one read.
-    """
-    if csv_files is None:
-        return read_table(spark, data_dir, "event_file_lines")
+
+def read_file_lines(spark: SparkSession, csv_files: str) -> DataFrame:
+    """Text files as ``line_id``, ``file_name`` and ``line_text``. The ids are unique within one read."""
     return spark.read.text(csv_files).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
@@ -45,6 +45,11 @@ def read_log_lines(spark: SparkSession, data_dir: str, csv_files: str | None = N
     )
 
 
+def read_events(spark: SparkSession, csv_files: str) -> DataFrame:
+    """The typed events of the good lines in CSV logs, for a quick look without loading them into an archive."""
+    return accepted_lines(parse_lines(read_file_lines(spark, csv_files))).select(*EVENT)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Drop headers and add the typed event columns and the ``reason`` why a line is broken, null if it is not.
 
