@@ -19,6 +19,7 @@ PRICES = [None, 0.0, 0.1, 0.2, 0.3, 4.35, 19.99, 499.99, 500.0, 1000.0, 25000.0]
 TYPES = ["view"] * 4 + ["cart"] * 3 + ["purchase"] * 3 + ["Purchase", "cart ", "wishlist"]
 
 GOOD_LINE = "2019-10-05 14:03:09 UTC,purchase,1,2,a.b,acme,9.50,3,s"
+# Lines that are broken on purpose for the tests, each with the reason that it should be given.
 BROKEN_LINES = {
     "": "field_count",
     GOOD_LINE + ",": "field_count",
@@ -41,6 +42,7 @@ BROKEN_LINES = {
     GOOD_LINE.replace("9.50", '"9,50"'): "bad_number",
 }
 
+# Message bodies that are corrupted on purpose for the tests.
 BODIES_WITHOUT_PAYLOAD = [
     None,
     "",

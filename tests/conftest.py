@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.support import write_tables
-from tillwise.operators.joins import BROADCAST_ROWS_SETTING
+from tests.support import NO_BROADCASTS, write_tables
 from tillwise.session import create_session
 from tillwise.sources.folders import Folder
 
@@ -58,10 +57,8 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture
 def nothing_broadcast(spark):
-    """Make every table count as too large to broadcast, so that the paths for large data run."""
-    settings = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in NO_BROADCASTS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in NO_BROADCASTS:
         spark.conf.unset(name)

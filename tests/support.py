@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tillwise.operators.joins import BROADCAST_ROWS_SETTING
 from tillwise.sources.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -27,6 +28,9 @@ _ARROW_TYPES = {
     "array<float>": pa.list_(pa.float32()),
 }
 
+# Under these settings every table counts as too large to broadcast, so the plans for large data run.
+NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 OCTOBER = datetime(2019, 10, 1)
 ABSENT = object()
 

@@ -1,8 +1,10 @@
 """Every query whose result SQL can state gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, sql_table
+from tests.support import NO_BROADCASTS, assert_same_rows, sql_table
 from tillwise.plans import (
     churn,
     churn_sql,
@@ -108,25 +110,38 @@ AT_RISK_WITHOUT_ROWS = [
     streams.streaming_services_restart,
 ]
 
+CASES = [
+    *[("sample", query) for query in STATEMENTS],
+    *[("awkward", query) for query in STATEMENTS],
+    *[("empty", query) for query in AT_RISK_WITHOUT_ROWS],
+]
+
 
-def for_each(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+@pytest.fixture(scope="module")
+def shops(spark, medium_data, awkward_data, no_data):
+    """The session and the data folder of each shop. The awkward one runs with the plans for large data."""
+    without_broadcasts = spark.newSession()
+    for name, value in NO_BROADCASTS.items():
+        without_broadcasts.conf.set(name, value)
+    return {"sample": (spark, medium_data), "awkward": (without_broadcasts, awkward_data), "empty": (spark, no_data)}
 
 
-@for_each(STATEMENTS)
-def test_on_the_sample_shop(spark, medium_data, query):
-    expected = sql_table(medium_data, STATEMENTS[query])
-    assert expected.num_rows
-    assert_same_rows(query(spark, medium_data), expected)
+@pytest.fixture(scope="module")
+def results(request, shops):
+    """The future result of each selected case. Small queries mostly wait for Spark, so they run side by side."""
 
+    def run(shop, query):
+        return query(*shops[shop]).toArrow()
 
-@for_each(STATEMENTS)
-def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_data, nothing_broadcast, query):
-    expected = sql_table(awkward_data, STATEMENTS[query])
-    assert expected.num_rows
-    assert_same_rows(query(spark, awkward_data), expected)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["shop"], case["query"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@for_each(AT_RISK_WITHOUT_ROWS)
-def test_on_empty_tables(spark, no_data, query):
-    assert_same_rows(query(spark, no_data), sql_table(no_data, STATEMENTS[query]))
+@pytest.mark.parametrize(("shop", "query"), CASES, ids=[f"{shop}-{query.__name__}" for shop, query in CASES])
+def test_query_equals_its_sql(shops, results, shop, query):
+    _, data_dir = shops[shop]
+    expected = sql_table(data_dir, STATEMENTS[query])
+    assert expected.num_rows or shop == "empty"
+    assert_same_rows(results[shop, query].result(), expected)

@@ -18,8 +18,9 @@ def limit_carts(events: DataFrame) -> DataFrame:
     Columns of ``CART_PREFERENCE`` that ``events`` lacks play no part.
     """
     order = [F.asc_nulls_last(column) for column in CART_PREFERENCE if column in events.columns]
-    carts = first_per_group(events.where(is_type("cart")), CART_KEY, order)
-    return events.where(~F.col("event_type").eqNullSafe("cart")).unionByName(carts)
+    carts = first_per_group(events.where(is_type("cart")).drop("event_type"), CART_KEY, order)
+    others = events.where(~F.col("event_type").eqNullSafe("cart"))
+    return others.unionByName(carts.withColumn("event_type", F.lit("cart")))
 
 
 def collapse_repeats(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tillwise.functions.events import is_type
 from tillwise.functions.numbers import money_sum, sum_or_zero
 from tillwise.functions.times import days_between, instant
 from tillwise.operators.ranking import share_of_total
+from tillwise.sources.folders import materialize
 from tillwise.sources.schemas import CAMPAIGNS
 
 # Orders with this many discounts or more form one group.
@@ -65,7 +66,7 @@ def order_means() -> list[Column]:
 
 def buyer_group_means(orders: DataFrame, group: str) -> DataFrame:
     """``order_means`` per value of a buyer attribute, with the number and share of the buyers who have it."""
-    groups = orders.groupBy(group).agg(F.count_distinct("user_id").alias("buyers"), *order_means())
+    groups = materialize(orders.groupBy(group).agg(F.count_distinct("user_id").alias("buyers"), *order_means()))
     return groups.select(group, "buyers", share_of_total(groups, "buyers").alias("buyer_share"), *groups.columns[2:])
 
 

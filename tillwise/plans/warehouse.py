@@ -42,9 +42,8 @@ def warehouse_segmentation_job(
     with the properties in ``connection``. The rows of a study date are added all at once, and only once.
     """
     folder = job_folder(spark, output_dir)
-    star = StarTables.read(open_warehouse(spark, data_dir, connection))
-    bought = star._replace(transactions=star.transactions.where(is_type("purchase")))
-    purchases = materialize(flat_events(bought).drop("transaction_id"))
+    star = StarTables.read(open_warehouse(spark, data_dir, connection), is_type("purchase"))
+    purchases = materialize(flat_events(star).drop("transaction_id"))
 
     no_customer, no_time = F.isnull("user_id"), F.isnull("event_time")
     gaps = purchases.agg(

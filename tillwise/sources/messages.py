@@ -37,7 +37,7 @@ def decode_changes(messages: DataFrame, fields: Sequence[str] = tuple(PAYLOAD))
     raw = F.get("_parts", 0)["payload"]
     readable = (F.array_size("_parts") == 2) & F.get("_parts", 1)["end"] & raw.isNotNull()
     payload = F.when(readable, F.struct(*[_checked(name, raw[name]).alias(name) for name in fields]))
-    return computed_once(parsed, "payload", payload).drop("_parts")
+    return parsed.withColumn("payload", payload).drop("_parts")
 
 
 def encode_recommendations(answers: DataFrame) -> DataFrame:

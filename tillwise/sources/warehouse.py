@@ -9,7 +9,7 @@ from datetime import date
 from typing import Any, NamedTuple, Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources.folders import Folder, materialize
@@ -22,8 +22,8 @@ SEGMENTATION_TABLE = "segmentation"
 class Warehouse(Protocol):
     """What the segmentation job needs of its source and its target."""
 
-    def read(self, table: str) -> DataFrame:
-        """One of the star schema's tables, with its declared columns."""
+    def read(self, table: str, condition: Column | str = "true") -> DataFrame:
+        """The rows of one of the star schema's tables that meet the condition, with the declared columns."""
 
     def append_segmentation(self, rows: DataFrame, study_date: date) -> bool:
         """Add all rows or none. If the study date is already there, add nothing and return False."""
@@ -41,9 +41,10 @@ class StarTables(NamedTuple):
     hours: DataFrame
 
     @classmethod
-    def read(cls, warehouse: Warehouse) -> StarTables:
-        """Read them from a warehouse."""
-        return cls(*map(warehouse.read, ("transaction_fact", "campaign_fact", "customer_dimension", "time_dimension")))
+    def read(cls, warehouse: Warehouse, wanted: Column | str = "true") -> StarTables:
+        """Read them from a warehouse, and of the transactions only the ``wanted`` ones."""
+        others = map(warehouse.read, ("campaign_fact", "customer_dimension", "time_dimension"))
+        return cls(warehouse.read("transaction_fact", wanted), *others)
 
 
 def open_warehouse(spark: SparkSession, location: str, properties: Mapping[str, str] | None = None) -> Warehouse:
@@ -59,9 +60,9 @@ class FolderWarehouse:
 
     folder: Folder
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, condition: Column | str = "true") -> DataFrame:
         """Read the table with its declared schema."""
-        return read_table(self.folder.spark, self.folder.path, table)
+        return read_table(self.folder.spark, self.folder.path, table).where(condition)
 
     def append_segmentation(self, rows: DataFrame, study_date: date) -> bool:
         """Publish the rows as the partition of their study date."""
@@ -88,7 +89,7 @@ class SqlWarehouse:
     table_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, condition: Column | str = "true") -> DataFrame:
         """Copy the table out in parallel ranges of its first column, so the database is scanned only once."""
         name, columns = self._name(table), TABLES[table]
         key = next(iter(columns))
@@ -98,7 +99,7 @@ class SqlWarehouse:
         properties = {"fetchsize": "10000", **self.properties}
         rows = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=properties)
         typed = rows.select(*[F.col(column).cast(data_type).alias(column) for column, data_type in columns.items()])
-        return materialize(typed.withColumnsRenamed(CAMPAIGN_RENAMES))
+        return materialize(typed.withColumnsRenamed(CAMPAIGN_RENAMES).where(condition))
 
     def append_segmentation(self, rows: DataFrame, study_date: date) -> bool:
         """Fill a staging table from all tasks, then copy it over in a single statement.

@@ -57,6 +57,7 @@ class DashboardFeed(MessageService):
         self.inbox = (folder / "inbox").create()
         self._receiver = receiver or FolderReceiver(self.inbox.uri)
         self._policy = policy
+        self._retries = folder / "retries"
 
     @abstractmethod
     def rows(self, decoded: DataFrame) -> DataFrame:
@@ -82,15 +83,15 @@ class DashboardFeed(MessageService):
 
     def outstanding(self) -> DataFrame:
         """The failed deliveries that no retry has got through yet."""
-        retries = self.folder / "retries"
-        covered = max(retries.numbers("through"), default=-1)
-        folders = [self.failures.folder / f"batch={n}" for n in self.failures.folder.numbers("batch") if n > covered]
-        if covered >= 0:
-            folders.append(retries.latest("through").latest("attempt"))
+        covered, folders = -1, []
+        if self._retries.numbers("attempt"):
+            last_retry = self._retries.latest("attempt")
+            covered, folders = last_retry.numbers("through")[0], [last_retry.latest("through")]
+        folders += [self.failures.folder / f"batch={n}" for n in self.failures.folder.numbers("batch") if n > covered]
         return self.folder.spark.read.schema(from_arrow_schema(_FAILURE)).parquet(*[each.path for each in folders])
 
     def retry_failed(self) -> None:
-        """Send the ``outstanding`` deliveries again and keep those that still fail."""
+        """Send the ``outstanding`` deliveries again and keep those that still fail, up to the latest batch."""
         batches = self.failures.folder.numbers("batch")
         if not batches:
             return
@@ -101,9 +102,8 @@ class DashboardFeed(MessageService):
             return _failures(deliveries, receiver, policy)
 
         remaining = self.outstanding().mapInArrow(resend, from_arrow_schema(_FAILURE))
-        attempts = self.folder / "retries" / f"through={batches[-1]}"
-        if not attempts.publish(lambda draft: remaining.write.parquet(draft.next("attempt").path)):
-            attempts.next("attempt").publish(lambda draft: remaining.write.parquet(draft.path))
+        covered = f"through={batches[-1]}"
+        self._retries.next("attempt").publish(lambda draft: remaining.write.parquet((draft / covered).path))
 
     def delivered(self) -> DataFrame:
         """The rows that have reached the ``inbox``, each once."""

@@ -58,6 +58,10 @@ class MergedTable:
         pieces = self._pieces(batch_id)
         return self._read(pieces) if pieces else None
 
+    def uncombined(self) -> DataFrame:
+        """The current pieces as they are, for a reader that aggregates them anyway."""
+        return self._read(self._current_pieces())
+
     def read(self) -> DataFrame:
         """The current rows."""
         pieces = self._current_pieces()
