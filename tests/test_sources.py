@@ -2,6 +2,8 @@
 
 import csv
 import io
+import json
+import math
 import random
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -19,7 +21,7 @@ from tillwise.session import concurrently
 from tillwise.sources.event_csv import parse_lines, read_events
 from tillwise.sources.folders import Folder, materialize, scratch_folder, short_lived_scratch
 from tillwise.sources.messages import decode_changes
-from tillwise.sources.schemas import EVENT, TABLES
+from tillwise.sources.schemas import EVENT, PAYLOAD, TABLES
 from tillwise.sources.streams import kafka_messages
 from tillwise.sources.tables import SchemaMismatch, read_checked
 from tillwise.sources.warehouse import SqlWarehouse
@@ -110,6 +112,38 @@ def test_rejected_messages_name_their_faults(spark):
     ]
 
 
+def test_payloads_decode_as_pythons_json_reader_sees_them(spark):
+    def typed(name, value):
+        if PAYLOAD[name] == "string":
+            return value if isinstance(value, str) else None
+        if PAYLOAD[name] == "double":
+            return float(value) if type(value) in (int, float) and math.isfinite(value) else None
+        bits = 31 if PAYLOAD[name] == "int" else 63
+        return value if type(value) is int and -(2**bits) <= value < 2**bits else None
+
+    def expected(text):
+        try:
+            payload = json.loads(text)["payload"]
+        except ValueError:
+            return None
+        return tuple(typed(name, payload.get(name)) for name in names)
+
+    # The bodies are made up for the test: any JSON value in any field, and some bodies cut off.
+    rng, names = random.Random(1), ["user_id", "age", "price", "brand", "city"]
+    values = ["null", "true", "7", "-0", "2.50", "1E2", "1e400", "4294967296", "9" * 30, "[]", '{"age": [1, "}"]}']
+    values += [json.dumps(value) for value in (*values, "", " 7", "é\n", "NaN", "Infinity")]
+    texts = []
+    for _ in range(3000):
+        gap = rng.choice(["", " ", "\n\t"])
+        fields = ",".join(f'"{name}":{gap}{rng.choice(values)}{gap}' for name in rng.sample([*names, "extra"], k=5))
+        text = f'{{"payload":{{{fields}}}}}'
+        texts.append(text[: rng.randrange(len(text))] if rng.random() < 0.2 else text)
+
+    messages = spark.createDataFrame(arrow_table("change_messages", [message(*pair) for pair in enumerate(texts)]))
+    found = dict(decode_changes(messages, names).select("msg_offset", "payload").collect())
+    assert [(text, found[offset]) for offset, text in enumerate(texts) if found[offset] != expected(text)] == []
+
+
 def test_kafka_offsets_are_unique_across_partitions(spark):
     sent = datetime(2019, 3, 10, 2, 30)
     records = spark.createDataFrame(

@@ -83,6 +83,7 @@ STATEMENTS = {
     churn.churn_feature_matrix: churn_sql.CHURN_FEATURE_MATRIX,
     churn.churn_self_labels: churn_sql.CHURN_SELF_LABELS,
     streams.star_schema_stream: streams_sql.STAR_SCHEMA_STREAM,
+    streams.streamed_buyer_segments: streams_sql.STREAMED_BUYER_SEGMENTS,
     streams.change_message_rejects: streams_sql.CHANGE_MESSAGE_REJECTS,
     streams.warehouse_fact_load: streams_sql.WAREHOUSE_FACT_LOAD,
     streams.product_dimension_upsert: streams_sql.PRODUCT_DIMENSION_UPSERT,

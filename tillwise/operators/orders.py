@@ -1,5 +1,6 @@
 """Orders: what one user bought in one session."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from tillwise.sources.schemas import CAMPAIGNS
 MOST_DEALS = 5
 # An order uses discounts heavily if it has more than this many.
 HEAVY_DEALS = 3
+# What groups of orders are compared by: size, spend, discounts and the response to each campaign.
+ORDER_MEASURES = ("quantity", "money_spent", "used_discount", *CAMPAIGNS)
 
 
 def session_orders(events: DataFrame, study_date: date) -> DataFrame:
@@ -58,15 +61,15 @@ def heavy_discount_segments(orders: DataFrame, above: int = HEAVY_DEALS) -> Data
     return _order_shares(orders.where(F.col("used_discount") > above), "segment")
 
 
-def order_means() -> list[Column]:
-    """Aggregates: the number of ``orders`` and their mean size, spend, discounts and response per campaign."""
-    measures = ["quantity", "money_spent", "used_discount", *CAMPAIGNS]
+def order_means(measures: Sequence[str] = ORDER_MEASURES) -> list[Column]:
+    """Aggregates: the number of ``orders`` and the mean of each measure over them."""
     return [F.count("*").alias("orders"), *[F.avg(measure).alias(measure) for measure in measures]]
 
 
-def buyer_group_means(orders: DataFrame, group: str) -> DataFrame:
+def buyer_group_means(orders: DataFrame, group: str, measures: Sequence[str] = ORDER_MEASURES) -> DataFrame:
     """``order_means`` per value of a buyer attribute, with the number and share of the buyers who have it."""
-    groups = materialize(orders.groupBy(group).agg(F.count_distinct("user_id").alias("buyers"), *order_means()))
+    buyers = F.count_distinct("user_id").alias("buyers")
+    groups = materialize(orders.groupBy(group).agg(buyers, *order_means(measures)))
     return groups.select(group, "buyers", share_of_total(groups, "buyers").alias("buyer_share"), *groups.columns[2:])
 
 

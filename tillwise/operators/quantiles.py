@@ -17,7 +17,7 @@ SKETCH_ACCURACY = 10_000
 # Half the width of a bracket, as a share of the group: three times the rank error of the sketch.
 BRACKET_MARGIN = 3 / SKETCH_ACCURACY
 # Up to this many values are sorted without brackets.
-SORTED_WHOLE = 50_000
+SORTED_WHOLE = 20_000
 
 
 def discrete_quantiles(rows: DataFrame, group: str, value: str, parts: int) -> DataFrame:

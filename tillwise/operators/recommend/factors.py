@@ -1,24 +1,20 @@
-"""The factor model: one vector per user and per product, learned from implicit feedback by MLlib's ALS."""
+"""The factor model: one vector per user and per product."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import dot
 from tillwise.operators.joins import join_lookup
-from tillwise.operators.ranking import sorted_codes
-from tillwise.session import concurrently, task_count
-from tillwise.sources.folders import Folder, materialize
+from tillwise.session import concurrently
+from tillwise.sources.folders import Folder
 from tillwise.sources.tables import read_table, table_path
 
-# The fewest pairs that justify another ALS block, and the most that one block should hold.
-PAIRS_PER_BLOCK = (20_000, 5_000_000)
-
 
 @dataclass(frozen=True, order=True)
 class FactorSettings:
@@ -92,71 +88,6 @@ class FactorModel:
         return users.unionByName(products)
 
 
-@dataclass(frozen=True)
-class IdCodes:
-    """Dense 32-bit codes for users and products. ALS takes no larger ids, and hashing them would collide."""
-
-    users: DataFrame
-    products: DataFrame
-
-    @classmethod
-    def of(cls, pairs: DataFrame) -> IdCodes:
-        """Number the ids that occur in a stored table of pairs."""
-        tasks = [lambda: sorted_codes(pairs, "user_id", "code"), lambda: sorted_codes(pairs, "product_id", "code")]
-        return cls(*concurrently(pairs.sparkSession, tasks))
-
-    def encode(self, pairs: DataFrame) -> DataFrame:
-        """The pairs, materialized, with codes in place of both ids."""
-        coded = pairs
-        for key, codes in (("user_id", self.users), ("product_id", self.products)):
-            coded = join_lookup(coded, codes, key, keys_like=pairs).drop(key).withColumnRenamed("code", key)
-        return materialize(coded)
-
-    def decode(self, model: FactorModel) -> FactorModel:
-        """A model that was trained on codes, under the real ids."""
-
-        def restore(factors: DataFrame, codes: DataFrame, key: str) -> DataFrame:
-            return factors.withColumnRenamed(key, "code").join(codes, "code").select(key, "features")
-
-        return FactorModel(
-            restore(model.users, self.users, "user_id"), restore(model.products, self.products, "product_id")
-        )
-
-
-def fit_coded(coded: DataFrame, size: int, settings: FactorSettings, parallel_fits: int = 1) -> FactorModel:
-    """Run non-negative implicit ALS on ``size`` pairs from ``IdCodes.encode``. No pairs give an empty model.
-
-    Small inputs are cut into fewer blocks when the cores are shared among several ``parallel_fits``.
-    """
-    if not size:
-        no_features = F.array().cast("array<float>").alias("features")
-        return FactorModel(coded.select("user_id", no_features), coded.select("product_id", no_features))
-    smallest, largest = PAIRS_PER_BLOCK
-    blocks = task_count(coded.sparkSession, size, smallest * parallel_fits, largest)
-    fitted = ALS(
-        userCol="user_id",
-        itemCol="product_id",
-        ratingCol="interaction",
-        implicitPrefs=True,
-        nonnegative=True,
-        rank=settings.factor_rank,
-        regParam=settings.regularisation,
-        alpha=settings.alpha,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(coded)
-    return FactorModel.from_als(fitted, most_rows=size)
-
-
-def train_factors(pairs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
-    """Learn a vector for every user and product in a stored table of pairs with their ``interaction``."""
-    codes = IdCodes.of(pairs)
-    coded = codes.encode(pairs.select("user_id", "product_id", "interaction"))
-    return codes.decode(fit_coded(coded, coded.count(), settings))
-
-
 def prediction_errors(predicted: DataFrame) -> DataFrame:
     """One row: how many pairs have a prediction and how many lack one, and the ``rmse`` and ``mae`` of the former."""
     error = F.col("prediction") - F.col("interaction")

@@ -10,8 +10,9 @@ from tillwise.functions.numbers import held_out
 from tillwise.operators.funnel import Catalogue, user_features
 from tillwise.operators.interactions import interaction_matrix, observed_pairs
 from tillwise.operators.recommend import candidates, tuning
-from tillwise.operators.recommend.factors import FactorModel, prediction_errors, train_factors
+from tillwise.operators.recommend.factors import FactorModel, prediction_errors
 from tillwise.operators.recommend.scoring import Recommender
+from tillwise.operators.recommend.training import train_factors
 from tillwise.session import concurrently
 from tillwise.sources.folders import Folder, job_folder, materialize
 from tillwise.sources.tables import read_checked, read_table, small_table
@@ -49,7 +50,7 @@ def recommender_grid_search(spark: SparkSession, data_dir: str, output_dir: str
     """Cross-validate all settings of the grid, then refit, save and report the best on all pairs."""
     folder = job_folder(spark, output_dir)
     pairs = _pairs(read_table(spark, data_dir, "shop_events"))
-    errors = tuning.cross_validate(pairs)
+    errors = tuning.cross_validate(pairs, tuning.GRID)
     best = tuning.best_settings(errors)
     model = train_factors(pairs, best).save(folder / "models")
     folder.report("best_model", asdict(best) | prediction_errors(model.predict(pairs)).first().asDict())

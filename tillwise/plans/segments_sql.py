@@ -52,6 +52,28 @@ def _quartile_scores(buyers: str) -> str:
     )"""
 
 
+def quintile_segments(events: str, study_date: str) -> str:
+    """The statement for the segments of the buyers in any table of events."""
+    return f"""
+    SELECT *, concat(r, f, m) AS rfm_score,
+        CASE
+            WHEN r <= 2 AND f <= 2 THEN 'hibernating'
+            WHEN r <= 2 AND f <= 4 THEN 'at risk'
+            WHEN r <= 2 THEN 'can''t loose'
+            WHEN r = 3 AND f <= 2 THEN 'about to sleep'
+            WHEN r = 3 AND f = 3 THEN 'need attention'
+            WHEN r <= 4 AND f >= 4 THEN 'loyal customers'
+            WHEN r = 4 AND f = 1 THEN 'promising'
+            WHEN f = 1 THEN 'new customers'
+            WHEN f <= 3 THEN 'potential loyalists'
+            ELSE 'champions'
+        END AS segment
+    FROM (
+        SELECT *, 6 - {_bucket("recency", 5)} AS r, {_bucket("frequency", 5)} AS f, {_bucket("monetary", 5)} AS m
+        FROM ({_buyers(_orders(events, study_date))})
+    )"""
+
+
 _LOG_BUYERS = _buyers(_orders("shop_events", "2019-12-01"))
 
 CSV_LOG_QUARTILE_SCORES = _quartile_scores(_buyers(_orders(f"({ACCEPTED_LOG_EVENTS})", "2019-12-01")))
@@ -95,25 +117,7 @@ SELECT metric, bin, (low + width * bin / 50) / unit AS lower_edge, (low + width
 FROM placed GROUP BY metric, bin, low, width, unit, n
 """
 
-RFM_QUINTILE_SEGMENTS = f"""
-SELECT *, concat(r, f, m) AS rfm_score,
-    CASE
-        WHEN r <= 2 AND f <= 2 THEN 'hibernating'
-        WHEN r <= 2 AND f <= 4 THEN 'at risk'
-        WHEN r <= 2 THEN 'can''t loose'
-        WHEN r = 3 AND f <= 2 THEN 'about to sleep'
-        WHEN r = 3 AND f = 3 THEN 'need attention'
-        WHEN r <= 4 AND f >= 4 THEN 'loyal customers'
-        WHEN r = 4 AND f = 1 THEN 'promising'
-        WHEN f = 1 THEN 'new customers'
-        WHEN f <= 3 THEN 'potential loyalists'
-        ELSE 'champions'
-    END AS segment
-FROM (
-    SELECT *, 6 - {_bucket("recency", 5)} AS r, {_bucket("frequency", 5)} AS f, {_bucket("monetary", 5)} AS m
-    FROM ({_buyers(SESSION_ORDERS)})
-)
-"""
+RFM_QUINTILE_SEGMENTS = quintile_segments("campaign_events", "2019-11-01")
 
 SEGMENT_SHARES = f"""
 SELECT segment, count(*) AS buyers, 100 * count(*) / sum(count(*)) OVER () AS percent

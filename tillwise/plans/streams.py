@@ -1,11 +1,16 @@
 """The streaming jobs, run until they have caught up with the stored stream. Each returns what it has written."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators import rfm
 from tillwise.operators.interactions import INTERACTION_INPUT
+from tillwise.operators.orders import session_orders
 from tillwise.operators.recommend.factors import FactorModel
-from tillwise.operators.warehouse import hourly_totals
-from tillwise.sources.folders import Folder, job_folder
+from tillwise.operators.warehouse import flat_events, hourly_totals
+from tillwise.plans.settings import STREAM_STUDY_DATE
+from tillwise.sources.folders import Folder, job_folder, materialize
 from tillwise.sources.messages import decode_recommendations
 from tillwise.sources.streams import Replay, table_stream
 from tillwise.sources.tables import read_table
@@ -26,6 +31,16 @@ def star_schema_stream(spark: SparkSession, data_dir: str, output_dir: str | Non
     return transactions.join(campaigns, ["msg_offset", "transaction_id"])
 
 
+def streamed_buyer_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study_date: date = STREAM_STUDY_DATE
+) -> DataFrame:
+    """Go the whole way: load the change stream into a star schema, rebuild its events and segment their buyers."""
+    loader = star.StarLoader(job_folder(spark, output_dir))
+    loader.catch_up(_changes(spark, data_dir))
+    orders = session_orders(flat_events(loader.star_tables()), study_date)
+    return rfm.quintile_segments(materialize(rfm.buyer_metrics(orders)))
+
+
 def change_message_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the change messages that do not fit the star schema, naming the fields at fault."""
     loader = star.StarLoader(job_folder(spark, output_dir), outputs=())

@@ -2,6 +2,7 @@
 
 from tillwise.plans.features_sql import INTERACTION_MATRIX
 from tillwise.plans.recommender_sql import SERVING_TABLE_TOP3
+from tillwise.plans.segments_sql import quintile_segments
 from tillwise.sources.schemas import PAYLOAD
 
 # For each field type, the JSON types that are valid for it.
@@ -52,6 +53,13 @@ SELECT msg_offset, md5('change-message:' || msg_offset) AS transaction_id, user_
 FROM accepted
 """
 
+_EVENTS_BY_DAY = "(SELECT * REPLACE (moment::DATE::TIMESTAMP AS event_time) FROM accepted)"
+
+STREAMED_BUYER_SEGMENTS = f"""
+WITH {_MESSAGES}
+{quintile_segments(_EVENTS_BY_DAY, "2020-02-01")}
+"""
+
 CHANGE_MESSAGE_REJECTS = f"""
 WITH {_MESSAGES}
 SELECT msg_offset, sent_at, body, CASE WHEN has_payload THEN 'bad_fields' ELSE 'no_payload' END AS reason,

@@ -1,5 +1,6 @@
 """The JSON formats of change messages and of recommendation messages."""
 
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,13 +14,15 @@ from tillwise.sources.schemas import PAYLOAD, ddl
 RECOMMENDATION_MESSAGE = "user_id bigint, recommendations array<struct<product_id: bigint, rating: double>>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Text that could have been a JSON array, object, boolean or number.
 _OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|\"-?Infinity\")\z)"
 
-# Times outside the years 1 to 9999 count as unreadable, so that one absurd value cannot stop a stream.
+# Times outside the years 1 to 9999 and infinite prices count as unreadable, so that they cannot stop a stream.
 _FIRST_DAY, _LAST_DAY = (date.min - EPOCH).days, (date.max - EPOCH).days
 _READABLE_RANGES = {
     "start_date": (_FIRST_DAY, _LAST_DAY),
     "event_time": (_FIRST_DAY * MICROS_PER_DAY, (_LAST_DAY + 1) * MICROS_PER_DAY - 1),
+    "price": (-sys.float_info.max, sys.float_info.max),
 }
 
 

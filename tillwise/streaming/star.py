@@ -11,8 +11,9 @@ from tillwise.operators import star
 from tillwise.operators.ranking import first_per_group
 from tillwise.operators.warehouse import current_customers, once_per_transaction
 from tillwise.session import concurrently
-from tillwise.sources.folders import Folder
+from tillwise.sources.folders import Folder, materialize
 from tillwise.sources.messages import decode_changes
+from tillwise.sources.warehouse import StarTables
 from tillwise.streaming.service import MessageService, Service
 from tillwise.streaming.tables import AppendTable, MergedTable
 
@@ -60,6 +61,16 @@ class StarLoader(MessageService):
 
         concurrently(decoded.sparkSession, [partial(append, name) for name in self.tables])
 
+    def star_tables(self) -> StarTables:
+        """What has been written so far, as the warehouse jobs read it. The latest event's customer row is current."""
+        transactions, campaigns, customers, hours = (self.tables[name].read() for name in (*FACTS, "customer", "time"))
+        return StarTables(
+            transactions.drop("msg_offset"),
+            campaigns.drop("msg_offset"),
+            customers.withColumn("load_id", F.struct("event_time", "msg_offset")).drop("event_time", "msg_offset"),
+            materialize(hours.drop("msg_offset").distinct()),
+        )
+
 
 class DimensionUpsert(Service):
     """Keeps one row per ``key``: that of the latest event, ties by the higher offset.
