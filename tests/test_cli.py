@@ -4,9 +4,9 @@ import pytest
 
 from tests.support import assert_same_rows, sql_table
 from tillwise import cli
+from tillwise.operators.recommend.serving import ServingTable
 from tillwise.plans import streams_sql
 from tillwise.streaming.live_services import LiveServices
-from tillwise.streaming.recommendations import ServingTable
 
 
 @pytest.fixture(autouse=True)

@@ -61,11 +61,9 @@ def test_long_lists_are_numbered_across_tasks(spark, uncoalesced):
     assert_same_rows(ranking.number_long_lists(rows, ["owner"], order), expected)
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_codes_follow_code_point_order(spark, uncoalesced, request, large):
-    if large:
-        request.getfixturevalue("nothing_broadcast")
-    names = ["b", "B", "", "b ", "\U0001f600", "～", "é", "b"]
+@pytest.mark.parametrize("more", [0, 2000])
+def test_codes_follow_code_point_order_across_tasks(spark, uncoalesced, more):
+    names = ["b", "B", "", "b ", "\U0001f600", "～", "é", "b", *map(str, range(more))]
     codes = ranking.sorted_codes(spark.createDataFrame([(name,) for name in names], "name string"), "name", "code")
     assert tuples(codes) == [(name, code) for code, name in enumerate(sorted(set(names)))]
 

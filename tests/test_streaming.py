@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests import awkward_shop
 from tests.support import arrow_table, assert_same_rows, event, frame, message, sql_table, tuples, write_tables
 from tillwise.operators.recommend.factors import FactorModel
+from tillwise.operators.recommend.serving import ServingTable
 from tillwise.plans import streams, streams_sql
 from tillwise.sources.folders import Folder
 from tillwise.sources.messages import decode_recommendations
@@ -26,7 +27,7 @@ from tillwise.streaming.dashboards import DeliveryPolicy, ProductUserFeed, Recom
 from tillwise.streaming.live_services import LiveServices
 from tillwise.streaming.metrics import BuyerMetrics, InteractionRefresh, ProductFunnel
 from tillwise.streaming.receivers import Delivery, FolderReceiver, HttpReceiver
-from tillwise.streaming.recommendations import LiveRecommendations, ServingTable
+from tillwise.streaming.recommendations import LiveRecommendations
 from tillwise.streaming.tables import MergedTable
 
 

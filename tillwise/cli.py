@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.recommend.factors import FactorModel
+from tillwise.operators.recommend.serving import ServingTable
 from tillwise.plans import churn, exploration, features, ingest, lifetime, recommender, segments, streams, warehouse
 from tillwise.session import create_session
 from tillwise.sources.folders import Folder
@@ -20,7 +21,9 @@ from tillwise.sources.streams import KafkaTopic, table_stream
 from tillwise.sources.tables import read_table
 from tillwise.streaming.live_services import LiveServices
 from tillwise.streaming.receivers import HttpReceiver
-from tillwise.streaming.recommendations import Retraining, ServingTable
+from tillwise.streaming.recommendations import Retraining
+
+log = logging.getLogger(__name__)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -55,6 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1 if _serve(spark, argparse.Namespace(**settings)) else 0
 
     save_to = settings.pop("save_to")
+    if settings.get("output_dir", True) is None:
+        log.warning("without --output-dir, the job's tables, models and reports are gone when it ends")
     if settings.get("connection"):
         settings["connection"] = dict(entry.split("=", 1) for entry in settings["connection"])
     result = JOBS[command](spark, **settings)

@@ -1,5 +1,6 @@
 """Top lists, row numbers and shares."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,12 +41,7 @@ def number_long_lists(rows: DataFrame, group: Sequence[str], order: Order) -> Da
     A range sort cuts large groups into slices. A row's position is its place in its slice plus the rows
     that its group has in earlier slices, so no task ever holds a whole group.
     """
-    laid_out = materialize(
-        rows.orderBy(*group, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
-    slices = laid_out.groupBy(*group, "_slice").agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
+    laid_out, slices = _sorted_slices(rows, group, order)
     rows_so_far = F.sum("rows").over(Window.partitionBy(*group).orderBy("_slice"))
     shifts = slices.select(*group, "_slice", (rows_so_far - F.col("last_place")).alias("_shift"))
     position = F.col("_place") + F.col("_shift")
@@ -54,11 +50,25 @@ def number_long_lists(rows: DataFrame, group: Sequence[str], order: Order) -> Da
 
 def sorted_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
     """A stored dictionary that gives each distinct value of ``column`` its place, from 0, in ascending order."""
-    values = rows.select(column).distinct().withColumn("_dictionary", F.lit(code))
-    numbered = number_long_lists(values, ["_dictionary"], [column])
-    return materialize(numbered.select(column, (F.col("position") - 1).cast("int").alias(code)))
+    laid_out, slices = _sorted_slices(rows.select(column).distinct(), [], [column])
+    # Without groups there is just one slice per partition, so their shifts fit into an expression.
+    found, values_so_far = sorted(slices.collect()), 0
+    shifts = [0] * (found[-1]["_slice"] + 1 if found else 1)
+    for number, size, last_place in found:
+        values_so_far += size
+        shifts[number] = values_so_far - 1 - last_place
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
+    return laid_out.select(column, (F.col("_place") + shift).cast("int").alias(code))
 
 
 def share_of_total(counts: DataFrame, column: str) -> Column:
     """A column of ``counts`` as a fraction of its own total."""
     return F.col(column) / counts.agg(F.sum(column)).scalar()
+
+
+def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame]:
+    """The sorted rows with their ``_slice`` and a ``_place`` that rises by 1 within it, and each group's slices."""
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    laid_out = materialize(rows.orderBy(*group, *order).withColumns(places))
+    extent = F.count("*").alias("rows"), F.max("_place").alias("last_place")
+    return laid_out, laid_out.groupBy(*group, "_slice").agg(*extent)

@@ -11,7 +11,6 @@ from tillwise.sources.folders import materialize
 USER_CANDIDATES = 500
 # With the viewed product itself, a list of similar products has 50 entries.
 NEIGHBOURS = 49
-LIVE_RECOMMENDATIONS = 3
 
 
 def top_products(model: FactorModel, count: int, users: DataFrame | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The named queries and jobs. Each takes a session and the folder of the shop's tables and returns a DataFrame.
 
-Jobs also take an ``output_dir`` for their tables, stream positions and reports. Given the same one again, they
-continue where they stopped; without one, they work in a scratch folder.
+Jobs also take an ``output_dir`` for their tables, stream positions and reports. Given the same one again, streams
+and loads continue where they stopped. Without one, a job works in a scratch folder.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests to compare with.
 """

@@ -12,11 +12,11 @@ from tillwise.operators.interactions import interaction_matrix, observed_pairs
 from tillwise.operators.recommend import candidates, tuning
 from tillwise.operators.recommend.factors import FactorModel, prediction_errors
 from tillwise.operators.recommend.scoring import Recommender
+from tillwise.operators.recommend.serving import ServingTable, numbered_entries
 from tillwise.operators.recommend.training import train_factors
 from tillwise.session import concurrently
 from tillwise.sources.folders import Folder, job_folder, materialize
 from tillwise.sources.tables import read_checked, read_table, small_table
-from tillwise.streaming.recommendations import ServingTable, numbered_entries
 
 TEST_SHARE = 0.2
 

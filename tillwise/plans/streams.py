@@ -8,6 +8,7 @@ from tillwise.operators import rfm
 from tillwise.operators.interactions import INTERACTION_INPUT
 from tillwise.operators.orders import session_orders
 from tillwise.operators.recommend.factors import FactorModel
+from tillwise.operators.recommend.serving import ServingTable
 from tillwise.operators.warehouse import flat_events, hourly_totals
 from tillwise.plans.settings import STREAM_STUDY_DATE
 from tillwise.sources.folders import Folder, job_folder, materialize
@@ -18,7 +19,7 @@ from tillwise.streaming import star
 from tillwise.streaming.dashboards import DashboardFeed, ProductUserFeed, RecommendationFeed, TransactionFeed
 from tillwise.streaming.live_services import LiveServices
 from tillwise.streaming.metrics import BuyerMetrics, InteractionRefresh, ProductFunnel
-from tillwise.streaming.recommendations import LiveRecommendations, Retraining, ServingTable
+from tillwise.streaming.recommendations import LiveRecommendations, Retraining
 
 POLL_INTERVAL = "400 milliseconds"
 

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.plumbing import computed_once
-from tillwise.operators.joins import join_lookup
+from tillwise.functions.evaluation import computed_once
 from tillwise.session import task_count
 from tillwise.sources.folders import Folder, materialize
 from tillwise.sources.schemas import EVENT, TABLES, ddl
@@ -146,5 +145,5 @@ def _typed(column: str) -> Column:
 def _from_new_files(rows: DataFrame, table: DataFrame) -> DataFrame:
     if not table.inputFiles():
         return rows
-    loaded = materialize(table.select("file_name", F.lit(True).alias("_loaded")).distinct())
-    return join_lookup(rows, loaded, "file_name", "left").where(F.isnull("_loaded")).select(*rows.columns)
+    # The list of names is stored first, so that Spark knows its size and need not shuffle the rows to join it.
+    return rows.join(materialize(table.select("file_name").distinct()), "file_name", "left_anti")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.plumbing import computed_once
+from tillwise.functions.evaluation import computed_once
 from tillwise.functions.times import EPOCH, MICROS_PER_DAY
 from tillwise.sources.schemas import PAYLOAD, ddl
 

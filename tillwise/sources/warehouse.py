@@ -49,9 +49,9 @@ class StarTables(NamedTuple):
 
 def open_warehouse(spark: SparkSession, location: str, properties: Mapping[str, str] | None = None) -> Warehouse:
     """The warehouse behind a folder or a ``jdbc:`` URL. ``properties`` are those of the connection."""
-    if location.startswith("jdbc:"):
+    if str(location).startswith("jdbc:"):
         return SqlWarehouse(spark, location, dict(properties or {}))
-    return FolderWarehouse(Folder(spark, location))
+    return FolderWarehouse(Folder(spark, str(location)))
 
 
 @dataclass(frozen=True)

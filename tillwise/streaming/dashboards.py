@@ -13,12 +13,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators import star
+from tillwise.operators.recommend.serving import numbered_entries
 from tillwise.session import concurrently
 from tillwise.sources.folders import Folder
 from tillwise.sources.messages import decode_recommendations
 from tillwise.sources.schemas import PAYLOAD, ddl
 from tillwise.streaming.receivers import Delivery, FolderReceiver, Receiver
-from tillwise.streaming.recommendations import numbered_entries
 from tillwise.streaming.service import MessageService
 from tillwise.streaming.tables import AppendTable
 

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.operators.recommend.serving import ServingTable
 from tillwise.sources.folders import Folder
 from tillwise.sources.streams import KafkaTopic
 from tillwise.sources.tables import union_all
 from tillwise.streaming.dashboards import RecommendationFeed, TransactionFeed
 from tillwise.streaming.receivers import Receiver
-from tillwise.streaming.recommendations import LiveRecommendations, Retraining, ServingTable
+from tillwise.streaming.recommendations import LiveRecommendations, Retraining
 from tillwise.streaming.service import Service
 from tillwise.streaming.star import StarLoader
 
