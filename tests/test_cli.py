@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, sql_table
@@ -21,6 +23,12 @@ def test_help_names_every_job(capsys):
     assert {"serve", *cli.JOBS} <= set(listed)
 
 
+def test_the_documentation_describes_every_job_as_its_docstring_does():
+    text = " ".join((Path(__file__).parents[1] / "docs" / "jobs.md").read_text().split())
+    for name, job in cli.JOBS.items():
+        assert f"### {name} {' '.join(job.__doc__.split())}".replace("``", "`") in text
+
+
 def test_a_job_takes_its_settings_from_flags_and_files(spark, small_data, tmp_path):
     settings, result = tmp_path / "settings", str(tmp_path / "result")
     settings.write_text("--study-date\n2019-06-01\n")

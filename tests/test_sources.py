@@ -191,13 +191,17 @@ def database(spark, tmp_path):
 
 
 def test_segmentation_from_and_into_a_sql_database(spark, awkward_data, database):
+    names = {"customer_dimension": "customers", "segmentation": "scored_orders"}
     for name in ("transaction_fact", "campaign_fact", "customer_dimension", "time_dimension"):
         rows = spark.read.parquet(f"{awkward_data}/{name}.parquet")
         text = ", ".join(f"{column} VARCHAR(100)" for column, kind in TABLES[name].items() if kind == "string")
-        rows.toDF(*map(str.upper, rows.columns)).write.option("createTableColumnTypes", text).jdbc(database, name)
+        writer = rows.toDF(*map(str.upper, rows.columns)).write.option("createTableColumnTypes", text)
+        writer.jdbc(database, names.get(name, name))
 
     from_folders = warehouse.warehouse_segmentation_job(spark, awkward_data)
-    assert_same_rows(warehouse.warehouse_segmentation_job(spark, database, target=database), from_folders)
+    from_database = warehouse.warehouse_segmentation_job(spark, database, target=database, table_names=names)
+    assert_same_rows(from_database, from_folders)
+    assert spark.read.jdbc(database, "scored_orders").count() == from_folders.count()
 
 
 def test_sql_append_is_all_or_nothing_and_once(spark, database):

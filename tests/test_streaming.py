@@ -6,6 +6,7 @@ import time
 import urllib.request
 from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -191,7 +192,8 @@ def delivered_objects(feed):
 
 def test_messages_and_dashboard_rows_have_the_agreed_fields(folder, topic, serving):
     topic.send(message(1, user_id=3, brand=None), message(2, "not json"), message(3, user_id=999, start_date=None))
-    live = LiveRecommendations(folder / "live", serving)
+    sent = []
+    live = LiveRecommendations(folder / "live", serving, SimpleNamespace(send=lambda rows: sent.extend(rows.collect())))
     transactions, pairs = TransactionFeed(folder / "transactions"), ProductUserFeed(folder / "pairs")
     for service in (live, transactions, pairs):
         service.catch_up(topic.stream)
@@ -199,6 +201,7 @@ def test_messages_and_dashboard_rows_have_the_agreed_fields(folder, topic, servi
     recommended.catch_up(live.output_stream())
 
     (answer,) = (json.loads(row["body"]) for row in live.messages.read().collect())
+    assert sent == live.messages.read().collect()
     assert list(answer) == ["user_id", "recommendations"]
     assert delivered_objects(recommended) == [
         {"product_id": entry["product_id"], "user_id": 3, "Seq": number, "ratings": entry["rating"]}

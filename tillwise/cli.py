@@ -41,11 +41,13 @@ _OPTION_HELP = {
     "cutoff": "the first day of the period that decides about churn",
     "target": "the warehouse to append to, as a folder or a jdbc: URL",
     "connection": "properties of the SQL connection",
+    "table_names": "the SQL database's names for tables that are called differently there",
     "count": "the length of the list",
     "bins": "the number of bins",
     "days": "the number of days to hold out",
     "parts": "the number of parts in which the stored stream is played back",
 }
+_MAPPINGS = ("connection", "table_names")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -60,8 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     save_to = settings.pop("save_to")
     if settings.get("output_dir", True) is None:
         log.warning("without --output-dir, the job's tables, models and reports are gone when it ends")
-    if settings.get("connection"):
-        settings["connection"] = dict(entry.split("=", 1) for entry in settings["connection"])
+    for name in _MAPPINGS:
+        if settings.get(name):
+            settings[name] = dict(entry.split("=", 1) for entry in settings[name])
     result = JOBS[command](spark, **settings)
     if save_to:
         result.write.parquet(save_to)
@@ -132,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, text = _flag(parameter.name), _OPTION_HELP[parameter.name]
-    if parameter.name == "connection":
+    if parameter.name in _MAPPINGS:
         command.add_argument(flag, nargs="+", metavar="NAME=VALUE", help=text)
     elif parameter.annotation in (int, date):
         read = int if parameter.annotation is int else date.fromisoformat

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,8 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        """Read a folder with the tables ``user_factors`` and ``product_factors``, or with a saved ``ALSModel``."""
-        if (Folder(spark, path) / "itemFactors").exists():
-            return cls.from_als(ALSModel.read().session(spark).load(path))
-        return cls(read_table(spark, path, "user_factors"), read_table(spark, path, "product_factors"))
+        """Read both tables with ``load_factors``."""
+        return cls(load_factors(spark, path, "user"), load_factors(spark, path, "product"))
 
     @classmethod
     def from_als(cls, fitted: ALSModel, most_rows: float = math.inf) -> FactorModel:
@@ -88,6 +87,14 @@ class FactorModel:
         return users.unionByName(products)
 
 
+def load_factors(spark: SparkSession, path: str, kind: Literal["user", "product"]) -> DataFrame:
+    """One side of a model, from a folder with the table ``<kind>_factors`` or with a saved MLlib ``ALSModel``."""
+    if not (Folder(spark, path) / "itemFactors").exists():
+        return read_table(spark, path, f"{kind}_factors")
+    model = FactorModel.from_als(ALSModel.read().session(spark).load(path))
+    return model.users if kind == "user" else model.products
+
+
 def prediction_errors(predicted: DataFrame) -> DataFrame:
     """One row: how many pairs have a prediction and how many lack one, and the ``rmse`` and ``mae`` of the former."""
     error = F.col("prediction") - F.col("interaction")

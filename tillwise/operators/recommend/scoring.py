@@ -113,44 +113,42 @@ def blend(requests: DataFrame, similar: DataFrame, personal: DataFrame) -> DataF
 
 
 @dataclass(frozen=True)
-class Recommender:
+class Ranker:
     """Answers a table of requests, each with an optional ``user_id`` and an optional viewed ``product_id``."""
 
-    model: FactorModel
     catalogue: Catalogue
     weights: ScoreWeights = DEFAULT_WEIGHTS
     candidates: int = USER_CANDIDATES
     neighbours: int = NEIGHBOURS
 
-    def for_users(self, requests: DataFrame) -> DataFrame:
+    def for_users(self, model: FactorModel, requests: DataFrame) -> DataFrame:
         """The ranked candidates of every requested user."""
-        return ranked(self._user_scores(requests, self.catalogue.signals), "user_id")
+        return ranked(self._user_scores(model, requests), "user_id")
 
-    def unseen_for_users(self, requests: DataFrame) -> DataFrame:
+    def unseen_for_users(self, model: FactorModel, requests: DataFrame) -> DataFrame:
         """Like ``for_users``, without the products that the user has already touched."""
-        users = requests.select("user_id").distinct()
-        their_events = join_lookup(self.catalogue.events, materialize(users), "user_id", "left_semi")
-        scores = self._user_scores(requests, self.catalogue.signals).select("user_id", "product_id", "score")
+        users = materialize(requests.select("user_id").distinct())
+        their_events = join_lookup(self.catalogue.events, users, "user_id", "left_semi")
+        scores = self._user_scores(model, users).select("user_id", "product_id", "score")
         return ranked(exclude_seen(scores, their_events), "user_id")
 
-    def similar(self, requests: DataFrame) -> DataFrame:
+    def similar(self, product_factors: DataFrame, requests: DataFrame) -> DataFrame:
         """The ranked neighbours of every viewed product."""
-        return ranked(self._neighbour_scores(requests, self.catalogue.signals), "anchor_id")
+        return ranked(self._neighbour_scores(product_factors, requests), "anchor_id")
 
-    def hybrid(self, requests: DataFrame) -> DataFrame:
+    def hybrid(self, model: FactorModel, requests: DataFrame) -> DataFrame:
         """The ``blend`` of both rankings for every request that views a product."""
-        viewing, signals = requests.where(F.isnotnull("product_id")), self.catalogue.signals
-        halves = [
-            lambda: materialize(self._neighbour_scores(viewing, signals)),
-            lambda: self._user_scores(viewing, signals),
-        ]
+        viewing = requests.where(F.isnotnull("product_id"))
+        similar = self._neighbour_scores(model.products, viewing)
+        halves = [lambda: materialize(similar), lambda: self._user_scores(model, viewing)]
         return blend(viewing, *concurrently(requests.sparkSession, halves))
 
-    def _user_scores(self, requests: DataFrame, signals: DataFrame) -> DataFrame:
+    def _user_scores(self, model: FactorModel, requests: DataFrame) -> DataFrame:
+        signals = self.catalogue.signals
         habits = spending_habits(self.catalogue.events, signals)
         users = requests.select("user_id").distinct().join(habits, "user_id", "left")
-        return score_for_users(top_products(self.model, self.candidates, users), signals, self.weights)
+        return score_for_users(top_products(model, self.candidates, users), signals, self.weights)
 
-    def _neighbour_scores(self, requests: DataFrame, signals: DataFrame) -> DataFrame:
-        neighbours = nearest_products(self.model.products, requests, self.neighbours)
-        return score_neighbours(neighbours, signals, self.weights)
+    def _neighbour_scores(self, product_factors: DataFrame, requests: DataFrame) -> DataFrame:
+        inputs = [lambda: nearest_products(product_factors, requests, self.neighbours), lambda: self.catalogue.signals]
+        return score_neighbours(*concurrently(requests.sparkSession, inputs), self.weights)

@@ -10,8 +10,8 @@ from tillwise.functions.numbers import held_out
 from tillwise.operators.funnel import Catalogue, user_features
 from tillwise.operators.interactions import interaction_matrix, observed_pairs
 from tillwise.operators.recommend import candidates, tuning
-from tillwise.operators.recommend.factors import FactorModel, prediction_errors
-from tillwise.operators.recommend.scoring import Recommender
+from tillwise.operators.recommend.factors import FactorModel, load_factors, prediction_errors
+from tillwise.operators.recommend.scoring import Ranker
 from tillwise.operators.recommend.serving import ServingTable, numbered_entries
 from tillwise.operators.recommend.training import train_factors
 from tillwise.session import concurrently
@@ -72,7 +72,7 @@ def hybrid_recommender_job(spark: SparkSession, data_dir: str, output_dir: str |
     events = read_checked(spark, data_dir, "shop_events")
     catalogue, models = Catalogue(events), job_folder(spark, output_dir) / "models"
     model, _ = concurrently(spark, [lambda: train_factors(_pairs(events)).save(models), lambda: catalogue.signals])
-    return Recommender(model, catalogue).hybrid(_requests(spark, data_dir)).drop("matched")
+    return Ranker(catalogue).hybrid(model, _requests(spark, data_dir)).drop("matched")
 
 
 def saved_model_errors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -98,41 +98,45 @@ def user_top_candidates(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def ranked_user_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank each requested user's candidates by rating, conversion rate and fit to the user's spending habit."""
-    return _saved_recommender(spark, data_dir, model_dir).for_users(_requests(spark, data_dir))
+    model = FactorModel.load(spark, model_dir or data_dir)
+    return _ranker(spark, data_dir).for_users(model, _requests(spark, data_dir))
 
 
 def unseen_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank those of each requested user's candidates that the user has never touched."""
-    return _saved_recommender(spark, data_dir, model_dir).unseen_for_users(_requests(spark, data_dir))
+    model = FactorModel.load(spark, model_dir or data_dir)
+    return _ranker(spark, data_dir).unseen_for_users(model, _requests(spark, data_dir))
 
 
 def product_unit_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Scale the saved product vectors to length 1, so that distance compares taste and not popularity."""
-    return candidates.unit_vectors(FactorModel.load(spark, model_dir or data_dir).products)
+    return candidates.unit_vectors(load_factors(spark, model_dir or data_dir, "product"))
 
 
 def similar_products_exact(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List every viewed product followed by its true nearest products."""
-    products, requests = FactorModel.load(spark, model_dir or data_dir).products, _requests(spark, data_dir)
+    products, requests = load_factors(spark, model_dir or data_dir, "product"), _requests(spark, data_dir)
     viewed = products.join(requests.select("product_id").distinct(), "product_id")
     return candidates.led_by_anchor(candidates.nearest_products(products, requests), viewed)
 
 
 def similar_products_approx(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List every product of the saved model followed by most of its nearest products."""
-    products = FactorModel.load(spark, model_dir or data_dir).products
+    products = load_factors(spark, model_dir or data_dir, "product")
     lists = candidates.led_by_anchor(candidates.nearby_products(products), products)
     return lists.select("anchor_id", "product_id", "distance", "position")
 
 
 def ranked_similar_products(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank each viewed product's neighbours by closeness, conversion rate and similarity in price level."""
-    return _saved_recommender(spark, data_dir, model_dir).similar(_requests(spark, data_dir))
+    products = load_factors(spark, model_dir or data_dir, "product")
+    return _ranker(spark, data_dir).similar(products, _requests(spark, data_dir))
 
 
 def hybrid_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank each viewed product's neighbours by both their similarity and the viewer's own taste."""
-    return _saved_recommender(spark, data_dir, model_dir).hybrid(_requests(spark, data_dir))
+    model = FactorModel.load(spark, model_dir or data_dir)
+    return _ranker(spark, data_dir).hybrid(model, _requests(spark, data_dir))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +153,8 @@ def _trained_on_presence(spark: SparkSession, data_dir: str, output_dir: str | N
     return train_factors(pairs).save(job_folder(spark, output_dir) / "models")
 
 
-def _saved_recommender(spark: SparkSession, data_dir: str, model_dir: str | None) -> Recommender:
-    catalogue = Catalogue(read_table(spark, data_dir, "shop_events"))
-    return Recommender(FactorModel.load(spark, model_dir or data_dir), catalogue)
+def _ranker(spark: SparkSession, data_dir: str) -> Ranker:
+    return Ranker(Catalogue(read_table(spark, data_dir, "shop_events")))
 
 
 def _write_features(catalogue: Catalogue, folder: Folder) -> None:

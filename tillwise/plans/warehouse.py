@@ -35,14 +35,16 @@ def warehouse_segmentation_job(
     study_date: date = CAMPAIGN_STUDY_DATE,
     target: str | None = None,
     connection: Mapping[str, str] | None = None,
+    table_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Segment and value the warehouse's buyers and append the result to its segmentation table.
 
     The source ``data_dir`` and the ``target``, by default the output folder, are each a folder or a ``jdbc:`` URL
-    with the properties in ``connection``. The rows of a study date are added all at once, and only once.
+    with the properties in ``connection`` and, where they differ, the database's ``table_names``. The rows of a
+    study date are added all at once, and only once.
     """
     folder = job_folder(spark, output_dir)
-    star = StarTables.read(open_warehouse(spark, data_dir, connection), is_type("purchase"))
+    star = StarTables.read(open_warehouse(spark, data_dir, connection, table_names), is_type("purchase"))
     purchases = materialize(flat_events(star).drop("transaction_id"))
 
     no_customer, no_time = F.isnull("user_id"), F.isnull("event_time")
@@ -55,7 +57,7 @@ def warehouse_segmentation_job(
     folder.report("left_out", gaps.first().asDict())
 
     table = _segment(purchases.where(~(no_customer | no_time)), study_date, folder).table()
-    warehouse = open_warehouse(spark, target or folder.path, connection)
+    warehouse = open_warehouse(spark, target or folder.path, connection, table_names)
     appended = warehouse.append_segmentation(table.withColumnRenamed("user_id", "customer_id"), study_date)
     folder.report("load", {"study_date": study_date, "appended": appended})
     return warehouse.segmentation(study_date)

@@ -47,10 +47,15 @@ class StarTables(NamedTuple):
         return cls(warehouse.read("transaction_fact", wanted), *others)
 
 
-def open_warehouse(spark: SparkSession, location: str, properties: Mapping[str, str] | None = None) -> Warehouse:
-    """The warehouse behind a folder or a ``jdbc:`` URL. ``properties`` are those of the connection."""
+def open_warehouse(
+    spark: SparkSession,
+    location: str,
+    properties: Mapping[str, str] | None = None,
+    table_names: Mapping[str, str] | None = None,
+) -> Warehouse:
+    """The warehouse behind a folder or a ``jdbc:`` URL. The other arguments are those of ``SqlWarehouse``."""
     if str(location).startswith("jdbc:"):
-        return SqlWarehouse(spark, location, dict(properties or {}))
+        return SqlWarehouse(spark, location, dict(properties or {}), table_names or {})
     return FolderWarehouse(Folder(spark, str(location)))
 
 
