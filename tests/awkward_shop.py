@@ -13,7 +13,7 @@ from tillwise.sources.schemas import EVENT
 USERS = [-5, 0, 3, 2**32 + 3, 2**62, 2**62 + 1, *range(100, 130)]
 PRODUCTS = [-1, 9, 2**32 + 9, 2**62, 2**62 + 1, *range(200, 265)]
 CATEGORIES = [None, 9, 10, 100, 81509000000000076, 81509000000000077]
-CODES = [None, "", "a", "A", "a.b", "a..c", ".", "a.b.c.d", "é", "é"]
+CODES = [None, "", "a", "A", "a.b", "a..c", ".", "a.b.c.d", "é", "e\u0301"]
 BRANDS = [None, "", "other", "Zed", "zed", "zed ", 'say "hi", ok', "～", "\U0001f600", "back\\slash", "123", "true"]
 PRICES = [None, 0.0, 0.1, 0.2, 0.3, 4.35, 19.99, 499.99, 500.0, 1000.0, 25000.0]
 TYPES = ["view"] * 4 + ["cart"] * 3 + ["purchase"] * 3 + ["Purchase", "cart ", "wishlist"]

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests import awkward_shop
+from tests import awkward_shop, patterned_shop
 from tests.support import NO_BROADCASTS, write_tables
 from tillwise.session import create_session
 from tillwise.sources.folders import Folder
@@ -45,11 +45,22 @@ def awkward_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_shop.tables())
 
 
+@pytest.fixture(scope="session")
+def patterned_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("patterned"), **patterned_shop.tables())
+
+
 @pytest.fixture(scope="session")
 def no_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def data_dir(request) -> str:
+    """The data folder that ``support.on_shops`` has chosen."""
+    return request.getfixturevalue(f"{request.param}_data")
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))

@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tillwise.operators.joins import BROADCAST_ROWS_SETTING
@@ -35,6 +36,11 @@ OCTOBER = datetime(2019, 10, 1)
 ABSENT = object()
 
 
+def on_shops(*shops: str):
+    """Run a test with each of these shops, named as in ``conftest``, as its ``data_dir``."""
+    return pytest.mark.parametrize("data_dir", shops, indirect=True)
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows with the declared schema of one of the shop's tables. Columns that a row lacks are null."""
     schema = pa.schema({column: _ARROW_TYPES[data_type] for column, data_type in TABLES[name].items()})

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same_rows, event, frame, sql_frame, tuples
+from tests.support import arrow_table, assert_same_rows, event, frame, on_shops, sql_frame, tuples
 from tillwise.operators import cleaning, funnel, interactions, orders, profiling, rfm
 from tillwise.plans import exploration, features, features_sql, segments, segments_sql
 from tillwise.sources.tables import read_table
@@ -111,9 +111,8 @@ def test_values_on_a_bin_edge_go_up(spark):
     assert bins == [("constant", 0, 51), *[("money", number, 1) for number in range(49)], ("money", 49, 2)]
 
 
-@pytest.mark.parametrize("data", ["large_data", "awkward_data", "no_data"])
-def test_cardinality_estimates_are_close(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@on_shops("large", "awkward", "no")
+def test_cardinality_estimates_are_close(spark, data_dir):
     estimates = dict(exploration.approx_cardinalities(spark, data_dir).collect())
     assert len(estimates) == 6
     for column, estimate in estimates.items():
@@ -121,9 +120,8 @@ def test_cardinality_estimates_are_close(spark, request, data):
         assert estimate == pytest.approx(exact, rel=0.03)
 
 
-@pytest.mark.parametrize("data", ["large_data", "awkward_data"])
-def test_sketched_price_quartiles_are_prices_near_their_rank(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@on_shops("large", "awkward")
+def test_sketched_price_quartiles_are_prices_near_their_rank(spark, data_dir):
     prices = sql_frame(data_dir, features_sql.PRODUCT_RELATIVE_PRICE).groupby("category_id")["price"]
     found = features.approx_category_price_quartiles(spark, data_dir).collect()
     assert {row["category_id"]: row["products"] for row in found} == prices.size().to_dict()
@@ -134,9 +132,8 @@ def test_sketched_price_quartiles_are_prices_near_their_rank(spark, request, dat
             assert min(abs(rank - share * size) for rank in ranks) <= 1 + size / 1000
 
 
-@pytest.mark.parametrize("data", ["large_data", "awkward_data"])
-def test_sketched_cuts_split_the_buyers_at_their_percentage(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@on_shops("large", "awkward")
+def test_sketched_cuts_split_the_buyers_at_their_percentage(spark, data_dir):
     buyers = sql_frame(data_dir, segments_sql.RFM_QUINTILE_SEGMENTS)
     cuts = segments.approx_rfm_cut_points(spark, data_dir).collect()
     assert len(cuts) == 12

@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, event, frame, sql_frame, sql_table, write_tables
+from tests.support import assert_same_rows, event, frame, on_shops, sql_frame, sql_table, write_tables
 from tillwise.operators.lifetime import value
 from tillwise.operators.lifetime.purchases import PUBLISHED_PURCHASE_MODEL, PurchaseModel, fit_purchase_model
 from tillwise.operators.lifetime.spend import PUBLISHED_SPEND_MODEL, SpendModel, fit_spend_model
@@ -129,12 +129,11 @@ def test_fits_recover_the_parameters_of_simulated_buyers(spark):
     assert astuple(fit_spend_model(buyers, penalizer=0).model) == pytest.approx((5.0, 4.0, 20), rel=0.1)
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+@on_shops("medium", "awkward")
 @pytest.mark.parametrize(
     ("job", "loss"), [(lifetime.purchase_model_fit, purchase_loss), (lifetime.spend_model_fit, spend_loss)]
 )
-def test_fits_reach_the_minimum(spark, request, data, job, loss):
-    data_dir = request.getfixturevalue(data)
+def test_fits_reach_the_minimum(spark, data_dir, job, loss):
     _, *parameters, reported = job(spark, data_dir).first()
     assert_minimum(loss, sql_frame(data_dir, lifetime_sql.CLV_INPUTS), parameters, reported)
 
@@ -172,9 +171,10 @@ def test_a_loss_without_a_minimum_is_reported_as_not_converged(spark):
     assert not fit_purchase_model(materialize(buyers)).converged
 
 
-def test_backtest_is_fitted_on_history_alone(spark, medium_data, folder):
-    found = lifetime.purchase_forecast_backtest(spark, medium_data, folder.path)
-    placed = sql_frame(medium_data, segments_sql.SESSION_ORDERS)
+@on_shops("medium", "patterned")
+def test_backtest_is_fitted_on_history_alone(spark, data_dir, folder):
+    found = lifetime.purchase_forecast_backtest(spark, data_dir, folder.path)
+    placed = sql_frame(data_dir, segments_sql.SESSION_ORDERS)
     ages = (placed["last_purchase"] - 90)[placed["last_purchase"] > 90].groupby(placed["user_id"])
     buyers = pd.DataFrame({"repeat_orders": ages.size() - 1, "active_days": ages.max() - ages.min()})
     buyers["age_days"] = ages.max()
@@ -212,9 +212,8 @@ def assert_segmentation(table, data_dir, folder):
     assert list(buyers["predicted_clv"]) == pytest.approx(list(expected), abs=0.011, nan_ok=True)
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_campaign_segmentation(spark, request, data, folder):
-    data_dir = request.getfixturevalue(data)
+@on_shops("medium", "awkward")
+def test_campaign_segmentation(spark, data_dir, folder):
     table = warehouse.campaign_segmentation_job(spark, data_dir, folder.path)
     assert_segmentation(table, data_dir, folder)
     for report in ("discount_use", "value_labels"):

@@ -43,7 +43,7 @@ def test_each_broken_line_gets_the_first_reason_that_applies(spark):
 
 def test_any_text_survives_the_trip_through_csv(spark):
     rng, text = random.Random(0), io.StringIO()
-    pieces = ['"', '"', ",", "\\", " ", "\t", "a", "#", "'", "é", "\U0001f600", "null", " "]
+    pieces = ['"', '"', ",", "\\", " ", "\t", "a", "#", "'", "é", "\U0001f600", "null", "\u2028", "\x00", "\ufeff"]
     rows = [tuple("".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3)) for _ in range(3000)]
     rows.append(('a,"' * 20_000, "b" * 100_000, "c"))
     for code, brand, session in rows:

@@ -28,4 +28,5 @@ def array_literal(numbers: np.ndarray) -> Column:
 
     It enters the generated code as data, so a loop that changes only the numbers compiles its query once.
     """
-    return F.from_json(F.lit(json.dumps(numbers.tolist())), f"{'array<' * numbers.ndim}double{'>' * numbers.ndim}")
+    element = "bigint" if np.issubdtype(numbers.dtype, np.integer) else "double"
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<" * numbers.ndim + element + ">" * numbers.ndim)

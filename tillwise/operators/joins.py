@@ -2,14 +2,19 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.vectors import array_literal
+
 BROADCAST_ROWS_SETTING = "spark.tillwise.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
 # This many of the most frequent keys are candidates for salting. No other key can hold 0.1% of the rows.
 HOT_KEYS = 1000
+# The parts of hot keys land in partitions at random. They even out if about this many make up a partition.
+PARTS_PER_PARTITION = 32
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -54,12 +59,12 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _salts_per_key(rows: DataFrame, key: str) -> Column:
-    """Into how many parts to cut each key so that none is above a quarter of an average shuffle partition."""
+    """Into how many parts to cut each key so that none is more than a small piece of a shuffle partition."""
     fingerprint = F.xxhash64(key)
     total, frequent = rows.agg(F.count("*"), F.call_function("approx_top_k", fingerprint, F.lit(HOT_KEYS))).first()
-    all_parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = {item: math.ceil(all_parts * size / total) for item, size in frequent if all_parts * size > total}
     if not hot:
         return F.lit(1)
-    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    parts = F.map_from_arrays(*map(array_literal, np.array(list(hot.items())).T))
     return F.when(fingerprint.isin(list(hot)), parts[fingerprint]).otherwise(1)

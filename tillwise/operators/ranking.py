@@ -1,11 +1,12 @@
 """Top lists, row numbers and shares."""
 
-import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.vectors import array_literal
 from tillwise.sources.folders import materialize
 
 Order = Sequence[Column | str]
@@ -52,13 +53,10 @@ def sorted_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
     """A stored dictionary that gives each distinct value of ``column`` its place, from 0, in ascending order."""
     laid_out, slices = _sorted_slices(rows.select(column).distinct(), [], [column])
     # Without groups there is just one slice per partition, so their shifts fit into an expression.
-    found, values_so_far = sorted(slices.collect()), 0
-    shifts = [0] * (found[-1]["_slice"] + 1 if found else 1)
-    for number, size, last_place in found:
-        values_so_far += size
-        shifts[number] = values_so_far - 1 - last_place
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
-    return laid_out.select(column, (F.col("_place") + shift).cast("int").alias(code))
+    numbers, sizes, last_places = np.array(sorted(slices.collect()), dtype=np.int64).reshape(-1, 3).T
+    shifts = np.zeros(numbers.max(initial=0) + 1, np.int64)
+    shifts[numbers] = sizes.cumsum() - 1 - last_places
+    return laid_out.select(column, (F.col("_place") + array_literal(shifts)[F.col("_slice")]).cast("int").alias(code))
 
 
 def share_of_total(counts: DataFrame, column: str) -> Column:

@@ -34,6 +34,8 @@ class ScoreWeights:
     conversion: float = 0.1
     price_fit: float = 0.1
     upsell: float = 0.05
+    # Scale an anchor's price level a second time, which puts every anchor near the middle of the price range.
+    centre_anchors: bool = False
 
     def score(self, relevance: Column, usual_level: Column) -> Column:
         """Score a row with ``purchase_per_view`` and ``relative_price`` against a price level from 0 to 1."""
@@ -67,7 +69,9 @@ def score_for_users(candidates: DataFrame, signals: DataFrame, weights: ScoreWei
 def score_neighbours(neighbours: DataFrame, signals: DataFrame, weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Score neighbours against their anchor's price level. Either drops out if missing from ``signals``."""
     anchors = signals.select(F.col("product_id").alias("anchor_id"), F.col("relative_price").alias("anchor_price"))
-    score = weights.score(1 - F.col("distance") / LARGEST_DISTANCE, price_level(F.col("anchor_price")))
+    level = price_level(F.col("anchor_price"))
+    closeness = 1 - F.col("distance") / LARGEST_DISTANCE
+    score = weights.score(closeness, price_level(level) if weights.centre_anchors else level)
     return (
         neighbours.join(signals, "product_id")
         .join(anchors, "anchor_id")

@@ -16,7 +16,7 @@ LINES_PER_TASK = (500, 5_000_000)
 
 # A field is either quoted, with inner quotes doubled, or free of commas and quotes.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EVENT) - 1}}}\z"
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _HEADER = r"\A\uFEFF?" + ",".join(f'(?:{name}|"{name}")' for name in EVENT) + r"\z"
 
 # The text that each type accepts. Spark's casts alone would also take blanks, exponents, NaN and partial dates.
@@ -50,13 +50,13 @@ def read_events(spark: SparkSession, csv_files: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Drop headers and add the typed event columns and the ``reason`` why a line is broken, null if it is not.
+    """Read each line but the headers as a CSV record of the declared event schema, and add its typed columns.
 
-    The first reason that applies counts: ``field_count``, ``missing_value``, ``bad_time`` or ``bad_number``.
+    ``reason`` is null for a good line. For a broken one it is the first that applies of ``field_count``,
+    ``missing_value``, ``bad_time`` and ``bad_number``.
     """
     line = F.col("line_text")
-    text = F.from_csv(line, ddl(dict.fromkeys(EVENT, "string")), {"escape": '"'})
-    split = computed_once(lines.where(~line.rlike(_HEADER)), "text", F.when(line.rlike(_RECORD), text))
+    split = computed_once(lines.where(~line.rlike(_HEADER)), "fields", _fields(line))
     event = F.struct(*[_typed(column).alias(column) for column in EVENT])
     typed = computed_once(split, "event", event).select(*split.columns, "event.*")
 
@@ -65,12 +65,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     numbers = [column for column, data_type in EVENT.items() if data_type in ("bigint", "double")]
     reason = (
-        F.when(F.isnull("text"), "field_count")
+        F.when(~F.array_size("fields").eqNullSafe(len(EVENT)), "field_count")
         .when(F.greatest(*[_text(column).isNull() for column in REQUIRED_COLUMNS]), "missing_value")
         .when(unreadable("event_time"), "bad_time")
         .when(F.greatest(*map(unreadable, numbers)), "bad_number")
     )
-    return typed.withColumn("reason", reason).drop("text")
+    return typed.withColumn("reason", reason).drop("fields")
 
 
 def parse_once(lines: DataFrame, keep: Column | None = None) -> DataFrame:
@@ -129,8 +129,22 @@ class EventArchive:
         return self.folder.spark.read.schema(ddl(columns)).parquet((self.folder / table).create().path).select(*columns)
 
 
+def _fields(line: Column) -> Column:
+    """A line's fields as an array of text; null if its quotes are out of place.
+
+    ``from_csv`` would pad short lines, accept unclosed quotes and lose NUL characters, all without a word.
+    """
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substring(field, 2, F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(written, unquoted))
+
+
 def _text(column: str) -> Column:
-    return F.nullif(F.col("text")[column], F.lit(""))
+    return F.nullif(F.get("fields", list(EVENT).index(column)), F.lit(""))
 
 
 def _typed(column: str) -> Column:
