@@ -4,14 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import frame, neighbour_recall, tuples
-from tillwise.operators.recommend.search import (
-    HighestRatings,
-    ShortestDistances,
-    Tiling,
-    approximate_neighbours,
-    exact_matches,
-)
+from tests.support import frame, neighbour_recall, physical_plan, tuples
+from tillwise.operators.recommend.candidates import nearest_products
+from tillwise.operators.recommend.matching import HighestRatings, ShortestDistances
+from tillwise.operators.recommend.search import Tiling, approximate_neighbours, exact_matches, highest_ratings
 
 SMALL_TILES = Tiling(queries=15, items=120)
 
@@ -24,6 +20,14 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def assert_highest_ratings(found, queries, item_ids, items, count):
+    assert tuples(found, "query_id", "position", "item_id", "value") == [
+        (query_id, position, item_id, -negated)
+        for query_id, query in enumerate(queries)
+        for position, (negated, item_id) in enumerate(sorted(zip(-(items @ query), item_ids, strict=True))[:count], 1)
+    ]
+
+
 @pytest.fixture(params=["broadcast", "tiled"])
 def either_path(request):
     if request.param == "tiled":
@@ -43,11 +47,21 @@ def test_highest_ratings_with_many_ties(spark, either_path, count):
         HighestRatings(count),
         SMALL_TILES,
     )
-    assert tuples(found, "query_id", "position", "item_id", "value") == [
-        (query_id, position, item_id, -negated)
-        for query_id, query in enumerate(queries)
-        for position, (negated, item_id) in enumerate(sorted(zip(-(items @ query), item_ids, strict=True))[:count], 1)
-    ]
+    assert_highest_ratings(found, queries, item_ids, items, count)
+
+
+@pytest.mark.parametrize("count", [3, 60, 5000])
+def test_skipping_short_items_changes_no_list(spark, count):
+    rng = np.random.default_rng(count)
+    items = rng.integers(0, 4, (3000, 4)) * np.floor(rng.pareto(1, (3000, 1)) + 1)
+    items[:, 3], items[:5, 3] = 0, 0.5
+    queries = np.vstack([np.zeros(4), np.eye(4), -np.ones(4), rng.integers(0, 4, (30, 4))])
+    item_ids = rng.permutation(3000)
+
+    query_table = vector_table(spark, "query_id", np.arange(len(queries)), queries)
+    found = highest_ratings(query_table, vector_table(spark, "item_id", item_ids, items), count, first_tier=40)
+    assert_highest_ratings(found, queries, item_ids, items, count)
+    assert physical_plan(found).count("MapInArrow") > 1
 
 
 def test_shortest_distances_tie_after_rounding(spark, either_path):
@@ -85,3 +99,14 @@ def test_approximate_neighbours_find_most(spark, shape):
     found = frame(approximate_neighbours(vector_table(spark, "item_id", ids, vectors), ShortestDistances(49), tiling))
     found = found.rename(columns={"query_id": "anchor_id", "item_id": "product_id", "value": "distance"})
     assert neighbour_recall(found, ids, vectors) > 0.9
+
+
+def test_viewed_products_get_approximate_neighbours_beyond_the_budget(spark):
+    factors = vector_table(spark, "product_id", np.arange(5000), np.random.default_rng(4).random((5000, 10)))
+    factors, viewed = factors.toDF("product_id", "features"), spark.range(4900, 5100).toDF("product_id")
+    exact, approximate = (
+        set(tuples(nearest_products(factors, viewed, exact_up_to=budget), "anchor_id", "product_id", "distance"))
+        for budget in (500_000, 499_999)
+    )
+    assert len(exact) == len(approximate) == 100 * 49
+    assert 0.9 < len(exact & approximate) / len(exact) < 1

@@ -1,11 +1,14 @@
 """Candidates from the factor model: the best products for a user, and the nearest products to a product."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import divided, norm
 from tillwise.operators.recommend.factors import FactorModel
-from tillwise.operators.recommend.search import HighestRatings, ShortestDistances, approximate_neighbours, exact_matches
+from tillwise.operators.recommend.matching import ShortestDistances
+from tillwise.operators.recommend.search import approximate_neighbours, exact_matches, highest_ratings
 from tillwise.sources.folders import materialize
 
 USER_CANDIDATES = 500
@@ -20,7 +23,7 @@ def top_products(model: FactorModel, count: int, users: DataFrame | None = None)
     """
     factors = model.users if users is None else materialize(model.users.join(users, "user_id"))
     queries = factors.withColumnsRenamed({"user_id": "query_id", "features": "vector"})
-    matches = exact_matches(queries, model.products.toDF("item_id", "vector"), HighestRatings(count))
+    matches = highest_ratings(queries, model.products.toDF("item_id", "vector"), count)
     return matches.withColumnsRenamed({"query_id": "user_id", "item_id": "product_id", "value": "rating"})
 
 
@@ -30,12 +33,19 @@ def unit_vectors(product_factors: DataFrame) -> DataFrame:
     return measured.select("product_id", "norm", divided(F.col("features"), F.col("norm")).alias("unit_vector"))
 
 
-def nearest_products(product_factors: DataFrame, anchors: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
-    """The true ``count`` nearest other products, by direction, to each ``product_id`` of ``anchors``."""
-    directions = _directions(product_factors)
+def nearest_products(
+    product_factors: DataFrame, anchors: DataFrame, count: int = NEIGHBOURS, exact_up_to: float = math.inf
+) -> DataFrame:
+    """The ``count`` nearest other products, by direction, to each ``product_id`` of ``anchors``.
+
+    They are the true ones unless that would take more than ``exact_up_to`` comparisons.
+    """
+    directions, goal = _directions(product_factors), ShortestDistances(count)
     wanted = anchors.select(F.col("product_id").alias("item_id")).distinct()
     queries = materialize(directions.join(wanted, "item_id")).toDF("query_id", "vector")
-    return _as_neighbours(exact_matches(queries, directions, ShortestDistances(count)))
+    if exact_up_to < math.inf and queries.count() * directions.count() > exact_up_to:
+        return _as_neighbours(approximate_neighbours(directions, goal).join(queries, "query_id", "left_semi"))
+    return _as_neighbours(exact_matches(queries, directions, goal))
 
 
 def nearby_products(product_factors: DataFrame, count: int = NEIGHBOURS) -> DataFrame:

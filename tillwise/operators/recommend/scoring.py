@@ -124,6 +124,7 @@ class Ranker:
     weights: ScoreWeights = DEFAULT_WEIGHTS
     candidates: int = USER_CANDIDATES
     neighbours: int = NEIGHBOURS
+    exact_neighbours_up_to: float = math.inf
 
     def for_users(self, model: FactorModel, requests: DataFrame) -> DataFrame:
         """The ranked candidates of every requested user."""
@@ -154,5 +155,8 @@ class Ranker:
         return score_for_users(top_products(model, self.candidates, users), signals, self.weights)
 
     def _neighbour_scores(self, product_factors: DataFrame, requests: DataFrame) -> DataFrame:
-        inputs = [lambda: nearest_products(product_factors, requests, self.neighbours), lambda: self.catalogue.signals]
+        inputs = [
+            lambda: nearest_products(product_factors, requests, self.neighbours, self.exact_neighbours_up_to),
+            lambda: self.catalogue.signals,
+        ]
         return score_neighbours(*concurrently(requests.sparkSession, inputs), self.weights)

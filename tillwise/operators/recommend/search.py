@@ -5,13 +5,11 @@ Queries have the columns ``query_id`` and ``vector`` and may have more, which ar
 ``item_id`` and ``vector``. Results add ``position``, ``item_id`` and ``value``; ties go to the lower item id.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +17,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.functions.numbers import held_out
+from tillwise.functions.vectors import norm
 from tillwise.operators.joins import broadcast_rows, join_lookup
 from tillwise.operators.ranking import top_per_group
+from tillwise.operators.recommend.matching import Goal, HighestRatings, ShortestDistances, batch_matches, item_arrays
 from tillwise.session import task_count
 from tillwise.sources.folders import materialize
+from tillwise.sources.tables import union_all
 
 # The fewest scores that justify another task, and the most that one task should compute.
 SCORES_PER_TASK = (1_000_000, 20_000_000_000)
-# Scores that are held at a time; small enough to stay in the processor's cache.
-SCORES_PER_STEP = 1 << 17
-# Shortlisted pairs that are gathered before they are ordered and passed on.
-PAIRS_PER_BATCH = 8192
+# The first tier of a search by rating has at least this many items, and enough for this many full lists.
+FIRST_TIER_ITEMS = 8192
+FIRST_TIER_LISTS = 64
+# How many times larger each further tier is.
+TIER_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -43,44 +45,6 @@ class Tiling:
 DEFAULT_TILING = Tiling()
 
 
-@dataclass(frozen=True)
-class HighestRatings:
-    """Look for the ``count`` items with the highest dot product."""
-
-    count: int
-    sign = -1
-    skips_own_id = False
-
-    def measure(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """The value of each row pair, summed in a fixed order so that equal vectors tie exactly."""
-        return sum((queries * items).T)
-
-    def tolerance(self, scores: np.ndarray) -> np.ndarray:
-        """How much lower a dot product of non-negative vectors can be and still tie with these."""
-        return np.abs(scores) * 1e-12
-
-
-@dataclass(frozen=True)
-class ShortestDistances:
-    """Look for the ``count`` nearest items among unit vectors, with distances rounded to ``decimals``."""
-
-    count: int
-    decimals: int = 6
-    skips_own_id: bool = True
-    sign = 1
-
-    def measure(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """The value of each row pair, summed in a fixed order so that equal vectors tie exactly."""
-        return np.sqrt(sum(np.square(queries - items).T)).round(self.decimals)
-
-    def tolerance(self, scores: np.ndarray) -> np.ndarray:
-        """How much lower a dot product can be and still give the same rounded distance as these."""
-        return np.full_like(scores, 3 * 10.0**-self.decimals)
-
-
-Goal = HighestRatings | ShortestDistances
-
-
 def exact_matches(queries: DataFrame, items: DataFrame, goal: Goal, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
     """The true best matches among all items. Both tables are counted, so they should be stored or materialized.
 
@@ -95,18 +59,53 @@ def exact_matches(queries: DataFrame, items: DataFrame, goal: Goal, tiling: Tili
         columns = {name: F.lit(value) for name, value in layout.items()}
         return _search_tiles(queries.withColumns(columns), items.withColumns(columns), goal, merge=shards > 1)
 
-    shared = spark.sparkContext.broadcast(_item_arrays(items.toArrow()))
+    shared = spark.sparkContext.broadcast(item_arrays(items.toArrow(), goal))
     schema = _result_schema(queries)
     arrow_schema = to_arrow_schema(schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _matches(batch, *shared.value, goal, arrow_schema)
+            yield from batch_matches(batch, *shared.value, goal, arrow_schema)
 
     tasks = task_count(spark, query_count * item_count, *SCORES_PER_TASK)
     return queries.repartition(tasks, "query_id").mapInArrow(search, schema)
 
 
+def highest_ratings(queries: DataFrame, items: DataFrame, count: int, first_tier: int | None = None) -> DataFrame:
+    """``exact_matches`` for ``HighestRatings``, sparing each query the items that are too short to make its list.
+
+    A rating is at most the product of the two lengths, and most items of a large catalogue are unpopular and so
+    short. A query's last place among the longest items thus tells how short an item can be and still beat it.
+    The query then searches the smallest of some nested tiers that holds all such items.
+    """
+    goal, size = HighestRatings(count), items.count()
+    first_tier = first_tier or max(FIRST_TIER_ITEMS, FIRST_TIER_LISTS * count)
+    tiers = math.floor(math.log(max(size / first_tier, 1), TIER_GROWTH))
+    if not tiers:
+        return exact_matches(queries, items, goal)
+
+    measured = materialize(items.withColumn("length", norm(F.col("vector"))))
+    shares = [1 - first_tier * TIER_GROWTH**tier / size for tier in range(tiers)]
+    # Any lengths would give the true result, so approximate ones do.
+    shortest = sorted({*measured.approxQuantile("length", shares, 1e-4), 0.0}, reverse=True)
+    # An all-zero query ties with everything and gets the lowest ids, so those belong to every tier.
+    (last_low_id,) = items.orderBy("item_id").limit(count).agg(F.max("item_id")).first()
+
+    def tier(length: float) -> DataFrame:
+        return measured.where((F.col("length") >= length) | (F.col("item_id") <= last_low_id)).drop("length")
+
+    last_places = exact_matches(queries.select("query_id", "vector"), tier(shortest[0]), goal)
+    last_places = last_places.where(F.col("position") == min(count, size)).select("query_id", "value")
+    needed = F.coalesce(F.try_divide(F.col("value") * (1 - 1e-9), norm(F.col("vector"))), F.lit(math.inf))
+    route = F.coalesce(*[F.when(F.col("_needed") >= length, length) for length in shortest], F.lit(0.0))
+    routed = queries.join(last_places, "query_id").withColumn("_needed", needed)
+    routed = materialize(routed.select(*queries.columns, route.alias("_tier")))
+    used = sorted(row["_tier"] for row in routed.select("_tier").distinct().collect()) or shortest[:1]
+    return union_all(
+        *[exact_matches(routed.where(F.col("_tier") == length).drop("_tier"), tier(length), goal) for length in used]
+    )
+
+
 def approximate_neighbours(
     vectors: DataFrame, goal: ShortestDistances, tiling: Tiling = DEFAULT_TILING, overlap: int = 20
 ) -> DataFrame:
@@ -161,9 +160,9 @@ def _search_tiles(queries: DataFrame, items: DataFrame, goal: Goal, merge: bool)
     right = right.select(*[F.col(name).alias(name) for name in (*tile, "item_id", "vector")])
 
     def search(query_table: pa.Table, item_table: pa.Table) -> pa.Table:
-        arrays = _item_arrays(item_table)
-        found = [part for batch in query_table.to_batches() for part in _matches(batch, *arrays, goal, arrow_schema)]
-        return pa.Table.from_batches(found, arrow_schema)
+        arrays = item_arrays(item_table, goal)
+        found = (batch_matches(batch, *arrays, goal, arrow_schema) for batch in query_table.to_batches())
+        return pa.Table.from_batches(chain.from_iterable(found), arrow_schema)
 
     winners = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search, schema)
     if not merge:
@@ -174,55 +173,3 @@ def _search_tiles(queries: DataFrame, items: DataFrame, goal: Goal, merge: bool)
 def _result_schema(queries: DataFrame) -> StructType:
     carried = queries.drop("vector").schema.toNullable()
     return carried.add("position", "integer").add("item_id", "long").add("value", "double")
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    entries = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return entries.reshape(len(vectors), len(entries) // max(len(vectors), 1))
-
-
-def _item_arrays(items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in ascending order, and their vectors as the columns of a matrix."""
-    ordered = items.sort_by("item_id")
-    return ordered["item_id"].to_numpy(), np.ascontiguousarray(_matrix(ordered["vector"].combine_chunks()).T)
-
-
-def _matches(
-    batch: pa.RecordBatch, item_ids: np.ndarray, items: np.ndarray, goal: Goal, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Order each query's shortlist by the exact values and keep its head."""
-    query_ids, queries = batch["query_id"].to_numpy(), _matrix(batch["vector"])
-    carried = batch.select(schema.names[:-3])
-    for rows, columns in _shortlists(queries, items, goal):
-        if goal.skips_own_id:
-            others = query_ids[rows] != item_ids[columns]
-            rows, columns = rows[others], columns[others]
-        values = goal.measure(queries[rows], items.T[columns])
-        positions = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        placed = positions <= goal.count
-        best = np.lexsort((goal.sign * values, rows))[placed]
-        found = [positions[placed].astype(np.int32), item_ids[columns[best]], values[best]]
-        yield pa.RecordBatch.from_arrays([*carried.take(rows[best]).columns, *map(pa.array, found)], schema=schema)
-
-
-def _shortlists(queries: np.ndarray, items: np.ndarray, goal: Goal) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The query and item indexes, in ascending order, of the pairs that a matrix product cannot rule out."""
-    size = items.shape[1]
-    wanted = min(goal.count + goal.skips_own_id, size)
-    if not wanted:
-        return
-    step, groups = max(16, SCORES_PER_STEP // size), min(size, max(256, 4 * wanted))
-    gathered = []
-    for start in range(0, len(queries), step):
-        part = queries[start : start + step]
-        scores = part @ items
-        # The k-th best among the winners of groups of items is a floor for the k-th best item, and cheaper to find.
-        group_best = scores[:, : size - size % groups].reshape(len(part), -1, groups).max(axis=1)
-        floor = np.partition(group_best, -wanted, axis=1)[:, -wanted]
-        shortlisted = scores >= (floor - goal.tolerance(floor))[:, None]
-        # An all-zero query ties with every item, and the lowest ids win.
-        shortlisted[~part.any(axis=1), wanted:] = False
-        gathered.append(np.flatnonzero(shortlisted) + start * size)
-        if sum(map(len, gathered)) >= PAIRS_PER_BATCH or start + step >= len(queries):
-            yield np.divmod(np.concatenate(gathered), size)
-            gathered = []

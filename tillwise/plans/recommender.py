@@ -19,6 +19,8 @@ from tillwise.sources.folders import Folder, job_folder, materialize
 from tillwise.sources.tables import read_checked, read_table, small_table
 
 TEST_SHARE = 0.2
+# Beyond this many pairs of a viewed product and another, the hybrid job settles for approximate neighbours.
+EXACT_COMPARISONS = 10**10
 
 
 def recommender_training_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,7 +74,8 @@ def hybrid_recommender_job(spark: SparkSession, data_dir: str, output_dir: str |
     events = read_checked(spark, data_dir, "shop_events")
     catalogue, models = Catalogue(events), job_folder(spark, output_dir) / "models"
     model, _ = concurrently(spark, [lambda: train_factors(_pairs(events)).save(models), lambda: catalogue.signals])
-    return Ranker(catalogue).hybrid(model, _requests(spark, data_dir)).drop("matched")
+    ranker = Ranker(catalogue, exact_neighbours_up_to=EXACT_COMPARISONS)
+    return ranker.hybrid(model, _requests(spark, data_dir)).drop("matched")
 
 
 def saved_model_errors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

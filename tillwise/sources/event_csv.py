@@ -57,8 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     split = computed_once(lines.where(~line.rlike(_HEADER)), "fields", _fields(line))
-    event = F.struct(*[_typed(column).alias(column) for column in EVENT])
-    typed = computed_once(split, "event", event).select(*split.columns, "event.*")
+    typed = split.withColumns({column: _typed(column) for column in EVENT})
 
     def unreadable(column: str) -> Column:
         return _text(column).isNotNull() & F.isnull(column)
