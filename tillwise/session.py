@@ -18,6 +18,7 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tillwise").config(
         map={
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
