@@ -1,6 +1,7 @@
 """The command line."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -36,6 +37,15 @@ def test_a_job_takes_its_settings_from_flags_and_files(spark, small_data, tmp_pa
     assert spark.read.parquet(result).selectExpr("month(max(date_order))").first()[0] == 5
 
 
+def test_serve_with_an_interval_runs_until_it_is_asked_to_stop(spark, small_data, folder, monkeypatch):
+    delivered = folder / "recommendation_feed" / "failures" / "batch=0"
+    request = SimpleNamespace(is_set=lambda: delivered.exists() or len(spark.streams.active) < 4)
+    monkeypatch.setattr(cli, "_stop_request", lambda: request)
+    assert cli.main(["serve", "--data-dir", small_data, "--output-dir", folder.path, "--interval", "1 second"]) == 0
+    assert delivered.exists()
+    assert not spark.streams.active
+
+
 def test_serve_catches_up_and_ends(small_data, folder):
     assert cli.main(["serve", "--data-dir", small_data, "--output-dir", folder.path]) == 0
     counts = LiveServices(folder, ServingTable(folder / "serving")).output_counts()

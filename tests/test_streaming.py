@@ -114,6 +114,13 @@ def test_a_table_of_many_files_is_streamed_in_bounded_batches(spark, awkward_dat
     assert_same_rows(facts, sql_table(awkward_data, streams_sql.STAR_SCHEMA_STREAM))
 
 
+def test_a_small_batch_stays_small_in_a_session_sized_for_large_shuffles(spark, medium_data, folder):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "20000")
+    streams.change_message_rejects(wide, medium_data, folder.path)
+    assert len(spark.read.parquet((folder / "rejects").path).inputFiles()) <= 2
+
+
 def customers(folder, data_dir):
     return star.customer_upsert(folder, read_table(folder.spark, data_dir, "customer_dimension"))
 

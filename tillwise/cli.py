@@ -7,8 +7,10 @@ out of the process list.
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from datetime import date
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,8 +102,9 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
     )
     try:
         if options.interval:
+            stop_request = _stop_request()
             services.start(changes, options.interval)
-            services.watch()
+            services.watch(until=stop_request)
         else:
             services.catch_up(changes)
     finally:
@@ -109,6 +112,14 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
     return services.failures
 
 
+def _stop_request() -> Event:
+    """An event that is set when the process is interrupted or told to end."""
+    requested = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: requested.set())
+    return requested
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")

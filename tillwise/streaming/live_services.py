@@ -3,6 +3,7 @@
 import logging
 import time
 from contextlib import suppress
+from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -60,9 +61,10 @@ class LiveServices:
         self._start_on_changes(changes, interval)
         self._start_recommendation_feed(interval)
 
-    def watch(self) -> None:
-        """Report each failure when it happens, until no service is left running."""
-        while self._running:
+    def watch(self, until: Event | None = None) -> None:
+        """Report each failure when it happens, until no service is left running or the event ``until`` is set."""
+        until = until or Event()
+        while self._running and not until.is_set():
             time.sleep(WATCH_SECONDS)
             for name, query in list(self._running.items()):
                 if not query.isActive:

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.session import cached, concurrently, task_count
+from tillwise.session import cached, concurrently
 from tillwise.sources.folders import Folder
 from tillwise.sources.messages import decode_changes
 from tillwise.sources.schemas import PAYLOAD
 from tillwise.streaming.tables import MergedTable
 
-MESSAGES_PER_TASK = (5_000, 500_000)
-
 
 class Service(ABC):
     """Processes a stream batch by batch. After a stop, the unfinished batch comes again under the same id."""
@@ -57,15 +55,17 @@ class MessageService(Service):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Drop the messages seen before, and ``handle`` and remember the others."""
         spark = batch.sparkSession
+        # The session is this stream's own. Without this, a small cached batch would keep every shuffle partition.
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         ledger = MergedTable(self.folder / "offsets", _merge_bitmaps)
         word, bit = F.shiftright("msg_offset", 6), F.expr("shiftleft(1L, int(msg_offset & 63))")
-        size, first_word, last_word = batch.agg(F.count("*"), F.min(word), F.max(word)).first()
 
         fresh, seen = batch.distinct(), ledger.before(batch_id)
         if seen is not None:
+            in_reach = F.col("word").between(*batch.agg(F.min(word), F.max(word)).first())
             known = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-            fresh = fresh.join(seen.where(F.col("word").between(first_word, last_word)), known, "left_anti")
-        with cached(self.decode(fresh.coalesce(task_count(spark, size, *MESSAGES_PER_TASK)))) as decoded:
+            fresh = fresh.join(seen.where(in_reach), known, "left_anti")
+        with cached(self.decode(fresh)) as decoded:
             marks = decoded.select(word.alias("word"), bit.alias("bits"))
             concurrently(spark, [lambda: self.handle(decoded, batch_id), lambda: ledger.merge(marks, batch_id)])
 
