@@ -1,6 +1,7 @@
 """Joining lookup tables onto rows whose keys are very unevenly spread."""
 
 import math
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,12 +44,18 @@ def join_lookup(
     limit = broadcast_rows(rows.sparkSession)
     if at_most <= limit or lookup.count() <= limit:
         return rows.join(F.broadcast(lookup), key, how)
+    return join_salted(rows, lookup, key, how, keys_like=keys_like)
 
-    salts = _salts_per_key(rows if keys_like is None else keys_like, key)
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """``join_lookup`` for a lookup table that is known to be too large to broadcast."""
+    salt, salts = f"salt_{uuid4().hex}", _salts_per_key(rows if keys_like is None else keys_like, key)
     # Salting by input partition also separates rows that are exact copies of each other.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, salt], how).drop(salt)
 
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
