@@ -106,7 +106,7 @@ class _Slots:
     def __init__(self, outline: Outline, matched: Mapping[int, float]):
         self.outline, self.matched = outline, matched
         varying = (0 if token in matched else prose for token, prose in zip(outline.tokens, outline.prose, strict=True))
-        self.prose_so_far = list(accumulate(varying))
+        self.prose_so_far, self.all_prose_so_far = list(accumulate(varying)), list(accumulate(outline.prose))
 
     def article(self) -> str:
         """Go down the nest to the smallest box that holds the article, and join the blocks there."""
@@ -124,7 +124,7 @@ class _Slots:
         return " ".join(blocks)
 
     def _dominant_box(self, outer: Element) -> Element | None:
-        filled = [child for child in outer.children if self._prose(child) or child.name in LANDMARKS]
+        filled = [child for child in outer.children if self._prose(child) or "article" in child.holds]
         weights = [self._weight(child) for child in filled]
         if not any(weights):
             return None
@@ -140,19 +140,20 @@ class _Slots:
         return None if one_of_a_series or amid_text and not _suggests_article(best) else best
 
     def _weight(self, element: Element) -> float:
-        if element.is_furniture:
-            return 0
-        usual = self.matched.get(element.token) or self._prose(element)
+        usual = self.matched.get(element.token) or self._prose(element) or self._fixed_prose(element)
         return usual * (ARTICLE_PRIOR if _suggests_article(element) else 1)
 
     def _prose(self, element: Element) -> int:
         return self.prose_so_far[element.end] - self.prose_so_far[element.start]
 
+    def _fixed_prose(self, element: Element) -> int:
+        return self.all_prose_so_far[element.end] - self.all_prose_so_far[element.start] - self._prose(element)
+
     def _blocks(self, box: Element) -> list[str]:
         """The texts in a box without the template's notices. If most of it is fixed, it is a copy and stays whole."""
         tokens, texts = self.outline.tokens[box.start : box.end], self.outline.texts[box.start : box.end]
-        fixed = sum(self.outline.prose[box.start : box.end]) - self._prose(box)
-        waiting = list(box.children) if 0 < fixed < self.matched.get(box.token, self._prose(box)) else []
+        has_notices = 0 < self._fixed_prose(box) < self.matched.get(box.token, self._prose(box))
+        waiting = list(box.children) if has_notices else []
         while waiting:
             element = waiting.pop()
             if element.name in _NOTICE_HOLDERS and not self._prose(element):

@@ -110,8 +110,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
         files = listed.select(F.concat(F.lit(f"{folder.uri}/"), "name").alias("file"), "size")
     else:
         listed = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-        unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-        files = listed.select(unescaped.alias("file"), F.col("length").alias("size"))
+        files = listed.select(F.col("path").alias("file"), F.col("length").alias("size"))
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))
     splits = files.where(F.col("size") > 0).select("file", F.explode(starts).alias("start"))
 
