@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,9 @@ from tests.support import NO_BROADCASTS, write_tables
 from tillwise.session import create_session
 from tillwise.sources.folders import Folder
 
+# The pauses between losses grow from one second on, so that even a slow machine gets its stages done.
+PAUSE_GROWTH = 1.5
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -73,3 +79,23 @@ def nothing_broadcast(spark):
     yield
     for name in NO_BROADCASTS:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def losses(spark):
+    """Again and again, forget all shuffle output and drop all cached partitions, as the loss of an executor does."""
+    environment, done, lost = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event(), []
+
+    def lose() -> None:
+        while not done.wait(PAUSE_GROWTH ** len(lost)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            cached = list(spark._jsc.getPersistentRDDs())
+            for rdd_id in cached:
+                environment.blockManager().master().removeRdd(rdd_id, False)
+            lost.append(cached)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield lost
+    done.set()
+    thread.join()

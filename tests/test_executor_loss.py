@@ -1,35 +1,10 @@
 """Jobs give the same result when everything that executors hold keeps disappearing."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_same_rows, sql_table
 from tillwise.plans import features, features_sql, recommender, recommender_sql, streams, streams_sql
 
-# The pauses between losses grow from one second on, so that even a slow machine gets its stages done.
-PAUSE_GROWTH = 1.5
-
-
-@pytest.fixture
-def losses(spark):
-    """Again and again, forget all shuffle output and drop all cached partitions, as the loss of an executor does."""
-    environment, done, lost = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event(), []
-
-    def lose() -> None:
-        while not done.wait(PAUSE_GROWTH ** len(lost)):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            cached = list(spark._jsc.getPersistentRDDs())
-            for rdd_id in cached:
-                environment.blockManager().master().removeRdd(rdd_id, False)
-            lost.append(cached)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield lost
-    done.set()
-    thread.join()
-
 
 @pytest.mark.parametrize(
     ("query", "statement"),

@@ -31,6 +31,13 @@ def test_the_earliest_cart_stays_and_other_repeats_are_untouched(log):
     ]
 
 
+def test_stored_carts_are_the_limited_ones(spark, awkward_data):
+    events = read_table(spark, awkward_data, "shop_events")
+    carts = cleaning.tallied_carts(events)
+    assert_same_rows(cleaning.with_carts(events, carts), cleaning.limit_carts(events))
+    assert frame(carts)["logged"].sum() == events.where("event_type = 'cart'").count() > carts.count()
+
+
 def test_limiting_carts_twice_changes_nothing(spark, awkward_data):
     once = cleaning.limit_carts(read_table(spark, awkward_data, "shop_events"))
     assert_same_rows(cleaning.limit_carts(once), once)

@@ -1,9 +1,12 @@
 """The shape of the physical plans, which small data would not show to be wrong."""
 
+import re
+import shutil
+
 import pytest
 
 from tests.support import physical_plan
-from tillwise.plans import churn, exploration, features, lifetime, segments
+from tillwise.plans import churn, exploration, features, lifetime, recommender, segments
 
 SHUFFLES = {
     exploration.approx_cardinalities: 1,
@@ -35,3 +38,23 @@ def test_sessions_are_read_only_for_carts(spark, small_data):
     scans = [line for line in plan.splitlines() if "Scan" in line]
     assert sorted("user_session" in scan for scan in scans) == [False, True]
     assert not any("brand" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(features.interaction_matrix, 1), (features.weighted_priced_events, 3), (recommender.recommender_training_job, 4)],
+)
+def test_scans_of_the_log_in_all_steps_of_a_job(spark, small_data, tmp_path, job, scans):
+    log = shutil.copy(f"{small_data}/shop_events.parquet", tmp_path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    job(session, str(tmp_path)).write.format("noop").mode("append").save()
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    store, found = spark._jsparkSession.sharedState().statusStore(), 0
+    executions = store.executionsList(max(store.executionsCount() - 100, 0), 100).iterator()
+    while executions.hasNext():
+        nodes = store.planGraph(executions.next().executionId()).allNodes().iterator()
+        while nodes.hasNext():
+            found += bool(re.match(f"FileScan .*{re.escape(log)}", nodes.next().desc()))
+    assert found == scans

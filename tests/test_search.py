@@ -28,9 +28,9 @@ def assert_highest_ratings(found, queries, item_ids, items, count):
     ]
 
 
-@pytest.fixture(params=["broadcast", "tiled"])
+@pytest.fixture(params=["broadcast", "sharded"])
 def either_path(request):
-    if request.param == "tiled":
+    if request.param == "sharded":
         request.getfixturevalue("nothing_broadcast")
 
 
@@ -61,7 +61,17 @@ def test_skipping_short_items_changes_no_list(spark, count):
     query_table = vector_table(spark, "query_id", np.arange(len(queries)), queries)
     found = highest_ratings(query_table, vector_table(spark, "item_id", item_ids, items), count, first_tier=40)
     assert_highest_ratings(found, queries, item_ids, items, count)
-    assert physical_plan(found).count("MapInArrow") > 1
+    assert "MapInArrow" in physical_plan(found)
+
+
+def test_lists_that_no_short_item_can_change_are_not_searched_again(spark):
+    items = np.vstack([np.ones((3, 2)) * [[100], [200], [300]], np.random.default_rng(0).random((400, 2))])
+    queries = np.array([[1.0, 0.0], [2.0, 3.0]])
+    tables = vector_table(spark, "query_id", [0, 1], queries), vector_table(spark, "item_id", np.arange(403), items)
+    found = highest_ratings(*tables, 3, first_tier=20)
+    assert_highest_ratings(found, queries, np.arange(403), items, 3)
+    assert "MapInArrow" not in physical_plan(found)
+    assert tuples(highest_ratings(*tables, 3, first_tier=20, only_last=True)) == tuples(found.where("position = 3"))
 
 
 def test_shortest_distances_tie_after_rounding(spark, either_path):
@@ -101,12 +111,15 @@ def test_approximate_neighbours_find_most(spark, shape):
     assert neighbour_recall(found, ids, vectors) > 0.9
 
 
-def test_viewed_products_get_approximate_neighbours_beyond_the_budget(spark):
+def test_approximate_neighbours_of_a_product_do_not_depend_on_what_else_is_viewed(spark):
     factors = vector_table(spark, "product_id", np.arange(5000), np.random.default_rng(4).random((5000, 10)))
-    factors, viewed = factors.toDF("product_id", "features"), spark.range(4900, 5100).toDF("product_id")
-    exact, approximate = (
-        set(tuples(nearest_products(factors, viewed, exact_up_to=budget), "anchor_id", "product_id", "distance"))
-        for budget in (500_000, 499_999)
-    )
-    assert len(exact) == len(approximate) == 100 * 49
-    assert 0.9 < len(exact & approximate) / len(exact) < 1
+
+    def neighbours(first_viewed: int, approximate: bool) -> set:
+        viewed = spark.range(first_viewed, 5100).toDF("product_id")
+        found = nearest_products(factors.toDF("product_id", "features"), viewed, approximate=approximate)
+        return set(tuples(found.where("anchor_id >= 4900"), "anchor_id", "product_id", "distance"))
+
+    exact, among_few, among_all = neighbours(4900, False), neighbours(4900, True), neighbours(0, True)
+    assert among_few == among_all
+    assert len(exact) == len(among_few) == 100 * 49
+    assert len(exact & among_few) / len(exact) > 0.9

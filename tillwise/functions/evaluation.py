@@ -1,4 +1,4 @@
-"""Control over how often Spark evaluates an expression."""
+"""Working columns: how often Spark evaluates them, and what they are called."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,9 @@ def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     generator, and exploding an array of one element is a generator that changes nothing.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def spare_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that ``rows``, whose columns a caller has chosen, does not have."""
+    name = f"_{purpose}"
+    return spare_name(rows, name) if name.lower() in map(str.lower, rows.columns) else name

@@ -18,9 +18,25 @@ def limit_carts(events: DataFrame) -> DataFrame:
     Columns of ``CART_PREFERENCE`` that ``events`` lacks play no part.
     """
     order = [F.asc_nulls_last(column) for column in CART_PREFERENCE if column in events.columns]
-    carts = first_per_group(events.where(is_type("cart")).drop("event_type"), CART_KEY, order)
+    return with_carts(events, first_per_group(events.where(is_type("cart")).drop("event_type"), CART_KEY, order))
+
+
+def tallied_carts(events: DataFrame) -> DataFrame:
+    """The carts that ``limit_carts`` keeps, each with the number of times that it was ``logged``.
+
+    A job that reads the log more than once stores these and puts them back ``with_carts``.
+    """
+    preferred = [column for column in CART_PREFERENCE if column in events.columns]
+    order = F.struct(*[part for column in preferred for part in (F.isnull(column), column)])
+    first = F.min_by(F.struct(*events.drop("event_type", *CART_KEY).columns), order).alias("first")
+    carts = events.where(is_type("cart")).groupBy(*CART_KEY).agg(first, F.count("*").alias("logged"))
+    return carts.select(*CART_KEY, "first.*", "logged")
+
+
+def with_carts(events: DataFrame, carts: DataFrame) -> DataFrame:
+    """The events with these carts in place of their own."""
     others = events.where(~F.col("event_type").eqNullSafe("cart"))
-    return others.unionByName(carts.withColumn("event_type", F.lit("cart")))
+    return others.union(carts.withColumn("event_type", F.lit("cart")).select(*events.columns))
 
 
 def collapse_repeats(rows: DataFrame) -> DataFrame:

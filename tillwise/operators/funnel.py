@@ -1,6 +1,7 @@
 """Funnel and price features of products, categories and users.
 
 The log is reduced once, by ``listing_activity``. All product and category tables derive from that rollup.
+Events are called ``counted`` once their repeated carts are gone (see ``cleaning.limit_carts``).
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.events import FUNNEL_STEPS, funnel_counts, is_type
-from tillwise.functions.numbers import clamp, ratio_or_numerator
-from tillwise.operators.cleaning import limit_carts
+from tillwise.functions.numbers import clamp, ratio_or_numerator, sum_or_zero
+from tillwise.operators.cleaning import tallied_carts, with_carts
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.quantiles import discrete_quantiles, sketched_quantiles
 from tillwise.session import concurrently
@@ -39,17 +40,13 @@ _QUARTILES = ("q1", "median", "q3")
 
 def global_rates(events: DataFrame) -> DataFrame:
     """One row with the shop-wide funnel counts and rates. A rate without a divisor is null."""
-    rates = {rate: F.try_divide(numerator, divisor) for rate, (numerator, divisor) in RATES.items()}
-    return events.agg(*funnel_counts()).withColumns(rates)
+    return _with_shop_rates(events.agg(*funnel_counts()))
 
 
-def listing_activity(events: DataFrame) -> DataFrame:
-    """Counts and time span per listing: a product under one category, code and price. Carts count once."""
-    return (
-        limit_carts(events.drop("brand"))
-        .groupBy("product_id", "category_id", "category_code", "price")
-        .agg(F.count("*").alias("events"), *funnel_counts(), *_time_span("event_time", "event_time"))
-    )
+def listing_activity(counted: DataFrame) -> DataFrame:
+    """Counts and time span per listing: a product under one category, code and price."""
+    listings = counted.groupBy("product_id", "category_id", "category_code", "price")
+    return listings.agg(F.count("*").alias("events"), *funnel_counts(), *_time_span("event_time", "event_time"))
 
 
 def product_features(listings: DataFrame) -> DataFrame:
@@ -131,12 +128,13 @@ def smoothed_product_rates(
     return join_lookup(counts, priors, "category_id").select(*counts.columns, *_smoothed_rates(evidence))
 
 
-def with_relative_price(rows: DataFrame, prices: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``relative_price`` to rows that derive from ``events``; null where the stored ``prices`` have none."""
-    return join_lookup(rows, prices.select("product_id", "relative_price"), "product_id", "left", keys_like=events)
+def with_relative_price(rows: DataFrame, prices: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Add ``relative_price``, null where the stored ``prices`` have none. ``keys_like`` is that of ``join_lookup``."""
+    lookup = prices.select("product_id", "relative_price")
+    return join_lookup(rows, lookup, "product_id", "left", keys_like=keys_like, costly=keys_like is None)
 
 
-def user_features(events: DataFrame, prices: DataFrame) -> DataFrame:
+def user_features(counted: DataFrame, prices: DataFrame) -> DataFrame:
     """Per user: funnel counts and rates, breadth of interest, and the price level viewed and bought.
 
     Events are first reduced to one row per user and product. That turns three distinct counts into plain
@@ -147,11 +145,8 @@ def user_features(events: DataFrame, prices: DataFrame) -> DataFrame:
     for verb, step in priced_steps.items():
         price = F.when(is_type(FUNNEL_STEPS[step]), F.col("price"))
         price_sums += [F.sum(price).alias(f"total_{verb}"), F.count(price).alias(f"priced_{verb}")]
-    pairs = (
-        limit_carts(events.drop("category_id", "category_code", "brand"))
-        .groupBy("user_id", "product_id")
-        .agg(*funnel_counts(), *price_sums, *_time_span("event_time", "event_time"))
-    )
+    span = _time_span("event_time", "event_time")
+    pairs = counted.groupBy("user_id", "product_id").agg(*funnel_counts(), *price_sums, *span)
 
     breadth = [
         F.count_if(F.col(step) > 0).alias(f"distinct_products_{verb}")
@@ -166,7 +161,7 @@ def user_features(events: DataFrame, prices: DataFrame) -> DataFrame:
         for verb, step in priced_steps.items()
     ]
     users = (
-        with_relative_price(pairs, prices, events)
+        with_relative_price(pairs, prices)
         .groupBy("user_id")
         .agg(*_summed_counts(), *breadth, *mean_prices, *price_levels, *_time_span())
     )
@@ -177,7 +172,7 @@ def spending_habits(events: DataFrame, prices: DataFrame) -> DataFrame:
     """The ``avg_relative_price_purchased`` of ``user_features`` alone, which needs only the purchases."""
     purchases = events.where(is_type("purchase")).select("user_id", "product_id")
     habit = F.avg("relative_price").alias("avg_relative_price_purchased")
-    return with_relative_price(purchases, prices, purchases).groupBy("user_id").agg(habit)
+    return with_relative_price(purchases, prices, keys_like=purchases).groupBy("user_id").agg(habit)
 
 
 @dataclass
@@ -186,10 +181,20 @@ class Catalogue:
 
     events: DataFrame
 
+    @cached_property
+    def carts(self) -> DataFrame:
+        """See ``tallied_carts``."""
+        return materialize(tallied_carts(self.events.drop("brand")))
+
+    @property
+    def counted(self) -> DataFrame:
+        """The log without repeated carts. Each use reads it once and shuffles nothing."""
+        return with_carts(self.events.drop("brand"), self.carts)
+
     @cached_property
     def listings(self) -> DataFrame:
         """See ``listing_activity``."""
-        return materialize(listing_activity(self.events))
+        return materialize(listing_activity(self.counted))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -204,7 +209,9 @@ class Catalogue:
     @cached_property
     def category_rates(self) -> DataFrame:
         """See ``smoothed_category_rates``. The prior counts repeated carts too."""
-        return materialize(smoothed_category_rates(self.listings, global_rates(self.events)))
+        totals = self.listings.agg(*_summed_counts())
+        totals = totals.withColumn("carts", self.carts.agg(sum_or_zero(F.col("logged"))).scalar())
+        return materialize(smoothed_category_rates(self.listings, _with_shop_rates(totals)))
 
     @cached_property
     def product_rates(self) -> DataFrame:
@@ -231,6 +238,10 @@ class Catalogue:
         return category_features(self.listings).drop(*RATES).join(rates, "category_id")
 
 
+def _with_shop_rates(counts: DataFrame) -> DataFrame:
+    return counts.withColumns({rate: F.try_divide(numerator, divisor) for rate, (numerator, divisor) in RATES.items()})
+
+
 def _summed_counts() -> list[Column]:
     return [F.sum(step).alias(step) for step in FUNNEL_STEPS]
 

@@ -1,13 +1,14 @@
 """Joining lookup tables onto rows whose keys are very unevenly spread."""
 
 import math
-from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import spare_name
 from tillwise.functions.vectors import array_literal
+from tillwise.sources.folders import materialize
 
 BROADCAST_ROWS_SETTING = "spark.tillwise.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -31,6 +32,7 @@ def join_lookup(
     *,
     keys_like: DataFrame | None = None,
     at_most: float = math.inf,
+    costly: bool = False,
 ) -> DataFrame:
     """Inner, left or left-semi join that does not send all rows of a hot key to one task.
 
@@ -38,20 +40,20 @@ def join_lookup(
     materialized table. A small one is broadcast. For a large one, a bounded sketch finds the hot keys of
     ``rows``; each is spread over tasks in proportion to its size, with a copy of its lookup rows for each.
 
-    Two hints save a pass: ``keys_like`` is a cheaper table with the same hot keys as ``rows``, and ``at_most``
-    a known bound on the rows of ``lookup``.
+    Three hints save a pass: ``keys_like`` is a cheaper table with the same hot keys as ``rows``, ``at_most`` is a
+    known bound on the rows of ``lookup``, and ``costly`` rows are stored rather than computed again after the sketch.
     """
     limit = broadcast_rows(rows.sparkSession)
     if at_most <= limit or lookup.count() <= limit:
         return rows.join(F.broadcast(lookup), key, how)
-    return join_salted(rows, lookup, key, how, keys_like=keys_like)
+    return join_salted(materialize(rows) if costly else rows, lookup, key, how, keys_like=keys_like)
 
 
 def join_salted(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """``join_lookup`` for a lookup table that is known to be too large to broadcast."""
-    salt, salts = f"salt_{uuid4().hex}", _salts_per_key(rows if keys_like is None else keys_like, key)
+    salt, salts = spare_name(rows, "salt"), _salts_per_key(rows if keys_like is None else keys_like, key)
     # Salting by input partition also separates rows that are exact copies of each other.
     salted = rows.withColumn(salt, F.spark_partition_id() % salts)
     copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -60,7 +62,8 @@ def join_salted(
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Spare a large table the shuffle of a later join: if the ``keys`` are few, keep only its rows that have one."""
-    if keys.count() > broadcast_rows(table.sparkSession):
+    limit = broadcast_rows(table.sparkSession)
+    if keys.count() > limit and (keys := keys.distinct()).count() > limit:
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 

@@ -1,7 +1,5 @@
 """Candidates from the factor model: the best products for a user, and the nearest products to a product."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +14,15 @@ USER_CANDIDATES = 500
 NEIGHBOURS = 49
 
 
-def top_products(model: FactorModel, count: int, users: DataFrame | None = None) -> DataFrame:
+def top_products(model: FactorModel, count: int, users: DataFrame | None = None, only_last: bool = False) -> DataFrame:
     """The ``count`` products with the highest ``rating`` for each of the distinct ``users`` that the model knows.
 
-    Without ``users``, all of the model's are served. Further columns of ``users`` are kept.
+    Without ``users``, all of the model's are served. Further columns of ``users`` are kept. With ``only_last``,
+    just the entries at position ``count`` are returned.
     """
     factors = model.users if users is None else materialize(model.users.join(users, "user_id"))
     queries = factors.withColumnsRenamed({"user_id": "query_id", "features": "vector"})
-    matches = highest_ratings(queries, model.products.toDF("item_id", "vector"), count)
+    matches = highest_ratings(queries, model.products.toDF("item_id", "vector"), count, only_last=only_last)
     return matches.withColumnsRenamed({"query_id": "user_id", "item_id": "product_id", "value": "rating"})
 
 
@@ -34,16 +33,16 @@ def unit_vectors(product_factors: DataFrame) -> DataFrame:
 
 
 def nearest_products(
-    product_factors: DataFrame, anchors: DataFrame, count: int = NEIGHBOURS, exact_up_to: float = math.inf
+    product_factors: DataFrame, anchors: DataFrame, count: int = NEIGHBOURS, approximate: bool = False
 ) -> DataFrame:
     """The ``count`` nearest other products, by direction, to each ``product_id`` of ``anchors``.
 
-    They are the true ones unless that would take more than ``exact_up_to`` comparisons.
+    The true ones take a comparison of each anchor with every product. ``approximate`` ones are ``nearby_products``.
     """
     directions, goal = _directions(product_factors), ShortestDistances(count)
     wanted = anchors.select(F.col("product_id").alias("item_id")).distinct()
     queries = materialize(directions.join(wanted, "item_id")).toDF("query_id", "vector")
-    if exact_up_to < math.inf and queries.count() * directions.count() > exact_up_to:
+    if approximate:
         return _as_neighbours(approximate_neighbours(directions, goal).join(queries, "query_id", "left_semi"))
     return _as_neighbours(exact_matches(queries, directions, goal))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
 from pyspark.ml.recommendation import ALSModel
@@ -16,16 +16,35 @@ from tillwise.session import concurrently
 from tillwise.sources.folders import Folder
 from tillwise.sources.tables import read_table, table_path
 
+# The settings that a search chooses, with their types.
+TUNED = {"factor_rank": "int", "regularisation": "double", "alpha": "double"}
+
 
 @dataclass(frozen=True, order=True)
 class FactorSettings:
-    """How to train. A pair's confidence is ``1 + alpha * interaction``, so at alpha 0 only its presence counts."""
+    """How to train. A pair's confidence is ``1 + alpha * interaction``, so at alpha 0 only its presence counts.
+
+    The ``trainer`` is ``mllib``, or the slower ``sums`` for logs beyond MLlib's limits. The two start from different
+    vectors, so they give models that are equally good but not equal.
+    """
 
     factor_rank: int = 10
     regularisation: float = 0.1
     alpha: float = 0.0
     iterations: int = 10
     seed: int = 0
+    trainer: str = "mllib"
+
+    def store(self, folder: Folder) -> None:
+        """Keep these as the winners of a search in its output folder."""
+        folder.report("best_settings", asdict(self))
+
+    def tuned_by(self, spark: SparkSession, search_dir: str | None) -> FactorSettings:
+        """These settings with the rank, regularisation and alpha that the search in that folder stored, if any."""
+        if search_dir is None:
+            return self
+        stored = Folder(spark, search_dir).read_report("best_settings").select(*TUNED).first()
+        return replace(self, **stored.asDict())
 
 
 DEFAULT_SETTINGS = FactorSettings()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import comparable
+from tillwise.functions.vectors import dot
 from tillwise.operators.funnel import RELATIVE_PRICE_LIMIT, Catalogue, spending_habits
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.ranking import number_short_lists
@@ -44,6 +45,10 @@ class ScoreWeights:
         weighted = self.relevance * relevance + self.conversion * conversion - self.price_fit * misfit
         return weighted / (self.relevance + self.conversion + self.price_fit)
 
+    def personal_score(self, rating: Column) -> Column:
+        """Score a row that also has its user's ``avg_relative_price_purchased``, null for an average spender."""
+        return self.score(rating / FULL_RATING, (F.coalesce("avg_relative_price_purchased", F.lit(0.0)) + 1) / 2)
+
 
 DEFAULT_WEIGHTS = ScoreWeights()
 
@@ -58,10 +63,8 @@ def score_for_users(candidates: DataFrame, signals: DataFrame, weights: ScoreWei
 
     Users who have bought nothing count as average spenders. Products missing from ``signals`` drop out.
     """
-    usual_level = (F.coalesce("avg_relative_price_purchased", F.lit(0.0)) + 1) / 2
-    score = weights.score(F.col("rating") / FULL_RATING, usual_level)
-    # A product is on each list at most once, so none can hold a large share of the rows and no salt is needed.
-    return candidates.join(signals, "product_id").select(
+    score = weights.personal_score(F.col("rating"))
+    return join_lookup(candidates, signals, "product_id", costly=True).select(
         "user_id", "product_id", "rating", "purchase_per_view", "relative_price", score.alias("score")
     )
 
@@ -72,10 +75,10 @@ def score_neighbours(neighbours: DataFrame, signals: DataFrame, weights: ScoreWe
     level = price_level(F.col("anchor_price"))
     closeness = 1 - F.col("distance") / LARGEST_DISTANCE
     score = weights.score(closeness, price_level(level) if weights.centre_anchors else level)
-    return (
-        neighbours.join(signals, "product_id")
-        .join(anchors, "anchor_id")
-        .select("anchor_id", "product_id", "distance", "purchase_per_view", "relative_price", score.alias("score"))
+    # An anchor has one short list, but a product can be on any number of them.
+    described = join_lookup(neighbours, signals, "product_id", costly=True).join(anchors, "anchor_id")
+    return described.select(
+        "anchor_id", "product_id", "distance", "purchase_per_view", "relative_price", score.alias("score")
     )
 
 
@@ -90,22 +93,28 @@ def exclude_seen(recommendations: DataFrame, events: DataFrame) -> DataFrame:
     return recommendations.join(events.select(*pair).distinct(), pair, "left_anti")
 
 
-def blend(requests: DataFrame, similar: DataFrame, personal: DataFrame) -> DataFrame:
+def blend(
+    requests: DataFrame, similar: DataFrame, tastes: DataFrame, weights: ScoreWeights = DEFAULT_WEIGHTS
+) -> DataFrame:
     """For each request, rank the viewed product's neighbours by the mean of their own and the user's score.
 
-    Each distinct visit, a user on a product page, is ranked once however often it is requested.
-    ``similar`` should be stored or materialized.
+    ``similar`` holds the rows of ``score_neighbours`` with each product's ``features``, and ``tastes`` those of
+    ``Ranker.tastes``; both should be stored or materialized. A neighbour is among the user's candidates if it rates
+    no worse than the last of them, so the candidates themselves are never joined. Each distinct visit, a user on a
+    product page, is ranked once however often it is requested.
     """
     visit = ["user_id", "anchor_id"]
     viewing = requests.withColumnRenamed("product_id", "anchor_id").where(F.isnotnull("anchor_id"))
-    item_scores = similar.select("anchor_id", "product_id", F.col("score").alias("item_score"))
-    user_scores = personal.select("user_id", "product_id", "score", F.lit(True).alias("matched"))
+    visits = join_lookup(viewing.select(*visit).distinct(), tastes, "user_id", "left", keys_like=viewing)
 
+    rating, last = F.col("rating"), F.col("last_rating")
+    in_reach = last.isNull() | (rating > last) | (rating == last) & (F.col("product_id") <= F.col("last_product_id"))
     fallback = F.coalesce(UNMATCHED_SHARE * F.min("score").over(Window.partitionBy(*visit)), F.lit(0.0))
     paired = (
-        join_lookup(viewing.select(*visit).distinct(), item_scores, "anchor_id")
-        .join(user_scores, ["user_id", "product_id"], "left")
-        .fillna(False, subset=["matched"])
+        join_lookup(visits, similar.withColumnRenamed("score", "item_score"), "anchor_id", keys_like=viewing)
+        .withColumn("rating", dot(F.col("taste"), F.col("features")))
+        .withColumn("matched", rating.isNotNull() & in_reach)
+        .withColumn("score", F.when(F.col("matched"), weights.personal_score(rating)))
         .withColumn("user_score", F.when(F.col("matched"), F.col("score")).otherwise(fallback))
         .withColumn("paired_score", (F.col("item_score") + F.col("user_score")) / 2)
     )
@@ -124,7 +133,7 @@ class Ranker:
     weights: ScoreWeights = DEFAULT_WEIGHTS
     candidates: int = USER_CANDIDATES
     neighbours: int = NEIGHBOURS
-    exact_neighbours_up_to: float = math.inf
+    approximate_neighbours: bool = False
 
     def for_users(self, model: FactorModel, requests: DataFrame) -> DataFrame:
         """The ranked candidates of every requested user."""
@@ -144,9 +153,27 @@ class Ranker:
     def hybrid(self, model: FactorModel, requests: DataFrame) -> DataFrame:
         """The ``blend`` of both rankings for every request that views a product."""
         viewing = requests.where(F.isnotnull("product_id"))
-        similar = self._neighbour_scores(model.products, viewing)
-        halves = [lambda: materialize(similar), lambda: self._user_scores(model, viewing)]
-        return blend(viewing, *concurrently(requests.sparkSession, halves))
+        scores = self._neighbour_scores(model.products, viewing)
+        halves = [
+            lambda: materialize(join_lookup(scores, model.products, "product_id", costly=True)),
+            lambda: materialize(self.tastes(model, viewing)),
+        ]
+        return blend(viewing, *concurrently(requests.sparkSession, halves), self.weights)
+
+    def tastes(self, model: FactorModel, requests: DataFrame) -> DataFrame:
+        """One row per requested user of the model: their vector ``taste``, their habit, and their last candidate.
+
+        ``last_rating`` and ``last_product_id`` are null if the model has too few products to fill the list.
+        """
+        users = requests.select("user_id").distinct()
+        lasts = top_products(model, self.candidates, users, only_last=True).drop("position")
+        lasts = lasts.withColumnsRenamed({"rating": "last_rating", "product_id": "last_product_id"})
+        return (
+            model.users.withColumnRenamed("features", "taste")
+            .join(users, "user_id")
+            .join(lasts, "user_id", "left")
+            .join(spending_habits(self.catalogue.events, self.catalogue.signals), "user_id", "left")
+        )
 
     def _user_scores(self, model: FactorModel, requests: DataFrame) -> DataFrame:
         signals = self.catalogue.signals
@@ -156,7 +183,7 @@ class Ranker:
 
     def _neighbour_scores(self, product_factors: DataFrame, requests: DataFrame) -> DataFrame:
         inputs = [
-            lambda: nearest_products(product_factors, requests, self.neighbours, self.exact_neighbours_up_to),
+            lambda: nearest_products(product_factors, requests, self.neighbours, self.approximate_neighbours),
             lambda: self.catalogue.signals,
         ]
         return score_neighbours(*concurrently(requests.sparkSession, inputs), self.weights)

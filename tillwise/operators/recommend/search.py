@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from itertools import chain
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.functions.numbers import held_out
+from tillwise.functions.numbers import draw, held_out
 from tillwise.functions.vectors import norm
 from tillwise.operators.joins import broadcast_rows, join_lookup
 from tillwise.operators.ranking import top_per_group
@@ -36,7 +37,7 @@ TIER_GROWTH = 4
 
 @dataclass(frozen=True)
 class Tiling:
-    """About the most queries and items that meet in one task when the items are not broadcast."""
+    """About the most queries of one cell, and the most items of a large catalogue, that meet in one task."""
 
     queries: int = 10_000
     items: int = 200_000
@@ -48,41 +49,44 @@ DEFAULT_TILING = Tiling()
 def exact_matches(queries: DataFrame, items: DataFrame, goal: Goal, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
     """The true best matches among all items. Both tables are counted, so they should be stored or materialized.
 
-    Few items are broadcast. Many are cut into shards that each meet every block of queries, and the winners
-    of the shards are merged.
+    The items are broadcast, and never shuffled. Too many for one broadcast are cut into shards, which take turns
+    on the executors, and the winners of the shards are merged.
     """
-    spark = queries.sparkSession
-    query_count, item_count = queries.count(), items.count()
-    if item_count > broadcast_rows(spark):
-        shards = math.ceil(item_count / tiling.items)
-        layout = {"cell": 0, "blocks": max(1, math.ceil(query_count / tiling.queries)), "shards": shards}
-        columns = {name: F.lit(value) for name, value in layout.items()}
-        return _search_tiles(queries.withColumns(columns), items.withColumns(columns), goal, merge=shards > 1)
-
-    shared = spark.sparkContext.broadcast(item_arrays(items.toArrow(), goal))
-    schema = _result_schema(queries)
-    arrow_schema = to_arrow_schema(schema)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from batch_matches(batch, *shared.value, goal, arrow_schema)
-
-    tasks = task_count(spark, query_count * item_count, *SCORES_PER_TASK)
-    return queries.repartition(tasks, "query_id").mapInArrow(search, schema)
-
-
-def highest_ratings(queries: DataFrame, items: DataFrame, count: int, first_tier: int | None = None) -> DataFrame:
+    spark, item_count = queries.sparkSession, items.count()
+    shards = 1 if item_count <= broadcast_rows(spark) else math.ceil(item_count / tiling.items)
+    dealt = queries.repartition(task_count(spark, queries.count() * item_count // shards, *SCORES_PER_TASK), "query_id")
+    if shards == 1:
+        return _search_broadcast(dealt, spark.sparkContext.broadcast(item_arrays(items.toArrow(), goal)), goal)
+
+    winners = []
+    for shard in range(shards):
+        part = items.where(draw(shards, 0, "item_id") == shard)
+        shared = spark.sparkContext.broadcast(item_arrays(part.toArrow(), goal))
+        winners.append(materialize(_search_broadcast(dealt, shared, goal)))
+        shared.destroy()
+    return _merge(union_all(*winners), goal)
+
+
+def highest_ratings(
+    queries: DataFrame, items: DataFrame, count: int, first_tier: int | None = None, only_last: bool = False
+) -> DataFrame:
     """``exact_matches`` for ``HighestRatings``, sparing each query the items that are too short to make its list.
 
     A rating is at most the product of the two lengths, and most items of a large catalogue are unpopular and so
     short. A query's last place among the longest items thus tells how short an item can be and still beat it.
-    The query then searches the smallest of some nested tiers that holds all such items.
+    If none can, the list stands; otherwise the query searches the smallest of some nested tiers that holds all such
+    items. With ``only_last``, just the rows at position ``count`` are returned.
     """
     goal, size = HighestRatings(count), items.count()
+
+    def search(askers: DataFrame, among: DataFrame) -> DataFrame:
+        found = exact_matches(askers, among, goal)
+        return found.where(F.col("position") == count) if only_last else found
+
     first_tier = first_tier or max(FIRST_TIER_ITEMS, FIRST_TIER_LISTS * count)
     tiers = math.floor(math.log(max(size / first_tier, 1), TIER_GROWTH))
     if not tiers:
-        return exact_matches(queries, items, goal)
+        return search(queries, items)
 
     measured = materialize(items.withColumn("length", norm(F.col("vector"))))
     shares = [1 - first_tier * TIER_GROWTH**tier / size for tier in range(tiers)]
@@ -94,15 +98,16 @@ def highest_ratings(queries: DataFrame, items: DataFrame, count: int, first_tier
     def tier(length: float) -> DataFrame:
         return measured.where((F.col("length") >= length) | (F.col("item_id") <= last_low_id)).drop("length")
 
-    last_places = exact_matches(queries.select("query_id", "vector"), tier(shortest[0]), goal)
-    last_places = last_places.where(F.col("position") == min(count, size)).select("query_id", "value")
+    first_lists = materialize(search(queries, tier(shortest[0])))
+    last_places = first_lists.where(F.col("position") == min(count, size)).select("query_id", "value")
     needed = F.coalesce(F.try_divide(F.col("value") * (1 - 1e-9), norm(F.col("vector"))), F.lit(math.inf))
     route = F.coalesce(*[F.when(F.col("_needed") >= length, length) for length in shortest], F.lit(0.0))
     routed = queries.join(last_places, "query_id").withColumn("_needed", needed)
-    routed = materialize(routed.select(*queries.columns, route.alias("_tier")))
-    used = sorted(row["_tier"] for row in routed.select("_tier").distinct().collect()) or shortest[:1]
+    moving = materialize(routed.select(*queries.columns, route.alias("_tier")).where(F.col("_tier") < shortest[0]))
+    used = sorted(row["_tier"] for row in moving.select("_tier").distinct().collect())
     return union_all(
-        *[exact_matches(routed.where(F.col("_tier") == length).drop("_tier"), tier(length), goal) for length in used]
+        first_lists.join(moving, "query_id", "left_anti"),
+        *[search(moving.where(F.col("_tier") == length).drop("_tier"), tier(length)) for length in used],
     )
 
 
@@ -142,6 +147,17 @@ def approximate_neighbours(
     return _search_tiles(queries, items, goal, merge=not layout.where(F.col("shards") > 1).isEmpty())
 
 
+def _search_broadcast(queries: DataFrame, items: Broadcast, goal: Goal) -> DataFrame:
+    schema = _result_schema(queries)
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from batch_matches(batch, *items.value, goal, arrow_schema)
+
+    return queries.mapInArrow(search, schema)
+
+
 def _search_tiles(queries: DataFrame, items: DataFrame, goal: Goal, merge: bool) -> DataFrame:
     """Search within each ``cell``, its queries cut into ``blocks`` parts and its items into ``shards`` parts."""
 
@@ -165,8 +181,10 @@ def _search_tiles(queries: DataFrame, items: DataFrame, goal: Goal, merge: bool)
         return pa.Table.from_batches(chain.from_iterable(found), arrow_schema)
 
     winners = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search, schema)
-    if not merge:
-        return winners
+    return _merge(winners, goal) if merge else winners
+
+
+def _merge(winners: DataFrame, goal: Goal) -> DataFrame:
     return top_per_group(winners, ["query_id"], [goal.sign * F.col("value"), "item_id"], goal.count)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.events import FUNNEL_STEPS
 from tillwise.functions.numbers import comparable
 from tillwise.operators import funnel, interactions
+from tillwise.operators.cleaning import limit_carts
+from tillwise.operators.interactions import DEFAULT_WEIGHTING, Weighting
 from tillwise.operators.ranking import top_rows
 from tillwise.sources.folders import materialize
 from tillwise.sources.tables import read_table
@@ -18,7 +20,7 @@ def global_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each product by its category, funnel, mean price and time on offer."""
-    return funnel.product_features(funnel.listing_activity(read_table(spark, data_dir, "shop_events")))
+    return funnel.product_features(_listings(spark, data_dir))
 
 
 def top_purchased_products(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
@@ -29,13 +31,13 @@ def top_purchased_products(spark: SparkSession, data_dir: str, count: int = 50)
 
 def category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each category by its range of products, funnel and average price."""
-    return funnel.category_features(funnel.Catalogue(read_table(spark, data_dir, "shop_events")).listings)
+    return funnel.category_features(materialize(_listings(spark, data_dir)))
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each user by their funnel, breadth of interest and spending habit."""
-    events = read_table(spark, data_dir, "shop_events")
-    return funnel.user_features(events, funnel.Catalogue(events).prices)
+    catalogue = funnel.Catalogue(read_table(spark, data_dir, "shop_events"))
+    return funnel.user_features(catalogue.counted, catalogue.prices)
 
 
 def product_relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +52,7 @@ def approx_category_price_quartiles(spark: SparkSession, data_dir: str) -> DataF
 
 def smoothed_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each category's conversion rates, pulled towards the shop's where it has little traffic."""
-    events = read_table(spark, data_dir, "shop_events")
-    return funnel.smoothed_category_rates(funnel.listing_activity(events), funnel.global_rates(events))
+    return funnel.Catalogue(read_table(spark, data_dir, "shop_events")).category_rates
 
 
 def smoothed_product_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,27 +60,33 @@ def smoothed_product_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.Catalogue(read_table(spark, data_dir, "shop_events")).product_rates
 
 
-def weighted_priced_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_priced_events(spark: SparkSession, data_dir: str, weighting: Weighting = DEFAULT_WEIGHTING) -> DataFrame:
     """Put the product's relative price and a weight for recency on every counted event."""
-    events = read_table(spark, data_dir, "shop_events")
-    priced = funnel.with_relative_price(interactions.weighted_events(events), funnel.Catalogue(events).prices, events)
-    return priced.select(
+    catalogue = funnel.Catalogue(read_table(spark, data_dir, "shop_events"))
+    aged = interactions.with_recency(catalogue.counted, catalogue.listings.agg(F.max("last_date")).scalar(), weighting)
+    return funnel.with_relative_price(aged, catalogue.prices, keys_like=catalogue.events).select(
         "event_time", "event_type", "product_id", "user_id", "user_session", "relative_price", "recency", "recency_coef"
     )
 
 
-def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def interaction_matrix(spark: SparkSession, data_dir: str, weighting: Weighting = DEFAULT_WEIGHTING) -> DataFrame:
     """Score the tie between each user and each product that they touched, recent events weighing more."""
-    return interactions.interaction_matrix(read_table(spark, data_dir, "shop_events"))
+    return interactions.interaction_matrix(read_table(spark, data_dir, "shop_events"), weighting)
 
 
-def strongest_interactions(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def strongest_interactions(
+    spark: SparkSession, data_dir: str, count: int = 20, weighting: Weighting = DEFAULT_WEIGHTING
+) -> DataFrame:
     """Show the highest scores of the interaction matrix, to check its weights and ceiling before training."""
     order = [comparable(F.col("interaction")).desc(), "user_id", "product_id"]
-    return top_rows(interaction_matrix(spark, data_dir), order, count)
+    return top_rows(interaction_matrix(spark, data_dir, weighting), order, count)
 
 
-def requested_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_user_history(spark: SparkSession, data_dir: str, weighting: Weighting = DEFAULT_WEIGHTING) -> DataFrame:
     """List what each requested user has touched, most purchased first, to set beside their recommendations."""
     users = read_table(spark, data_dir, "recommendation_requests").select("user_id").distinct()
-    return interactions.user_history(read_table(spark, data_dir, "shop_events"), materialize(users))
+    return interactions.user_history(read_table(spark, data_dir, "shop_events"), materialize(users), weighting)
+
+
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.listing_activity(limit_carts(read_table(spark, data_dir, "shop_events").drop("brand")))

@@ -1,39 +1,56 @@
 """Training the recommender, and answering requests with it."""
 
 from dataclasses import asdict
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import held_out
+from tillwise.functions.times import instant
 from tillwise.operators.funnel import Catalogue, user_features
-from tillwise.operators.interactions import interaction_matrix, observed_pairs
+from tillwise.operators.interactions import DEFAULT_WEIGHTING, Weighting, interaction_matrix, observed_pairs
 from tillwise.operators.recommend import candidates, tuning
-from tillwise.operators.recommend.factors import FactorModel, load_factors, prediction_errors
-from tillwise.operators.recommend.scoring import Ranker
+from tillwise.operators.recommend.backtest import ranking_backtest
+from tillwise.operators.recommend.factors import (
+    DEFAULT_SETTINGS,
+    TUNED,
+    FactorModel,
+    FactorSettings,
+    load_factors,
+    prediction_errors,
+)
+from tillwise.operators.recommend.scoring import DEFAULT_WEIGHTS, Ranker, ScoreWeights
 from tillwise.operators.recommend.serving import ServingTable, numbered_entries
 from tillwise.operators.recommend.training import train_factors
+from tillwise.operators.recommend.tuning import DEFAULT_GRID, Grid
+from tillwise.plans.settings import BACKTEST_SPLIT_DATE
 from tillwise.session import concurrently
 from tillwise.sources.folders import Folder, job_folder, materialize
 from tillwise.sources.tables import read_checked, read_table, small_table
 
 TEST_SHARE = 0.2
-# Beyond this many pairs of a viewed product and another, the hybrid job settles for approximate neighbours.
-EXACT_COMPARISONS = 10**10
 
 
-def recommender_training_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recommender_training_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FactorSettings = DEFAULT_SETTINGS,
+    search_dir: str | None = None,
+    weighting: Weighting = DEFAULT_WEIGHTING,
+) -> DataFrame:
     """Build the feature tables, train and save a model on most pairs, and report its errors on the others.
 
     Returns all pairs with the prediction of the reloaded model.
     """
-    folder = job_folder(spark, output_dir)
+    folder, settings = job_folder(spark, output_dir), settings.tuned_by(spark, search_dir)
     events = read_checked(spark, data_dir, "shop_events")
 
     def train_and_test() -> DataFrame:
-        pairs = _pairs(events).withColumn("is_test", held_out(TEST_SHARE, 0, "user_id", "product_id"))
-        predicted = train_factors(pairs.where(~F.col("is_test"))).save(folder / "models").predict(pairs)
+        pairs = _pairs(events, weighting).withColumn("is_test", held_out(TEST_SHARE, 0, "user_id", "product_id"))
+        predicted = train_factors(pairs.where(~F.col("is_test")), settings).save(folder / "models").predict(pairs)
         folder.report("test_errors", prediction_errors(predicted.where("is_test")).first().asDict())
         return predicted
 
@@ -43,38 +60,113 @@ def recommender_training_job(spark: SparkSession, data_dir: str, output_dir: str
     return concurrently(spark, [train_and_test, deliver_features])[0]
 
 
-def recommender_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recommender_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FactorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Learn and save a vector for every user and every product of the event log."""
-    return _trained_on_presence(spark, data_dir, output_dir).stacked()
+    return _trained_on_log(spark, data_dir, output_dir, settings).stacked()
 
 
-def recommender_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cross-validate all settings of the grid, then refit, save and report the best on all pairs."""
+def recommender_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: Grid = DEFAULT_GRID,
+    settings: FactorSettings = DEFAULT_SETTINGS,
+    weighting: Weighting = DEFAULT_WEIGHTING,
+) -> DataFrame:
+    """Cross-validate all settings of the grid, then refit, save and report the best on all pairs.
+
+    Other jobs take the winner over if they are given this one's output folder as their ``search_dir``.
+    """
     folder = job_folder(spark, output_dir)
-    pairs = _pairs(read_table(spark, data_dir, "shop_events"))
-    errors = tuning.cross_validate(pairs, tuning.GRID)
+    pairs = _pairs(read_table(spark, data_dir, "shop_events"), weighting)
+    errors = tuning.cross_validate(pairs, grid.around(settings))
     best = tuning.best_settings(errors)
-    model = train_factors(pairs, best).save(folder / "models")
-    folder.report("best_model", asdict(best) | prediction_errors(model.predict(pairs)).first().asDict())
-    settings = {"factor_rank": "int", "regularisation": "double", "alpha": "double"}
-    return small_table(
-        spark,
-        [(each.factor_rank, each.regularisation, each.alpha, rmse, each == best) for each, rmse in errors.items()],
-        {**settings, "cv_rmse": "double", "is_best": "boolean"},
+    rows = [(*[getattr(each, name) for name in TUNED], rmse, each == best) for each, rmse in errors.items()]
+    outcome = small_table(spark, rows, {**TUNED, "cv_rmse": "double", "is_best": "boolean"})
+    folder.report_table("cross_validation", outcome)
+    best.store(folder)
+
+    stored = settings.tuned_by(spark, folder.path)
+    model = train_factors(pairs, stored).save(folder / "models")
+    folder.report("best_model", asdict(stored) | prediction_errors(model.predict(pairs)).first().asDict())
+    return outcome
+
+
+def tuned_recommender_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: Grid = DEFAULT_GRID,
+    settings: FactorSettings = DEFAULT_SETTINGS,
+    weighting: Weighting = DEFAULT_WEIGHTING,
+) -> DataFrame:
+    """Search the grid, train and save a model with the winner, and publish every user's three best products.
+
+    Returns each user and product with the winning setting, its saved vector and, for a user, the published list.
+    """
+    folder = job_folder(spark, output_dir)
+    winner = recommender_grid_search(spark, data_dir, folder.path, grid, settings, weighting).where("is_best")
+    model = FactorModel.load(spark, (folder / "models").latest("version").path)
+    serving = ServingTable(folder / "serving")
+    serving.publish(model)
+
+    lists = serving.read().select(F.lit("user").alias("kind"), F.col("user_id").alias("entity_id"), "recommendations")
+    entities = model.stacked().withColumn("winner", winner.select(F.struct(*TUNED, "cv_rmse")).scalar())
+    return entities.join(lists, ["kind", "entity_id"], "left").select(
+        "kind", "entity_id", "winner.*", "features", F.coalesce("recommendations", F.array()).alias("recommendations")
     )
 
 
-def learned_similar_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recommender_ranking_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FactorSettings = DEFAULT_SETTINGS,
+    search_dir: str | None = None,
+    split_date: date = BACKTEST_SPLIT_DATE,
+    count: int = 20,
+) -> DataFrame:
+    """Train on the events before the split, and count per user the new products that the model foresees.
+
+    The same count for the most popular products is the mark to beat; both mean recalls are reported.
+    """
+    folder, settings = job_folder(spark, output_dir), settings.tuned_by(spark, search_dir)
+    events, earlier = read_table(spark, data_dir, "shop_events"), F.col("event_time") < instant(split_date)
+    history = _pairs_for(events.where(earlier), settings)
+    model = train_factors(history, settings).save(folder / "models")
+    users = materialize(ranking_backtest(model, history, events.where(~earlier), count))
+    recalls = F.avg("recall").alias("model"), F.avg(F.col("popular_hits") / F.col("targets")).alias("most_popular")
+    folder.report("mean_recall", users.agg(F.count("*").alias("users"), *recalls).first().asDict())
+    return users
+
+
+def learned_similar_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FactorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train on the event log and list the nearest products for each of its products, new ones included."""
-    return candidates.neighbour_lists(_trained_on_presence(spark, data_dir, output_dir).products)
+    return candidates.neighbour_lists(_trained_on_log(spark, data_dir, output_dir, settings).products)
 
 
-def hybrid_recommender_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save a model on the event log, then answer every request that views a product with it."""
-    events = read_checked(spark, data_dir, "shop_events")
+def hybrid_recommender_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FactorSettings = DEFAULT_SETTINGS,
+    search_dir: str | None = None,
+    weighting: Weighting = DEFAULT_WEIGHTING,
+    score_weights: ScoreWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """Train and save a model on the event log, then answer every request that views a product with it.
+
+    The neighbours of a viewed product are approximate at every size, so they do not depend on the other requests.
+    """
+    events, settings = read_checked(spark, data_dir, "shop_events"), settings.tuned_by(spark, search_dir)
     catalogue, models = Catalogue(events), job_folder(spark, output_dir) / "models"
-    model, _ = concurrently(spark, [lambda: train_factors(_pairs(events)).save(models), lambda: catalogue.signals])
-    ranker = Ranker(catalogue, exact_neighbours_up_to=EXACT_COMPARISONS)
+    inputs = [lambda: train_factors(_pairs(events, weighting), settings).save(models), lambda: catalogue.signals]
+    model, _ = concurrently(spark, inputs)
+    ranker = Ranker(catalogue, score_weights, approximate_neighbours=True)
     return ranker.hybrid(model, _requests(spark, data_dir)).drop("matched")
 
 
@@ -99,16 +191,20 @@ def user_top_candidates(spark: SparkSession, data_dir: str, model_dir: str | Non
     return candidates.top_products(FactorModel.load(spark, model_dir or data_dir), candidates.USER_CANDIDATES, users)
 
 
-def ranked_user_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def ranked_user_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, score_weights: ScoreWeights = DEFAULT_WEIGHTS
+) -> DataFrame:
     """Rank each requested user's candidates by rating, conversion rate and fit to the user's spending habit."""
     model = FactorModel.load(spark, model_dir or data_dir)
-    return _ranker(spark, data_dir).for_users(model, _requests(spark, data_dir))
+    return _ranker(spark, data_dir, score_weights).for_users(model, _requests(spark, data_dir))
 
 
-def unseen_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def unseen_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, score_weights: ScoreWeights = DEFAULT_WEIGHTS
+) -> DataFrame:
     """Rank those of each requested user's candidates that the user has never touched."""
     model = FactorModel.load(spark, model_dir or data_dir)
-    return _ranker(spark, data_dir).unseen_for_users(model, _requests(spark, data_dir))
+    return _ranker(spark, data_dir, score_weights).unseen_for_users(model, _requests(spark, data_dir))
 
 
 def product_unit_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -130,40 +226,50 @@ def similar_products_approx(spark: SparkSession, data_dir: str, model_dir: str |
     return lists.select("anchor_id", "product_id", "distance", "position")
 
 
-def ranked_similar_products(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def ranked_similar_products(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, score_weights: ScoreWeights = DEFAULT_WEIGHTS
+) -> DataFrame:
     """Rank each viewed product's neighbours by closeness, conversion rate and similarity in price level."""
     products = load_factors(spark, model_dir or data_dir, "product")
-    return _ranker(spark, data_dir).similar(products, _requests(spark, data_dir))
+    return _ranker(spark, data_dir, score_weights).similar(products, _requests(spark, data_dir))
 
 
-def hybrid_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def hybrid_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, score_weights: ScoreWeights = DEFAULT_WEIGHTS
+) -> DataFrame:
     """Rank each viewed product's neighbours by both their similarity and the viewer's own taste."""
     model = FactorModel.load(spark, model_dir or data_dir)
-    return _ranker(spark, data_dir).hybrid(model, _requests(spark, data_dir))
+    return _ranker(spark, data_dir, score_weights).hybrid(model, _requests(spark, data_dir))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "recommendation_requests")
 
 
-def _pairs(events: DataFrame) -> DataFrame:
-    return materialize(interaction_matrix(events).select("user_id", "product_id", "interaction"))
+def _pairs(events: DataFrame, weighting: Weighting = DEFAULT_WEIGHTING) -> DataFrame:
+    return materialize(interaction_matrix(events, weighting).select("user_id", "product_id", "interaction"))
+
+
+def _pairs_for(events: DataFrame, settings: FactorSettings) -> DataFrame:
+    """At alpha 0 the model ignores how strong a tie is, so the decayed scores need not be computed."""
+    return _pairs(events) if settings.alpha else materialize(observed_pairs(events))
 
 
-def _trained_on_presence(spark: SparkSession, data_dir: str, output_dir: str | None) -> FactorModel:
-    """The default model ignores how strong a tie is, so the decayed scores need not be computed."""
-    pairs = materialize(observed_pairs(read_table(spark, data_dir, "shop_events")))
-    return train_factors(pairs).save(job_folder(spark, output_dir) / "models")
+def _trained_on_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: FactorSettings
+) -> FactorModel:
+    pairs = _pairs_for(read_table(spark, data_dir, "shop_events"), settings)
+    return train_factors(pairs, settings).save(job_folder(spark, output_dir) / "models")
 
 
-def _ranker(spark: SparkSession, data_dir: str) -> Ranker:
-    return Ranker(Catalogue(read_table(spark, data_dir, "shop_events")))
+def _ranker(spark: SparkSession, data_dir: str, weights: ScoreWeights) -> Ranker:
+    return Ranker(Catalogue(read_table(spark, data_dir, "shop_events")), weights)
 
 
 def _write_features(catalogue: Catalogue, folder: Folder) -> None:
     tables = {
         "products": catalogue.smoothed_products(),
         "categories": catalogue.smoothed_categories(),
-        "users": user_features(catalogue.events, catalogue.prices),
+        "users": user_features(catalogue.counted, catalogue.prices),
     }
     concurrently(folder.spark, [partial(rows.write.parquet, (folder / name).path) for name, rows in tables.items()])

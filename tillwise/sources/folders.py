@@ -88,6 +88,10 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def discard(self) -> None:
+        """Remove this folder and all within it. Only for a folder that the same run has made."""
+        self._files.delete(self._location, True)
+
     def snapshot(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The typed table saved here. It is built only if no earlier run completed it."""
         self.publish(lambda draft: build().write.parquet(draft.path))
@@ -139,7 +143,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _short_lived_root.reset(outer)
-        own._files.delete(own._location, True)
+        own.discard()
 
 
 def job_folder(spark: SparkSession, output_dir: str | None) -> Folder:

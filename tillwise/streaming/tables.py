@@ -1,11 +1,17 @@
-"""The two kinds of table that services write. In both, a replayed batch finds its work done and adds nothing."""
+"""The kinds of table that services write. In all, a replayed batch finds its work done and adds nothing."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tillwise.sources.folders import Folder
+from tillwise.operators.joins import narrowed_to
+from tillwise.sources.buckets import read_buckets, write_buckets
+from tillwise.sources.folders import Folder, materialize
+from tillwise.sources.tables import union_all
+
+# A superseded piece is kept for this many more batches, so that a reader who has begun with it can finish.
+GRACE_BATCHES = 64
 
 
 @dataclass(frozen=True)
@@ -34,10 +40,18 @@ class MergedTable:
     Rewriting the whole table would make every batch cost as much as all before it. Instead each second batch
     absorbs the one before, each fourth the three before, and so on, like the carries of a binary counter.
     After n batches a row has been rewritten, and a reader has to combine pieces, only about log n times.
+
+    Pieces that this object wrote are removed once they are long superseded. Those of earlier runs are left alone.
     """
 
     folder: Folder
     combine: Callable[[DataFrame], DataFrame]
+    _own_batches: set[int] = field(default_factory=set, init=False, repr=False)
+
+    @property
+    def batches(self) -> int:
+        """How many batches have been merged."""
+        return max(self.folder.numbers("batch"), default=-1) + 1
 
     def seed(self, rows: DataFrame) -> None:
         """Start from rows that predate the stream, one per key, unless an earlier run has."""
@@ -47,20 +61,23 @@ class MergedTable:
         """Merge a batch's rows in. Batches are numbered from 0 without gaps."""
 
         def write(draft: Folder) -> None:
-            absorbed = [piece for piece in self._pieces(batch_id) if piece not in self._pieces(batch_id + 1)]
-            together = rows.unionByName(self._read(absorbed)) if absorbed else rows
-            self.combine(together).write.parquet(draft.path)
+            absorbed = sorted({*self._pieces(batch_id)} - {*self._pieces(batch_id + 1)})
+            self._write(rows.unionByName(self._read(absorbed)) if absorbed else rows, draft)
 
-        (self.folder / f"batch={batch_id}").publish(write)
+        if (self.folder / f"batch={batch_id}").publish(write):
+            self._own_batches.add(batch_id)
+        for number in [own for own in self._own_batches if _absorbed_by(own) + GRACE_BATCHES < batch_id]:
+            (self.folder / f"batch={number}").discard()
+            self._own_batches.remove(number)
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The pieces, not yet combined, that made up the table before a batch. None if there were none."""
         pieces = self._pieces(batch_id)
         return self._read(pieces) if pieces else None
 
-    def uncombined(self) -> DataFrame:
-        """The current pieces as they are, for a reader that aggregates them anyway."""
-        return self._read(self._current_pieces())
+    def stored(self) -> DataFrame:
+        """The current rows, for a reader that passes over them more than once."""
+        return materialize(self.read()) if len(self._current_pieces()) > 1 else self.read()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -74,7 +91,7 @@ class MergedTable:
         return [path for number in batches if (path := (self.folder / f"batch={number}").path) not in needed]
 
     def _current_pieces(self) -> list[str]:
-        return self._pieces(max(self.folder.numbers("batch"), default=-1) + 1)
+        return self._pieces(self.batches)
 
     def _pieces(self, batches: int) -> list[str]:
         """The folders that together hold the seed and the first ``batches`` batches."""
@@ -87,3 +104,31 @@ class MergedTable:
 
     def _read(self, pieces: list[str]) -> DataFrame:
         return self.folder.spark.read.parquet(*pieces)
+
+    def _write(self, rows: DataFrame, piece: Folder) -> None:
+        self.combine(rows).write.parquet(piece.path)
+
+
+class KeySet(MergedTable):
+    """A merged table of distinct keys whose pieces are stored by bucket, so that a batch need not read them all."""
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder, lambda keys: keys.distinct())
+
+    def new_among(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct ``keys`` that no batch before this one had."""
+        known = [read_buckets(Folder(self.folder.spark, piece), keys) for piece in self._pieces(batch_id)]
+        if not known:
+            return keys.distinct()
+        return keys.distinct().join(narrowed_to(union_all(*known), keys), keys.columns, "left_anti")
+
+    def _read(self, pieces: list[str]) -> DataFrame:
+        return union_all(*[read_buckets(Folder(self.folder.spark, piece)) for piece in pieces])
+
+    def _write(self, rows: DataFrame, piece: Folder) -> None:
+        write_buckets(self.combine(rows), rows.columns, rows.count(), piece)
+
+
+def _absorbed_by(batch_id: int) -> int:
+    """The batch that takes this one's piece over: that which next carries the counter's lowest bit."""
+    return batch_id + (batch_id + 1 & -(batch_id + 1))
