@@ -1,21 +1,23 @@
 """Quantile bins for the tree models.
 
 A tree only compares a feature with a threshold, so it loses little by learning from bin numbers. Examples that
-share all their bins can then be merged. That leaves a table whose size no longer grows with the data, and it is
-this table that the many passes of training read.
+share all their bins can then be merged. That leaves at most one row per combination of bins, and it is this table
+that the many passes of training read.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.quantiles import sketched_quantiles
+from tillwise.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -26,10 +28,23 @@ class Bins:
 
     @classmethod
     def of(cls, examples: DataFrame, count: int) -> Bins:
-        """Up to ``count`` bins per feature, of about equal size. The top value has its own, as a rare flag needs."""
-        values = examples.select(F.posexplode("features").alias("feature", "value"))
-        edges = F.array_distinct(F.array_append(sketched_quantiles("value", count - 1), F.max("value")))
-        return cls([found for _, found in sorted(values.groupBy("feature").agg(edges).collect())])
+        """Up to ``count`` bins per feature, of about equal size. The top value has its own, as a rare flag needs.
+
+        The edges come from exact counts per value, so they do not depend on the order of the rows. A range sort cuts
+        the values into slices, and each slice needs only the total of those before it.
+        """
+        values = examples.select(F.posexplode("features").alias("feature", "value")).groupBy("feature", "value").count()
+        values = materialize(values.orderBy("feature", "value").withColumn("slice", F.spark_partition_id()))
+        by_feature, by_slice = Window.partitionBy("feature"), Window.partitionBy("feature", "slice")
+        slices = values.groupBy("feature", "slice").agg(F.sum("count").alias("rows"))
+        earlier = F.sum("rows").over(by_feature.orderBy("slice")) - F.col("rows")
+        slices = slices.withColumns({"earlier": earlier, "size": F.sum("rows").over(by_feature)})
+
+        rank = F.col("earlier") + F.sum("count").over(by_slice.orderBy("value"))
+        holds_a_cut = F.expr(f"rank * {count - 1} div size > (rank - count) * {count - 1} div size")
+        edges = values.join(slices, ["feature", "slice"]).withColumn("rank", rank).where(holds_a_cut)
+        found = sorted(edges.select("feature", "value").collect())
+        return cls([[value for _, value in own] for _, own in groupby(found, itemgetter(0))])
 
     def apply(self, examples: DataFrame) -> DataFrame:
         """Replace each of the ``features`` with the number of its bin, from 0."""

@@ -27,8 +27,8 @@ SEED = 0
 EXAMPLES_PER_TASK = (20_000, 2_000_000)
 # Bins per feature for an ensemble of trees.
 ENSEMBLE_BINS = 32
-# A forest's trees each draw their own sample, so equal examples stay in several lots that are drawn apart.
 BOOTSTRAP_LOTS = 8
+MAX_LEAVES = 50_000
 
 
 class Classifier(Protocol):
@@ -90,9 +90,16 @@ def train_adaboost(training: DataFrame, stumps: int = 50, learning_rate: float =
     return BinnedClassifier(binning, boost_stumps(binning.apply(training), shape, stumps, learning_rate))
 
 
-def train_decision_tree(training: DataFrame, depth: int = 30, bins: int = 1024) -> Classifier:
-    """One Gini tree, as deep as MLlib allows and with bins fine enough to single out a category or brand."""
-    return _fit_trees(DecisionTreeClassifier(maxDepth=depth, maxBins=bins, seed=SEED), training)
+def train_decision_tree(
+    training: DataFrame, depth: int = 30, bins: int = 1024, max_leaves: int = MAX_LEAVES
+) -> Classifier:
+    """One Gini tree, as deep as MLlib allows and with bins fine enough to single out a category or brand.
+
+    The whole tree is held by one machine. So each leaf must have its share of the training rows, which leaves room
+    for no more than ``max_leaves``, at least 3.
+    """
+    estimator = DecisionTreeClassifier(maxDepth=depth, maxBins=bins, minWeightFractionPerNode=1 / max_leaves, seed=SEED)
+    return _fit_trees(estimator, training)
 
 
 def train_boosted_trees(training: DataFrame, trees: int = 20, depth: int = 5, learning_rate: float = 0.3) -> Classifier:
@@ -101,22 +108,39 @@ def train_boosted_trees(training: DataFrame, trees: int = 20, depth: int = 5, le
     return _fit_trees(estimator, training)
 
 
-def train_forest(training: DataFrame, trees: int = 100, depth: int = 6, features_per_split: str = "sqrt") -> Classifier:
-    """A random forest of Gini trees."""
+def train_forest(
+    training: DataFrame,
+    trees: int = 100,
+    depth: int = 6,
+    features_per_split: str = "sqrt",
+    bootstrap_lots: int = BOOTSTRAP_LOTS,
+) -> Classifier:
+    """A random forest of Gini trees.
+
+    Equal examples are merged into at most ``bootstrap_lots`` weighted rows, which bounds the rows that are fitted.
+    A tree draws each lot as a whole, so the weight that it gives them varies by about 1 / sqrt(``bootstrap_lots``)
+    however many they are. With 0, nothing is merged and every example is drawn by itself.
+    """
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy=features_per_split, maxBins=ENSEMBLE_BINS, seed=SEED
     )
-    return _fit_trees(estimator, training, lots=BOOTSTRAP_LOTS)
+    return _fit_trees(estimator, training, bootstrap_lots)
+
+
+def all_trainers(max_leaves: int = MAX_LEAVES, bootstrap_lots: int = BOOTSTRAP_LOTS) -> dict[str, Trainer]:
+    """The models of a comparison by name, with these settings for the deep tree and the two forests."""
+    forest = partial(train_forest, bootstrap_lots=bootstrap_lots)
+    return {
+        "adaboost": train_adaboost,
+        "boosted_trees": train_boosted_trees,
+        "logistic": train_logistic,
+        "decision_tree": partial(train_decision_tree, max_leaves=max_leaves),
+        "random_forest": forest,
+        "tuned_forest": partial(forest, trees=25, depth=3, features_per_split="all"),
+    }
 
 
-TRAINERS: dict[str, Trainer] = {
-    "adaboost": train_adaboost,
-    "boosted_trees": train_boosted_trees,
-    "logistic": train_logistic,
-    "decision_tree": train_decision_tree,
-    "random_forest": train_forest,
-    "tuned_forest": partial(train_forest, trees=25, depth=3, features_per_split="all"),
-}
+TRAINERS = all_trainers()
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
@@ -168,8 +192,8 @@ def _fit_trees(estimator: Estimator, training: DataFrame, lots: int = 1) -> Clas
 
 
 def _fit(estimator: Estimator, training: DataFrame, lots: int = 1) -> Classifier:
-    """Fit to equal examples merged into at most ``lots`` weighted rows. Events repeat few combinations of features."""
-    merged = training.groupBy("features", "label", draw(lots, SEED, "key").alias("lot"))
+    """Fit to equal examples merged into at most ``lots`` weighted rows, or with 0 to the examples as they are."""
+    merged = training.groupBy("features", "label", (draw(lots, SEED, "key") if lots else F.col("key")).alias("lot"))
     merged = materialize(merged.agg(F.count("*").cast("double").alias("copies")))
     size, lowest, highest = merged.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:

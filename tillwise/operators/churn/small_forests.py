@@ -2,14 +2,17 @@
 
 Such trees grow best-first: each step makes the one split that removes the most impurity. All trees of all
 forests take a step together. Tasks count their part of the examples into one histogram per leaf, the shuffle adds
-those up per forest, and only the chosen splits come back. So nine leaves take eight passes, however many forests.
+those up per tree, and only the chosen splits come back. So nine leaves take eight passes, however many forests.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +28,9 @@ from tillwise.sources.folders import materialize
 CELLS_PER_TILE = 20_000
 NO_FOLD = NO_LEAF = -1
 
+Trees = list[int] | slice
+ALL_TREES = slice(None)
+
 
 class ForestSettings(NamedTuple):
     """The size of a forest, the features that each split chooses from, and the limits of each tree."""
@@ -112,12 +118,14 @@ class SmallForest:
             found.append([np.bincount(first_slots + feature_slots, sample, size) for feature_slots in slots])
         return np.array(found)
 
-    def next_step(self, histograms: np.ndarray, bin_count: int) -> np.ndarray:
-        """Each tree's best split, given the ``histograms`` of all tiles added up."""
-        trees, depths = np.arange(self.settings.trees), self.depths()
+    def next_step(self, histograms: np.ndarray, bin_count: int, chosen: Trees = ALL_TREES) -> np.ndarray:
+        """The best split of each ``chosen`` tree, given their ``histograms`` of all tiles added up."""
+        depths = self.depths()[chosen]
+        trees = np.arange(len(depths))
         below, above = split_sides(histograms.reshape(len(trees), -1, depths.shape[1], bin_count, 2))
         gains = gini_impurity(below + above) - gini_impurity(below) - gini_impurity(above)
-        allowed = self._drawn_features(gains.max(axis=-1) > 1e-9, depths) & (depths < self.settings.max_depth)[:, None]
+        drawn = self._drawn_features(gains.max(axis=-1) > 1e-9, depths, chosen)
+        allowed = drawn & (depths < self.settings.max_depth)[:, None]
         gains = np.where(allowed[..., None], gains, 0).reshape(len(trees), -1)
 
         feature, leaf, first_above = best = np.unravel_index(gains.argmax(axis=1), below.shape[1:4])
@@ -127,10 +135,10 @@ class SmallForest:
         done = (gains.max(axis=1) == 0) & bool(self.steps)
         return np.column_stack([np.where(done, NO_LEAF, leaf), feature, first_above, *supports])
 
-    def _drawn_features(self, useful: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    def _drawn_features(self, useful: np.ndarray, depths: np.ndarray, chosen: Trees) -> np.ndarray:
         """A random few of the ``useful`` features, by tree, feature and leaf. A leaf keeps its draw until it splits."""
-        (trees, features, leaves), most = useful.shape, self.settings.max_leaves
-        lots = np.random.default_rng(self.seed).random((trees, features, most, most))[:, :, :leaves]
+        (_, features, leaves), most = useful.shape, self.settings.max_leaves
+        lots = np.random.default_rng(self.seed).random((self.settings.trees, features, most, most))[chosen, :, :leaves]
         lots = np.take_along_axis(lots, depths[:, None, :, None], axis=3)[..., 0]
         places = np.where(useful, lots, np.inf).argsort(axis=1).argsort(axis=1)
         return useful & (places < self.settings.features_per_split(features))
@@ -152,10 +160,10 @@ class ForestTrainer:
             steps = self._add_up(
                 {index: forest for index, forest in enumerate(forests) if leaves < forest.settings.max_leaves},
                 lambda forest, tile: forest.histograms(tile, bin_count),
-                lambda forest, histograms: forest.next_step(histograms, bin_count),
+                lambda forest, trees, histograms: forest.next_step(histograms, bin_count, trees),
             )
             for index, step in steps.items():
-                forests[index] = replace(forests[index], steps=(*forests[index].steps, step.reshape(-1, 5)))
+                forests[index] = replace(forests[index], steps=(*forests[index].steps, step))
         return forests
 
     def held_out_accuracies(self, forests: Sequence[SmallForest]) -> list[float | None]:
@@ -163,44 +171,60 @@ class ForestTrainer:
 
         def right_and_all(forest: SmallForest, tile: Tile) -> np.ndarray:
             tile = tile.where(tile.folds == forest.held_out)
-            return np.array([tile.counts[(forest.support(tile.bins) > 0.5) == tile.labels].sum(), tile.counts.sum()])
+            return np.array([[tile.counts[(forest.support(tile.bins) > 0.5) == tile.labels].sum(), tile.counts.sum()]])
 
-        totals = self._add_up(dict(enumerate(forests)), right_and_all, lambda _, counts: counts)
-        shares = {index: float(right / tested) for index, (right, tested) in totals.items() if tested}
+        totals = self._add_up(dict(enumerate(forests)), right_and_all, lambda forest, trees, counts: counts)
+        shares = {index: float(right / tested) for index, [(right, tested)] in totals.items() if tested}
         return [shares.get(index) for index in range(len(forests))]
 
     def _add_up(
         self,
         forests: dict[int, SmallForest],
         measure: Callable[[SmallForest, Tile], np.ndarray],
-        conclude: Callable[[SmallForest, np.ndarray], np.ndarray],
+        conclude: Callable[[SmallForest, Trees, np.ndarray], np.ndarray],
     ) -> dict[int, np.ndarray]:
-        """One pass: ``measure`` every tile for every forest, add up per forest, and ``conclude`` from the sum."""
+        """One pass: ``measure`` every tile for every forest, add up per tree, and ``conclude`` from the sums.
+
+        Both functions return a row per tree. A task keeps one running sum for each of its trees in one forest.
+        """
         # With fewer tiles than cores, several tasks take the same tile, each for some of the forests.
         teams = max(1, min(len(forests), self._cells.sparkSession.sparkContext.defaultParallelism // self._tiles))
 
         def measure_tile(key: tuple[pa.Scalar], cells: pa.Table) -> pa.Table:
             number, team = divmod(key[0].as_py(), teams)
             tile = _as_tile(number, cells)
-            return _as_rows({index: measure(forests[index], tile) for index in list(forests)[team::teams]})
+            measured = ((index, measure(forests[index], tile)) for index in list(forests)[team::teams])
+            return pa.Table.from_batches(_as_rows(index, range(len(found)), found) for index, found in measured)
 
-        def add_tiles(parts: pa.Table) -> pa.Table:
-            index, numbers = parts["forest"][0].as_py(), _as_matrix(parts["numbers"])
-            return _as_rows({index: conclude(forests[index], numbers.sum(axis=0))})
+        def add_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for index, rows in groupby(_each_row(batches), itemgetter(0)):
+                sums = defaultdict(float)
+                for _, tree, numbers in rows:
+                    sums[tree] += numbers
+                concluded = conclude(forests[index], list(sums), np.stack(list(sums.values())))
+                yield _as_rows(index, list(sums), concluded)
 
         task = F.explode(F.sequence(F.col("tile") * teams, F.col("tile") * teams + teams - 1))
         tasks = self._cells.withColumn("task", task).repartitionById(self._tiles * teams, "task").groupBy("task")
-        schema = "forest long, numbers array<double>"
-        outcome = tasks.applyInArrow(measure_tile, schema).groupBy("forest").applyInArrow(add_tiles, schema)
-        return {index: np.array(numbers) for index, numbers in outcome.collect()}
+        schema = "forest long, tree long, numbers array<double>"
+        by_tree = tasks.applyInArrow(measure_tile, schema).repartition("forest", "tree").sortWithinPartitions("forest")
+        outcome = sorted(by_tree.mapInArrow(add_tiles, schema).collect())
+        return {index: np.array([row["numbers"] for row in rows]) for index, rows in groupby(outcome, itemgetter(0))}
 
 
 def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _as_rows(numbers: dict[int, np.ndarray]) -> pa.Table:
-    return pa.table({"forest": list(numbers), "numbers": [found.ravel().astype(float) for found in numbers.values()]})
+def _as_rows(forest: int, trees: Sequence[int], numbers: np.ndarray) -> pa.RecordBatch:
+    lists = pa.FixedSizeListArray.from_arrays(numbers.ravel().astype(float), numbers[0].size)
+    columns = [[forest] * len(trees), list(trees), lists.cast(pa.list_(pa.float64()))]
+    return pa.record_batch(columns, ["forest", "tree", "numbers"])
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    for batch in batches:
+        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns), strict=True)
 
 
 def _as_tile(number: int, cells: pa.Table) -> Tile:

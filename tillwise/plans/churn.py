@@ -1,10 +1,12 @@
 """Preparing churn examples, and training and comparing the classifiers."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.churn import classifiers, features, forest_search, labels
+from tillwise.operators.churn.classifiers import BOOTSTRAP_LOTS, MAX_LEAVES, all_trainers
 from tillwise.operators.profiling import null_profile
 from tillwise.plans.settings import CHURN_CUTOFF, LOG_STUDY_DATE
 from tillwise.sources.folders import Folder, job_folder, materialize
@@ -29,12 +31,17 @@ def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_comparison_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_files: str | None = None,
+    max_leaves: int = MAX_LEAVES,
+    bootstrap_lots: int = BOOTSTRAP_LOTS,
 ) -> DataFrame:
     """Clean and encode the labelled events, then compare the test accuracy of six classifiers on one split."""
     folder = job_folder(spark, output_dir)
     cleaned = churn_rows_cleaning(spark, data_dir, folder.path, csv_files)
-    comparison = classifiers.compare(features.event_examples(cleaned))
+    comparison = classifiers.compare(features.event_examples(cleaned), all_trainers(max_leaves, bootstrap_lots))
     folder.report_table("accuracy", comparison)
     return comparison
 
@@ -54,14 +61,18 @@ def churn_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | No
     return _score_events(spark, data_dir, output_dir, classifiers.train_boosted_trees)
 
 
-def churn_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_decision_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_leaves: int = MAX_LEAVES
+) -> DataFrame:
     """Score the labelled events with one deep decision tree."""
-    return _score_events(spark, data_dir, output_dir, classifiers.train_decision_tree)
+    return _score_events(spark, data_dir, output_dir, partial(classifiers.train_decision_tree, max_leaves=max_leaves))
 
 
-def churn_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_random_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bootstrap_lots: int = BOOTSTRAP_LOTS
+) -> DataFrame:
     """Score the labelled events with a random forest."""
-    return _score_events(spark, data_dir, output_dir, classifiers.train_forest)
+    return _score_events(spark, data_dir, output_dir, partial(classifiers.train_forest, bootstrap_lots=bootstrap_lots))
 
 
 def churn_forest_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
