@@ -56,6 +56,8 @@ BODIES_WITHOUT_PAYLOAD = [
     body() + " junk",
     body() + "," + body(),
     body() + "]",
+    body() + ',{"end":true}] junk',
+    body() + ',{"end":"0123456789abcdef0123456789abcdef"}]',
     f"[{body()}]",
     body().replace('"', "'"),
 ]

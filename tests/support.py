@@ -55,6 +55,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def add_file(data_dir: Path, name: str, rows: Iterable[Mapping]) -> str:
+    """Let a table that is a folder of files grow by one."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"part {len(list(folder.iterdir()))}.parquet")
+    return str(data_dir)
+
+
 def event(event_type: str = "view", day: float = 0, **columns) -> dict:
     """A shop event on the given day of October 2019, counted from 0."""
     defaults = {"product_id": 1, "category_id": 7, "price": 10.0, "user_id": 1, "user_session": "s"}

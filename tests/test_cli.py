@@ -1,5 +1,6 @@
 """The command line."""
 
+from functools import wraps
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,11 @@ import pytest
 
 from tests.support import assert_same_rows, sql_table
 from tillwise import cli
+from tillwise.operators.interactions import Weighting
+from tillwise.operators.lifetime.value import ValueSettings
+from tillwise.operators.recommend.factors import FactorSettings
 from tillwise.operators.recommend.serving import ServingTable
+from tillwise.operators.recommend.tuning import Grid
 from tillwise.plans import streams_sql
 from tillwise.streaming.live_services import LiveServices
 
@@ -37,6 +42,23 @@ def test_a_job_takes_its_settings_from_flags_and_files(spark, small_data, tmp_pa
     assert spark.read.parquet(result).selectExpr("month(max(date_order))").first()[0] == 5
 
 
+def test_groups_of_settings_change_only_what_is_named(spark, monkeypatch):
+    calls = []
+    for name in ("tuned_recommender_job", "stream_to_lifetime_value_job", "product_user_dashboard_feed"):
+        recorder = wraps(cli.JOBS[name])(lambda _, **settings: calls.append(settings) or spark.range(0))
+        monkeypatch.setitem(cli.JOBS, name, recorder)
+    cli.main("tuned_recommender_job --data-dir d --grid ranks=2,3 --settings trainer=sums --weighting cart=0.5".split())
+    cli.main("stream_to_lifetime_value_job --data-dir d --valuation months=6 penalizer=0 --price-bands 0 5 9".split())
+    cli.main("product_user_dashboard_feed --data-dir d --receiver https://dashboard.example".split())
+    tuned, valued, fed = calls
+    assert (tuned["grid"], tuned["settings"]) == (Grid(ranks=(2, 3)), FactorSettings(trainer="sums"))
+    assert tuned["weighting"] == Weighting(cart=0.5)
+    assert (valued["valuation"], valued["price_bands"]) == (ValueSettings(penalizer=0, months=6), [0, 5, 9])
+    assert fed["receiver"].url == "https://dashboard.example"
+    with pytest.raises(SystemExit):
+        cli.main("tuned_recommender_job --data-dir d --settings rank=3".split())
+
+
 def test_serve_with_an_interval_runs_until_it_is_asked_to_stop(spark, small_data, folder, monkeypatch):
     delivered = folder / "recommendation_feed" / "failures" / "batch=0"
     request = SimpleNamespace(is_set=lambda: delivered.exists() or len(spark.streams.active) < 4)

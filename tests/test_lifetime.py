@@ -11,10 +11,11 @@ import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, event, frame, on_shops, sql_frame, sql_table, write_tables
-from tillwise.operators.lifetime import value
+from tillwise.operators.lifetime import fitting, value
 from tillwise.operators.lifetime.purchases import PUBLISHED_PURCHASE_MODEL, PurchaseModel, fit_purchase_model
 from tillwise.operators.lifetime.spend import PUBLISHED_SPEND_MODEL, SpendModel, fit_spend_model
-from tillwise.plans import lifetime, lifetime_sql, segments_sql, warehouse, warehouse_sql
+from tillwise.operators.segmentation import RFM_MODEL_INPUTS
+from tillwise.plans import lifetime, lifetime_sql, segments_sql, streams, streams_sql, warehouse, warehouse_sql
 from tillwise.sources.folders import materialize
 
 INPUTS = "repeat_orders long, active_days double, age_days double, mean_spend double"
@@ -57,13 +58,18 @@ def expected_orders(buyer, days, r, alpha, a, b):
         return float(c / (a - 1) * (1 - (1 - z) ** (r + x) * total) / (1 + odds))
 
 
-def discounted_value(buyer, purchases, p, q, v):
-    so_far = [0, *[expected_orders(buyer, days, *purchases) for days in (30, 60, 90)]]
+def order_value(buyer, p, q, v):
     x = buyer["repeat_orders"]
-    if p * x + q <= 1:
-        return math.nan
-    order_value = p * (v + x * buyer["mean_spend"]) / (p * x + q - 1)
-    return round(sum(order_value * (so_far[i] - so_far[i - 1]) / 1.01**i for i in (1, 2, 3)), 2)
+    return p * (v + x * buyer["mean_spend"]) / (p * x + q - 1) if p * x + q > 1 else math.nan
+
+
+def discounted_value(buyer, purchases, *spend):
+    so_far = [0, *[expected_orders(buyer, days, *purchases) for days in (30, 60, 90)]]
+    return round(sum(order_value(buyer, *spend) * (so_far[i] - so_far[i - 1]) / 1.01**i for i in (1, 2, 3)), 2)
+
+
+def undiscounted_value(buyer, purchases, *spend):
+    return round(order_value(buyer, *spend) * round(expected_orders(buyer, 90, *purchases), 2), 2)
 
 
 def assert_minimum(loss, buyers, parameters, reported):
@@ -189,16 +195,17 @@ def test_backtest_is_fitted_on_history_alone(spark, data_dir, folder):
     assert_same_rows(found, pa.Table.from_pandas(expected.reset_index()))
 
 
-def assert_segmentation(table, data_dir, folder):
+def assert_segmentation(table, data_dir, folder, study_date="2019-11-01"):
     """The table matches the marketing export of ``data_dir`` and the fits that are recorded in ``folder``."""
     statement = f"""
         SELECT *, least(used_discount, 5) AS num_deals_purchases,
             90 + (max(dt_customer) OVER () - min(dt_customer) OVER (PARTITION BY user_id)) AS t
         FROM ({segments_sql.SESSION_ORDERS}) JOIN ({segments_sql.RFM_QUINTILE_SEGMENTS}) USING (user_id)"""
+    statement = statement.replace("2019-11-01", study_date)
     assert_same_rows(table.drop("predicted_clv", "manual_predicted_clv", "clv_label"), sql_table(data_dir, statement))
 
     names = {"frequency": "repeat_orders", "recency": "active_days", "t": "age_days", "monetary": "mean_spend"}
-    buyers = frame(table.select("user_id", *names, "predicted_clv", "clv_label").distinct()).rename(columns=names)
+    buyers = frame(table.select("user_id", *names, *table.columns[-3:]).distinct()).rename(columns=names)
     assert buyers["user_id"].is_unique
     assert ((buyers["predicted_clv"] > 0) == (buyers["clv_label"] == "profitable")).all()
     assert buyers["predicted_clv"][buyers["age_days"].isna()].isna().all()
@@ -208,8 +215,17 @@ def assert_segmentation(table, data_dir, folder):
     assert_minimum(purchase_loss, buyers, purchases, loss)
     spend, loss = reported_parameters(folder, "spend_model", "pqv")
     assert_minimum(spend_loss, buyers, spend, loss)
-    expected = buyers.apply(discounted_value, axis=1, args=(purchases, *spend))
-    assert list(buyers["predicted_clv"]) == pytest.approx(list(expected), abs=0.011, nan_ok=True)
+    for column, formula in (("predicted_clv", discounted_value), ("manual_predicted_clv", undiscounted_value)):
+        expected = buyers.apply(formula, axis=1, args=(purchases, *spend))
+        assert list(buyers[column]) == pytest.approx(list(expected), abs=0.011, nan_ok=True)
+
+
+def warehouse_purchases(data_dir):
+    """The purchases of a warehouse as rows of a marketing export, and those of them that have a buyer and a time."""
+    extract = sql_table(data_dir, warehouse_sql.WAREHOUSE_EVENT_EXTRACT)
+    rows = extract.rename_columns([name.replace("campaign", "campion") for name in extract.column_names]).to_pylist()
+    purchases = [row for row in rows if row["event_type"] == "purchase"]
+    return purchases, [row for row in purchases if row["user_id"] is not None and row["event_time"]]
 
 
 @on_shops("medium", "awkward")
@@ -222,11 +238,7 @@ def test_campaign_segmentation(spark, data_dir, folder):
 
 
 def test_warehouse_segmentation_is_appended_once_per_study_date(spark, awkward_data, folder, tmp_path):
-    extract = sql_table(awkward_data, warehouse_sql.WAREHOUSE_EVENT_EXTRACT)
-    rows = extract.rename_columns([name.replace("campaign", "campion") for name in extract.column_names]).to_pylist()
-    purchases = [row for row in rows if row["event_type"] == "purchase"]
-    usable = [row for row in purchases if row["user_id"] is not None and row["event_time"]]
-
+    purchases, usable = warehouse_purchases(awkward_data)
     table = warehouse.warehouse_segmentation_job(spark, awkward_data, folder.path)
     export = write_tables(tmp_path / "export", campaign_events=usable)
     assert_segmentation(table.withColumnRenamed("customer_id", "user_id"), export, folder)
@@ -235,3 +247,54 @@ def test_warehouse_segmentation_is_appended_once_per_study_date(spark, awkward_d
     warehouse.warehouse_segmentation_job(spark, awkward_data, folder.path)
     earlier = warehouse.warehouse_segmentation_job(spark, awkward_data, folder.path, date(2019, 8, 1))
     assert spark.read.parquet((folder / "segmentation").path).count() == table.count() + earlier.count()
+
+
+def test_the_output_of_the_star_schema_stream_is_segmented_and_valued(spark, large_data, folder):
+    study_date = date(2020, 2, 1)
+    streams.star_schema_stream(spark, large_data, folder.path)
+    table = warehouse.warehouse_segmentation_job(spark, folder.path, folder.path, study_date)
+    expected = sql_table(large_data, streams_sql.STREAMED_BUYER_SEGMENTS)
+    buyers = table.withColumnRenamed("customer_id", "user_id").select(expected.column_names).distinct()
+    assert_same_rows(buyers, expected)
+    assert not table.where("predicted_clv > 0").isEmpty()
+    assert folder.read_report("load").first()["appended"]
+
+
+@on_shops("medium", "awkward")
+def test_stream_and_stored_warehouse_are_valued_together(spark, data_dir, folder, tmp_path):
+    table = warehouse.stream_to_lifetime_value_job(spark, data_dir, folder.path)
+
+    def rows(statement):
+        return sql_table(data_dir, statement).to_pylist()
+
+    streamed = rows(streams_sql.STAR_SCHEMA_STREAM.replace("AS campaign", "AS campion"))
+    loaded = write_tables(
+        tmp_path / "loaded",
+        transaction_fact=rows("FROM transaction_fact") + streamed,
+        campaign_fact=rows("FROM campaign_fact") + streamed,
+        customer_dimension=[row | {"load_id": 1} for row in rows(streams_sql.CUSTOMER_DIMENSION_UPSERT)],
+        time_dimension=rows(streams_sql.TIME_DIMENSION_UPSERT),
+    )
+    export = write_tables(tmp_path / "export", campaign_events=warehouse_purchases(loaded)[1])
+    assert_segmentation(table.withColumnRenamed("customer_id", "user_id"), export, folder, "2020-02-01")
+
+    warehouse.stream_to_lifetime_value_job(spark, data_dir, folder.path)
+    assert spark.read.parquet((folder / "segmentation").path).select("campion_1").count() == table.count()
+
+
+def test_values_from_a_fit_that_has_not_converged_leave_the_study_date_open(spark, awkward_data, folder, monkeypatch):
+    with monkeypatch.context() as hasty:
+        hasty.setattr(fitting, "MOST_PASSES", 2)
+        provisional = warehouse.warehouse_segmentation_job(spark, awkward_data, folder.path)
+    assert not (folder / "segmentation").exists()
+
+    valuation = value.ValueSettings(penalizer=0.5, months=1, discount_rate=1.0)
+    table = frame(warehouse.warehouse_segmentation_job(spark, awkward_data, folder.path, valuation=valuation))
+    assert spark.read.parquet((folder / "segmentation").path).count() == provisional.count()
+    buyers = table.rename(columns={metric: name for name, metric in RFM_MODEL_INPUTS.items()}).dropna(subset="age_days")
+    purchases, loss = reported_parameters(folder, "purchase_model", ["r", "alpha", "a", "b"])
+    plain_loss = purchase_loss(buyers.drop_duplicates("customer_id"), *purchases)
+    assert loss == pytest.approx(plain_loss + 0.49 * np.square(purchases).sum())
+    spend, _ = reported_parameters(folder, "spend_model", "pqv")
+    halved = [order_value(buyer, *spend) * expected_orders(buyer, 30, *purchases) / 2 for _, buyer in buyers.iterrows()]
+    assert list(buyers["predicted_clv"]) == pytest.approx(halved, abs=0.011, nan_ok=True)

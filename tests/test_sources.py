@@ -13,18 +13,29 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from tests import awkward_shop
 from tests.awkward_shop import BODIES_WITHOUT_PAYLOAD, BROKEN_LINES, GOOD_LINE
-from tests.support import ABSENT, arrow_table, assert_same_rows, frame, message, physical_plan, tuples
+from tests.support import (
+    ABSENT,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    message,
+    physical_plan,
+    sql_table,
+    tuples,
+    write_tables,
+)
 from tillwise.operators import star
-from tillwise.plans import churn, ingest, segments, warehouse
+from tillwise.plans import churn, ingest, segments, segments_sql, warehouse
 from tillwise.session import concurrently
-from tillwise.sources.event_csv import parse_lines, read_events
+from tillwise.sources.event_csv import ChangedFile, parse_lines, read_events
 from tillwise.sources.folders import Folder, materialize, scratch_folder, short_lived_scratch
 from tillwise.sources.messages import decode_changes
 from tillwise.sources.schemas import EVENT, PAYLOAD, TABLES
 from tillwise.sources.streams import kafka_messages
 from tillwise.sources.tables import SchemaMismatch, read_checked
-from tillwise.sources.warehouse import SqlWarehouse
+from tillwise.sources.warehouse import SqlWarehouse, spellings
 
 
 def parsed(spark, lines):
@@ -65,16 +76,40 @@ def test_loading_files_again_adds_only_the_new_ones(spark, tmp_path, folder):
     for _ in range(2):
         events = ingest.event_csv_ingest(spark, "", folder.path, str(logs))
     assert tuples(events.groupBy("event_date").count()) == [(date(2019, 10, 5), 2), (date(2019, 11, 6), 1)]
+    assert frame(events)["line_id"].is_unique
     assert_same_rows(events.select(*EVENT), read_events(spark, str(logs)))
     quarantined = tuples(ingest.event_csv_rejects(spark, "", folder.path, str(logs)), "file_name", "line_text")
     assert [(Path(name).name, line) for name, line in quarantined] == [("2019-10.csv", "broken"), ("2019-11.csv", "")]
     assert "PartitionFilters: [isnotnull(event_date" in physical_plan(events.where("event_date = '2019-11-06'"))
 
 
-def test_monthly_rfm_continues_from_its_snapshot(spark, awkward_data, folder):
-    first = segments.monthly_rfm_job(spark, awkward_data, folder.path)
-    assert_same_rows(segments.monthly_rfm_job(spark, "/no/such/logs", folder.path), first)
-    assert frame(folder.read_report("label_profile"))["buyers"].sum() == first.count()
+def test_a_grown_file_adds_its_new_lines_and_a_rewritten_one_is_refused(spark, tmp_path, folder):
+    session, log = spark.newSession(), tmp_path / "2019-10.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    lines = [GOOD_LINE.replace("10-05", f"10-1{day % 3}") if day % 4 else f"broken {day}" for day in range(9)]
+    for length in (5, 9):
+        write_log(log, *lines[:length])
+        events = ingest.event_csv_ingest(session, "", folder.path, str(log))
+    assert_same_rows(events.select(*EVENT), read_events(session, str(log)))
+    assert frame(events)["line_id"].is_unique
+    assert tuples(spark.read.parquet((folder / "quarantine").path), "line_text") == [(line,) for line in lines[::4]]
+
+    write_log(log, *lines[1:], *lines[1:])
+    with pytest.raises(ChangedFile, match=r"2019-10\.csv"):
+        ingest.event_csv_rejects(session, "", folder.path, str(log))
+
+
+def test_monthly_rfm_sees_new_lines_and_otherwise_continues_from_its_snapshot(
+    spark, awkward_data, folder, tmp_path, monkeypatch
+):
+    lines = sorted(awkward_shop.tables()["event_file_lines"], key=lambda line: line["line_id"])
+    segments.monthly_rfm_job(spark, write_tables(tmp_path / "early", event_file_lines=lines[:100]), folder.path)
+    grown = segments.monthly_rfm_job(spark, awkward_data, folder.path)
+    assert_same_rows(grown, sql_table(awkward_data, segments_sql.CSV_LOG_QUARTILE_SCORES))
+
+    monkeypatch.delattr(segments, "parse_once")
+    assert_same_rows(segments.monthly_rfm_job(spark, awkward_data, folder.path), grown)
+    assert frame(folder.read_report("label_profile"))["buyers"].sum() == grown.count()
     assert spark.read.parquet((folder / "quarantine").path).count() == len(BROKEN_LINES)
 
 
@@ -202,6 +237,20 @@ def test_segmentation_from_and_into_a_sql_database(spark, awkward_data, database
     from_database = warehouse.warehouse_segmentation_job(spark, database, target=database, table_names=names)
     assert_same_rows(from_database, from_folders)
     assert spark.read.jdbc(database, "scored_orders").count() == from_folders.count()
+    assert from_database.rdd.getNumPartitions() > 1
+
+    # A table of older make has its own spellings and no study date.
+    respelled, renamed = {"campaign_1": "campion_1", "num_deals_purchases": "NumDealsPurchases"}, {"segment": "tier"}
+    from_folders.limit(0).withColumnsRenamed(respelled | renamed).write.jdbc(database, "segmentation")
+    for _ in range(2):
+        added = warehouse.warehouse_segmentation_job(spark, awkward_data, target=database, column_names=renamed)
+    assert_same_rows(added, from_folders)
+    assert spark.read.jdbc(database, "segmentation").count() == from_folders.count()
+
+
+def test_a_target_without_a_place_for_a_column_is_refused():
+    with pytest.raises(SchemaMismatch, match="no column for segment;"):
+        spellings(["campaign_2", "rfm_score", "segment"], ["CAMPION_2", "RfmScore", "tier"], {})
 
 
 def test_sql_append_is_all_or_nothing_and_once(spark, database):

@@ -93,6 +93,7 @@ STATEMENTS = {
     streams.stream_rfm_metrics: streams_sql.STREAM_RFM_METRICS,
     streams.stream_interaction_refresh: streams_sql.STREAM_INTERACTION_REFRESH,
     streams.live_recommendation_stream: streams_sql.LIVE_RECOMMENDATION_STREAM,
+    streams.recommendation_engagement_job: streams_sql.RECOMMENDATION_ENGAGEMENT,
     streams.recommendation_dashboard_feed: streams_sql.RECOMMENDATION_DASHBOARD_FEED,
     streams.transaction_dashboard_feed: streams_sql.TRANSACTION_DASHBOARD_FEED,
     streams.product_user_dashboard_feed: streams_sql.PRODUCT_USER_DASHBOARD_FEED,
@@ -108,6 +109,8 @@ AT_RISK_WITHOUT_ROWS = [
     warehouse.warehouse_join_audit,
     recommender.hybrid_recommendations,
     churn.churn_feature_matrix,
+    streams.stream_interaction_refresh,
+    streams.recommendation_engagement_job,
     streams.streaming_services_restart,
 ]
 

@@ -6,6 +6,7 @@ import time
 import urllib.request
 from contextlib import nullcontext
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -14,22 +15,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward_shop
-from tests.support import arrow_table, assert_same_rows, event, frame, message, sql_table, tuples, write_tables
-from tillwise.operators.recommend.factors import FactorModel
+from tests.support import OCTOBER, add_file, arrow_table, assert_same_rows, event, frame, message, sql_table, tuples
+from tillwise.functions.times import instant
+from tillwise.operators.recommend.factors import FactorModel, FactorSettings
 from tillwise.operators.recommend.serving import ServingTable
 from tillwise.plans import streams, streams_sql
-from tillwise.sources.folders import Folder
+from tillwise.sources.folders import Folder, scratch_folder
 from tillwise.sources.messages import decode_recommendations
 from tillwise.sources.schemas import TABLES, ddl
 from tillwise.sources.streams import folder_stream
 from tillwise.sources.tables import read_table
-from tillwise.streaming import star
+from tillwise.streaming import recommendations, star
 from tillwise.streaming.dashboards import DeliveryPolicy, ProductUserFeed, RecommendationFeed, TransactionFeed
 from tillwise.streaming.live_services import LiveServices
 from tillwise.streaming.metrics import BuyerMetrics, InteractionRefresh, ProductFunnel
 from tillwise.streaming.receivers import Delivery, FolderReceiver, HttpReceiver
-from tillwise.streaming.recommendations import LiveRecommendations
-from tillwise.streaming.tables import MergedTable
+from tillwise.streaming.recommendations import LiveRecommendations, Retraining
+from tillwise.streaming.service import words_in_reach
+from tillwise.streaming.tables import KeySet, MergedTable
 
 
 class Topic:
@@ -94,6 +97,45 @@ def test_merged_table_is_right_after_every_batch_and_replay(spark, folder):
     assert [Path(path).name for path in table.obsolete_pieces()] == ["batch=0", "batch=1", "batch=2", "batch=4"]
 
 
+def test_a_merged_table_removes_superseded_pieces_but_only_its_own(spark, folder, monkeypatch):
+    monkeypatch.setattr("tillwise.streaming.tables.GRACE_BATCHES", 1)
+    earlier_run, table = (MergedTable(folder, lambda rows: rows.distinct()) for _ in range(2))
+    for batch_id in range(10):
+        (table if batch_id else earlier_run).merge(spark.range(batch_id, batch_id + 1), batch_id)
+    assert folder.numbers("batch") == [0, 7, 8, 9]
+    assert table.read().count() == table.before(9).count() + 1 == 10
+
+
+def test_a_batch_reads_only_the_buckets_of_its_own_keys(spark, folder, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.buckets.ROWS_PER_BUCKET", 10)
+    counted = KeySet(folder / "counted")
+    for batch_id in range(3):
+        counted.merge(spark.range(40 * batch_id, 40 * batch_id + 50), batch_id)
+    new = counted.new_among(spark.range(5, 400, 120), 3)
+    assert tuples(new) == [(245,), (365,)]
+    assert len(new.inputFiles()) <= 2 * (4 + 1) < len(counted.read().inputFiles())
+
+    users = spark.range(100).select(F.col("id").alias("user_id"), F.array(F.col("id").cast("float")).alias("features"))
+    serving = ServingTable(folder / "serving")
+    serving.publish(FactorModel(users, users.toDF("product_id", "features")))
+    nearby = tuples(serving.read(users.where("user_id = 42").select("user_id")), "user_id")
+    assert (42,) in nearby
+    assert len(nearby) < 25 < serving.read().count() == 100
+
+
+def test_the_ledger_is_read_only_where_each_partition_of_the_topic_stands(spark):
+    offsets = [(partition << 48) + offset for partition in range(300) for offset in (6400, 6500)]
+    words = spark.range(300 * 200).selectExpr("shiftleft(id % 300, 42) + id div 300 AS word")
+    in_reach = words_in_reach(spark.createDataFrame(zip(offsets), "msg_offset long"))
+    assert tuples(words.where(in_reach)) == [(offset >> 6,) for offset in offsets]
+
+
+def test_only_messages_that_are_set_aside_carry_their_body_into_the_shuffle(spark, folder):
+    batch = spark.createDataFrame(arrow_table("change_messages", [message(1), message(2, "not json")]))
+    for service, kept in ((star.StarLoader(folder), [2]), (TransactionFeed(folder), [2]), (ProductFunnel(folder), [])):
+        assert list(frame(service.decode(batch)).dropna(subset="body")["msg_offset"]) == kept
+
+
 def test_offsets_count_once_across_batches_and_bitmap_words(folder, topic):
     offsets = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**40, 2**63 - 1]
     loader = star.StarLoader(folder, outputs=["campaign"])
@@ -270,16 +312,95 @@ def test_a_new_serving_version_replaces_the_old_for_the_next_batch(spark, folder
     assert answers.where("version = 2").first()["recommendations"] == [(999, 4.0)]
 
 
-def test_retraining_brings_new_users_and_products_into_the_live_stream(spark, tmp_path, folder):
-    history = [event(user_id=user, product_id=product) for user in (1, 2) for product in (10, 11, 12)]
-    regular = [message(offset, user_id=1, product_id=10) for offset in range(20)]
-    newcomer = [message(offset, user_id=77, product_id=500) for offset in range(20, 40)]
-    data_dir = write_tables(tmp_path / "data", shop_events=history, change_messages=[*regular, *newcomer, *regular])
+HISTORY = [event(user_id=user, product_id=product) for user in (1, 2) for product in (10, 11, 12)]
+QUICK = FactorSettings(factor_rank=3, iterations=3)
+
+
+def test_retraining_brings_new_users_and_products_into_the_live_stream_run_after_run(spark, tmp_path, folder):
+    def visits(offsets):
+        return [message(n, user_id=77, product_id=500) if n % 2 else message(n, product_id=10) for n in offsets]
 
-    answers = frame(streams.recommender_live_retraining(spark, data_dir, folder.path))
-    to_regular, to_newcomer = answers.query("user_id == 1"), answers.query("user_id == 77")
-    assert sorted(to_regular["msg_offset"]) == list(range(20))
-    assert set(to_regular["model_version"]) == {0, 1}
-    assert set(to_newcomer["model_version"]) == {1}
+    add_file(tmp_path, "shop_events", HISTORY)
+    for offsets in ([*reversed(range(30))] * 2, range(20, 60)):
+        data_dir = add_file(tmp_path, "change_messages", visits(offsets))
+        answers = frame(streams.recommender_live_retraining(spark, data_dir, folder.path, settings=QUICK))
+    to_regular, to_newcomer = answers.query("user_id == 1").sort_values("msg_offset"), answers.query("user_id == 77")
+    assert list(to_regular["msg_offset"]) == list(range(0, 60, 2))
+    assert to_regular["model_version"].is_monotonic_increasing
+    assert set(to_regular["model_version"]) == {1, 2, 3, 4}
+    assert set(range(21, 60, 2)) <= set(to_newcomer["msg_offset"]) <= set(range(11, 60, 2))
     assert {entries[0]["product_id"] for entries in to_newcomer["recommendations"]} == {500}
-    assert (folder / "serving").numbers("version") == [0, 1, 2]
+
+
+def test_the_old_model_answers_while_the_new_one_is_fitted(spark, folder, topic, serving, monkeypatch):
+    retraining, live = Retraining(folder / "fits", serving, 1, QUICK), LiveRecommendations(folder / "live", serving)
+    for _ in range(2):
+        retraining.seed(spark.createDataFrame(arrow_table("shop_events", HISTORY)))
+    assert serving.folder.numbers("version") == [1, 2]
+
+    begun, may_end, train = Event(), Event(), recommendations.train_factors
+
+    def held_open(pairs, settings):
+        begun.set()
+        may_end.wait(300)
+        return train(pairs, settings)
+
+    monkeypatch.setattr(recommendations, "train_factors", held_open)
+    topic.send(message(1, user_id=77))
+    answering, fitting = live.start(topic.stream, "100 milliseconds"), retraining.start(topic.stream)
+    try:
+        assert begun.wait(300)
+        topic.send(message(2), message(3, user_id=77))
+        answering.processAllAvailable()
+        may_end.set()
+        fitting.awaitTermination()
+        topic.send(message(4), message(5, user_id=77))
+        answering.processAllAvailable()
+    finally:
+        may_end.set()
+        answering.stop()
+    assert tuples(live.answers(), "msg_offset", "version") == [(2, 2), (4, 3), (5, 3)]
+
+
+def test_retraining_on_a_large_catalogue_leaves_no_scratch_table(spark, folder):
+    ids = {"user_id": F.col("id") % 50, "product_id": F.col("id")}
+    events = spark.range(40_000).withColumns({name: F.lit(value) for name, value in event().items()} | ids)
+    scratch = Path(scratch_folder(spark, "probe").path.removeprefix("file:")).parent
+    before, serving = set(scratch.iterdir()), ServingTable(folder / "serving")
+    Retraining(folder, serving, settings=QUICK).seed(events.withColumn("event_time", instant(OCTOBER)))
+    assert serving.read().count() == 50
+    assert set(scratch.iterdir()) == before
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        (streams.stream_interaction_refresh, "shop_events", streams_sql.STREAM_INTERACTION_REFRESH),
+        (streams.streaming_services_restart, "change_messages", streams_sql.SERVICE_OUTPUT_COUNTS),
+        (streams.recommendation_engagement_job, "change_messages", streams_sql.RECOMMENDATION_ENGAGEMENT),
+    ],
+    ids=["interactions", "services", "engagement"],
+)
+def test_a_rerun_takes_in_the_files_that_have_come_since(spark, awkward_data, tmp_path, folder, job, table, statement):
+    tables = awkward_shop.tables()
+    for name in ("user_factors", "product_factors"):
+        add_file(tmp_path, name, tables[name])
+    for rows in (tables[table][1::2], tables[table][::2]):
+        result = job(spark, add_file(tmp_path, table, rows), folder.path)
+    assert_same_rows(result, sql_table(awkward_data, statement))
+
+
+def test_fact_load_adds_no_second_copy_after_a_crash_or_a_restart(spark, awkward_data, folder, crash_once):
+    crash_once("campaign/batch=0")
+    with pytest.raises(StreamingQueryException, match="the disk is gone"):
+        streams.warehouse_fact_load(spark, awkward_data, folder.path)
+    for _ in range(2):
+        totals = streams.warehouse_fact_load(spark, awkward_data, folder.path)
+    assert_same_rows(totals, sql_table(awkward_data, streams_sql.WAREHOUSE_FACT_LOAD))
+
+
+def test_price_bands_and_receivers_reach_the_jobs(spark, tmp_path, folder):
+    data_dir, elsewhere = add_file(tmp_path, "change_messages", [message(1)]), (folder / "elsewhere").create()
+    assert streams.product_dimension_upsert(spark, data_dir, price_bands=(0, 10, 20)).first()["price_range"] == "medium"
+    streams.product_user_dashboard_feed(spark, data_dir, receiver=FolderReceiver(elsewhere.uri))
+    assert delivered_objects(SimpleNamespace(inbox=elsewhere)) == [{"productID": 1, "userID": 1}]

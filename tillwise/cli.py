@@ -9,7 +9,9 @@ import inspect
 import logging
 import signal
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +50,20 @@ _OPTION_HELP = {
     "bins": "the number of bins",
     "days": "the number of days to hold out",
     "parts": "the number of parts in which the stored stream is played back",
+    "column_names": "the target table's names for columns that are called differently there",
+    "split_date": "the first day that is held out",
+    "search_dir": "the output folder of a grid search, whose winning rank, regularisation and alpha are taken over",
+    "receiver": "the push address of the dashboard; without it, rows go to the output folder and are returned",
+    "max_leaves": "the most leaves of the deep tree",
+    "bootstrap_lots": "into how many lots a forest merges equal rows; 0 leaves them apart",
+    "price_bands": "the prices at which the low, medium and high ranges begin",
+    "settings": "how the recommender is trained",
+    "grid": "the values to try",
+    "weighting": "what events are worth",
+    "score_weights": "how candidates are ranked",
+    "valuation": "how lifetime value is fitted and forecast",
 }
-_MAPPINGS = ("connection", "table_names")
+_MAPPINGS = ("connection", "table_names", "column_names")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -57,6 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
+    for name, default in settings.pop("groups").items():
+        settings[name] = replace(default, **dict(settings[name]))
     command, spark = settings.pop("command"), create_session(settings.pop("master"))
     if command == "serve":
         return 1 if _serve(spark, argparse.Namespace(**settings)) else 0
@@ -79,14 +95,12 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
     folder = Folder(spark, options.output_dir)
     serving, retraining = ServingTable(folder / "serving"), None
     if options.retrain_every:
-        retraining = Retraining(folder / "retraining", serving, options.retrain_every)
+        settings = options.settings.tuned_by(spark, options.search_dir)
+        retraining = Retraining(folder / "retraining", serving, options.retrain_every, settings, options.weighting)
         retraining.seed(read_table(spark, options.data_dir, "shop_events"))
     else:
         serving.publish(FactorModel.load(spark, options.model_dir or options.data_dir))
 
-    def receiver(url: str | None) -> HttpReceiver | None:
-        return HttpReceiver(url) if url else None
-
     def topic(name: str | None) -> KafkaTopic | None:
         return KafkaTopic(options.kafka_servers, name) if name else None
 
@@ -95,10 +109,12 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
     services = LiveServices(
         folder,
         serving,
-        transaction_receiver=receiver(options.transaction_url),
-        recommendation_receiver=receiver(options.recommendation_url),
+        transaction_receiver=options.transaction_url,
+        recommendation_receiver=options.recommendation_url,
         recommendation_topic=topic(options.recommendation_topic),
+        product_user_receiver=options.product_user_url,
         retraining=retraining,
+        price_bands=options.price_bands,
     )
     try:
         if options.interval:
@@ -133,26 +149,53 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--kafka-servers", default="localhost:9092", help="the Kafka bootstrap servers")
     serve.add_argument("--change-topic", help="read changes from this topic in place of the stored table")
     serve.add_argument("--recommendation-topic", help="also send the recommendation messages to this topic")
-    serve.add_argument("--transaction-url", help="the push address of the transaction dashboard")
-    serve.add_argument("--recommendation-url", help="the push address of the recommendation dashboard")
+    for feed in ("transaction", "recommendation", "product-user"):
+        serve.add_argument(f"--{feed}-url", type=HttpReceiver, help=f"the push address of the {feed} dashboard")
+    shared = _parameters(streams.recommender_live_retraining) | _parameters(streams.star_schema_stream)
+    _add_options(serve, [shared[name] for name in ("settings", "search_dir", "weighting", "price_bands")])
 
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("--save-to", help="write the result to this new Parquet folder, not just its first rows")
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+        _add_options(command, list(_parameters(job).values())[1:])
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, text = _flag(parameter.name), _OPTION_HELP[parameter.name]
-    if parameter.name in _MAPPINGS:
-        command.add_argument(flag, nargs="+", metavar="NAME=VALUE", help=text)
-    elif parameter.annotation in (int, date):
-        read = int if parameter.annotation is int else date.fromisoformat
-        command.add_argument(flag, type=read, default=parameter.default, help=f"{text} (default: %(default)s)")
-    else:
-        command.add_argument(flag, required=parameter.default is parameter.empty, help=text)
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    return dict(inspect.signature(job).parameters)
+
+
+def _add_options(command: argparse.ArgumentParser, parameters: Sequence[inspect.Parameter]) -> None:
+    """One flag per parameter. A group of settings takes the ones to change, as in ``--settings alpha=1 seed=7``."""
+    command.set_defaults(groups={each.name: each.default for each in parameters if is_dataclass(each.default)})
+    for parameter in parameters:
+        flag, text, default = _flag(parameter.name), _OPTION_HELP[parameter.name], parameter.default
+        if parameter.name in _MAPPINGS:
+            command.add_argument(flag, nargs="+", metavar="NAME=VALUE", help=text)
+        elif is_dataclass(default):
+            shown = " ".join(f"{name}={value}".replace(" ", "") for name, value in asdict(default).items())
+            read, text = partial(_group_entry, default), f"{text} (default: {shown})"
+            command.add_argument(flag, nargs="+", type=read, default=[], metavar="NAME=VALUE", help=text)
+        elif isinstance(default, tuple):
+            command.add_argument(flag, nargs=len(default), type=float, default=default, help=f"{text} {default}")
+        elif parameter.annotation in (int, date):
+            read = int if parameter.annotation is int else date.fromisoformat
+            command.add_argument(flag, type=read, default=default, help=f"{text} (default: %(default)s)")
+        else:
+            read = HttpReceiver if parameter.name == "receiver" else str
+            command.add_argument(flag, type=read, required=default is parameter.empty, help=text)
+
+
+def _group_entry(defaults: object, entry: str) -> tuple[str, object]:
+    """Read ``name=value`` with the type of that setting's default. Several values are separated by commas."""
+    name, _, text = entry.partition("=")
+    try:
+        default = asdict(defaults)[name]
+        if isinstance(default, tuple):
+            return name, tuple(map(type(default[0]), text.strip("()").split(",")))
+        return name, {"true": True, "false": False}[text.lower()] if isinstance(default, bool) else type(default)(text)
+    except (KeyError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{entry} is no valid setting of {', '.join(asdict(defaults))}") from error
 
 
 def _flag(name: str) -> str:

@@ -1,5 +1,6 @@
 """From orders to model inputs, and from the two models to a value per buyer."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,18 @@ MONTHLY_DISCOUNT_RATE = 0.01
 BACKTEST_TOP_GROUP = 7
 
 
+@dataclass(frozen=True)
+class ValueSettings:
+    """The ``penalizer`` of both fits, the ``months`` to forecast, and the ``discount_rate`` per month."""
+
+    penalizer: float = PENALIZER
+    months: int = FORECAST_MONTHS
+    discount_rate: float = MONTHLY_DISCOUNT_RATE
+
+
+DEFAULT_VALUATION = ValueSettings()
+
+
 def history_summary() -> list[Column]:
     """Aggregates over a buyer's orders: the four inputs of the models."""
     return [

@@ -10,7 +10,7 @@ from tillwise.operators.joins import join_lookup
 from tillwise.operators.lifetime.fitting import Fit
 from tillwise.operators.lifetime.purchases import PurchaseModel
 from tillwise.operators.lifetime.spend import SpendModel
-from tillwise.operators.lifetime.value import fit_value_models, forecast_value
+from tillwise.operators.lifetime.value import DEFAULT_VALUATION, ValueSettings, fit_value_models, forecast_value
 from tillwise.operators.orders import campaign_orders, deals
 from tillwise.operators.rfm import METRICS, buyer_metrics, quintile_segments
 from tillwise.session import concurrently
@@ -36,6 +36,11 @@ class Segmentation:
     purchase_fit: Fit[PurchaseModel]
     spend_fit: Fit[SpendModel]
 
+    @property
+    def converged(self) -> bool:
+        """Whether every value rests on fits that reached their optimum. Without a model there are no values."""
+        return all(fit.converged or fit.model is None for fit in (self.purchase_fit, self.spend_fit))
+
     def table(self) -> DataFrame:
         """One row per order, carrying its buyer's scores and values."""
         return join_lookup(self.orders, self.buyers, "user_id", "left").select(
@@ -43,7 +48,7 @@ class Segmentation:
         )
 
 
-def segment_buyers(events: DataFrame, study_date: date) -> Segmentation:
+def segment_buyers(events: DataFrame, study_date: date, valuation: ValueSettings = DEFAULT_VALUATION) -> Segmentation:
     """Roll campaign events up to orders and buyers, score the buyers, and fit and apply both value models.
 
     A buyer without a start date has no age ``t``, takes no part in the fits and gets no forecast.
@@ -55,7 +60,7 @@ def segment_buyers(events: DataFrame, study_date: date) -> Segmentation:
     buyers = buyers.withColumns({name: F.col(metric) for name, metric in RFM_MODEL_INPUTS.items()})
 
     segmented, (purchase_fit, spend_fit) = concurrently(
-        events.sparkSession, [lambda: quintile_segments(buyers), lambda: fit_value_models(buyers)]
+        events.sparkSession, [lambda: quintile_segments(buyers), lambda: fit_value_models(buyers, valuation.penalizer)]
     )
-    valued = forecast_value(segmented, purchase_fit.model, spend_fit.model)
+    valued = forecast_value(segmented, purchase_fit.model, spend_fit.model, valuation.months, valuation.discount_rate)
     return Segmentation(orders, materialize(valued.select("user_id", *_SCORES, *_VALUES)), purchase_fit, spend_fit)

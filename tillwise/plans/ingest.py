@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.event_csv import EventArchive, parse_lines, read_log_lines
+from tillwise.sources.event_csv import EventArchive, parse_lines
 from tillwise.sources.folders import job_folder
 
 
@@ -11,7 +11,7 @@ def event_csv_ingest(
 ) -> DataFrame:
     """Load the CSV logs into one typed table, partitioned by date, and quarantine their broken lines."""
     archive = EventArchive(job_folder(spark, output_dir))
-    archive.load(read_log_lines(spark, data_dir, csv_files))
+    archive.load(archive.open_logs(data_dir, csv_files))
     return archive.events().drop("file_name")
 
 
@@ -20,5 +20,6 @@ def event_csv_rejects(
 ) -> DataFrame:
     """Quarantine the broken lines of the CSV logs, each with its reason, so that the source can repair them."""
     archive = EventArchive(job_folder(spark, output_dir))
-    archive.set_aside(parse_lines(read_log_lines(spark, data_dir, csv_files)))
+    logs = archive.open_logs(data_dir, csv_files)
+    archive.set_aside(logs, parse_lines(logs.lines))
     return archive.quarantine()

@@ -10,6 +10,7 @@ from tillwise.operators.lifetime import value
 from tillwise.operators.lifetime.fitting import Fit
 from tillwise.operators.lifetime.purchases import PUBLISHED_PURCHASE_MODEL, fit_purchase_model
 from tillwise.operators.lifetime.spend import PUBLISHED_SPEND_MODEL, fit_spend_model, paying_repeat_buyers
+from tillwise.operators.lifetime.value import DEFAULT_VALUATION, ValueSettings
 from tillwise.plans.segments import session_orders
 from tillwise.plans.settings import CAMPAIGN_STUDY_DATE
 from tillwise.session import concurrently
@@ -23,27 +24,40 @@ def clv_inputs(spark: SparkSession, data_dir: str, study_date: date = CAMPAIGN_S
 
 
 def purchase_model_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study_date: date = CAMPAIGN_STUDY_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_date: date = CAMPAIGN_STUDY_DATE,
+    valuation: ValueSettings = DEFAULT_VALUATION,
 ) -> DataFrame:
     """Fit the BG/NBD model of repeat buying to all buyers and report whether the fit converged."""
-    fit = fit_purchase_model(materialize(clv_inputs(spark, data_dir, study_date)))
+    fit = fit_purchase_model(materialize(clv_inputs(spark, data_dir, study_date)), valuation.penalizer)
     job_folder(spark, output_dir).report("purchase_model", fit.figures())
     return _as_row(spark, fit)
 
 
 def spend_model_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study_date: date = CAMPAIGN_STUDY_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_date: date = CAMPAIGN_STUDY_DATE,
+    valuation: ValueSettings = DEFAULT_VALUATION,
 ) -> DataFrame:
     """Fit the Gamma-Gamma model of spend per order to repeat buyers and report whether the fit converged."""
-    fit = fit_spend_model(materialize(clv_inputs(spark, data_dir, study_date)))
+    fit = fit_spend_model(materialize(clv_inputs(spark, data_dir, study_date)), valuation.penalizer)
     job_folder(spark, output_dir).report("spend_model", fit.figures())
     return _as_row(spark, fit)
 
 
-def purchase_forecast(spark: SparkSession, data_dir: str, study_date: date = CAMPAIGN_STUDY_DATE) -> DataFrame:
+def purchase_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    study_date: date = CAMPAIGN_STUDY_DATE,
+    valuation: ValueSettings = DEFAULT_VALUATION,
+) -> DataFrame:
     """With the published parameters, say how likely each buyer is still there and how often they will order."""
     buyers = clv_inputs(spark, data_dir, study_date)
-    return value.forecast_orders(buyers, PUBLISHED_PURCHASE_MODEL).drop(*buyers.columns[1:])
+    return value.forecast_orders(buyers, PUBLISHED_PURCHASE_MODEL, valuation.months).drop(*buyers.columns[1:])
 
 
 def expected_order_value(spark: SparkSession, data_dir: str, study_date: date = CAMPAIGN_STUDY_DATE) -> DataFrame:
@@ -52,31 +66,46 @@ def expected_order_value(spark: SparkSession, data_dir: str, study_date: date =
     return clv_inputs(spark, data_dir, study_date).select("user_id", "repeat_orders", "mean_spend", expected)
 
 
-def clv_forecast(spark: SparkSession, data_dir: str, study_date: date = CAMPAIGN_STUDY_DATE) -> DataFrame:
+def clv_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    study_date: date = CAMPAIGN_STUDY_DATE,
+    valuation: ValueSettings = DEFAULT_VALUATION,
+) -> DataFrame:
     """With the published parameters, forecast each buyer's value over three months and label it."""
-    return _published_forecast(session_orders(spark, data_dir, study_date))
+    return _published_forecast(session_orders(spark, data_dir, study_date), valuation)
 
 
-def clv_label_campaign_means(spark: SparkSession, data_dir: str, study_date: date = CAMPAIGN_STUDY_DATE) -> DataFrame:
+def clv_label_campaign_means(
+    spark: SparkSession,
+    data_dir: str,
+    study_date: date = CAMPAIGN_STUDY_DATE,
+    valuation: ValueSettings = DEFAULT_VALUATION,
+) -> DataFrame:
     """Compare the orders of profitable and non-profitable buyers, to see which campaigns reach the former."""
     placed = materialize(session_orders(spark, data_dir, study_date).drop("user_session"))
-    labels = materialize(_published_forecast(placed).select("user_id", "clv_label"))
+    labels = materialize(_published_forecast(placed, valuation).select("user_id", "clv_label"))
     return orders.buyer_group_means(join_lookup(placed, labels, "user_id"), "clv_label")
 
 
 def fitted_clv_by_segment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study_date: date = CAMPAIGN_STUDY_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_date: date = CAMPAIGN_STUDY_DATE,
+    valuation: ValueSettings = DEFAULT_VALUATION,
 ) -> DataFrame:
     """Fit both models and say what the repeat buyers of each RFM segment are worth in the next three months."""
     buyers = materialize(rfm.buyer_metrics(session_orders(spark, data_dir, study_date), *value.history_summary()))
     segmented, (purchase_fit, spend_fit) = concurrently(
-        spark, [lambda: rfm.quintile_segments(buyers), lambda: value.fit_value_models(buyers)]
+        spark, [lambda: rfm.quintile_segments(buyers), lambda: value.fit_value_models(buyers, valuation.penalizer)]
     )
     folder = job_folder(spark, output_dir)
     folder.report("purchase_model", purchase_fit.figures())
     folder.report("spend_model", spend_fit.figures())
-    valued = value.forecast_value(paying_repeat_buyers(segmented), purchase_fit.model, spend_fit.model)
-    return value.value_by_segment(valued)
+    models = purchase_fit.model, spend_fit.model
+    valued = value.forecast_value(paying_repeat_buyers(segmented), *models, valuation.months, valuation.discount_rate)
+    return value.value_by_segment(valued, valuation.months)
 
 
 def purchase_forecast_backtest(
@@ -85,17 +114,19 @@ def purchase_forecast_backtest(
     output_dir: str | None = None,
     study_date: date = CAMPAIGN_STUDY_DATE,
     days: int = 90,
+    valuation: ValueSettings = DEFAULT_VALUATION,
 ) -> DataFrame:
     """Fit the purchase model without the last ``days`` days and set its forecast against what happened in them."""
     placed = session_orders(spark, data_dir, study_date)
     histories = materialize(value.histories_as_of(placed, study_date - timedelta(days)))
-    fit = fit_purchase_model(histories)
+    fit = fit_purchase_model(histories, valuation.penalizer)
     job_folder(spark, output_dir).report("purchase_model", fit.figures())
     return value.backtest(histories, fit.model, days)
 
 
-def _published_forecast(placed: DataFrame) -> DataFrame:
-    valued = value.forecast_value(value.buyer_histories(placed), PUBLISHED_PURCHASE_MODEL, PUBLISHED_SPEND_MODEL)
+def _published_forecast(placed: DataFrame, valuation: ValueSettings) -> DataFrame:
+    models = PUBLISHED_PURCHASE_MODEL, PUBLISHED_SPEND_MODEL
+    valued = value.forecast_value(value.buyer_histories(placed), *models, valuation.months, valuation.discount_rate)
     return valued.select("user_id", "predicted_clv", "manual_predicted_clv", "clv_label")
 
 

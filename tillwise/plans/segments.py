@@ -8,7 +8,7 @@ from tillwise.functions.events import is_type
 from tillwise.operators import orders, profiling, rfm
 from tillwise.operators.joins import join_lookup
 from tillwise.plans.settings import CAMPAIGN_STUDY_DATE, LOG_STUDY_DATE
-from tillwise.sources.event_csv import EventArchive, accepted_lines, parse_once, read_log_lines
+from tillwise.sources.event_csv import EventArchive, accepted_lines, parse_once
 from tillwise.sources.folders import job_folder, materialize
 from tillwise.sources.tables import read_table
 
@@ -22,16 +22,18 @@ def monthly_rfm_job(
 ) -> DataFrame:
     """Score and label every buyer in the monthly CSV logs by RFM quartiles.
 
-    The purchases are saved as a typed snapshot per study date, so a rerun need not parse the logs again.
+    The purchases are saved as a typed snapshot, so a rerun parses the logs again only if they have changed.
     """
     folder = job_folder(spark, output_dir)
+    archive = EventArchive(folder)
+    logs = archive.open_logs(data_dir, csv_files)
 
     def parse_purchases() -> DataFrame:
-        parsed = parse_once(read_log_lines(spark, data_dir, csv_files), keep=is_type("purchase"))
-        EventArchive(folder).set_aside(parsed)
+        parsed = parse_once(logs.lines, keep=is_type("purchase"))
+        archive.set_aside(logs, parsed)
         return accepted_lines(parsed)
 
-    purchases = (folder / "purchases" / f"study_date={study_date}").snapshot(parse_purchases)
+    purchases = (folder / "purchases" / f"logs={logs.fingerprint()}").snapshot(parse_purchases)
     scored = rfm.quartile_scores(_buyers(purchases, study_date))
     folder.report_table("label_profile", rfm.label_profile(scored))
     return scored

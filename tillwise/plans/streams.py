@@ -4,29 +4,38 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.functions.events import PRICE_BANDS
 from tillwise.operators import rfm
-from tillwise.operators.interactions import INTERACTION_INPUT
+from tillwise.operators.interactions import DEFAULT_WEIGHTING, INTERACTION_INPUT, Weighting
 from tillwise.operators.orders import session_orders
-from tillwise.operators.recommend.factors import FactorModel
+from tillwise.operators.recommend.factors import DEFAULT_SETTINGS, FactorModel, FactorSettings
 from tillwise.operators.recommend.serving import ServingTable
 from tillwise.operators.warehouse import flat_events, hourly_totals
 from tillwise.plans.settings import STREAM_STUDY_DATE
+from tillwise.session import concurrently
 from tillwise.sources.folders import Folder, job_folder, materialize
-from tillwise.sources.messages import decode_recommendations
 from tillwise.sources.streams import Replay, table_stream
 from tillwise.sources.tables import read_table
+from tillwise.sources.warehouse import StarTables, StreamedWarehouse
 from tillwise.streaming import star
 from tillwise.streaming.dashboards import DashboardFeed, ProductUserFeed, RecommendationFeed, TransactionFeed
+from tillwise.streaming.engagement import Responses, Showings, engagement
 from tillwise.streaming.live_services import LiveServices
 from tillwise.streaming.metrics import BuyerMetrics, InteractionRefresh, ProductFunnel
+from tillwise.streaming.receivers import Receiver
 from tillwise.streaming.recommendations import LiveRecommendations, Retraining
 
 POLL_INTERVAL = "400 milliseconds"
 
 
-def star_schema_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def star_schema_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    price_bands: tuple[float, float, float] = PRICE_BANDS,
+) -> DataFrame:
     """Split the change stream into two facts, three dimensions and a quarantine. Returns the paired facts."""
-    loader = star.StarLoader(job_folder(spark, output_dir))
+    loader = star.StarLoader(job_folder(spark, output_dir), price_bands=price_bands)
     loader.catch_up(_changes(spark, data_dir))
     transactions, campaigns = (loader.tables[fact].read() for fact in star.FACTS)
     return transactions.join(campaigns, ["msg_offset", "transaction_id"])
@@ -38,7 +47,7 @@ def streamed_buyer_segments(
     """Go the whole way: load the change stream into a star schema, rebuild its events and segment their buyers."""
     loader = star.StarLoader(job_folder(spark, output_dir))
     loader.catch_up(_changes(spark, data_dir))
-    orders = session_orders(flat_events(loader.star_tables()), study_date)
+    orders = session_orders(flat_events(StarTables.read(StreamedWarehouse(loader.folder))), study_date)
     return rfm.quintile_segments(materialize(rfm.buyer_metrics(orders)))
 
 
@@ -57,9 +66,14 @@ def warehouse_fact_load(spark: SparkSession, data_dir: str, output_dir: str | No
     return hourly_totals(*[loader.tables[fact].read() for fact in star.FACTS])
 
 
-def product_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_dimension_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    price_bands: tuple[float, float, float] = PRICE_BANDS,
+) -> DataFrame:
     """Keep one current row per product from the change stream."""
-    products = star.product_upsert(job_folder(spark, output_dir))
+    products = star.product_upsert(job_folder(spark, output_dir), price_bands)
     products.catch_up(_changes(spark, data_dir))
     return products.read()
 
@@ -93,14 +107,20 @@ def stream_rfm_metrics(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_interaction_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    parts: int = 3,
+    weighting: Weighting = DEFAULT_WEIGHTING,
 ) -> DataFrame:
-    """Build the interaction matrix step by step from the event log, which arrives in ``parts``."""
+    """Bring the interaction matrix up to date with the new files of the event log, which arrive in ``parts``."""
     folder = job_folder(spark, output_dir)
-    matrix = InteractionRefresh(folder)
+    matrix = InteractionRefresh(folder, weighting)
     replay = Replay(read_table(spark, data_dir, "shop_events").select(*INTERACTION_INPUT), folder / "input", parts)
     for _ in replay.arrivals():
         matrix.catch_up(replay.stream())
+    # A run that was stopped may have let its last part arrive without merging it.
+    matrix.catch_up(replay.stream())
     return matrix.read()
 
 
@@ -108,28 +128,52 @@ def live_recommendation_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Answer each change message with a JSON message of its user's three best products."""
-    live = _answer_changes(spark, data_dir, model_dir, job_folder(spark, output_dir))
-    return decode_recommendations(live.messages.read().drop("version"))
+    return _answer_changes(spark, data_dir, model_dir, job_folder(spark, output_dir)).answers().drop("version")
 
 
-def recommendation_dashboard_feed(
+def recommendation_engagement_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Measure per product how many of the users who were shown it went on to view, cart and buy it.
+
+    Each run catches up with the change stream and publishes the table as ``engagement/version=N``.
+    """
+    folder = job_folder(spark, output_dir)
+    showings, responses = Showings(folder / "showings"), Responses(folder / "responses")
+    sides = [
+        lambda: showings.catch_up(_answer_changes(spark, data_dir, model_dir, folder).output_stream()),
+        lambda: responses.catch_up(_changes(spark, data_dir)),
+    ]
+    concurrently(spark, sides)
+    return (folder / "engagement").next("version").snapshot(lambda: engagement(showings, responses))
+
+
+def recommendation_dashboard_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    receiver: Receiver | None = None,
 ) -> DataFrame:
     """Read the recommendation messages as a second stream and deliver one numbered row per product."""
     folder = job_folder(spark, output_dir)
     answers = _answer_changes(spark, data_dir, model_dir, folder).output_stream()
-    delivered = _deliver(RecommendationFeed(folder / "recommendation_feed"), answers)
+    delivered = _deliver(RecommendationFeed(folder / "recommendation_feed", receiver), answers)
     return delivered.select("msg_offset", "user_id", "seq", "product_id", "ratings")
 
 
-def transaction_dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def transaction_dashboard_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, receiver: Receiver | None = None
+) -> DataFrame:
     """Deliver every change message as a dashboard row with readable times."""
-    return _deliver(TransactionFeed(job_folder(spark, output_dir)), _changes(spark, data_dir))
+    return _deliver(TransactionFeed(job_folder(spark, output_dir), receiver), _changes(spark, data_dir))
 
 
-def product_user_dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_user_dashboard_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, receiver: Receiver | None = None
+) -> DataFrame:
     """Deliver the product and the user of every change message to a dashboard."""
-    return _deliver(ProductUserFeed(job_folder(spark, output_dir)), _changes(spark, data_dir))
+    return _deliver(ProductUserFeed(job_folder(spark, output_dir), receiver), _changes(spark, data_dir))
 
 
 def streaming_services_restart(
@@ -141,15 +185,15 @@ def streaming_services_restart(
     """
     folder = job_folder(spark, output_dir)
     serving = _serving_table(spark, model_dir or data_dir, folder)
-    replay = Replay(read_table(spark, data_dir, "change_messages"), folder / "input", parts=2)
+    replay = Replay(read_table(spark, data_dir, "change_messages"), folder / "input", parts=2, order="msg_offset")
     halves = replay.arrivals()
 
-    next(halves)
+    next(halves, None)
     services = LiveServices(folder, serving)
     services.start(replay.stream(), POLL_INTERVAL)
     try:
         services.wait_until_idle()
-        next(halves)
+        next(halves, None)
     finally:
         services.stop()
 
@@ -161,26 +205,40 @@ def streaming_services_restart(
 
 
 def recommender_live_retraining(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    parts: int = 3,
+    settings: FactorSettings = DEFAULT_SETTINGS,
+    search_dir: str | None = None,
+    weighting: Weighting = DEFAULT_WEIGHTING,
 ) -> DataFrame:
-    """Answer the change stream without a break while the model is retrained after each of its ``parts``.
+    """Answer the change stream without a break while the model is retrained on what has come so far.
 
-    The first model comes from the event log. Returns every answer with the ``model_version`` that gave it.
+    The first model comes from the event log. New messages arrive in ``parts``, in the order of their offsets, and
+    every second part arrives while a model is being fitted. Returns every answer with the ``model_version`` that
+    gave it.
     """
-    folder = job_folder(spark, output_dir)
+    folder, settings = job_folder(spark, output_dir), settings.tuned_by(spark, search_dir)
     serving = ServingTable(folder / "serving")
-    retraining = Retraining(folder / "retraining", serving)
+    retraining = Retraining(folder / "retraining", serving, settings=settings, weighting=weighting)
     live = LiveRecommendations(folder / "recommendations", serving)
     retraining.seed(read_table(spark, data_dir, "shop_events"))
-    replay = Replay(read_table(spark, data_dir, "change_messages"), folder / "input", parts)
-    answering = live.start(replay.stream(), POLL_INTERVAL)
+    replay = Replay(read_table(spark, data_dir, "change_messages"), folder / "input", parts, order="msg_offset")
+    answering, arrivals = live.start(replay.stream(), POLL_INTERVAL), replay.arrivals()
+
+    def answer_next_part() -> None:
+        next(arrivals, None)
+        answering.processAllAvailable()
+
     try:
-        for _ in replay.arrivals():
-            answering.processAllAvailable()
-            retraining.catch_up(replay.stream())
+        for _ in arrivals:
+            concurrently(spark, [answering.processAllAvailable, lambda: retraining.catch_up(replay.stream())])
+            concurrently(spark, [retraining.retrain, answer_next_part])
+        answering.processAllAvailable()
     finally:
         answering.stop()
-    return decode_recommendations(live.messages.read().withColumnRenamed("version", "model_version"))
+    return live.answers().withColumnRenamed("version", "model_version")
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,6 +138,26 @@ SELECT msg_offset, user_id, list(struct_pack(product_id, rating := ratings) ORDE
 FROM ({RECOMMENDATION_DASHBOARD_FEED}) GROUP BY msg_offset, user_id
 """
 
+RECOMMENDATION_ENGAGEMENT = f"""
+WITH {_MESSAGES},
+shown AS (
+    SELECT user_id, best.product_id, count(*) AS showings, min(sent_at) AS first_shown
+    FROM messages JOIN ({SERVING_TABLE_TOP3}) AS best USING (user_id) GROUP BY ALL
+),
+pairs AS (
+    SELECT shown.*, list(event_type) AS responses, sum(takings::DECIMAL(18, 2)) AS spent
+    FROM shown LEFT JOIN accepted
+        ON shown.user_id = accepted.user_id AND shown.product_id = accepted.product_id AND moment > first_shown
+    GROUP BY ALL
+)
+SELECT product_id, sum(showings)::BIGINT AS showings, count(*) AS users,
+    count(*) FILTER (list_contains(responses, 'view')) AS viewers,
+    count(*) FILTER (list_contains(responses, 'cart')) AS carters,
+    count(*) FILTER (list_contains(responses, 'purchase')) AS buyers,
+    viewers / users AS click_through_rate, buyers / users AS conversion_rate, coalesce(sum(spent), 0)::DOUBLE AS revenue
+FROM pairs GROUP BY product_id
+"""
+
 TRANSACTION_DASHBOARD_FEED = f"""
 WITH {_MESSAGES}
 SELECT * EXCLUDE (sent_at, body, has_payload, moment, joined, faults)

@@ -1,5 +1,6 @@
 """Reading the warehouse, and the two jobs that build the segmentation table."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
@@ -7,15 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.events import is_type
+from tillwise.functions.events import PRICE_BANDS, is_type
 from tillwise.operators import orders, rfm
+from tillwise.operators.lifetime.value import DEFAULT_VALUATION, ValueSettings
 from tillwise.operators.segmentation import Segmentation, segment_buyers
 from tillwise.operators.warehouse import flat_events, join_audit
-from tillwise.plans.settings import CAMPAIGN_STUDY_DATE
+from tillwise.plans.settings import CAMPAIGN_STUDY_DATE, STREAM_STUDY_DATE
 from tillwise.session import concurrently
 from tillwise.sources.folders import Folder, job_folder, materialize
+from tillwise.sources.streams import table_stream
 from tillwise.sources.tables import read_checked
-from tillwise.sources.warehouse import StarTables, open_warehouse
+from tillwise.sources.warehouse import WAREHOUSE_SPELLINGS, StarTables, open_warehouse, spellings
+from tillwise.streaming.star import StarLoader
+
+log = logging.getLogger(__name__)
 
 
 def warehouse_event_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +42,18 @@ def warehouse_segmentation_job(
     target: str | None = None,
     connection: Mapping[str, str] | None = None,
     table_names: Mapping[str, str] | None = None,
+    column_names: Mapping[str, str] | None = None,
+    valuation: ValueSettings = DEFAULT_VALUATION,
 ) -> DataFrame:
     """Segment and value the warehouse's buyers and append the result to its segmentation table.
 
     The source ``data_dir`` and the ``target``, by default the output folder, are each a folder or a ``jdbc:`` URL
-    with the properties in ``connection`` and, where they differ, the database's ``table_names``. The rows of a
-    study date are added all at once, and only once.
+    with the properties in ``connection`` and, where they differ, the database's ``table_names``. The source may
+    be the output folder of ``star_schema_stream``.
+
+    The rows of a study date are added all at once, and only once, under the table's own column names; any that
+    differ by more than spelling are given in ``column_names``. If a fit has not converged, the rows are kept in the
+    output folder's ``unconverged`` instead, and the study date stays open for a run with other settings.
     """
     folder = job_folder(spark, output_dir)
     star = StarTables.read(open_warehouse(spark, data_dir, connection, table_names), is_type("purchase"))
@@ -56,11 +68,47 @@ def warehouse_segmentation_job(
     )
     folder.report("left_out", gaps.first().asDict())
 
-    table = _segment(purchases.where(~(no_customer | no_time)), study_date, folder).table()
+    segmentation = _segment(purchases.where(~(no_customer | no_time)), study_date, valuation, folder)
+    table = segmentation.table().withColumnRenamed("user_id", "customer_id")
+    if not segmentation.converged:
+        log.warning("the rows of %s are not appended, as a fit has not converged", study_date)
+        folder.report("load", {"study_date": study_date, "converged": False, "appended": False})
+        return (folder / "unconverged").next("run").snapshot(lambda: table)
+
     warehouse = open_warehouse(spark, target or folder.path, connection, table_names)
-    appended = warehouse.append_segmentation(table.withColumnRenamed("user_id", "customer_id"), study_date)
-    folder.report("load", {"study_date": study_date, "appended": appended})
-    return warehouse.segmentation(study_date)
+    names = spellings(table.columns, warehouse.segmentation_columns(), column_names or {})
+    appended = warehouse.append_segmentation(table.toDF(*names.values()), study_date)
+    folder.report("load", {"study_date": study_date, "converged": True, "appended": appended})
+    return warehouse.segmentation(study_date).select(*names.values()).toDF(*names)
+
+
+def stream_to_lifetime_value_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_date: date = STREAM_STUDY_DATE,
+    target: str | None = None,
+    connection: Mapping[str, str] | None = None,
+    table_names: Mapping[str, str] | None = None,
+    column_names: Mapping[str, str] | None = None,
+    valuation: ValueSettings = DEFAULT_VALUATION,
+    price_bands: tuple[float, float, float] = PRICE_BANDS,
+) -> DataFrame:
+    """Load the change stream into the stored warehouse, then run ``warehouse_segmentation_job`` on the result.
+
+    The loaded warehouse and its quarantine lie in the output folder's ``warehouse``. A segmentation table that
+    does not exist yet is made with the warehouse's spelling of the campaign columns.
+    """
+    folder = job_folder(spark, output_dir)
+    stored = StarTables.read(open_warehouse(spark, data_dir))
+    loader = StarLoader(folder / "warehouse", price_bands=price_bands)
+    loader.seed_facts(stored.transactions, stored.campaigns)
+    loader.seed_dimensions(stored.customers, stored.hours)
+    loader.catch_up(table_stream(spark, data_dir, "change_messages"))
+    names = {**WAREHOUSE_SPELLINGS, **(column_names or {})}
+    return warehouse_segmentation_job(
+        spark, loader.folder.path, folder.path, study_date, target, connection, table_names, names, valuation
+    )
 
 
 def campaign_segmentation_job(
@@ -69,10 +117,11 @@ def campaign_segmentation_job(
     output_dir: str | None = None,
     csv_files: str | None = None,
     study_date: date = CAMPAIGN_STUDY_DATE,
+    valuation: ValueSettings = DEFAULT_VALUATION,
 ) -> DataFrame:
     """Give every order of the marketing export its buyer's segment and value, and report on both."""
     folder = job_folder(spark, output_dir)
-    segmentation = _segment(read_checked(spark, data_dir, "campaign_events", csv_files), study_date, folder)
+    segmentation = _segment(read_checked(spark, data_dir, "campaign_events", csv_files), study_date, valuation, folder)
     table = materialize(segmentation.table())
 
     def check_order_count() -> None:
@@ -90,8 +139,8 @@ def campaign_segmentation_job(
     return table
 
 
-def _segment(events: DataFrame, study_date: date, folder: Folder) -> Segmentation:
-    segmentation = segment_buyers(events, study_date)
+def _segment(events: DataFrame, study_date: date, valuation: ValueSettings, folder: Folder) -> Segmentation:
+    segmentation = segment_buyers(events, study_date, valuation)
     folder.report("purchase_model", segmentation.purchase_fit.figures())
     folder.report("spend_model", segmentation.spend_fit.figures())
     return segmentation

@@ -1,18 +1,19 @@
 """Monthly CSV event logs: reading them line by line, telling good lines from broken ones, and loading them."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import computed_once
-from tillwise.session import task_count
+from tillwise.operators.joins import join_lookup
+from tillwise.operators.ranking import first_per_group, number_long_lists
 from tillwise.sources.folders import Folder, materialize
 from tillwise.sources.schemas import EVENT, TABLES, ddl
 from tillwise.sources.tables import read_table
 
 REQUIRED_COLUMNS = ("event_time", "event_type", "product_id", "user_id")
-LINES_PER_TASK = (500, 5_000_000)
 
 # A field is either quoted, with inner quotes doubled, or free of commas and quotes.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -28,19 +29,47 @@ _FORMATS = {
 
 _ACCEPTED = {"line_id": "bigint", "file_name": "string", **EVENT, "event_date": "date"}
 _REJECTED = {**TABLES["event_file_lines"], "reason": "string"}
+_CONTENT = ["file_name", "lines", "checksum"]
+_ORDER = ["block", "line_id"]
+# Where a load notes the files that it came from. Readers of the table skip names that start with an underscore.
+_SOURCES = "_sources/files"
 
 
-def read_log_lines(spark: SparkSession, data_dir: str, csv_files: str | None = None) -> DataFrame:
-    """The lines of the logs: from the data folder's table of lines, or from the files at ``csv_files``."""
-    return read_file_lines(spark, csv_files) if csv_files else read_table(spark, data_dir, "event_file_lines")
+class ChangedFile(ValueError):
+    """Lines that were already loaded from a file are no longer as they were."""
 
 
-def read_file_lines(spark: SparkSession, csv_files: str) -> DataFrame:
-    """Text files as ``line_id``, ``file_name`` and ``line_text``. The ids are unique within one read."""
+@dataclass
+class Logs:
+    """The ``lines`` of some log files. Within a file, they are in the order of ``block`` and then ``line_id``."""
+
+    lines: DataFrame
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """Per ``file_name``: its number of ``lines``, their ``checksum`` and the ``last_line_id``."""
+        return materialize(_per_file(self.lines))
+
+    def fingerprint(self) -> str:
+        """A name that changes whenever a file is added, removed or changed."""
+        (mixed,) = self.files.agg(F.bit_xor(F.xxhash64(*_CONTENT))).first()
+        return f"{(mixed or 0) % 2**64:016x}"
+
+
+def read_logs(spark: SparkSession, data_dir: str, csv_files: str | None = None, first_id: int = 0) -> Logs:
+    """The data folder's table of lines, or the files at ``csv_files`` with line ids from ``first_id`` on."""
+    if csv_files:
+        return Logs(read_file_lines(spark, csv_files, first_id))
+    return Logs(read_table(spark, data_dir, "event_file_lines").withColumn("block", F.lit(0).cast("long")))
+
+
+def read_file_lines(spark: SparkSession, csv_files: str, first_id: int = 0) -> DataFrame:
+    """Text files as ``line_id``, ``file_name``, ``line_text`` and ``block``. The ids are unique within one read."""
     return spark.read.text(csv_files).select(
-        F.monotonically_increasing_id().alias("line_id"),
+        (first_id + F.monotonically_increasing_id()).alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("block"),
     )
 
 
@@ -94,23 +123,29 @@ def broken_lines(parsed: DataFrame) -> DataFrame:
 class EventArchive:
     """Two tables filled from CSV logs: ``events``, partitioned by date, and the ``quarantine`` of broken lines.
 
-    Each table skips the files that it already holds and takes the others all at once. So a load can be
-    repeated at will, also after a stop between the two tables. Run one load at a time.
+    Each table skips the lines that it already holds, and takes new files and the new end of grown ones all at once.
+    So a load can be repeated at will, also after a stop between the two tables. A file whose loaded lines have
+    changed raises ``ChangedFile``. Run one load at a time.
     """
 
     folder: Folder
 
-    def load(self, lines: DataFrame) -> None:
-        """Parse the lines of new files once and add them to both tables, the quarantine first."""
-        parsed = parse_once(_from_new_files(lines, self.events()))
-        self.set_aside(parsed)
-        # Ranges give each day few files and still split a day that is too large for one task.
-        tasks = task_count(self.folder.spark, parsed.count(), *LINES_PER_TASK)
-        self._add("events", accepted_lines(parsed).repartitionByRange(tasks, "event_date", "line_id"), "event_date")
+    def open_logs(self, data_dir: str, csv_files: str | None = None) -> Logs:
+        """``read_logs``, with line ids that no earlier load has given out."""
+        held = self._held_files("quarantine") if csv_files else None
+        last_id = None if held is None else held.agg(F.max("last_line_id")).first()[0]
+        return read_logs(self.folder.spark, data_dir, csv_files, 0 if last_id is None else last_id + 1)
+
+    def load(self, logs: Logs) -> None:
+        """Parse the new lines once and add them to both tables, the quarantine first."""
+        parsed = parse_once(self._not_yet_in("events", logs, logs.lines))
+        self.set_aside(logs, parsed)
+        # A rebalance gives each day few files and still splits a day that is too large for one task.
+        self._add("events", logs, accepted_lines(parsed).hint("rebalance", "event_date"), "event_date")
 
-    def set_aside(self, parsed: DataFrame) -> None:
-        """Add the broken ones of the parsed lines to the quarantine."""
-        self._add("quarantine", _from_new_files(broken_lines(parsed), self.quarantine()))
+    def set_aside(self, logs: Logs, parsed: DataFrame) -> None:
+        """Add the broken ones of the ``parsed`` lines of the logs to the quarantine."""
+        self._add("quarantine", logs, broken_lines(self._not_yet_in("quarantine", logs, parsed)))
 
     def events(self) -> DataFrame:
         """All loaded events. A filter on ``event_date`` reads only those days."""
@@ -120,9 +155,37 @@ class EventArchive:
         """All lines that were set aside."""
         return self._read("quarantine", _REJECTED)
 
-    def _add(self, table: str, rows: DataFrame, *partition_by: str) -> None:
-        load = (self.folder / table).next("load")
-        load.publish(lambda draft: rows.write.partitionBy(*partition_by).parquet(draft.path))
+    def _add(self, table: str, logs: Logs, rows: DataFrame, *partition_by: str) -> None:
+        def write(draft: Folder) -> None:
+            rows.write.partitionBy(*partition_by).parquet(draft.path)
+            logs.files.write.parquet((draft / _SOURCES).path)
+
+        (self.folder / table).next("load").publish(write)
+
+    def _held_files(self, table: str) -> DataFrame | None:
+        """``Logs.files`` as each file was when the table last took it. None before the first load."""
+        folder = self.folder / table
+        if not (loads := [f"{folder.path}/load={number}/{_SOURCES}" for number in folder.numbers("load")]):
+            return None
+        latest_first = [F.desc("lines"), F.desc("last_line_id")]
+        return first_per_group(folder.spark.read.parquet(*loads), ["file_name"], latest_first)
+
+    def _not_yet_in(self, table: str, logs: Logs, rows: DataFrame) -> DataFrame:
+        """Those of the ``rows``, which are lines of the logs, that lie beyond what the table holds of their file."""
+        if (held := self._held_files(table)) is None:
+            return rows
+        held = held.select(*_CONTENT).join(logs.files.select("file_name"), "file_name")
+        unchanged = materialize(held.join(logs.files, _CONTENT, "left_semi"))
+        rows = rows.join(unchanged, "file_name", "left_anti")
+        if (grown := materialize(held.join(unchanged, "file_name", "left_anti"))).isEmpty():
+            return rows
+
+        numbered = number_long_lists(join_lookup(logs.lines, grown, "file_name"), ["file_name"], _ORDER)
+        if changed := grown.join(_per_file(numbered.where("position <= lines")), _CONTENT, "left_anti").first():
+            raise ChangedFile(f"{changed['file_name']} has changed other than by new lines at its end")
+        ends = materialize(numbered.where("position = lines").select("file_name", F.struct(*_ORDER).alias("end")))
+        beyond = F.isnull("end") | (F.struct(*_ORDER) > F.col("end"))
+        return join_lookup(rows, ends, "file_name", "left").where(beyond).drop("end")
 
     def _read(self, table: str, columns: dict[str, str]) -> DataFrame:
         return self.folder.spark.read.schema(ddl(columns)).parquet((self.folder / table).create().path).select(*columns)
@@ -155,8 +218,6 @@ def _typed(column: str) -> Column:
     return F.when(text.rlike(_FORMATS[data_type]), plain.try_cast(data_type))
 
 
-def _from_new_files(rows: DataFrame, table: DataFrame) -> DataFrame:
-    if not table.inputFiles():
-        return rows
-    # The list of names is stored first, so that Spark knows its size and need not shuffle the rows to join it.
-    return rows.join(materialize(table.select("file_name").distinct()), "file_name", "left_anti")
+def _per_file(lines: DataFrame) -> DataFrame:
+    checksum = F.sum(F.hash("line_text").cast("long")).alias("checksum")
+    return lines.groupBy("file_name").agg(F.count("*").alias("lines"), checksum, F.max("line_id").alias("last_line_id"))

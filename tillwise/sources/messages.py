@@ -1,5 +1,6 @@
 """The JSON formats of change messages and of recommendation messages."""
 
+import secrets
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -32,13 +33,15 @@ def decode_changes(messages: DataFrame, fields: Sequence[str] = tuple(PAYLOAD))
     ``payload`` is null unless the body is valid JSON with an object under that name. A field that is absent
     or of the wrong JSON type is null and leaves the others alone.
     """
-    # Spark ignores what follows the first JSON value. Only a body that is whole and alone leads to this marker.
-    framed = F.concat(F.lit("["), "body", F.lit(',{"end":true}]'))
-    layout = f"array<struct<payload: struct<{ddl({name: PAYLOAD[name] for name in fields})}>, end: boolean>>"
+    # Spark ignores what follows the first JSON value. Only a body that is whole and alone leads to this marker,
+    # which is drawn afresh so that no body can bring its own.
+    marker = secrets.token_hex(16)
+    framed = F.concat(F.lit("["), "body", F.lit(f',{{"end":"{marker}"}}]'))
+    layout = f"array<struct<payload: struct<{ddl({name: PAYLOAD[name] for name in fields})}>, end: string>>"
     parsed = computed_once(messages, "_parts", F.from_json(framed, layout, _STRICT_JSON))
 
     raw = F.get("_parts", 0)["payload"]
-    readable = (F.array_size("_parts") == 2) & F.get("_parts", 1)["end"] & raw.isNotNull()
+    readable = (F.array_size("_parts") == 2) & (F.get("_parts", 1)["end"] == marker) & raw.isNotNull()
     payload = F.when(readable, F.struct(*[_checked(name, raw[name]).alias(name) for name in fields]))
     return parsed.withColumn("payload", payload).drop("_parts")
 

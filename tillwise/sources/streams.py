@@ -2,15 +2,17 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import product
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import draw
 from tillwise.functions.times import from_epoch_micros
 from tillwise.sources.folders import Folder
 from tillwise.sources.schemas import TABLES, ddl
-from tillwise.sources.tables import table_path
+from tillwise.sources.tables import small_table, table_path
 
 # The most input that one batch takes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 32 * 2**20
@@ -40,28 +42,56 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Replay:
-    """Plays stored rows back as a stream that arrives in several ``parts``, in no particular order."""
+    """Plays a Parquet table back as a stream that arrives in several ``parts``, to rehearse stops and model changes.
+
+    ``rows`` are columns of the table. Each run takes the files that no earlier run in the ``folder`` has taken. With an
+    ``order``, the parts follow each other in that numeric column; without one, rows are dealt at random.
+    """
 
     rows: DataFrame
     folder: Folder
     parts: int
+    order: str | None = None
 
     def stream(self) -> DataFrame:
         """The rows that have arrived so far, and those that will."""
         return folder_stream(self.folder.spark, (self.folder / "arrived").create().path, self.rows.schema.toDDL())
 
-    def arrivals(self) -> Iterator[int]:
-        """Let one part arrive per step. Parts that arrived in an earlier run are not played again."""
+    def arrivals(self) -> Iterator[None]:
+        """Let one part arrive per step: first those that a stopped run left waiting, then those of the new files."""
         waiting, arrived = self.folder / "waiting", (self.folder / "arrived").create()
-        dealt = self.rows.withColumn("part", draw(self.parts, 0, *self.rows.columns))
-        waiting.publish(lambda draft: dealt.write.partitionBy("part").parquet(draft.path))
-        for part in range(self.parts):
-            source, target = waiting / f"part={part}", arrived / f"part={part}"
-            if source.exists():
-                source.rename(target)
-            else:
-                target.publish(lambda draft: self.rows.limit(0).write.parquet(draft.path))
-            yield part
+        self._take_new_files(waiting)
+        for load, part in product(waiting.numbers("load"), range(self.parts)):
+            staged = waiting / f"load={load}" / "rows"
+            # The last step also takes the further parts of a run that had more.
+            due = [number for number in staged.numbers("part") if number == part or part == self.parts - 1]
+            for number in due:
+                (staged / f"part={number}").rename(arrived / f"load-{load}-part-{number}")
+            if (arrived / f"load-{load}-part-{part}").publish(self._write_empty_part) or due:
+                yield
+
+    def _write_empty_part(self, draft: Folder) -> None:
+        self.rows.limit(0).write.parquet(draft.path)
+
+    def _take_new_files(self, waiting: Folder) -> None:
+        spark, lists = self.folder.spark, [f"{waiting.path}/load={load}/files" for load in waiting.numbers("load")]
+        taken = {row["file"] for row in spark.read.schema("file string").parquet(*lists).collect()}
+        files = sorted(set(self.rows.inputFiles()) - taken)
+        if lists and not files:
+            return
+        new = spark.read.schema(self.rows.schema).parquet(*map(unquote, files))
+
+        def stage(draft: Folder) -> None:
+            new.withColumn("part", self._part(new)).write.partitionBy("part").parquet((draft / "rows").path)
+            small_table(spark, [(file,) for file in files], {"file": "string"}).write.parquet((draft / "files").path)
+
+        waiting.next("load").publish(stage)
+
+    def _part(self, rows: DataFrame) -> Column:
+        if self.order is None:
+            return draw(self.parts, 0, *rows.columns)
+        cuts = rows.approxQuantile(self.order, [part / self.parts for part in range(self.parts)], 0.001)[1:]
+        return sum(((F.col(self.order) > cut).cast("int") for cut in cuts), F.lit(0))
 
 
 @dataclass(frozen=True)

@@ -1,22 +1,34 @@
-"""The warehouse, kept either as Parquet folders or in a SQL database."""
+"""The warehouse, kept as Parquet folders, as the output of the star schema stream, or in a SQL database."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any, NamedTuple, Protocol
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.times import days_between, instant
+from tillwise.operators.ranking import first_per_group
 from tillwise.sources.folders import Folder, materialize
 from tillwise.sources.schemas import CAMPAIGN_RENAMES, TABLES
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import SchemaMismatch, read_table
 
 SEGMENTATION_TABLE = "segmentation"
+WAREHOUSE_SPELLINGS = {ours: theirs for theirs, ours in CAMPAIGN_RENAMES.items()}
+
+# The folders in which the stream keeps the warehouse's tables.
+_STREAMED = {
+    "transaction_fact": "transaction",
+    "campaign_fact": "campaign",
+    "customer_dimension": "customer",
+    "time_dimension": "time",
+}
 
 
 class Warehouse(Protocol):
@@ -25,6 +37,9 @@ class Warehouse(Protocol):
     def read(self, table: str, condition: Column | str = "true") -> DataFrame:
         """The rows of one of the star schema's tables that meet the condition, with the declared columns."""
 
+    def segmentation_columns(self) -> list[str]:
+        """The columns of the segmentation table; none if there is no such table yet."""
+
     def append_segmentation(self, rows: DataFrame, study_date: date) -> bool:
         """Add all rows or none. If the study date is already there, add nothing and return False."""
 
@@ -56,7 +71,25 @@ def open_warehouse(
     """The warehouse behind a folder or a ``jdbc:`` URL. The other arguments are those of ``SqlWarehouse``."""
     if str(location).startswith("jdbc:"):
         return SqlWarehouse(spark, location, dict(properties or {}), table_names or {})
-    return FolderWarehouse(Folder(spark, str(location)))
+    folder = Folder(spark, str(location))
+    return StreamedWarehouse(folder) if (folder / _STREAMED["transaction_fact"]).exists() else FolderWarehouse(folder)
+
+
+def spellings(columns: Sequence[str], existing: Sequence[str], preferred: Mapping[str, str]) -> dict[str, str]:
+    """The name under which each of ``columns`` goes into a table that has the ``existing`` columns, or none yet.
+
+    That is its ``preferred`` name, or else its own or the warehouse's spelling of it, whatever the table's use of
+    case and underscores. Raises ``SchemaMismatch`` if the table has no place for a column.
+    """
+    if not existing:
+        return {column: preferred.get(column, column) for column in columns}
+    known, found = {_plain(name): name for name in existing}, {}
+    for column in columns:
+        options = map(_plain, filter(None, [preferred.get(column), column, WAREHOUSE_SPELLINGS.get(column)]))
+        found[column] = next((known[option] for option in options if option in known), None)
+    if missing := [column for column, name in found.items() if name is None]:
+        raise SchemaMismatch(f"the target has no column for {', '.join(missing)}; name it in column_names")
+    return found
 
 
 @dataclass(frozen=True)
@@ -69,6 +102,16 @@ class FolderWarehouse:
         """Read the table with its declared schema."""
         return read_table(self.folder.spark, self.folder.path, table).where(condition)
 
+    def segmentation_columns(self) -> list[str]:
+        """The columns of its files. Rows can be added all at once only as a partition, so it must have those."""
+        table = self.folder / SEGMENTATION_TABLE
+        if not table.exists() or not self.folder.spark.read.schema("any int").parquet(table.path).inputFiles():
+            return []
+        stored = self.folder.spark.read.parquet(table.path)
+        if not all("/study_date=" in file for file in stored.inputFiles()):
+            raise SchemaMismatch(f"{table.path} must be partitioned by study_date")
+        return stored.columns
+
     def append_segmentation(self, rows: DataFrame, study_date: date) -> bool:
         """Publish the rows as the partition of their study date."""
         return self._partition(study_date).publish(lambda draft: rows.write.parquet(draft.path))
@@ -81,6 +124,19 @@ class FolderWarehouse:
         return self.folder / SEGMENTATION_TABLE / f"study_date={study_date}"
 
 
+class StreamedWarehouse(FolderWarehouse):
+    """The ``Warehouse`` in the output folder of the star schema stream, whose tables have a row per message."""
+
+    def read(self, table: str, condition: Column | str = "true") -> DataFrame:
+        """A customer's rows count as loaded in the order of their events, and of an hour's rows the first stands."""
+        rows = self.folder.spark.read.parquet((self.folder / _STREAMED[table]).path)
+        if table == "customer_dimension":
+            rows = rows.withColumn("load_id", F.struct("event_time", "msg_offset"))
+        if table == "time_dimension":
+            rows = materialize(first_per_group(rows, ["time_id"], ["msg_offset"]))
+        return rows.select(*[CAMPAIGN_RENAMES.get(column, column) for column in TABLES[table]]).where(condition)
+
+
 @dataclass(frozen=True)
 class SqlWarehouse:
     """A ``Warehouse`` behind JDBC, read and written over up to ``connections`` connections at a time.
@@ -99,13 +155,20 @@ class SqlWarehouse:
         name, columns = self._name(table), TABLES[table]
         key = next(iter(columns))
         edges = self._hex_edges() if columns[key] == "string" else self._numeric_edges(name, key)
-        lower, upper = ["1 = 1", *[f"{key} >= {edge}" for edge in edges]], [f"{key} < {edge}" for edge in edges]
-        ranges = [f"{start} AND {end}" for start, end in zip(lower, [*upper, "1 = 1"], strict=True)]
-        properties = {"fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=properties)
+        rows = self._read_ranges(name, key, edges)
         typed = rows.select(*[F.col(column).cast(data_type).alias(column) for column, data_type in columns.items()])
         return materialize(typed.withColumnsRenamed(CAMPAIGN_RENAMES).where(condition))
 
+    def segmentation_columns(self) -> list[str]:
+        """Ask the database. Like Spark itself, take a table that cannot be queried to be missing."""
+        with self._connection() as connection:
+            statement = f"SELECT * FROM {self._name(SEGMENTATION_TABLE)} WHERE 1 = 0"
+            try:
+                layout = connection.createStatement().executeQuery(statement).getMetaData()
+            except Py4JJavaError:
+                return []
+            return [layout.getColumnLabel(number + 1) for number in range(layout.getColumnCount())]
+
     def append_segmentation(self, rows: DataFrame, study_date: date) -> bool:
         """Fill a staging table from all tasks, then copy it over in a single statement.
 
@@ -114,8 +177,10 @@ class SqlWarehouse:
         """
         target = self._name(SEGMENTATION_TABLE)
         staging = f"{target}_{uuid4().hex[:12]}"
-        dated = rows.withColumn("study_date", F.lit(study_date))
-        dated.limit(0).write.jdbc(self.url, target, "append", self.properties)
+        if not self.segmentation_columns():
+            layout = rows.withColumn("study_date", F.lit(study_date)).limit(0)
+            layout.write.jdbc(self.url, target, "error", self.properties)
+        dated = rows.withColumns(dict.fromkeys(_named(self.segmentation_columns(), "study_date"), F.lit(study_date)))
         if not self.segmentation(study_date).isEmpty():
             return False
 
@@ -124,9 +189,8 @@ class SqlWarehouse:
             dated.write.option("numPartitions", self.connections).jdbc(self.url, staging, "append", self.properties)
             staged = self._query(f"SELECT COUNT(*) AS staged FROM {staging}")[0]
             select = "SELECT DISTINCT" if staged > rows.count() else "SELECT"
+            columns = self._quoted(*dated.columns)
             with self._connection() as connection:
-                quote = connection.getMetaData().getIdentifierQuoteString()
-                columns = ", ".join(f"{quote}{column}{quote}" for column in dated.columns)
                 copy = f"INSERT INTO {target} ({columns}) {select} {columns} FROM {staging}"
                 connection.createStatement().executeUpdate(copy)
         finally:
@@ -135,10 +199,32 @@ class SqlWarehouse:
         return True
 
     def segmentation(self, study_date: date) -> DataFrame:
-        """Read the rows of a study date; the database applies the filter."""
+        """Read the rows of a study date in parallel ranges of the customer id, or else of the first whole number.
+
+        The database applies the filter. In a table without a study date, an order's time and age tell it.
+        """
+        name = self._name(SEGMENTATION_TABLE)
+        whole = [column for column, kind in self._read_ranges(name, "", []).dtypes if kind in ("int", "bigint")]
+        key = self._quoted((_named(whole, "customer_id") or whole)[0])
+        rows = self._read_ranges(name, key, self._numeric_edges(name, key))
+        if dates := _named(rows.columns, "study_date"):
+            return rows.where(F.col(dates[0]) == study_date).drop(*dates)
+        placed, age = spellings(["date_order", "last_purchase"], rows.columns, {}).values()
+        miss = days_between(F.col(placed).cast("timestamp_ntz"), instant(study_date)) - F.col(age)
+        return rows.where(F.abs(miss) < 0.5)
+
+    def _read_ranges(self, table: str, key: str, edges: Sequence[int | str]) -> DataFrame:
+        lower, upper = ["1 = 1", *[f"{key} >= {edge}" for edge in edges]], [f"{key} < {edge}" for edge in edges]
+        ranges = [f"{start} AND {end}" for start, end in zip(lower, [*upper, "1 = 1"], strict=True)]
+        if edges:
+            ranges[0] += f" OR {key} IS NULL"
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, self._name(SEGMENTATION_TABLE), properties=properties)
-        return rows.where(F.col("study_date") == study_date).drop("study_date")
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+
+    def _quoted(self, *columns: str) -> str:
+        with self._connection() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        return ", ".join(f"{quote}{column}{quote}" for column in columns)
 
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
@@ -166,3 +252,11 @@ class SqlWarehouse:
             yield connection
         finally:
             connection.close()
+
+
+def _plain(name: str) -> str:
+    return name.lower().replace("_", "")
+
+
+def _named(columns: Sequence[str], name: str) -> list[str]:
+    return [column for column in columns if _plain(column) == _plain(name)]

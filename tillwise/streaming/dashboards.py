@@ -4,10 +4,11 @@ import time
 from abc import abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 from typing import ClassVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +59,7 @@ class DashboardFeed(MessageService):
         self._receiver = receiver or FolderReceiver(self.inbox.uri)
         self._policy = policy
         self._retries = folder / "retries"
+        self._attempts = max(self._retries.numbers("attempt"), default=0)
 
     @abstractmethod
     def rows(self, decoded: DataFrame) -> DataFrame:
@@ -83,17 +85,15 @@ class DashboardFeed(MessageService):
 
     def outstanding(self) -> DataFrame:
         """The failed deliveries that no retry has got through yet."""
-        covered, folders = -1, []
-        if self._retries.numbers("attempt"):
-            last_retry = self._retries.latest("attempt")
-            covered, folders = last_retry.numbers("through")[0], [last_retry.latest("through")]
-        folders += [self.failures.folder / f"batch={n}" for n in self.failures.folder.numbers("batch") if n > covered]
+        folders = [self.failures.folder / f"batch={number}" for number in self._batches_since_retry()]
+        if self._attempts:
+            folders.append(self._last_retry.latest("through"))
         return self.folder.spark.read.schema(from_arrow_schema(_FAILURE)).parquet(*[each.path for each in folders])
 
     def retry_failed(self) -> None:
         """Send the ``outstanding`` deliveries again and keep those that still fail, up to the latest batch."""
-        batches = self.failures.folder.numbers("batch")
-        if not batches:
+        latest = self._batches_since_retry().stop - 1
+        if latest < 0:
             return
         receiver, policy = self._receiver, self._policy
 
@@ -102,8 +102,9 @@ class DashboardFeed(MessageService):
             return _failures(deliveries, receiver, policy)
 
         remaining = self.outstanding().mapInArrow(resend, from_arrow_schema(_FAILURE))
-        covered = f"through={batches[-1]}"
-        self._retries.next("attempt").publish(lambda draft: remaining.write.parquet((draft / covered).path))
+        attempt = self._retries / f"attempt={self._attempts + 1}"
+        attempt.publish(lambda draft: remaining.write.parquet((draft / f"through={latest}").path))
+        self._attempts += 1
 
     def delivered(self) -> DataFrame:
         """The rows that have reached the ``inbox``, each once."""
@@ -112,6 +113,15 @@ class DashboardFeed(MessageService):
         pairs = self.folder.spark.read.json(self.inbox.path, schema).select(F.inline(F.arrays_zip("offsets", "rows")))
         return pairs.select("offsets", "rows.*").toDF("msg_offset", *self.columns).distinct()
 
+    @property
+    def _last_retry(self) -> Folder:
+        return self._retries / f"attempt={self._attempts}"
+
+    def _batches_since_retry(self) -> range:
+        """Batches have no gaps, so the newest are found without listing all that there have ever been."""
+        first = self._last_retry.numbers("through")[0] + 1 if self._attempts else 0
+        return range(first, next(n for n in count(first) if not (self.failures.folder / f"batch={n}").exists()))
+
 
 class TransactionFeed(DashboardFeed):
     """Every change message as a row of all its fields. Those without readable times are set aside."""
@@ -133,6 +143,10 @@ class TransactionFeed(DashboardFeed):
         """The messages that were set aside."""
         return AppendTable(self.folder / "unreadable")
 
+    def needs_body(self) -> Column:
+        """The messages without readable times."""
+        return star.is_undated()
+
     def rows(self, decoded: DataFrame) -> DataFrame:
         """The payloads, with times as text."""
         return star.transaction_feed_rows(decoded)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.functions.events import PRICE_BANDS
 from tillwise.operators.recommend.serving import ServingTable
 from tillwise.sources.folders import Folder
 from tillwise.sources.streams import KafkaTopic
 from tillwise.sources.tables import union_all
-from tillwise.streaming.dashboards import RecommendationFeed, TransactionFeed
+from tillwise.streaming.dashboards import ProductUserFeed, RecommendationFeed, TransactionFeed
 from tillwise.streaming.receivers import Receiver
 from tillwise.streaming.recommendations import LiveRecommendations, Retraining
 from tillwise.streaming.service import Service
@@ -28,6 +29,7 @@ WATCH_SECONDS = 0.2
 class LiveServices:
     """The star schema loader, live recommendations, two dashboard feeds and, if given, the ``retraining``.
 
+    With a ``product_user_receiver``, the feed of products and users runs too.
     Each is a streaming query with its own position, so one that fails or lags does not hold up the others.
     ``failures`` holds the error of each service that has failed.
     """
@@ -40,10 +42,12 @@ class LiveServices:
         transaction_receiver: Receiver | None = None,
         recommendation_receiver: Receiver | None = None,
         recommendation_topic: KafkaTopic | None = None,
+        product_user_receiver: Receiver | None = None,
         retraining: Retraining | None = None,
+        price_bands: tuple[float, float, float] = PRICE_BANDS,
     ) -> None:
         self.folder = folder
-        self.star = StarLoader(folder / "star")
+        self.star = StarLoader(folder / "star", price_bands=price_bands)
         self.recommendations = LiveRecommendations(folder / "recommendations", serving, recommendation_topic)
         self.transaction_feed = TransactionFeed(folder / "transaction_feed", transaction_receiver)
         self.recommendation_feed = RecommendationFeed(folder / "recommendation_feed", recommendation_receiver)
@@ -54,6 +58,8 @@ class LiveServices:
             "transaction_feed": self.transaction_feed,
             **({"retraining": retraining} if retraining else {}),
         }
+        if product_user_receiver:
+            self._on_changes["product_user_feed"] = ProductUserFeed(folder / "product_user_feed", product_user_receiver)
         self._running: dict[str, StreamingQuery] = {}
 
     def start(self, changes: DataFrame, interval: str) -> None:

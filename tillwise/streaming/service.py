@@ -2,8 +2,10 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +13,7 @@ from tillwise.session import cached, concurrently
 from tillwise.sources.folders import Folder
 from tillwise.sources.messages import decode_changes
 from tillwise.sources.schemas import PAYLOAD
+from tillwise.sources.streams import OFFSET_BITS
 from tillwise.streaming.tables import MergedTable
 
 
@@ -44,9 +47,17 @@ class MessageService(Service):
 
     fields: Sequence[str] = tuple(PAYLOAD)
 
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        self._ledger = MergedTable(folder / "offsets", _merge_bitmaps)
+
     def decode(self, messages: DataFrame) -> DataFrame:
         """Parse the bodies. By default they are change messages, of which ``fields`` are read."""
-        return decode_changes(messages, self.fields)
+        return decode_changes(messages, self.fields).withColumn("body", F.when(self.needs_body(), F.col("body")))
+
+    def needs_body(self) -> Column:
+        """Which decoded messages keep their ``body``, to be set aside with it. The others travel without."""
+        return F.lit(False)
 
     @abstractmethod
     def handle(self, decoded: DataFrame, batch_id: int) -> None:
@@ -57,18 +68,30 @@ class MessageService(Service):
         spark = batch.sparkSession
         # The session is this stream's own. Without this, a small cached batch would keep every shuffle partition.
         spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-        ledger = MergedTable(self.folder / "offsets", _merge_bitmaps)
         word, bit = F.shiftright("msg_offset", 6), F.expr("shiftleft(1L, int(msg_offset & 63))")
 
-        fresh, seen = batch.distinct(), ledger.before(batch_id)
+        fresh, seen = self.decode(batch).dropDuplicates(["msg_offset"]), self._ledger.before(batch_id)
         if seen is not None:
-            in_reach = F.col("word").between(*batch.agg(F.min(word), F.max(word)).first())
             known = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-            fresh = fresh.join(seen.where(in_reach), known, "left_anti")
-        with cached(self.decode(fresh)) as decoded:
+            fresh = fresh.join(seen.where(words_in_reach(batch)), known, "left_anti")
+        with cached(fresh) as decoded:
             marks = decoded.select(word.alias("word"), bit.alias("bits"))
-            concurrently(spark, [lambda: self.handle(decoded, batch_id), lambda: ledger.merge(marks, batch_id)])
+            concurrently(spark, [lambda: self.handle(decoded, batch_id), lambda: self._ledger.merge(marks, batch_id)])
+
+
+def words_in_reach(batch: DataFrame) -> Column:
+    """Whether a ``word`` of the ledger lies in the span that the batch covers in any partition of its topic.
+
+    The ledger's files are sorted, so this condition skips all their other pages.
+    """
+    word, partition = (F.shiftright("msg_offset", bits) for bits in (6, OFFSET_BITS))
+    extents = batch.groupBy(partition).agg(F.min(word), F.max(word)).collect()
+    spans = [F.col("word").between(first, last) for _, first, last in extents] or [F.lit(False)]
+    # Joining them in pairs keeps the expression shallow for a topic with thousands of partitions.
+    while len(spans) > 1:
+        spans = [reduce(or_, spans[start : start + 2]) for start in range(0, len(spans), 2)]
+    return spans[0]
 
 
 def _merge_bitmaps(words: DataFrame) -> DataFrame:
-    return words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return words.groupBy("word").agg(F.bit_or("bits").alias("bits")).sortWithinPartitions("word")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.events import PRICE_BANDS
@@ -11,9 +11,8 @@ from tillwise.operators import star
 from tillwise.operators.ranking import first_per_group
 from tillwise.operators.warehouse import current_customers, once_per_transaction
 from tillwise.session import concurrently
-from tillwise.sources.folders import Folder, materialize
+from tillwise.sources.folders import Folder
 from tillwise.sources.messages import decode_changes
-from tillwise.sources.warehouse import StarTables
 from tillwise.streaming.service import MessageService, Service
 from tillwise.streaming.tables import AppendTable, MergedTable
 
@@ -23,7 +22,10 @@ REJECTS = "rejects"
 
 
 class StarLoader(MessageService):
-    """Appends one row per accepted message to each of its ``outputs`` and quarantines all other messages."""
+    """Appends one row per accepted message to each of its ``outputs`` and quarantines all other messages.
+
+    The warehouse jobs take its folder as their source (see ``sources.warehouse.StreamedWarehouse``).
+    """
 
     def __init__(
         self,
@@ -51,6 +53,17 @@ class StarLoader(MessageService):
         ]
         concurrently(self.folder.spark, seeds)
 
+    def seed_dimensions(self, customers: DataFrame, hours: DataFrame) -> None:
+        """Start from the warehouse's current customers, which any message outdates, and its hours, which stand."""
+        no_offset, no_time = F.lit(None).cast("long"), F.lit(None).cast("timestamp_ntz")
+        undated = current_customers(customers).select(no_offset.alias("msg_offset"), no_time.alias("event_time"), "*")
+        self.tables["customer"].seed(undated)
+        self.tables["time"].seed(hours.select(no_offset.alias("msg_offset"), "*"))
+
+    def needs_body(self) -> Column:
+        """The messages that go into quarantine."""
+        return star.is_rejected()
+
     def handle(self, decoded: DataFrame, batch_id: int) -> None:
         """Write all tables side by side. After a stop between them, only the missing ones are written."""
         events = star.accepted_events(decoded)
@@ -61,16 +74,6 @@ class StarLoader(MessageService):
 
         concurrently(decoded.sparkSession, [partial(append, name) for name in self.tables])
 
-    def star_tables(self) -> StarTables:
-        """What has been written so far, as the warehouse jobs read it. The latest event's customer row is current."""
-        transactions, campaigns, customers, hours = (self.tables[name].read() for name in (*FACTS, "customer", "time"))
-        return StarTables(
-            transactions.drop("msg_offset"),
-            campaigns.drop("msg_offset"),
-            customers.withColumn("load_id", F.struct("event_time", "msg_offset")).drop("event_time", "msg_offset"),
-            materialize(hours.drop("msg_offset").distinct()),
-        )
-
 
 class DimensionUpsert(Service):
     """Keeps one row per ``key``: that of the latest event, ties by the higher offset.
