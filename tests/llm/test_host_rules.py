@@ -42,7 +42,8 @@ def test_base_rules_at_their_limits_and_on_a_very_long_text(spark):
         return f"{prose(1, words)} {prose(2, 100 - 2 * words)} {prose(1, words)}"
 
     long = " ".join(map(str, range(400_000)))
-    checked = check_documents(documents(spark, [prose(0, 49), prose(0, 50), repeating(25), repeating(26), f"{long} 0 1 2"]))
+    texts = [prose(0, 49), prose(0, 50), repeating(25), repeating(26), f"{long} 0 1 2"]
+    checked = check_documents(documents(spark, texts))
     assert tuples(checked, "doc_id", "n_words", "n_repeat_words", "base_failed") == [
         (0, 49, 0, True),
         (1, 50, 0, False),
@@ -70,7 +71,8 @@ def test_small_hosts_are_shrunk_more_than_large_ones(spark):
 @pytest.mark.parametrize("plan", ["spark", "nothing_broadcast"])
 def test_a_bad_host_goes_whole_and_other_columns_stay(spark, request, plan):
     request.getfixturevalue(plan)
-    rows = hosted(spark).where("source IS NULL OR source != 'unlucky'").withColumns({"kept": F.lit("mine"), "a.b": F.lit(1)})
+    rows = hosted(spark).where("source IS NULL OR source != 'unlucky'")
+    rows = rows.withColumns({"kept": F.lit("mine"), "a.b": F.lit(1)})
     kept = drop_rejected(rows)
     assert kept.columns == rows.columns
     assert tuples(kept.select("kept").distinct()) == [("mine",)]

@@ -20,15 +20,22 @@ LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose("menu", 5)
 ALONE = {
     None: "",
     "": "",
+    '<p>a <a class="sponsored" href=x>buy<a href=y>b</a> c': "a b c",
     "just  text\n": "just text",
     "<p>a<b>b</b> c<br>d<p>e &amp;&nbsp;&#x1F600; &lt;p&gt; 1 < 2": "ab c d e & 😀 <p> 1 < 2",
-    '<title>t</title><SCRIPT>x = "</p>"</SCRIPT ><style>p{}</style><!-- <p>c --><p title="a>b">kept<script>cut off': "kept",
+    '<title>t</title><SCRIPT>x = "</p>"</SCRIPT ><style>p{}</style>'
+    '<!-- <p>c --><p title="a>b">kept<script>cut off': "kept",
     "<nav>n</nav><header><h1>site</h1></header><aside>a</aside><form>f</form><footer>f</footer>": "",
-    "<div>noise</div><article><header><h1>T</h1></header><ul><li>a<li>b</ul><table><tr><td>1<td>2</table></article>": "T a b 1 2",
-    '<main><p>a <span class="ad">x<span>y</span>z</span>b<button>go</button><div class="userComments"><p>no</div><p>c': "a b c",
-    '<div class="has-sidebar"><p>a</p><p hidden>h</p><p style="display: none">h</p><div role="dialog">d</div></div>': "a",
-    '<form><div class="content-sidebar"><h1>Title</h1><p>body text</p><div id="sidebar">s</div></div></form>': "Title body text",
-    f"<div><ul>{LINKS}</ul></div><div><h1>T</h1></div><div><p>first <a href=x>link</a><p>second</div>": "T first link second",
+    "<div>noise</div><article><header><h1>T</h1></header>"
+    "<ul><li>a<li>b</ul><table><tr><td>1<td>2</table></article>": "T a b 1 2",
+    '<main><p>a <span class="ad">x<span>y</span>z</span>b<button>go</button>'
+    '<div class="userComments"><p>no</div><p>c': "a b c",
+    '<div class="has-sidebar"><p>a</p><p hidden>h</p>'
+    '<p style="display: none">h</p><div role="dialog">d</div></div>': "a",
+    '<form><div class="content-sidebar"><h1>Title</h1><p>body text</p>'
+    '<div id="sidebar">s</div></div></form>': "Title body text",
+    f"<div><ul>{LINKS}</ul></div><div><h1>T</h1></div>"
+    "<div><p>first <a href=x>link</a><p>second</div>": "T first link second",
     f"<div><section><h2>a</h2><p>{prose(1)}</section><section><p>b</section></div>": f"a {prose(1)} b",
     f"<div><p>intro</p><div class=quote><p>{prose(1)}</p></div></div>": f"intro {prose(1)}",
 }
@@ -62,7 +69,7 @@ def test_pages_without_a_template():
     assert {html: alone(html) for html in ALONE} == ALONE
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<p><b>", "</div>x", "<", "<!--", '<a href="', "<script ", "<svg><p>", "&#", "9"])
+@pytest.mark.parametrize("piece", '<div> <p><b> </div>x < <!-- <a/href=" <script/ <svg><p> &# 9'.split())
 def test_hostile_markup_takes_linear_time(piece):
     began = time.process_time()
     alone("&#" + piece * 50_000 + "end")
@@ -95,10 +102,11 @@ def test_templates_find_articles_that_no_page_gives_away_alone(spark, request, p
 
     story, long = prose("story"), prose("long", 300_000)
     rows += [rows[1]] * 40
-    rows += [("http://copies.example/", f"<div>{number}</div><article><p>{story}</article>", story) for number in range(5)]
-    rows += [("http://big.example/odd", "<p>not found", "not found"), ("http://big.example/", None, ""), (None, "<p>a", "a")]
-    rows += [("http://single.example/", f"<nav>n</nav><p>{long}", long)]
-    pages = table(spark, rows, url="string", html="string", template="string").withColumn("text", F.lit(0)).repartition(4)
+    rows += [("http://copies.example/", f"<div>{n}</div><article><p>{story}</article>", story) for n in range(5)]
+    rows += [("http://big.example/odd", "<p>not found", "not found"), ("http://big.example/", None, "")]
+    rows += [(None, "<p>a", "a"), ("http://single.example/", f"<nav>n</nav><p>{long}", long)]
+    pages = table(spark, rows, url="string", html="string", template="string")
+    pages = pages.withColumn("text", F.lit(0)).repartition(4)
 
     templates = deduce_templates(pages)
     classes = {host: json.loads(template) for host, template in templates.collect()}

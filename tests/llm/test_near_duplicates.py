@@ -78,7 +78,8 @@ def test_no_link_is_lost_when_crowded_pivots_are_cut_into_blocks(spark, nothing_
         distant = edited(base, *chance.sample(range(5, 150, 5), chance.randint(1, 6)), mark=number)
         texts += [distant, edited(distant, *chance.sample(range(2, 150, 5), 3), mark=number)]
     chance.shuffle(texts)
-    found = duplicate_classes(documents(spark, texts).repartition(4), Similarity(bands=20, band_rows=1, block_weight=1500))
+    crowding = Similarity(bands=20, band_rows=1, block_weight=1500)
+    found = duplicate_classes(documents(spark, texts).repartition(4), crowding)
     assert by_key(found, "doc_id", "class_id") == plain_classes(dict(enumerate(texts)))
 
 

@@ -4,7 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import chain, combinations, permutations
+from itertools import chain, combinations, permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,8 @@ def test_search_keeps_all_items_and_ends_where_no_exchange_helps(sizes):
     if len(bins) > math.ceil(sum(sizes) / 60):
         for one, other in permutations(bins, 2):
             for gives, takes in ((0, 1), (1, 1), (1, 2), (2, 1)):
-                growths = {sum(taken) - sum(out) for out in combinations(one, gives) for taken in combinations(other, takes)}
+                swaps = product(combinations(one, gives), combinations(other, takes))
+                growths = {sum(taken) - sum(out) for out, taken in swaps}
                 assert not any(growth > 0 and sum(other) < sum(one) + growth <= 60 for growth in growths)
 
 
@@ -79,7 +80,8 @@ def test_memo_computes_a_word_once_and_stays_within_its_bytes():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_of_odd_texts_have_the_tokenizers_ids(spark, tokenizer_dir, name):
-    chance, letters = random.Random(1), [*"aAJİΣsn't.,!9 \n\t\x0b\x1c\x85\u00a0\u0301\u030c\u3000東😀\0", "<|endoftext|>"]
+    chance = random.Random(1)
+    letters = [*"aAJİΣsn't.,!9 \n\t\x0b\x1c\x85\u00a0\u0301\u030c\u3000東😀\0", "<|endoftext|>"]
     texts = [None, "", " ", "a " * 15, "a " * 16, prose(1, 20_000), "x" * 5000]
     texts += ["".join(chance.choices(letters, k=chance.randint(1, 25))) for _ in range(3000)]
     pieces = cut_pieces(documents(spark, texts).withColumn("pieces", F.lit(1)), tokenizer_dir / name, capacity=16)
@@ -115,7 +117,8 @@ def test_a_piece_that_cannot_fit_fails_the_job(spark):
 
 def test_job_has_every_piece_and_wastes_at_most_one_sequence(spark, medium_data, tokenizer_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(medium_data, "documents")}
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in plain_pieces(tokenizer_dir / queries.WORD_TOKENIZER, texts, 2048)]
+    pieces = plain_pieces(tokenizer_dir / queries.WORD_TOKENIZER, texts, 2048)
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     packed = queries.packed_pieces(spark, medium_data)
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert tuples(packed.drop("sequence_id", "offset")) == expected

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import edited, prose, write_corpus
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 from tillwise.llm import queries
 from tillwise.sources.folders import materialize
 
@@ -28,10 +28,20 @@ def test_empty_tables_give_no_rows(spark, no_corpus, job):
     assert job(spark, no_corpus).collect() == []
 
 
+@pytest.mark.parametrize("job", [queries.embedding_neighbours, queries.archived_pages, corpus_pipeline.run])
+def test_results_survive_lost_shuffles_and_the_plans_for_large_data(spark, small_data, request, job):
+    expected = job(spark, small_data).toArrow()
+    request.getfixturevalue("nothing_broadcast")
+    losses = request.getfixturevalue("losses")
+    assert_same_rows(job(spark, small_data), expected)
+    assert losses
+
+
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
     clean = {number: prose(number) for number in range(90)} | {90: prose("long", 3000)}
     by_rules = {100: None, 101: "", 102: prose(1, 20), 103: " ".join([prose(2, 10)] * 9)}
-    farm = {200: prose("clean but on the farm")} | {number: prose(number).replace(" ", " $ ") for number in range(201, 240)}
+    farm = {200: prose("clean but on the farm")}
+    farm |= {number: prose(number).replace(" ", " $ ") for number in range(201, 240)}
     shouted = {number: prose(number).upper().replace(" ", "!! ") for number in range(300, 324)}
     copies = {400: clean[5], 401: edited(clean[6], 60), 402: edited(clean[90], 1, 2000)}
     rows = [

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import stored, table
@@ -57,8 +56,8 @@ def test_an_easy_query_scores_a_small_part_of_the_shard():
 
 def test_odd_vectors_ties_and_repeated_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
-    usable = [(0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, -1]), (2, [9, 9]), (1, [-1, 0]), (4, [1, 1, 1]), (None, [5, 5])]
-    rows = embeddings(spark, [*enumerate(unusable, 10), *usable])
+    usable = [(0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, -1]), (2, [9, 9]), (1, [-1, 0]), (4, [1, 1, 1])]
+    rows = embeddings(spark, [*enumerate(unusable, 10), (None, [5, 5]), *usable])
     found = nearest_neighbours(rows.where("vec_id NOT IN (1, 2, 3)"), rows)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert tuples(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]

@@ -65,15 +65,17 @@ def test_unseen_junk_goes_and_other_columns_stay(spark, model):
 
 def test_odd_texts_get_scores_and_long_ones_are_read_to_the_end(spark, model):
     long = " ".join([example(1)] * 5000)
-    scores = by_key(score_quality(documents(spark, [None, "", " \n", long, f"{long} {example(3)}"]), model), "doc_id", "score")
+    texts = documents(spark, [None, "", " \n", long, f"{long} {example(3)}"])
+    scores = by_key(score_quality(texts, model), "doc_id", "score")
     assert 0 < scores[0] == scores[1] == scores[2] < 1
     assert 0 < scores[4] < scores[3] < 1
 
 
 def test_model_ignores_layout_repeats_and_unusable_labels(spark, model):
     texts = documents(spark, map(example, range(94)))
-    unusable = table(spark, [(90, None), (91, 2), (92, 0), (92, 1), (None, 1), (999, 0)], doc_id="bigint", quality="int")
-    again = train_quality_model(texts.union(texts).repartition(5), labels(spark, 90).union(labels(spark, 9)).union(unusable))
+    unusable = table(spark, [(90, None), (91, 2), (92, 0), (92, 1), (None, 1), (999, 0)], key="bigint", label="int")
+    marks = labels(spark, 90).union(labels(spark, 9)).union(unusable)
+    again = train_quality_model(texts.union(texts).repartition(5), marks)
     assert again.bias == model.bias
     assert (again.weights == model.weights).all()
 
@@ -88,7 +90,8 @@ def test_a_sample_without_both_classes_scores_their_share(spark, bound, score):
 def test_job_is_accurate_on_labels_that_it_never_reads(spark, medium_data, tmp_path):
     scored = queries.quality_scores(spark, medium_data)
     held_out = {key for key, held in by_key(scored, "doc_id", "held_out").items() if held}
-    assert held_out == {row["doc_id"] for row in stored(medium_data, "documents") if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0}
+    keys = [row["doc_id"] for row in stored(medium_data, "documents")]
+    assert held_out == {key for key in keys if zlib.crc32(b"%d" % key) % 5 == 0}
 
     marks, predicted = stored(medium_data, "labels"), by_key(scored, "doc_id", "predicted")
     assert np.mean([predicted[row["doc_id"]] == row["quality"] for row in marks if row["doc_id"] in held_out]) > 0.97

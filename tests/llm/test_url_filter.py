@@ -31,7 +31,8 @@ def labelled_urls(numbers: range) -> list[tuple[str, str]]:
         "https://{}.example/history/casino-{}": "allow",
         "https://news.{}.example/story/{}": "allow",
     }
-    return [(layout.format(*prose(number, 2).split()), verdict) for number in numbers for layout, verdict in layouts.items()]
+    names = [prose(number, 2).split() for number in numbers]
+    return [(layout.format(*words), verdict) for words in names for layout, verdict in layouts.items()]
 
 
 def test_hosts_paths_and_rules_of_odd_urls(spark):
@@ -40,7 +41,8 @@ def test_hosts_paths_and_rules_of_odd_urls(spark):
 
 
 def test_equally_long_rules_go_by_host_and_then_block(spark):
-    rules = [UrlRule("block", "org", "/abc"), UrlRule("allow", "x.org", "/a"), UrlRule("allow", "net"), UrlRule("block", "net")]
+    rules = [UrlRule("block", "org", "/abc"), UrlRule("allow", "x.org", "/a")]
+    rules += [UrlRule("allow", "net"), UrlRule("block", "net")]
     urls = table(spark, [("http://x.org/abc",), ("http://x.net/",)], url="string")
     assert tuples(apply_rules(urls, rules), "rule", "verdict") == [("net/", "block"), ("x.org/a", "allow")]
 

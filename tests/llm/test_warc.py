@@ -23,9 +23,8 @@ def record(block: bytes, level: int = 6) -> bytes:
 
 
 def read_in_ranges(data: bytes, step: int) -> list[bytes | None]:
-    members = [
-        member for start in range(0, len(data), step) for member in Archive(pa.BufferReader(data)).members(start, start + step)
-    ]
+    starts = range(0, len(data), step)
+    members = [member for start in starts for member in Archive(pa.BufferReader(data)).members(start, start + step)]
     assert [member.offset for member in members] + [len(data)] == [0] + [member.end for member in members]
     return [member.block if member.headers else None for member in members]
 
@@ -50,16 +49,18 @@ def test_damage_is_reported_once_and_reading_goes_on(step):
     flipped = bytearray(record(b"b" * 50, level=0))
     flipped[-20] ^= 1
     wrong_length = gzip.compress(b"WARC/1.0\r\nContent-Length: 2\r\n\r\nabc\r\n\r\n")
-    data = b"junk" + record(b"a") + flipped + record(b"c") + record(b"d") + wrong_length + record(b"e") + record(b"f")[:-3]
+    data = b"junk" + record(b"a") + flipped + record(b"c") + record(b"d")
+    data += wrong_length + record(b"e") + record(b"f")[:-3]
     assert read_in_ranges(data, step) == [None, b"a", None, b"c", b"d", None, b"e", None]
 
 
 def test_round_trip_of_odd_pages_in_many_files_and_ranges(spark, tmp_path, nothing_broadcast):
     common, folder = prose("common"), tmp_path / "a 100% odd name"
     rows = [(number, f"http://a.example/{number}", common if number % 3 else prose(number)) for number in range(1, 60)]
-    rows += [(60, None, None), (61, "http://a.example/x y\r\nWARC-Type: z", ""), (None, "u:", common), (62, "u:", prose(0, 400_000))]
-    rows += [(63, "u:", "é" * 50), (63, "u:", "é" * 50), (64, "u:", "é" * 50), (65, "u:", "x" * 99), (66, "u:", "x" * 99)]
-    pages = table(spark, rows, page_id="bigint", url="string", html="string").withColumn("digest", F.lit(0)).repartition(3)
+    rows += [(60, None, None), (61, "u:x y\r\nWARC-Type: z", ""), (None, "u:", common), (62, "u:", prose(0, 400_000))]
+    rows += [(key, "u:", "é" * 50) for key in (63, 63, 64)] + [(key, "u:", "x" * 99) for key in (65, 66)]
+    pages = table(spark, rows, page_id="bigint", url="string", html="string")
+    pages = pages.withColumn("digest", F.lit(0)).repartition(3)
     write_warc(pages, str(folder), crawled_at=datetime(2020, 1, 2, tzinfo=UTC), file_bytes=5000)
     files = list(folder.glob("*.warc.gz"))
     assert len(files) > 3
@@ -67,10 +68,11 @@ def test_round_trip_of_odd_pages_in_many_files_and_ranges(spark, tmp_path, nothi
 
     shutil.copyfile(files[0], folder / "part-of-a-lost-attempt.warc.gz")
     records = resolve_revisits(read_warc(spark, str(folder), split_bytes=100_000)).collect()
-    assert Counter((row.page_id, row.payload.decode()) for row in records) == Counter((key, html or "") for key, _, html in rows)
+    written = Counter((key, html or "") for key, _, html in rows)
+    assert Counter((row.page_id, row.payload.decode()) for row in records) == written
     assert all(row.declared_digest == f"sha256:{hashlib.sha256(row.payload).hexdigest()}" for row in records)
     assert {(row.date, row.http_status) for row in records} == {("2020-01-02T00:00:00Z", 200)}
-    assert {row.url for row in records if row.page_id in (60, 61)} == {"about:blank", "http://a.example/x%20y%0D%0AWARC-Type:%20z"}
+    assert {row.url for row in records if row.page_id in (60, 61)} == {"about:blank", "u:x%20y%0D%0AWARC-Type:%20z"}
     revisits = {row.page_id: row.refers_to for row in records if row.record_type == "revisit"}
     assert revisits == {number: 1 for number in range(2, 60) if number % 3} | {None: 1, 64: 63}
     with pytest.raises(FileExistsError):
@@ -82,7 +84,8 @@ def test_archives_of_other_writers(spark, tmp_path):
     texts = [
         b"WARC/1.0\r\nwarc-type: warcinfo\r\nContent-Type: text/\r\n plain\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n",
         b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: <http://a.example/>\r\nPage-ID: many\r\n"
-        b"Content-Type: application/http;msgtype=response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block),
+        b"Content-Type: application/http;msgtype=response\r\n"
+        b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block),
         b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:elsewhere>\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
     ]
     (tmp_path / "crawl 1+2%.warc.gz").write_bytes(b"".join(map(gzip.compress, texts)) + b"cut off")

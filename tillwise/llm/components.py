@@ -8,10 +8,10 @@ from tillwise.sources.folders import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links between the ids in two columns into a stored table of ``node`` and its component's smallest id, ``root``.
+    """Turn links between the ids in two columns into a stored table of ``node`` and ``root``.
 
-    Roots have no row of their own. Links may repeat, point either way or join a node to itself. The rounds grow
-    with the logarithm of the longest chain, and a node with very many links is split over tasks.
+    A root is the smallest id of its component and has no row of its own. Links may repeat, point either way or join
+    a node to itself. The rounds grow with the logarithm of the longest chain, and a hub is split over tasks.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))

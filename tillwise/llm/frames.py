@@ -4,13 +4,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import TypeVar
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillwise.functions.evaluation import spare_name
 from tillwise.llm.arrays import SLICE_BYTES, runs, slices
 from tillwise.operators.joins import broadcast_rows, join_salted
 from tillwise.sources.schemas import ddl
@@ -20,11 +20,6 @@ NARROW_ROW_BYTES = 64
 Built = TypeVar("Built")
 
 
-def spare_name() -> str:
-    """A name for a working column that no table has."""
-    return f"spare_{uuid4().hex}"
-
-
 def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns that do not clash with any of ``names``."""
     taken = {name.lower() for name in names}
@@ -57,7 +52,7 @@ def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, how: str = "lef
 
     The table's rows and bytes are measured first. A small one is broadcast; for a large one, hot keys are salted.
     """
-    name = spare_name()
+    name = spare_name(rows, f"{lookup.columns[0]}_key")
     keyed = rows.select(*columns_except(rows, lookup.columns[1:]), key.alias(name))
     lookup = lookup.withColumnRenamed(lookup.columns[0], name)
     if _narrow_rows(lookup) <= broadcast_rows(rows.sparkSession):
@@ -65,13 +60,16 @@ def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, how: str = "lef
     return join_salted(keyed, lookup, name, how).drop(name)
 
 
-def filter_by(rows: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column, needs: Sequence[str]) -> DataFrame:
+def filter_by(rows: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column, needs: list[str]) -> DataFrame:
     """The rows for which ``keep`` holds once ``judge`` has added its columns, with just the columns that they had.
 
     ``judge`` sees the columns that it ``needs``; the others pass it under spare names, so that none is replaced.
     """
     needed = {name.lower() for name in needs}
-    names = [name if name.lower() in needed else spare_name() for name in rows.columns]
+    names = [
+        name if name.lower() in needed else spare_name(rows, f"carried_{place}")
+        for place, name in enumerate(rows.columns)
+    ]
     return judge(rows.toDF(*names)).where(keep).select(*names).toDF(*rows.columns)
 
 

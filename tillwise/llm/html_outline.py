@@ -16,6 +16,8 @@ from xxhash import xxh3_64_intdigest
 # The two lowest bits of a token.
 OPEN, CLOSE, TEXT = 0, 1, 2
 KIND = 3
+# The start of an element that has no tokens.
+INLINE = -1
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LANDMARKS = {"article", "main"}
@@ -74,6 +76,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _SERIAL = re.compile(r"[-_][0-9]+")
@@ -135,19 +138,24 @@ class Outline:
     def _start_tag(self, name: str, attributes: str) -> None:
         if name in BLOCKS:
             self._start_block(name, attributes)
-        elif name == "a":
-            self._in_link = "href" in attributes.lower()
-            self._open[-1].links += self._in_link
         elif name == "br":
             self._parts.append(" ")
         elif name == "hr":
             self._end_text()
-        elif name not in VOID and not attributes.endswith("/"):
-            # Inline elements matter only if they hide their text. They do not end the block that they stand in.
-            if name in WIDGETS or self._open_names[name] or attributes and _describe(attributes)[1]:
-                self._open.append(Element(name, self._open[-1].token, -1))
-                self._open_names[name] += 1
-                self._muted += 1
+        elif name not in VOID:
+            self._start_inline(name, attributes)
+
+    def _start_inline(self, name: str, attributes: str) -> None:
+        """An inline element matters only if it is a link or hides its text. It does not end the block around it."""
+        if name == "a":
+            self._end_tag("a")
+            self._in_link = "href" in attributes.lower()
+            self._open[-1].links += self._in_link
+        hides = name in WIDGETS or self._open_names[name] or _TELLING.search(attributes) and _describe(attributes)[1]
+        if hides and not attributes.endswith("/"):
+            self._open.append(Element(name, self._open[-1].token, start=INLINE))
+            self._open_names[name] += 1
+            self._muted += 1
 
     def _start_block(self, name: str, attributes: str) -> None:
         self._end_text()
@@ -176,18 +184,18 @@ class Outline:
     def _end_tag(self, name: str) -> None:
         if name == "a":
             self._in_link = False
-        elif self._open_names[name]:
+        if self._open_names[name]:
             while self._close().name != name:
                 pass
         elif name in BLOCKS:
             self._end_text()
 
     def _close(self) -> Element:
-        if self._open[-1].start >= 0:
+        if self._open[-1].start != INLINE:
             self._end_text()
         element = self._open.pop()
         self._open_names[element.name] -= 1
-        if element.start < 0:
+        if element.start == INLINE:
             self._muted -= 1
             return element
         element.end = len(self.tokens)
@@ -221,8 +229,8 @@ class Outline:
             elif element.links >= 3 and element.name in _LINK_HOLDERS and element.holds.isdisjoint(_PROSE_HOLDERS):
                 element.is_furniture = 4 * own_prose < characters[element.end] - characters[element.start]
             if element.is_furniture:
-                count = element.end - element.start
-                self.texts[element.start : element.end], self.prose[element.start : element.end] = [""] * count, [0] * count
+                for place in range(element.start, element.end):
+                    self.texts[place], self.prose[place] = "", 0
             else:
                 waiting += element.children
 

@@ -82,7 +82,7 @@ class Template:
         self.usual_prose = {name: _prose_per_element(entry) for name, entry in self.expected.items()}
 
     def match(self, outline: Outline) -> dict[int, float]:
-        """The tokens of the classes that lie on this page as in the template, with the usual prose of their elements."""
+        """The tokens of the classes that lie on this page as in the template, with their elements' usual prose."""
         matched = {}
         for name, own in self.classes.arrange(outline.tokens, outline.prose).items():
             order, parent = self.expected[name]["tokens"], self.expected[name].get("parent")

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.llm.frames import spare_name, with_computed, with_lookup
+from tillwise.functions.evaluation import spare_name
+from tillwise.llm.frames import with_computed, with_lookup
 from tillwise.llm.html_outline import KIND, OPEN, Outline
 from tillwise.llm.html_slots import Template, TokenClasses, main_text
 from tillwise.llm.url_filter import url_host
@@ -51,7 +52,9 @@ class Evidence:
     agreement: float = 0.8
 
 
-def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence(), url: str = "url", html: str = "html") -> DataFrame:
+def deduce_templates(
+    pages: DataFrame, evidence: Evidence = Evidence(), url: str = "url", html: str = "html"
+) -> DataFrame:
     """A stored table with the ``template`` of each ``host`` that has enough pages, learned from all of them.
 
     A template is a JSON list of classes, each with its ordered ``tokens``, the ``parent`` class that it nests in
@@ -76,7 +79,7 @@ def extract_text(pages: DataFrame, templates: DataFrame, url: str = "url", html:
     template's notices and what the markup calls furniture. Where no template fits, as for a host with few pages, the
     page's own prose takes the place of the usual. Null html gives an empty text, and every row gets its own result.
     """
-    template = spare_name()
+    template = spare_name(pages, "template")
     lookup = templates.select("host", F.col("template").alias(template))
 
     def extract(rows: pa.StructArray) -> list[pa.Array]:
@@ -109,7 +112,8 @@ def _frequent_classes(outlines: DataFrame, evidence: Evidence) -> DataFrame:
     tokens = occurrences.groupBy("host", "token").agg(vector, pages).where(F.col("pages") >= evidence.min_pages)
 
     hosts = materialize(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
-    frequent = with_lookup(tokens, F.col("host"), hosts).where(F.col("pages") >= evidence.min_share * F.col("host_pages"))
+    often_enough = F.col("pages") >= evidence.min_share * F.col("host_pages")
+    frequent = with_lookup(materialize(tokens), F.col("host"), hosts).where(often_enough)
     classes = frequent.groupBy("host", "vector", "pages").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     return classes.where(F.exists("tokens", lambda token: token.bitwiseAND(KIND) == OPEN))
 
@@ -130,7 +134,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens, prose = (page[column].values.to_numpy().tolist() for column in ("tokens", "prose"))
             for name, own in classes.arrange(tokens, prose).items():
                 if own.valid:
-                    alike[host, tuple(own.order), own.parent, pages[name]].append([slot // own.occurs for slot in own.slots])
+                    mean_slots = [slot // own.occurs for slot in own.slots]
+                    alike[host, tuple(own.order), own.parent, pages[name]].append(mean_slots)
         rows = [
             (host, hash(order), parent, pages, place, token, len(votes), sum(slot))
             for (host, order, parent, pages), votes in alike.items()
@@ -142,11 +147,12 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _valid_classes(tallies: DataFrame, evidence: Evidence) -> DataFrame:
     """``host``, ``tokens``, ``parent`` and ``slots`` of the classes that nearly all their pages arrange alike."""
     arrangement = ["host", "arrangement", "parent", "pages"]
-    slots = tallies.groupBy(*arrangement, "place", "token").agg(*(F.sum(sum_).alias(sum_) for sum_ in ("votes", "prose")))
+    totals = F.sum("votes").alias("votes"), F.sum("prose").alias("prose")
+    slots = tallies.groupBy(*arrangement, "place", "token").agg(*totals)
     agreed = slots.where(F.col("votes") > evidence.agreement * F.col("pages"))
     slot = F.struct("place", "token", F.round(F.col("prose") / F.col("votes"), 1).alias("prose"))
     ordered = agreed.groupBy(*arrangement).agg(F.sort_array(F.collect_list(slot)).alias("ordered"))
-    return ordered.select("host", F.col("ordered.token").alias("tokens"), "parent", F.col("ordered.prose").alias("slots"))
+    return ordered.select("host", "ordered.token", "parent", "ordered.prose").toDF("host", "tokens", "parent", "slots")
 
 
 def _per_host(classes: DataFrame, entry: Column, name: str) -> DataFrame:

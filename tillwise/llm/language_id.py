@@ -154,7 +154,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Cut each language at a count, never between equals. No gram is rarer than its longer forms, so trees stay whole."""
+    """Cut each language at a count. No gram is rarer than its longer forms, so what stays is still a tree."""
     share = max_grams // max(counts.select("language").distinct().count(), 1)
     # A language of n bytes has no more than about the root of n different counts.
     levels = counts.groupBy("language", "count").agg(F.count("*").alias("grams"))

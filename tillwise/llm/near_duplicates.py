@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.evaluation import spare_name
 from tillwise.llm.arrays import SLICE_BYTES, as_lists, runs
 from tillwise.llm.components import connected_components
 from tillwise.llm.darts import band_keys, dart_signatures
-from tillwise.llm.frames import columns_except, sorted_groups, spare_name, with_computed, with_lookup
+from tillwise.llm.frames import columns_except, sorted_groups, with_computed, with_lookup
 from tillwise.llm.shingles import Shingles, similarity_classes
 from tillwise.operators.ranking import first_per_group
 from tillwise.sources.folders import materialize
@@ -71,7 +72,7 @@ def drop_near_duplicates(
 
     Of rows that share a key, that with the longest text stays. The columns stay as they are.
     """
-    root, rows = spare_name(), spare_name()
+    root, rows = spare_name(documents, "root"), spare_name(documents, "rows")
     copies = _later_copies(documents, similarity, key, text).withColumnRenamed("root", root)
     firsts = with_lookup(documents, F.col(key), copies).where(F.col(root).isNull()).drop(root)
 
@@ -175,7 +176,8 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def weigh(part: pa.Array) -> list:
         shingles = similarity.shingles(part)
         shares = shingles.weights / np.repeat(shingles.totals, shingles.per_text)
-        return [as_lists(pa.StructArray.from_arrays([shingles.hashes.view(np.int64), shares], ["shingle", "share"]), shingles.per_text)]
+        entries = pa.StructArray.from_arrays([shingles.hashes.view(np.int64), shares], ["shingle", "share"])
+        return [as_lists(entries, shingles.per_text)]
 
     weighed = with_computed(texts, "text", {"shingles": "array<struct<shingle: bigint, share: double>>"}, weigh)
     holders = weighed.select("id", F.inline("shingles")).groupBy("shingle")

@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillwise.functions.evaluation import spare_name
 from tillwise.llm.arrays import Words, as_bytes, as_lists, ranges, slices, span_sums
 from tillwise.llm.bin_search import best_fit, improve
-from tillwise.llm.frames import columns_except, once_per_worker, spare_name, with_computed, with_lookup
+from tillwise.llm.frames import columns_except, once_per_worker, with_computed, with_lookup
 from tillwise.llm.word_memo import SLICE_BYTES, WordMemo
+from tillwise.session import task_count
 from tillwise.sources.folders import materialize
 
+# The fewest lots that justify another task, and the most that one task should pack in turn.
+LOTS_PER_TASK = (1, 32)
+
 _PIECE = "piece: int, start: bigint, length: bigint, ids: binary"
 
 # A tokenizer that gives this text the ids of its single words is taken to ignore white space everywhere.
@@ -38,7 +43,7 @@ def cut_pieces(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Tokenise each whole text, append ``end_id``, and cut what is longer than ``capacity`` into full pieces and a rest.
+    """Tokenise each whole text, append ``end_id``, and cut what exceeds ``capacity`` into full pieces and a rest.
 
     Returns ``key``, ``piece`` from 0, ``start`` (the ids before it), ``length`` and ``ids``. A null or empty text is
     one piece with just ``end_id``, and every row counts, also a repeated one or one without a key. The names of
@@ -68,7 +73,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, key: str = "doc_id",
     The pieces are dealt by hash into lots of about ``lot_size``. Each lot is thus a fair mix of all lengths and is
     packed on its own, which costs less than one sequence per lot. Equal lengths are placed in the order of their keys.
     """
-    lot, row, parts = spare_name(), spare_name(), spare_name()
+    lot, row, parts = (spare_name(pieces, purpose) for purpose in ("lot", "row", "parts"))
     kept = columns_except(pieces, ["sequence_id", "offset"])
     stored = materialize(pieces.select(*kept, F.monotonically_increasing_id().alias(row)))
     lots = max(math.ceil(stored.count() / lot_size), 1)
@@ -77,7 +82,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, key: str = "doc_id",
     # Only rows that repeat a key can swell a lot. Their stored row numbers tell them apart.
     swollen = dealt.groupBy(lot).agg(F.floor(F.count("*") / lot_size).alias(parts)).where(F.col(parts) > 1)
     part = F.coalesce(F.pmod(F.xxhash64(row), F.col(parts)), F.lit(0))
-    dealt = with_lookup(dealt, F.col(lot), materialize(swollen)).withColumn(lot, F.col(lot) + lots * part).drop(row, parts)
+    dealt = with_lookup(dealt, F.col(lot), materialize(swollen))
+    dealt = dealt.withColumn(lot, F.col(lot) + lots * part).drop(row, parts)
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(key, "ascending"), ("piece", "ascending")])
@@ -86,7 +92,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, key: str = "doc_id",
         return rows.drop_columns(lot).append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
     schema = dealt.drop(lot).schema.add("sequence_id", "long").add("offset", "long")
-    return dealt.repartition(lots, lot).groupBy(lot).applyInArrow(pack, schema)
+    tasks = task_count(pieces.sparkSession, lots, *LOTS_PER_TASK)
+    return dealt.repartition(tasks, lot).groupBy(lot).applyInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -124,7 +124,9 @@ def build_decoder(model: PieceModel) -> tuple[list[str], decoders.Decoder]:
     steps = [decoders.ByteFallback(), decoders.Fuse()]
     if model.adds_prefix or model.squeezes_spaces:
         steps += [decoders.Replace(Regex(rf"\A{MARKER}{'+' if model.squeezes_spaces else ''}"), "")]
-    spellings = [surfaces.get(piece.kind, piece.text) for piece in model.pieces]
+    # Only the marker that a piece starts with can be the prefix.
+    texts = (piece.text[:1] + piece.text[1:].replace(MARKER, " ") for piece in model.pieces)
+    spellings = [surfaces.get(piece.kind, text) for piece, text in zip(model.pieces, texts, strict=True)]
     return spellings, decoders.Sequence([*steps, decoders.Replace(MARKER, " ")])
 
 

@@ -75,7 +75,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by the template of its host."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = html_templates.extract_text(pages, html_templates.deduce_templates(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "template_tokens")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "template_tokens")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +125,8 @@ def archived_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
     warc.write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     digests = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}
     records = warc.read_warc(spark, folder).withColumns(digests)
-    resolved = warc.resolve_revisits(records.select("page_id", *digests, "record_type", "record_id", "refers_to_record"), digests)
-    return resolved.drop("record_id", "refers_to_record")
+    links = ["record_id", "refers_to_record"]
+    return warc.resolve_revisits(records.select("page_id", *digests, "record_type", *links), digests).drop(*links)
 
 
 def _in_fold(fold: int, folds: int) -> Column:

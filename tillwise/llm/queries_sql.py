@@ -1,4 +1,4 @@
-"""DuckDB statements for the corpus jobs, or the parts of them, that SQL can state. Tests compare the jobs with these."""
+"""DuckDB statements for the corpus jobs, or the parts of them, that SQL can state."""
 
 ARCHIVED_PAGES = """
 WITH payloads AS (

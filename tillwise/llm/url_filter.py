@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import spare_name
+from tillwise.functions.evaluation import spare_name
 from tillwise.session import cached
 
 GRAM_LENGTHS = (3, 4, 5)
@@ -96,7 +96,7 @@ def filter_urls(
     if model.regression is None:
         scored = pages.withColumn("block_probability", F.lit(model.blocked_share))
     else:
-        features, chances = spare_name(), spare_name()
+        features, chances = spare_name(pages, "features"), spare_name(pages, "chances")
         scorer = model.regression.copy().setFeaturesCol(features).setProbabilityCol(chances)
         scored = scorer.setPredictionCol("").setRawPredictionCol("").transform(_with_features(pages, url, features))
         scored = scored.withColumn("block_probability", vector_to_array(F.col(chances))[1]).drop(features, chances)
@@ -109,7 +109,7 @@ def _url_part(url: Column | str, group: int) -> Column:
 
 
 def _with_features(rows: DataFrame, url: str, features: str) -> DataFrame:
-    grams = spare_name()
+    grams = spare_name(rows, "grams")
     hasher = HashingTF(inputCol=grams, outputCol=features, numFeatures=FEATURES, binary=True)
     both = F.concat(_grams("host", url_host(url)), _grams("path", url_path(url)))
     return hasher.transform(rows.withColumn(grams, both)).drop(grams)

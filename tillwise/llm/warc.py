@@ -3,7 +3,6 @@
 Tasks open the files through PyArrow, so the folder must be on a file system that it reaches from every executor.
 """
 
-import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -12,7 +11,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -73,13 +72,6 @@ def write_warc(
         raise FileExistsError(f"{folder} exists already")
     address, date = target.create().uri, f"{(crawled_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
-    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload).withColumn("digest", F.sha2("payload", 256))
-    first = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")).alias("original")
-    copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(first, F.count("*").alias("rows"))
-    rows = with_lookup(rows, F.col("digest"), materialize(copies.where(F.col("rows") > 1).drop("rows")))
-    rows = rows.withColumn("original", F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original")))
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (compress_record(*_record(date, **page), level) for page in _each_row(batches))
         for first_member in members:
@@ -92,7 +84,8 @@ def write_warc(
                         break
             yield pa.record_batch([[name], [size]], ["name", "size"])
 
-    (target / MANIFEST).publish(lambda draft: rows.mapInArrow(write, "name string, size bigint").write.parquet(draft.path))
+    files = _with_originals(pages, min_revisit_bytes).mapInArrow(write, "name string, size bigint")
+    (target / MANIFEST).publish(lambda draft: files.write.parquet(draft.path))
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> DataFrame:
@@ -118,13 +111,14 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
             file_system, location = _locate(split["file"])
             with file_system.open_input_file(location) as file:
-                yield from _as_batches(split["file"], Archive(file).members(split["start"], split["start"] + split_bytes))
+                members = Archive(file).members(split["start"], split["start"] + split_bytes)
+                yield from _as_batches(split["file"], members)
 
     return splits.repartition(max(splits.count(), 1)).mapInArrow(read, from_arrow_schema(RECORD))
 
 
 def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",)) -> DataFrame:
-    """Fill the ``columns`` of each revisit from the response that it names, and add that one's page id as ``refers_to``.
+    """Fill the ``columns`` of each revisit from the response that it names, whose page id is added as ``refers_to``.
 
     A column of that name is replaced. A revisit whose response is not among the records gets nulls, and of responses
     that share a record id, that which sorts first counts. ``records`` is stored on the way, so drop unneeded columns.
@@ -139,10 +133,21 @@ def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",))
     return joined.withColumns({**filled, "refers_to": F.col("refers_to.page_id")})
 
 
+def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Pages with their ``payload`` and its ``digest``, and for a revisit the ``original`` page's id and URL."""
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload).withColumn("digest", F.sha2("payload", 256))
+    first = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")).alias("original")
+    equal = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
+    originals = materialize(equal.agg(first, F.count("*").alias("rows")).where(F.col("rows") > 1).drop("rows"))
+    original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
+    return with_lookup(rows, F.col("digest"), originals).withColumn("original", original)
+
+
 def _locate(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Hadoop leaves the path of an address unescaped, so PyArrow is given only the part before it."""
     root, path = re.fullmatch(r"([^:/]+:(?://[^/]*)?/)(.*)", address, re.DOTALL).groups()
-    file_system, base = pyarrow.fs.FileSystem.from_uri(root)
+    file_system, base = pyarrow.fs.FileSystem.from_uri(root.replace("s3a://", "s3://"))
     return file_system, f"{base.rstrip('/')}/{path}"
 
 
@@ -189,7 +194,8 @@ def _target(url: str | None) -> str:
 def _as_batches(file: str, members: Iterator[Member]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for member in members:
-        rows.append({"file": file, "offset": member.offset, "stored_bytes": member.end - member.offset, **_fields(member)})
+        place = {"file": file, "offset": member.offset, "stored_bytes": member.end - member.offset}
+        rows.append(place | _fields(member))
         size += len(member.block) + 1024
         if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, RECORD)

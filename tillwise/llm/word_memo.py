@@ -33,7 +33,8 @@ class WordMemo:
         new_words = vocabulary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new_words))
         new_values = [self.compute(part.to_pylist()) for part in slices(new_words, SLICE_BYTES)]
-        self.words, self.values = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.values, *new_values])
+        self.words = pa.concat_arrays([self.words, new_words])
+        self.values = pa.concat_arrays([self.values, *new_values])
 
         found = self.values.take(places)
         while self.words.nbytes + self.values.nbytes > self.max_bytes and len(self.words):
