@@ -11,6 +11,11 @@ from tests.support import NO_BROADCASTS, write_tables
 from tillwise.session import create_session
 from tillwise.sources.folders import Folder
 
+# Without its native library, Hadoop starts a process for every local file that it writes, checksum files included.
+CHEAP_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 # The pauses between losses grow from one second on, so that even a slow machine gets its stages done.
 PAUSE_GROWTH = 1.5
 
@@ -19,7 +24,7 @@ PAUSE_GROWTH = 1.5
 def spark():
     """A session in a time zone with daylight saving, as no result may depend on the zone."""
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = create_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    session = create_session("local[*]", {**settings, **CHEAP_LOCAL_FILES, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -20,6 +20,9 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Jobs of many small steps, and every batch of a stream, would otherwise compile the same code again.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
