@@ -5,16 +5,18 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_key, documents, edited, prose, stored, table
 from tests.support import tuples
-from tillwise.llm import queries
+from tillwise.llm import near_duplicates, queries
 from tillwise.llm.arrays import mix
 from tillwise.llm.components import connected_components
 from tillwise.llm.darts import EMPTY, dart_signatures
 from tillwise.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
+from tillwise.llm.shingles import similarity_classes
 
 
 def plain_components(nodes, links) -> dict:
@@ -83,6 +85,23 @@ def test_no_link_is_lost_when_crowded_pivots_are_cut_into_blocks(spark, nothing_
     assert by_key(found, "doc_id", "class_id") == plain_classes(dict(enumerate(texts)))
 
 
+def test_a_crowd_whose_copies_are_not_near_each_other_costs_linear_work(spark, monkeypatch):
+    chance, base, compared = random.Random(5), prose("base", 150), []
+    # Three edits leave a copy near the base alone and four near nothing, but for one that a shortened base links.
+    texts = [edited(base, *chance.sample(range(5, 145, 5), 3 + number % 2), mark=number) for number in range(1500)]
+    texts += [base, " ".join(base.split()[:135]), edited(base, 70, 135, 140, 145)]
+
+    def counting(places, *arguments, links=near_duplicates._links):
+        compared.append(places.count())
+        return links(places, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    found = by_key(duplicate_classes(documents(spark, texts), Similarity(block_weight=4000)), "doc_id", "class_id")
+    assert found == dict(enumerate(similarity_classes(Similarity().shingles(pa.array(texts)), 0.8)))
+    assert found[1502] == found[1500] == 0 != found[1]
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_threshold_weights_and_odd_rows(spark):
     base, long, line = prose(1, 84), prose("long", 200_000), prose("line", 30)
     rows = [

@@ -29,19 +29,21 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    moved = join_lookup(edges, _smallest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
+    moved = _with_smallest_neighbour(edges, of="root")
     return materialize(moved.select("node", F.coalesce("least", "root").alias("root")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours to the smallest of them."""
-    moved = join_lookup(edges, _smallest_neighbours(edges), "node")
+    moved = _with_smallest_neighbour(edges, of="node")
     other = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return materialize(moved.select(other.alias("node"), F.col("least").alias("root")).distinct())
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
+    """Add ``least``, the smallest neighbour of one end of each edge, or null if that end has no smaller one."""
+    smallest = edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least"))
+    return join_lookup(edges, smallest, of, "left", at_most=edges.count())
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

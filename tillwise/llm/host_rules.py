@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Words, bytes_of, hash_windows, mix, run_starts, span_sums
@@ -35,6 +35,11 @@ class Rules:
     max_dup_lines_per_word: float = 0.03
     max_host_failure_rate: float = 0.5
 
+    @property
+    def host_fails(self) -> Column:
+        """Whether a row has a ``host_failure_rate``, and too high a one."""
+        return F.coalesce(F.col("host_failure_rate") > self.max_host_failure_rate, F.lit(False))
+
 
 @dataclass(frozen=True)
 class BetaPrior:
@@ -72,22 +77,23 @@ def judge_by_host(checked: DataFrame, rates: DataFrame, rules: Rules = Rules(),
     A document is kept unless it is ``base_failed`` or its host fails too often. A row whose host is null or has no
     rate is judged alone. No rows give no rows.
     """
-    bad_host = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
     rated = with_lookup(checked, F.col(host), rates.select("host", "host_failure_rate"))
-    return rated.withColumn("kept", ~F.col("base_failed") & ~bad_host)
+    return rated.withColumn("kept", ~F.col("base_failed") & ~rules.host_fails)
 
 
 def drop_rejected(documents: DataFrame, rules: Rules = Rules(), host: str = "source", text: str = "text") -> DataFrame:
     """The documents that ``judge_by_host`` keeps, with their columns as they are.
 
-    The texts are measured twice, for the hosts and for the verdicts, which spares storing or shuffling them.
+    The texts are measured twice, for the hosts and for the verdicts, which spares storing them. They are shuffled only
+    if the bad hosts alone are too many to broadcast.
     """
+    rates = host_failure_rates(check_documents(documents.select(host, text), rules, text), host)
+    bad_hosts = rates.where(rules.host_fails).select("host", "host_failure_rate")
 
     def judge(rows: DataFrame) -> DataFrame:
-        checked = check_documents(rows, rules, text)
-        return judge_by_host(checked, host_failure_rates(checked, host), rules, host)
+        return check_documents(with_lookup(rows, F.col(host), bad_hosts).where(~rules.host_fails), rules, text)
 
-    return filter_by(documents, judge, F.col("kept"), [host, text])
+    return filter_by(documents, judge, ~F.col("base_failed"), [host, text])
 
 
 def host_failure_rates(checked: DataFrame, host: str = "source") -> DataFrame:

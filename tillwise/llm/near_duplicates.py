@@ -1,12 +1,13 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures and an exact check.
 
 1. One pass signs every text. Of exact copies, only the first goes on.
-2. Texts that agree in a band share a bucket. The buckets with the same smallest member, their *pivot*, are merged,
-   so that a text travels once per pivot instead of once per band or per pair.
+2. Texts that agree in a band share a bucket. Its *pivot* is the member with the most company over all bands, which
+   in a crowd of copies is the one nearest to the original. Buckets with the same pivot are merged, so that a text
+   travels once per pivot instead of once per band or per pair.
 3. A task compares the texts of a pivot exactly and reports one link per text, never all pairs. A pivot with too
    many texts is cut into blocks, each with a copy of the pivot.
 4. What the blocks left apart is compared across blocks. That leaves out only texts that are already in one class,
-   and texts with so much wording of their own that they cannot be similar to any other.
+   and texts whose sizes and wording of their own prove that they are not similar.
 5. The classes are the connected components of the links.
 """
 
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.evaluation import spare_name
@@ -24,6 +25,7 @@ from tillwise.llm.components import connected_components
 from tillwise.llm.darts import band_keys, dart_signatures
 from tillwise.llm.frames import columns_except, sorted_groups, with_computed, with_lookup
 from tillwise.llm.shingles import Shingles, similarity_classes
+from tillwise.operators.joins import join_lookup
 from tillwise.operators.ranking import first_per_group
 from tillwise.sources.folders import materialize
 
@@ -89,24 +91,29 @@ def drop_near_duplicates(
 def _later_copies(documents: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
     """``node`` and ``root`` of all documents that are not the first of their class."""
     texts = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).dropna()
+    # Texts travel under a ticket, which keeps apart those that share an id.
+    texts = texts.withColumn("ticket", F.xxhash64("id", "text"))
     signed = materialize(_sign(texts, similarity))
 
     equal = signed.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
     originals = materialize(equal.where(F.col("original") < F.col("last")).drop("last"))
     signed = with_lookup(signed, F.col("digest"), originals).withColumn("original", F.coalesce("original", "id"))
     members = materialize(_pivot_members(signed.where(F.col("id") == F.col("original"))))
+    candidates = materialize(_texts_of(members, texts).distinct())
 
+    members = members.withColumn("load", F.greatest(F.col("size") / similarity.block_weight, F.lit(LEAST_LOAD)))
     blocks = F.ceil(F.sum("load")).alias("blocks")
     crowded = materialize(members.groupBy("pivot").agg(blocks).where(F.col("blocks") > 1))
     members = with_lookup(members, F.col("pivot"), crowded).fillna({"blocks": 1})
-    candidates = with_lookup(texts, F.col("id"), materialize(members.select("id").distinct()), "inner")
-    candidates = materialize(candidates.distinct())
-
     exact = signed.where(F.col("id") != F.col("original")).select("id", "original")
     copies = connected_components(exact.union(_links(_own_blocks(members), candidates, similarity)))
     if crowded.isEmpty():
         return copies
-    tiles = _tiles_across_blocks(members.where(F.col("blocks") > 1), candidates, copies, similarity)
+
+    crowds = members.where(F.col("blocks") > 1)
+    crowds = _with_reach(crowds, _texts_of(crowds, candidates), similarity)
+    crowds = crowds.join(copies.toDF("id", "root"), "id", "left").withColumn("class", F.coalesce("root", "id"))
+    tiles = _tiles_across_blocks(materialize(_with_seekers(materialize(crowds))))
     return connected_components(copies.union(_links(tiles, candidates, similarity)))
 
 
@@ -115,81 +122,94 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
         shingles, bands = similarity.shingles(part), similarity.bands
         signatures = dart_signatures(shingles.hashes, shingles.weights, shingles.per_text, bands * similarity.band_rows)
         buckets = as_lists(band_keys(signatures, bands).ravel(), np.full(len(part), bands))
-        return [buckets, np.maximum(shingles.totals / similarity.block_weight, LEAST_LOAD)]
+        return [buckets, shingles.totals]
 
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)).substr(1, 16))
-    return with_computed(digested, "text", {"buckets": "array<bigint>", "load": "double"}, sign).drop("text")
+    return with_computed(digested, "text", {"buckets": "array<bigint>", "size": "bigint"}, sign).drop("text")
 
 
 def _pivot_members(signed: DataFrame) -> DataFrame:
-    """``pivot``, ``id`` and ``load`` for the texts that share a bucket with another. A pivot is its own member."""
-    entries = signed.select("id", "load", F.explode("buckets").alias("bucket"))
-    extremes = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    shared = materialize(extremes.where(F.col("pivot") < F.col("last")).drop("last"))
-    return with_lookup(entries, F.col("bucket"), shared, "inner").select("pivot", "id", "load").distinct()
+    """The texts that share a bucket with another, once per ``pivot``. A pivot is its own member."""
+    entries = signed.select("ticket", "id", "size", F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.when(F.min("ticket") < F.max("ticket"), F.count("*")).alias("company"))
+    entries = with_lookup(entries, F.col("bucket"), materialize(sizes.dropna()), "inner").distinct()
+    entries = materialize(entries.withColumn("company", F.sum("company").over(Window.partitionBy("ticket"))))
+    pivots = materialize(entries.groupBy("bucket").agg(F.max(F.struct("company", "ticket"))["ticket"].alias("pivot")))
+    return with_lookup(entries, F.col("bucket"), pivots).select("pivot", "ticket", "id", "size").distinct()
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return join_lookup(texts, members.select("ticket").distinct(), "ticket", "left_semi", at_most=members.count())
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Put each member into one block of its pivot, and the pivot into all."""
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("id") == F.col("pivot"), every_block).otherwise(F.array(_dealt_to(F.col("blocks"))))
-    return members.select("id", F.explode(F.transform(blocks, lambda block: F.xxhash64("pivot", block))).alias("tile"))
+    blocks = F.when(F.col("ticket") == F.col("pivot"), every_block).otherwise(F.array(_dealt_to(F.col("blocks"))))
+    tiles = F.transform(blocks, lambda block: F.xxhash64("pivot", block))
+    return members.select("ticket", F.explode(tiles).alias("tile"))
 
 
-def _tiles_across_blocks(
-    members: DataFrame, candidates: DataFrame, copies: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Tiles in which every text outside the largest class of a crowded pivot meets every other text of that pivot.
+def _with_reach(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each member's ``reach``: the ``size`` of the largest text that it could be similar to.
 
-    These outsiders fill the first blocks and the largest class the rest. A tile is a block of outsiders together
-    with itself or a later block.
+    Shingles that none of the other ``texts`` has count towards no similarity. Members with so many of them that no
+    partner could do, such as pages that share only their boilerplate, are left out.
     """
-    involved = with_lookup(candidates, F.col("id"), materialize(members.select("id").distinct()), "inner")
-    members = with_lookup(members, F.col("id"), materialize(_loners(involved, similarity)))
-    members = with_lookup(members.where(F.col("loner").isNull()), F.col("id"), copies)
-    members = materialize(members.select("pivot", "id", "load", F.coalesce("root", "id").alias("class")))
-
-    classes = members.groupBy("pivot", "class").agg(F.sum("load").alias("load"))
-    sizes = F.count("*").alias("classes"), F.sum("load").alias("load"), F.max(F.struct("load", "class")).alias("main")
-    divided = classes.groupBy("pivot").agg(*sizes).where(F.col("classes") > 1)
-    layouts = divided.select(
-        "pivot",
-        F.col("main.class").alias("main_class"),
-        F.ceil(F.col("load") - F.col("main.load")).alias("outer"),
-        F.ceil("main.load").alias("inner"),
-    )
-
-    outer, inner, outsider = F.col("outer"), F.col("inner"), F.col("class") != F.col("main_class")
-    placed = with_lookup(members, F.col("pivot"), materialize(layouts), "inner").select(
-        "id",
-        "pivot",
-        F.when(outsider, _dealt_to(outer)).otherwise(outer + _dealt_to(inner)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)).alias("partner"),
-    )
-    tile = F.xxhash64("pivot", F.least("block", "partner"), F.greatest("block", "partner"))
-    return placed.select("id", tile.alias("tile"))
-
-
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids whose texts share less than the threshold of their weight with all the other texts together."""
 
     def weigh(part: pa.Array) -> list:
         shingles = similarity.shingles(part)
-        shares = shingles.weights / np.repeat(shingles.totals, shingles.per_text)
-        entries = pa.StructArray.from_arrays([shingles.hashes.view(np.int64), shares], ["shingle", "share"])
+        entries = pa.StructArray.from_arrays([shingles.hashes.view(np.int64), shingles.weights], ["shingle", "weight"])
         return [as_lists(entries, shingles.per_text)]
 
-    weighed = with_computed(texts, "text", {"shingles": "array<struct<shingle: bigint, share: double>>"}, weigh)
-    holders = weighed.select("id", F.inline("shingles")).groupBy("shingle")
-    own = holders.agg(F.count("*").alias("texts"), F.min("id").alias("id"), F.min("share").alias("share"))
-    # Every text starts with all its weight shared. An id with several texts is a loner only if their sum is low.
-    shares = own.where(F.col("texts") == 1).select("id", -F.col("share")).union(texts.select("id", F.lit(1.0)))
-    shared = shares.toDF("id", "share").groupBy("id").agg(F.sum("share").alias("share"))
-    return shared.where(F.col("share") < similarity.threshold - 1e-6).select("id", F.lit(True).alias("loner"))
+    weighed = with_computed(texts, "text", {"shingles": "array<struct<shingle: bigint, weight: bigint>>"}, weigh)
+    holders = F.count("*").alias("holders"), F.min("ticket").alias("ticket"), F.min("weight").alias("weight")
+    shingles = weighed.select("ticket", F.inline("shingles")).groupBy("shingle").agg(*holders)
+    own = shingles.where(F.col("holders") == 1).groupBy("ticket").agg(F.sum("weight").alias("own"))
+
+    size, threshold = F.col("size"), similarity.threshold * (1 - 1e-9)
+    reach = F.floor((size - F.coalesce("own", F.lit(0))) * (1 + 1 / threshold) - size)
+    return crowds.join(own, "ticket", "left").withColumn("reach", reach).where(F.col("reach") >= threshold * size)
+
+
+def _with_seekers(crowds: DataFrame) -> DataFrame:
+    """Mark as ``seeking`` so many members of each pivot that no two of the others could add a link.
+
+    Given a floor, texts of at least that size may rest if they are in the largest class or cannot reach the floor.
+    The floor is chosen to let the most rest: each text is for it over an interval, and a running sum counts them.
+    """
+    classes = crowds.groupBy("pivot", "class").agg(F.sum("load").alias("load"))
+    largest = classes.groupBy("pivot").agg(F.max(F.struct("load", "class"))["class"].alias("largest"))
+    crowds = with_lookup(crowds, F.col("pivot"), materialize(largest))
+    lowest, size = F.when(F.col("class") == F.col("largest"), 0).otherwise(F.col("reach") + 1), F.col("size")
+
+    steps = F.explode(F.create_map(lowest, F.col("load"), size + 1, -F.col("load"))).alias("floor", "step")
+    resting = F.sum(F.sum("step")).over(Window.partitionBy("pivot").orderBy("floor")).alias("resting")
+    votes = crowds.where(lowest <= size).select("pivot", steps).groupBy("pivot", "floor").agg(resting)
+    floors = materialize(votes.groupBy("pivot").agg(F.max_by("floor", "resting").alias("floor")))
+    return with_lookup(crowds, F.col("pivot"), floors).withColumn("seeking", ~F.col("floor").between(lowest, size))
+
+
+def _tiles_across_blocks(crowds: DataFrame) -> DataFrame:
+    """Tiles in which each ``seeking`` member of a pivot meets all its other members.
+
+    The seekers fill the first blocks and the others the rest. A tile is a block of seekers with itself or a later one.
+    """
+    seeking, first, rest = F.col("seeking"), F.col("first"), F.col("rest")
+    loads = (F.ceil(F.sum(F.col("load") * chosen.cast("int"))) for chosen in (seeking, ~seeking))
+    layouts = materialize(crowds.groupBy("pivot").agg(*loads).toDF("pivot", "first", "rest").where(first > 0))
+    placed = with_lookup(crowds, F.col("pivot"), layouts, "inner").select(
+        "ticket",
+        "pivot",
+        F.when(seeking, _dealt_to(first)).otherwise(first + _dealt_to(rest)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(seeking, first + rest).otherwise(first) - 1)).alias("partner"),
+    )
+    tile = F.xxhash64("pivot", F.least("block", "partner"), F.greatest("block", "partner"))
+    return placed.select("ticket", tile.alias("tile"))
 
 
 def _dealt_to(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("pivot", "id"), blocks)
+    return F.pmod(F.xxhash64("pivot", "ticket"), blocks)
 
 
 def _links(places: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -207,7 +227,7 @@ def _links(places: DataFrame, candidates: DataFrame, similarity: Similarity) ->
 
     # The size of the shuffled texts says little about the work, so the planner is not left to merge these tasks.
     tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = candidates.join(places, "id").repartition(tasks, "tile").sortWithinPartitions("tile", "id")
+    laid_out = candidates.join(places, "ticket").repartition(tasks, "tile").sortWithinPartitions("tile", "id")
     return laid_out.mapInArrow(link, "node bigint, root bigint")
 
 
