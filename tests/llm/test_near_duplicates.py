@@ -99,7 +99,10 @@ def test_a_crowd_whose_copies_are_not_near_each_other_costs_linear_work(spark, m
     found = by_key(duplicate_classes(documents(spark, texts), Similarity(block_weight=4000)), "doc_id", "class_id")
     assert found == dict(enumerate(similarity_classes(Similarity().shingles(pa.array(texts)), 0.8)))
     assert found[1502] == found[1500] == 0 != found[1]
-    assert sum(compared) < 3 * len(texts)
+    # A text has a few pivots, at most one per band. Comparing all blocks with each other would send it 40 times.
+    within_blocks, across_blocks = compared
+    assert within_blocks < 10 * len(texts)
+    assert across_blocks < 2 * len(texts)
 
 
 def test_threshold_weights_and_odd_rows(spark):
