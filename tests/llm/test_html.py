@@ -37,6 +37,8 @@ ALONE = {
     f"<div><ul>{LINKS}</ul></div><div><h1>T</h1></div>"
     "<div><p>first <a href=x>link</a><p>second</div>": "T first link second",
     f"<div><section><h2>a</h2><p>{prose(1)}</section><section><p>b</section></div>": f"a {prose(1)} b",
+    "<article><h1>T</h1><p>a<div><h3>2 Comments</h3><p>no</div><div><h3>Comments on b</h3></div>": "T a Comments on b",
+    f"<div><h1>T</h1><p>{prose(2, 30)}</div><div><p>{prose(1)}</div>": f"T {prose(2, 30)} {prose(1)}",
     f"<div><p>intro</p><div class=quote><p>{prose(1)}</p></div></div>": f"intro {prose(1)}",
 }
 

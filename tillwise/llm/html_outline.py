@@ -52,6 +52,14 @@ FURNITURE_WORDS = {
 DESCRIBING_WORDS = {"has", "with", "no", "tag", "category"}
 # A class such as entry-header marks the title of the article and not the header of the page.
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# Headings that make furniture of the box that they open.
+FURNITURE_HEADING = re.compile(
+    r"(\d+ |no |reader'?s?'? |user )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)|advertisement"
+    r"|(related|popular|recent) (articles|links|posts|stories)",
+    re.IGNORECASE,
+)
+# Stands among the names of what an element holds if it has prose outside headings.
+RUNNING_TEXT = "#text"
 
 _LINK_HOLDERS = {*LISTS, *NUMBERED, "section"}
 _PROSE_HOLDERS = {*LANDMARKS, "h1", "p"}
@@ -101,7 +109,7 @@ class Element:
     @property
     def may_wrap_article(self) -> bool:
         """Some sites wrap the whole page in a form, or in a box that is named after the sidebar within it."""
-        return self.name in BOXES and "p" in self.holds and not self.holds.isdisjoint({"h1", "main"})
+        return self.name in BOXES and RUNNING_TEXT in self.holds and not self.holds.isdisjoint({"h1", "main"})
 
 
 class Outline:
@@ -202,15 +210,23 @@ class Outline:
         element.holds.add(element.name)
         self._add_token(element.token | CLOSE)
         self._in_link &= not element.links
+        element.is_furniture |= element.name in ("div", "section") and self._is_headed_as_furniture(element)
         if self._open and (not element.is_furniture or element.may_wrap_article):
             self._open[-1].holds |= element.holds
             self._open[-1].links += element.links
         return element
 
+    def _is_headed_as_furniture(self, box: Element) -> bool:
+        first = box.children[0] if box.children else box
+        opens_box = first.name in HEADINGS and first.start == box.start + 1 and "h1" not in box.holds
+        return opens_box and FURNITURE_HEADING.fullmatch(self.texts[first.start + 1]) is not None
+
     def _end_text(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self._add_token(_token(text, self._open[-1], TEXT), text, max(len(text) - self._linked, 0))
+                if self.prose[-1] and self._open[-1].name not in HEADINGS:
+                    self._open[-1].holds.add(RUNNING_TEXT)
             self._parts, self._linked = [], 0
 
     def _add_token(self, token: int, text: str = "", prose: int = 0) -> None:

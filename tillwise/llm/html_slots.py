@@ -4,12 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from tillwise.llm.html_outline import BOXES, CLOSE, KIND, LANDMARKS, OPEN, Element, Outline
+from tillwise.llm.html_outline import BOXES, CLOSE, KIND, LANDMARKS, OPEN, RUNNING_TEXT, Element, Outline
 
 # The article is in a box if that has this share of the varying prose of the box around it.
 DOMINANT_SHARE = 0.6
-# How many times the prose of a box counts if its markup suggests an article.
-ARTICLE_PRIOR = 10
+# How many times the prose of a box counts if it holds an article or main element, and if it holds a title and text.
+LANDMARK_PRIOR = 10
+TITLE_PRIOR = 2
 
 # Within an article, fixed text is a notice only in these. A fixed heading or table cell is part of the article.
 _NOTICE_HOLDERS = {"p", "div", "section", "center"}
@@ -109,7 +110,7 @@ class _Slots:
         self.prose_so_far, self.all_prose_so_far = list(accumulate(varying)), list(accumulate(outline.prose))
 
     def article(self) -> str:
-        """Go down the nest to the smallest box that holds the article, and join the blocks there."""
+        """Go down the nest to the smallest box that holds the article, and join its blocks to those of its title."""
         box, title = self.outline.root, None
         while box.name != "article" and (inner := self._dominant_box(box)):
             titles = [child for child in box.children if child.end < inner.start and "h1" in child.holds]
@@ -118,8 +119,6 @@ class _Slots:
             return ""
         blocks = self._blocks(box)
         if title and "h1" not in box.holds:
-            while title.name != "h1":
-                title = next(child for child in title.children if "h1" in child.holds)
             blocks = self._blocks(title) + blocks
         return " ".join(blocks)
 
@@ -137,11 +136,11 @@ class _Slots:
         others = [child for child in filled if child is not best]
         one_of_a_series = any(child.token == best.token for child in others)
         amid_text = loose or any(child.name not in BOXES for child in others) or others and not best.children
-        return None if one_of_a_series or amid_text and not _suggests_article(best) else best
+        return None if one_of_a_series or amid_text and _prior(best) == 1 else best
 
     def _weight(self, element: Element) -> float:
         usual = self.matched.get(element.token) or self._prose(element) or self._fixed_prose(element)
-        return usual * (ARTICLE_PRIOR if _suggests_article(element) else 1)
+        return usual * _prior(element)
 
     def _prose(self, element: Element) -> int:
         return self.prose_so_far[element.end] - self.prose_so_far[element.start]
@@ -165,8 +164,9 @@ class _Slots:
         return [text for text in texts if text]
 
 
-def _suggests_article(element: Element) -> bool:
-    return not element.holds.isdisjoint(LANDMARKS) or element.holds >= {"h1", "p"}
+def _prior(element: Element) -> int:
+    marked, titled = not element.holds.isdisjoint(LANDMARKS), element.holds >= {"h1", RUNNING_TEXT}
+    return LANDMARK_PRIOR**marked * TITLE_PRIOR**titled
 
 
 def _prose_per_element(entry: Mapping) -> dict[int, float]:
