@@ -15,11 +15,22 @@ from tillwise.llm.arrays import SLICE_BYTES, runs, slices
 from tillwise.operators.joins import broadcast_rows, join_salted
 from tillwise.sources.schemas import ddl
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
 NARROW_ROW_BYTES = 64
 
 Built = TypeVar("Built")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python in batches of ``BATCH_BYTES``, unless the session has a limit of its own.
+
+    Both sides hold each batch several times over, which for whole texts and Spark's default is hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns that do not clash with any of ``names``."""
     taken = {name.lower() for name in names}
@@ -37,12 +48,15 @@ def with_computed(
 
     Only ``source`` travels to Python, and only once, however the new columns are used afterwards.
     """
+    limit_batches(rows.sparkSession)
 
     @F.arrow_udf(ddl(columns))
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield pa.StructArray.from_arrays(compute(part), list(columns))
+        # The worker lives on, and its next task may have no use for Arrow's freed memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.select(*columns_except(rows, columns), F.inline(F.array(computed(source))))
 

@@ -29,7 +29,7 @@ from tillwise.sources.folders import materialize
 # How many hosts' classes a task keeps unpacked.
 CACHED_HOSTS = 128
 # Templates are unpacked once for the pages in this many bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # One row per slot of a class in one arrangement: the pages that show it so, and the sum of their prose there.
 _TALLY = pa.schema(

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.llm.arrays import slices
-from tillwise.llm.frames import with_lookup
+from tillwise.llm.frames import limit_batches, with_lookup
 from tillwise.llm.warc_records import Archive, Member, compress_record, format_message, parse_message
 from tillwise.sources.folders import Folder, materialize
 
@@ -84,6 +83,7 @@ def write_warc(
                         break
             yield pa.record_batch([[name], [size]], ["name", "size"])
 
+    limit_batches(pages.sparkSession)
     files = _with_originals(pages, min_revisit_bytes).mapInArrow(write, "name string, size bigint")
     (target / MANIFEST).publish(lambda draft: files.write.parquet(draft.path))
 
@@ -108,7 +108,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
     splits = files.where(F.col("size") > 0).select("file", F.explode(starts).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for split in _each_row(batches):
             file_system, location = _locate(split["file"])
             with file_system.open_input_file(location) as file:
                 members = Archive(file).members(split["start"], split["start"] + split_bytes)
@@ -152,11 +152,7 @@ def _locate(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        start = 0
-        for part in slices(batch["payload"]):
-            yield from batch.slice(start, len(part)).to_pylist()
-            start += len(part)
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
 def _record(
