@@ -17,15 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import ranges
+from tillwise.llm.arrays import ranges, run_starts
 from tillwise.llm.frames import sorted_groups
 from tillwise.operators.ranking import top_per_group
 from tillwise.session import task_count
 from tillwise.sources.folders import materialize
 
 HASH_BITS = 32
+# Vectors are hashed and scored this many at a time, which keeps them in the processor's cache.
+ROWS_PER_STEP = 512
 # A shard is copied to a further task only for at least the first number of queries, and always for the second.
-QUERIES_PER_TASK = (250, 100_000)
+QUERIES_PER_TASK = (1000, 100_000)
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -37,7 +39,7 @@ class ForestSettings:
     The vectors and trees of a shard take about ``shard_bytes`` of a task's memory.
     """
 
-    trees: int = 64
+    trees: int = 128
     recall: float = 0.95
     shard_bytes: int = 128 << 20
     seed: int = 0
@@ -103,8 +105,8 @@ class Forest:
         self.radius = lengths.max()
         rest = np.sqrt(1 - (lengths / self.radius) ** 2)
         keys = np.empty((settings.trees, len(ids)), np.int64)
-        for start in range(0, len(ids), 1024):
-            part = slice(start, start + 1024)
+        for start in range(0, len(ids), ROWS_PER_STEP):
+            part = slice(start, start + ROWS_PER_STEP)
             keys[:, part] = self._hash(np.column_stack([vectors[part] / self.radius, rest[part]])).T
         self.members = np.concatenate([np.argsort(tree).astype(np.int32) for tree in keys])
         keys.sort()
@@ -125,11 +127,9 @@ class Forest:
             first, last = np.searchsorted(self.keys, [strings >> free << free, (strings >> free) + 1 << free])
             reached = self.members[ranges(np.concatenate([first, high]), np.concatenate([low - first, last - high]))]
             low, high = first, last
-            fresh = _distinct(reached[unseen[reached]])
-            unseen[fresh], scored = False, scored + len(fresh)
-            best = np.concatenate([best, fresh])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query)])
-            best, scores = self._top(best, scores, count)
+            if len(fresh := _distinct(reached[unseen[reached]])):
+                unseen[fresh], scored = False, scored + len(fresh)
+                best, scores = self._top(np.append(best, fresh), np.append(scores, self._scores(fresh, query)), count)
             if len(best) == count and self._chance(scores[-1] / length / self.radius, depth) >= self.settings.recall:
                 break
         return self.ids[best], scores, scored
@@ -138,6 +138,11 @@ class Forest:
         strings = np.packbits(directions.astype(np.float32) @ self.planes > 0, axis=1).view(">u4")
         return np.arange(self.settings.trees) << HASH_BITS | strings
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly."""
+        parts = (rows[start : start + ROWS_PER_STEP] for start in range(0, len(rows), ROWS_PER_STEP))
+        return np.concatenate([np.einsum("ij,j->i", self.vectors.take(part, axis=0), query) for part in parts])
+
     def _chance(self, cosine: float, depth: int) -> float:
         """How likely a vector at this angle is to share ``depth`` bits with the query in at least one tree."""
         same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
@@ -181,4 +186,4 @@ def _as_arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
-    return values[np.diff(values, prepend=-1) > 0]
+    return values[run_starts(values)]
