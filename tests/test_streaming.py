@@ -15,7 +15,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward_shop
-from tests.support import OCTOBER, add_file, arrow_table, assert_same_rows, event, frame, message, sql_table, tuples
+from tests.support import (
+    OCTOBER,
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    event,
+    frame,
+    message,
+    sql_table,
+    tuples,
+    write_tables,
+)
 from tillwise.functions.times import instant
 from tillwise.operators.recommend.factors import FactorModel, FactorSettings
 from tillwise.operators.recommend.serving import ServingTable
@@ -23,7 +34,7 @@ from tillwise.plans import streams, streams_sql
 from tillwise.sources.folders import Folder, scratch_folder
 from tillwise.sources.messages import decode_recommendations
 from tillwise.sources.schemas import TABLES, ddl
-from tillwise.sources.streams import folder_stream
+from tillwise.sources.streams import Replay, folder_stream
 from tillwise.sources.tables import read_table
 from tillwise.streaming import recommendations, star
 from tillwise.streaming.dashboards import DeliveryPolicy, ProductUserFeed, RecommendationFeed, TransactionFeed
@@ -390,6 +401,16 @@ def test_a_rerun_takes_in_the_files_that_have_come_since(spark, awkward_data, tm
     assert_same_rows(result, sql_table(awkward_data, statement))
 
 
+def test_a_file_that_is_replaced_after_its_playback_is_refused(spark, tmp_path, folder):
+    def play(rows):
+        events = read_table(spark, write_tables(tmp_path / "data", shop_events=rows), "shop_events")
+        return list(Replay(events, folder, parts=2).arrivals())
+
+    assert [len(play(HISTORY)) for _ in range(2)] == [2, 0]
+    with pytest.raises(ValueError, match="has changed"):
+        play([event(user_id=user) for user in range(99)])
+
+
 def test_fact_load_adds_no_second_copy_after_a_crash_or_a_restart(spark, awkward_data, folder, crash_once):
     crash_once("campaign/batch=0")
     with pytest.raises(StreamingQueryException, match="the disk is gone"):

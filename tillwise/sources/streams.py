@@ -21,6 +21,8 @@ BATCH_MESSAGES_PER_CORE = 250_000
 # In a ``msg_offset`` from Kafka, the offset takes this many low bits and the partition the rest.
 OFFSET_BITS = 48
 
+_FILE = {"path": "string", "length": "bigint"}
+
 
 def folder_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files that lie or appear at any depth below a path."""
@@ -44,8 +46,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Replay:
     """Plays a Parquet table back as a stream that arrives in several ``parts``, to rehearse stops and model changes.
 
-    ``rows`` are columns of the table. Each run takes the files that no earlier run in the ``folder`` has taken. With an
-    ``order``, the parts follow each other in that numeric column; without one, rows are dealt at random.
+    ``rows`` are columns of the table. Each run takes the files that no earlier run in the ``folder`` has taken, and
+    refuses any that has been replaced since. With an ``order``, the parts follow each other in that numeric column;
+    without one, rows are dealt at random.
     """
 
     rows: DataFrame
@@ -75,15 +78,18 @@ class Replay:
 
     def _take_new_files(self, waiting: Folder) -> None:
         spark, lists = self.folder.spark, [f"{waiting.path}/load={load}/files" for load in waiting.numbers("load")]
-        taken = {row["file"] for row in spark.read.schema("file string").parquet(*lists).collect()}
-        files = sorted(set(self.rows.inputFiles()) - taken)
+        taken = dict(spark.read.schema(ddl(_FILE)).parquet(*lists).collect())
+        listed = spark.read.load([*map(unquote, self.rows.inputFiles())], "binaryFile").select(*_FILE).collect()
+        if changed := [path for path, length in listed if taken.get(path, length) != length]:
+            raise ValueError(f"{changed[0]} has changed since it was played back; new rows must come in new files")
+        files = [file for file in listed if file["path"] not in taken]
         if lists and not files:
             return
-        new = spark.read.schema(self.rows.schema).parquet(*map(unquote, files))
+        new = spark.read.schema(self.rows.schema).parquet(*[file["path"] for file in files])
 
         def stage(draft: Folder) -> None:
             new.withColumn("part", self._part(new)).write.partitionBy("part").parquet((draft / "rows").path)
-            small_table(spark, [(file,) for file in files], {"file": "string"}).write.parquet((draft / "files").path)
+            small_table(spark, files, _FILE).write.parquet((draft / "files").path)
 
         waiting.next("load").publish(stage)
 
