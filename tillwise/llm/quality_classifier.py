@@ -6,13 +6,15 @@ dual coordinate descent (Hsieh et al., 2008). A sigmoid turns its margins into p
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Words, as_lists, bytes_of, hash_spans, hash_windows, offsets_of, run_starts, span_sums
@@ -26,7 +28,7 @@ SHAPE_ORDERS = (1, 3, 5)
 # An n-gram must be in this many training texts to count. One text alone would just be memorised.
 MIN_TEXTS = 2
 CALIBRATION_FOLDS = 3
-MAX_EPOCHS = 30
+MAX_EPOCHS = 200
 # The descent stops when no example's projected gradient is larger.
 TOLERANCE = 0.05
 
@@ -57,7 +59,7 @@ def train_quality_model(
     max_examples: int = 10_000,
     max_indicators: int = 25_000_000,
 ) -> QualityModel:
-    """Fit the classifier to the whole texts of a bounded sample of the labelled documents.
+    """Fit the classifier, in one task, to the whole texts of a bounded sample of the labelled documents.
 
     The sample is drawn by a hash of ``key``, so it does not depend on the files. It ends at ``max_examples`` texts,
     or earlier if they have ``max_indicators`` n-grams (of 4 bytes) between them. ``cost`` is the price of a margin
@@ -71,11 +73,22 @@ def train_quality_model(
 
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
     examples = with_computed(texts, "text", {"found": "array<int>"}, lambda part: [as_lists(*indicators(part))])
-    order = [*draw, "found"]
-    examples = examples.select("key", "label", "found").distinct().orderBy(*order).limit(max_examples)
-    so_far = F.sum(F.size("found")).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    sample = examples.withColumn("so_far", so_far).where(F.col("so_far") <= max_indicators).toArrow()
-    return fit([found.values.to_numpy() for found in sample["found"]], sample["label"].to_numpy() == 1, cost)
+    sample = examples.select("key", "label", "found").distinct().orderBy(*draw, "found").limit(max_examples)
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, good, room = [], [], max_indicators
+        for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
+            if (room := room - len(row["found"])) >= 0:
+                found.append(row["found"].values.to_numpy())
+                good.append(row["label"].as_py() == 1)
+        model = fit(found, np.array(good, bool), cost)
+        yield pa.record_batch({name: [value] for name, value in vars(model).items()})
+
+    layout = "ratios array<float>, weights array<float>, bias double"
+    if not (fitted := sample.coalesce(1).mapInArrow(fit_sample, layout).toArrow()):
+        return fit([], np.empty(0, bool), cost)
+    ratios, weights, bias = (column[0] for column in fitted.columns)
+    return QualityModel(ratios.values.to_numpy(), weights.values.to_numpy(), bias.as_py())
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:
@@ -148,14 +161,15 @@ def fit(examples: list[np.ndarray], good: np.ndarray, cost: float) -> QualityMod
 def fit_machine(examples: list[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
     """Minimise half the squared weights plus ``cost`` times the hinge losses, one dual variable at a time.
 
-    The bias is the weight of a feature that is always 1.
+    The bias is the weight of a feature that is always 1. Most examples lie beyond the margin and stay there, so
+    passes are made over the others alone until these have settled, and only then again over all.
     """
     ratios = _log_count_ratios(examples, good)
     weights, bias, duals = np.zeros(FEATURES, np.float32), 0.0, np.zeros(len(examples))
-    random = np.random.default_rng(0)
+    random, settled = np.random.default_rng(0), True
     for _ in range(MAX_EPOCHS):
         steepest = 0.0
-        for place in random.permutation(len(examples)):
+        for place in random.permutation(len(examples) if settled else np.flatnonzero(duals)):
             features, sign = examples[place], 1 if good[place] else -1
             vector = ratios.take(features)
             length = float(np.sqrt(vector @ vector))
@@ -165,8 +179,9 @@ def fit_machine(examples: list[np.ndarray], good: np.ndarray, cost: float) -> Qu
             if step := sign * float(dual - duals[place]):
                 weights[features] += step * vector
                 bias, duals[place], steepest = bias + step, dual, max(steepest, abs(gradient))
-        if steepest < TOLERANCE:
+        if settled and steepest < TOLERANCE:
             break
+        settled = steepest < TOLERANCE
     return QualityModel(ratios, weights, bias)
 
 
