@@ -9,6 +9,7 @@ A gram is a context and the byte after it, packed into an integer behind a leadi
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import bytes_of, offsets_of, slices, span_sums
-from tillwise.llm.frames import with_computed, with_lookup
+from tillwise.llm.frames import limit_batches, with_computed, with_lookup
 from tillwise.sources.folders import materialize
 
 UNDETERMINED = "und"
@@ -93,23 +94,14 @@ def train_language_model(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["language"].unique():
-                texts = batch["text"].filter(pc.equal(batch["language"], name))
-                found = [np.unique(_grams(part, order)[0], return_counts=True) for part in slices(texts, SLICE_BYTES)]
-                counted = pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["gram", "count"])
-                counted = counted.group_by("gram", use_threads=False).aggregate([("count", "sum")])
-                columns = [pa.repeat(name, len(counted)), counted["gram"], counted["count_sum"]]
-                yield from pa.table(columns, ["language", "gram", "count"]).to_batches()
-
+    limit_batches(documents.sparkSession)
     labelled = documents.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).dropna()
     total = F.sum("count").alias("count")
-    longest = labelled.mapInArrow(count, "language string, gram bigint, count bigint").groupBy("language", "gram")
+    counted = labelled.mapInArrow(partial(_count_grams, order=order), "language string, gram bigint, count bigint")
+    longest = counted.groupBy("language", "gram").agg(total)
     marks = [1 << 8 * (length + 1) for length in range(order + 1)]
     forms = F.explode(F.array(*(F.col("gram") % mark + mark for mark in marks))).alias("gram")
-    counts = materialize(longest.agg(total).select("language", forms, "count").groupBy("language", "gram").agg(total))
+    counts = materialize(longest.select("language", forms, "count").groupBy("language", "gram").agg(total))
 
     kept = _most_frequent(counts, max_grams).toArrow().sort_by("gram")
     trees = {}
@@ -153,12 +145,21 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
     return with_computed(documents, text, columns, identify, SLICE_BYTES)
 
 
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name in batch["language"].unique():
+            for texts in slices(batch["text"].filter(pc.equal(batch["language"], name)), SLICE_BYTES):
+                grams, counts = np.unique(_grams(texts, order)[0], return_counts=True)
+                yield pa.record_batch([pa.repeat(name, len(grams)), grams, counts], ["language", "gram", "count"])
+
+
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """Cut each language at a count. No gram is rarer than its longer forms, so what stays is still a tree."""
     share = max_grams // max(counts.select("language").distinct().count(), 1)
-    # A language of n bytes has no more than about the root of n different counts.
-    levels = counts.groupBy("language", "count").agg(F.count("*").alias("grams"))
-    levels = levels.withColumn("grams", F.sum("grams").over(Window.partitionBy("language").orderBy(F.desc("count"))))
+    # Counts are told apart to a quarter of a doubling, which gives a language no more than 256 levels.
+    level = F.floor(4 * F.log2("count")).alias("level")
+    levels = counts.groupBy("language", level).agg(F.count("*").alias("grams"), F.min("count").alias("count"))
+    levels = levels.withColumn("grams", F.sum("grams").over(Window.partitionBy("language").orderBy(F.desc("level"))))
     floors = materialize(levels.where(F.col("grams") <= share).groupBy("language").agg(F.min("count").alias("floor")))
     return with_lookup(counts, F.col("language"), floors, "inner").where(F.col("count") >= F.col("floor")).drop("floor")
 
