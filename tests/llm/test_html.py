@@ -42,6 +42,23 @@ ALONE = {
     f"<div><p>intro</p><div class=quote><p>{prose(1)}</p></div></div>": f"intro {prose(1)}",
 }
 
+MISLEADING = {
+    '<article class="post comments-open"><h2>T</h2><p>a</article>': "T a",
+    '<div class="content ad-free"><h2>T</h2><p>a <span class="search-highlight">b</span></div>': "T a b",
+    '<pre><span class="token comment"># note</span> x = 1<span hidden>h</span></pre>': "# note x = 1",
+    '<h2 id="search">Search</h2><p>a<h2 id="related-work">Related work</h2><p>b': "Search a Related work b",
+    '<form><div class="menu">m</div><div id="content"><h2>T</h2><p>body text</div></form>': "T body text",
+    '<div class="page sidebar-left"><article><p>body text</article><div class="sidebar">s</div></div>': "body text",
+    f'<article><p>a</article><div class="sidebar"><article><p>{prose(1)}</article></div>': "a",
+    f'<section id="comments"><article><p>{prose(1)}</article></section>': "",
+    f'<div class="cookie-notice"><div class="content">{prose(1)}</div></div>': "",
+    f"<aside><article><p>{prose(1)}</article></aside>": "",
+    "<article><h1>T</h1><p>a<h2>Related posts</h2><p>r<h2>Comments</h2><h4>Kim</h4><p>no</article>": "T a",
+    "<article><h1>T</h1><p>a<h2>Comments</h2><p>b<h2>Strings</h2><p>c</article>": "T a Comments b Strings c",
+    "<p>site<h3>Recent posts</h3><p>r</p><article><h2>T</h2><p>body text</article>": "T body text",
+    "<h1>Comments</h1><p>a</br>b": "Comments a b",
+}
+
 
 def unmarked_page(number: int) -> tuple[str, str]:
     """A page whose names give nothing away, and its article. On every fifth, the comments are the longest text."""
@@ -71,6 +88,10 @@ def test_pages_without_a_template():
     assert {html: alone(html) for html in ALONE} == ALONE
 
 
+def test_names_and_headings_that_mislead():
+    assert {html: alone(html) for html in MISLEADING} == MISLEADING
+
+
 @pytest.mark.parametrize("piece", '<div> <p><b> </div>x < <!-- <a/href=" <script/ <svg><p> &# 9'.split())
 def test_hostile_markup_takes_linear_time(piece):
     began = time.process_time()

@@ -7,6 +7,7 @@ two tokens. Broken markup is mended much as browsers do, in time that is linear
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
@@ -48,16 +49,21 @@ FURNITURE_WORDS = {
     *"newsletter subscribe signup login search share sharing social".split(),
     *"comment comments reply replies respond responses discussion disqus".split(),
 }
-# A class such as has-sidebar or tag-social describes the page and marks nothing.
-DESCRIBING_WORDS = {"has", "with", "no", "tag", "category"}
+# A class such as has-sidebar, tag-social or comments-open describes the page and marks nothing.
+DESCRIBING_WORDS = {"has", "with", "without", "no", "tag", "category"}
+DESCRIBING_NAMES = {"comments open", "comments closed", "ad free", "ads free", "search highlight", "search term"}
+# Hints that are also found on a box around the whole page, and the names of the article's own box within it.
+LAYOUT_HINTS = {"form", "sidebar", "side", "nav", "navbar", "menu", "header", "footer"}
+CONTENT_NAMES = {"content", "main", "main-content", "article", "entry", "post", "story"}
 # A class such as entry-header marks the title of the article and not the header of the page.
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
-# Headings that make furniture of the box that they open.
-FURNITURE_HEADING = re.compile(
-    r"(\d+ |no |reader'?s?'? |user )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)|advertisement"
+# Headings that end an article, and those that make furniture of the box that they open.
+CLOSING_HEADING = re.compile(
+    r"(\d+ |no |reader'?s?'? |user )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)"
     r"|(related|popular|recent) (articles|links|posts|stories)",
     re.IGNORECASE,
 )
+FURNITURE_HEADING = re.compile(f"{CLOSING_HEADING.pattern}|advertisement", re.IGNORECASE)
 # Stands among the names of what an element holds if it has prose outside headings.
 RUNNING_TEXT = "#text"
 
@@ -94,12 +100,17 @@ _LONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element whose tokens reach from ``start`` to ``end``, and the names of all elements within it and its own."""
+    """An element whose tokens reach from ``start`` to ``end``. It ``holds`` its own name and those of all within it.
+
+    It ``wraps_content`` if it leads to an article, or a box named like one, through no other than ``LAYOUT_HINTS``.
+    """
 
     name: str
     token: int
     start: int
     is_furniture: bool = False
+    is_layout: bool = True
+    wraps_content: bool = False
     end: int = 0
     links: int = 0
     holds: set[str] = field(default_factory=set)
@@ -159,7 +170,7 @@ class Outline:
             self._end_tag("a")
             self._in_link = "href" in attributes.lower()
             self._open[-1].links += self._in_link
-        hides = name in WIDGETS or self._open_names[name] or _TELLING.search(attributes) and _describe(attributes)[1]
+        hides = name in WIDGETS or self._open_names[name] or self._describe(name, attributes)[1]
         if hides and not attributes.endswith("/"):
             self._open.append(Element(name, self._open[-1].token, start=INLINE))
             self._open_names[name] += 1
@@ -173,7 +184,7 @@ class Outline:
             self._close()
 
         parent = self._open[-1]
-        label, hints = _describe(attributes) if attributes else ("", set())
+        label, hints = self._describe(name, attributes)
         if name in FURNITURE:
             hints.add(name)
         if name in NUMBERED and not label:
@@ -184,14 +195,25 @@ class Outline:
         is_furniture = bool(hints - {"header"} if in_article else hints)
 
         element = Element(name, _token(f"{name} {label}", parent, OPEN), len(self.tokens), is_furniture)
+        element.is_layout = not is_furniture or name in BOXES and hints <= LAYOUT_HINTS
+        element.wraps_content = not is_furniture and (name == "article" or label in CONTENT_NAMES)
         parent.children.append(element)
         self._open.append(element)
         self._open_names[name] += 1
         self._add_token(element.token)
 
+    def _describe(self, name: str, attributes: str) -> tuple[str, set[str]]:
+        """In a listing, classes colour the code, and a heading's id only repeats its words. Neither marks furniture."""
+        if not attributes or not _TELLING.search(attributes):
+            return "", set()
+        label, hints = _read_attributes(attributes, name not in HEADINGS)
+        return label, hints & {"hidden"} if self._open_names["pre"] and name not in BLOCKS else hints
+
     def _end_tag(self, name: str) -> None:
         if name == "a":
             self._in_link = False
+        elif name == "br":
+            self._parts.append(" ")
         if self._open_names[name]:
             while self._close().name != name:
                 pass
@@ -211,6 +233,9 @@ class Outline:
         self._add_token(element.token | CLOSE)
         self._in_link &= not element.links
         element.is_furniture |= element.name in ("div", "section") and self._is_headed_as_furniture(element)
+        element.wraps_content &= element.is_layout
+        if self._open and element.wraps_content:
+            self._open[-1].wraps_content = True
         if self._open and (not element.is_furniture or element.may_wrap_article):
             self._open[-1].holds |= element.holds
             self._open[-1].links += element.links
@@ -235,33 +260,56 @@ class Outline:
         self.prose.append(prose)
 
     def _clear_furniture(self) -> None:
-        prose, characters = list(accumulate(self.prose)), list(accumulate(map(len, self.texts)))
-        waiting = [self.root]
+        """If the hints would leave no prose at all, those on the boxes around the content are not believed."""
+        prose = list(accumulate(self.prose))
+        spans = list(self._furniture(prose, doubting=False))
+        if sum(prose[end] - prose[start] for start, end in spans) == prose[-1]:
+            spans = list(self._furniture(prose, doubting=True))
+        for start, end in spans:
+            self.texts[start:end], self.prose[start:end] = [""] * (end - start), [0] * (end - start)
+
+    def _furniture(self, prose: list[int], doubting: bool) -> Iterator[tuple[int, int]]:
+        """The spans of tokens that are furniture, given the running total of the ``prose``. No two overlap."""
+        characters, waiting = list(accumulate(map(len, self.texts))), [self.root]
         while waiting:
             element = waiting.pop()
-            own_prose = prose[element.end] - prose[element.start]
-            if element.is_furniture:
-                element.is_furniture = not (element.may_wrap_article and 2 * own_prose > prose[-1])
+            own_prose, is_furniture = prose[element.end] - prose[element.start], element.is_furniture
+            if is_furniture:
+                wraps = element.may_wrap_article or doubting and element.wraps_content
+                is_furniture = not (wraps and 2 * own_prose > prose[-1])
             elif element.links >= 3 and element.name in _LINK_HOLDERS and element.holds.isdisjoint(_PROSE_HOLDERS):
-                element.is_furniture = 4 * own_prose < characters[element.end] - characters[element.start]
-            if element.is_furniture:
-                for place in range(element.start, element.end):
-                    self.texts[place], self.prose[place] = "", 0
-            else:
-                waiting += element.children
+                is_furniture = 4 * own_prose < characters[element.end] - characters[element.start]
+            start = element.start if is_furniture else self._end_of_article(element, prose)
+            if start < element.end:
+                yield start, element.end
+            waiting += (child for child in element.children if child.start < start)
+
+    def _end_of_article(self, box: Element, prose: list[int]) -> int:
+        """Where the last sections of a box begin if they follow prose and have a ``CLOSING_HEADING``; else its end."""
+        end, highest_kept = box.end, "h7"
+        for child in reversed(box.children):
+            if child.name in HEADINGS and child.name < highest_kept:
+                follows_prose = child.name != "h1" and prose[child.start] > prose[box.start]
+                if follows_prose and CLOSING_HEADING.fullmatch(self.texts[child.start + 1]):
+                    end = child.start
+                else:
+                    highest_kept = child.name
+            elif not child.is_furniture and ("h1" in child.holds or child.wraps_content):
+                break
+        return end
 
 
 def _token(spelling: str, parent: Element, kind: int) -> int:
     return xxh3_64_intdigest(spelling.encode(errors="replace"), parent.token) >> 3 << 2 | kind
 
 
-def _describe(attributes: str) -> tuple[str, set[str]]:
+def _read_attributes(attributes: str, id_tells: bool) -> tuple[str, set[str]]:
     """The name by which an element is known on other pages, and the hints that it is furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, hints = values.get("class", "").split(), set()
-    for name in [*classes, values.get("id", ""), values.get("role", "")]:
+    for name in [*classes, values.get("id", "") if id_tells else "", values.get("role", "")]:
         words = [word.lower().rstrip("0123456789") for word in _NAME_PART.findall(name)]
-        if DESCRIBING_WORDS.isdisjoint(words):
+        if DESCRIBING_WORDS.isdisjoint(words) and " ".join(words) not in DESCRIBING_NAMES:
             hints |= FURNITURE_WORDS.intersection(words) - ({"header"} if ARTICLE_WORDS.intersection(words) else set())
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         hints.add("hidden")
