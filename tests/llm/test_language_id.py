@@ -52,10 +52,13 @@ def model(spark):
     return train(spark)
 
 
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_exact(spark, order):
-    texts = ["k", "zq 😀 x", "да ka ü", *(prose("new", 15, parts) for parts in SYLLABLES.values())]
-    for row in identify_language(documents(spark, texts), train(spark, order=order)).collect():
+def assert_exact_code_lengths(spark, model):
+    order = model.frequent.order
+    texts = ["k", "zq 😀 x", *["да ka ü"] * 9, *(prose("new", 15, parts) for parts in SYLLABLES.values())]
+    rows = sorted(identify_language(documents(spark, [None, "", *texts]).repartition(3), model).collect())
+    assert [row[1:] for row in rows[:2]] == [(None, "und", 0.0, None), ("", "und", 0.0, None)]
+    assert [row.text for row in rows[2:]] == texts
+    for row in rows[2:]:
         training = {name: [text for language, text in TRAINING if language == name] for name in SYLLABLES}
         bits = {name: plain_code_length(row.text, known, order) for name, known in training.items()}
         assert row.lang_pred == min(bits, key=bits.get)
@@ -63,19 +66,30 @@ def test_code_lengths_are_exact(spark, order):
         assert row.score == pytest.approx(1 / sum(2 ** (bits[row.lang_pred] - other) for other in bits.values()))
 
 
-def test_a_pruned_model_keeps_its_bound_and_its_probabilities_add_up(spark, model):
-    pruned = train(spark, max_grams=150)
-    assert all(0 < len(tree.grams) <= 50 for tree in pruned.trees.values())
-    for tree in [*pruned.trees.values(), *model.trees.values()]:
-        for context in (b"kat", b" ti", b"qqk", b"qqq"):
-            grams = int.from_bytes(context) << 8 | np.arange(256)
-            assert np.exp2(-tree.code_lengths(grams, 3)).sum() == pytest.approx(1)
+@pytest.mark.parametrize("order", [0, 3, 6])
+def test_code_lengths_are_exact(spark, order):
+    assert_exact_code_lengths(spark, train(spark, order=order))
+
+
+@pytest.mark.parametrize(("bound", "plan"), [(150, "nothing_broadcast"), (0, "spark")])
+def test_trees_that_are_too_large_to_broadcast_stay_exact(spark, request, bound, plan):
+    request.getfixturevalue(plan)
+    split = train(spark, broadcast_nodes=bound)
+    assert bound / 2 <= sum(map(len, split.frequent.bits)) <= bound < split.rare.count()
+    assert_exact_code_lengths(spark, split)
+
+
+def test_probabilities_add_up(model):
+    assert model.rare is None
+    for context in (b"kat", b" ti", b"qqk", b"qqq"):
+        lengths = model.frequent.code_lengths(int.from_bytes(context) << 8 | np.arange(256))
+        assert [np.exp2(-bits).sum() for bits in lengths] == pytest.approx([1] * len(SYLLABLES))
 
 
 def test_odd_texts(spark, model):
     late_change = f"{prose(1, 100_000, SYLLABLES['aa'])} {prose(1, 300_000, SYLLABLES['cc'])}"
     rows = documents(spark, [None, "", "12 ?! 😀", late_change]).withColumn("score", F.lit("stale"))
-    assert list(model.trees) == list(SYLLABLES)
+    assert model.languages == list(SYLLABLES)
     assert tuples(identify_language(rows, model), "doc_id", "lang_pred", "score") == [
         *((number, "und", 0.0) for number in range(3)),
         (3, "cc", 1.0),

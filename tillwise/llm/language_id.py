@@ -1,24 +1,32 @@
 """Language identification by prediction by partial matching (Cleary and Witten, 1984; Teahan, 2000).
 
 Each language has a tree of byte contexts with the counts of the bytes that follow them. A text belongs to the
-language whose tree would compress it into the fewest bits. The counts stay frozen while a text is scored, so texts
-do not affect each other and each distinct byte n-gram needs to be priced only once.
+language whose tree would compress it into the fewest bits, by escape method C with full exclusion: a context that
+never saw a byte escapes to the next shorter one, where the bytes that it did see are ruled out. Below the empty
+context, all the bytes that are left are equally likely.
 
-A gram is a context and the byte after it, packed into an integer behind a leading 1 that marks its length.
+The counts stay frozen while texts are scored, which turns a code length into a plain sum over the *nodes* of a tree.
+A context carries the bits of escaping from it. A gram, which is a context and the byte after it, carries what it
+changes by making that escape needless. A byte costs the bits of all its contexts and grams that the tree has.
+The sum can be split at will, so frequent nodes are broadcast, rare ones are joined, and no tree is ever pruned.
+
+A gram is packed into an integer behind a leading 1 that marks its length. A context is packed alike and negated.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import bytes_of, offsets_of, slices, span_sums
-from tillwise.llm.frames import limit_batches, with_computed, with_lookup
+from tillwise.functions.evaluation import spare_name
+from tillwise.llm.arrays import as_lists, bytes_of, offsets_of, slices, span_sums
+from tillwise.llm.frames import limit_batches, once_per_worker, with_computed, with_lookup
+from tillwise.operators.joins import join_lookup
 from tillwise.sources.folders import materialize
 
 UNDETERMINED = "und"
@@ -31,66 +39,58 @@ SLICE_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
-class ContextTree:
-    """One language's statistics, as sorted ``grams`` with their ``counts`` and sorted ``contexts``.
-
-    Per context, ``totals`` adds up the counts, ``kinds`` is the number of different bytes that follow it, and
-    ``excluded`` is the count that those bytes have in the next shorter context.
-    """
+class ContextTrees:
+    """Sorted ``nodes`` with contexts of up to ``order`` bytes; per language, the ``places`` and ``bits`` of its own."""
 
-    grams: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    totals: np.ndarray
-    kinds: np.ndarray
-    excluded: np.ndarray
+    order: int
+    nodes: np.ndarray
+    places: list[np.ndarray]
+    bits: list[np.ndarray]
 
     @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        """Link sorted grams. With each gram, all its shorter forms must be there."""
-        contexts, kinds = np.unique(grams >> 8, return_counts=True)
-        in_shorter = np.zeros_like(counts)
-        for order in range(1, MAX_ORDER + 1):
-            level = grams >> 8 * (order + 1) == 1
-            in_shorter[level] = counts[np.searchsorted(grams, _shorten(grams[level], order - 1))]
-        return cls(grams, counts, contexts, span_sums(counts, kinds), kinds, span_sums(in_shorter, kinds))
-
-    def code_lengths(self, grams: np.ndarray, longest: int) -> np.ndarray:
-        """The exact bits for the last byte of each gram, by escape method C with full exclusion.
-
-        A context that never saw the byte escapes to the next shorter one, where the bytes that it did see are ruled
-        out. Below the empty context, all the bytes that are left are equally likely.
-        """
-        bits, ruled_out, waiting = np.zeros(len(grams)), np.zeros(len(grams)), np.ones(len(grams), bool)
-        for order in range(longest, -1, -1):
-            rows = np.flatnonzero(waiting)
-            shortened = _shorten(grams[rows], order)
-            nodes, known = _find(self.contexts, shortened >> 8)
-            rows, nodes = rows[known], nodes[known]
-            places, seen = _find(self.grams, shortened[known])
-            share = np.where(seen, self.counts[places], self.kinds[nodes])
-            bits[rows] += np.log2((self.totals[nodes] + self.kinds[nodes] - ruled_out[rows]) / share)
-            ruled_out[rows], waiting[rows] = self.excluded[nodes], ~seen
-        bits[waiting] += np.log2(max(256 - self.kinds[0], 1))
-        return bits
+    def of(cls, order: int, priced: pa.Table, languages: list[str]) -> "ContextTrees":
+        """Lay out rows of ``language``, ``node`` and ``bits``."""
+        nodes = np.unique(priced["node"].to_numpy())
+        trees = [priced.filter(pc.field("language") == name).sort_by("node") for name in languages]
+        places = [np.searchsorted(nodes, tree["node"].to_numpy()) for tree in trees]
+        return cls(order, nodes, places, [tree["bits"].to_numpy() for tree in trees])
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each of these nodes, or -1."""
+        places = np.searchsorted(self.nodes, wanted, "right").astype(np.int32) - 1
+        return np.where(self.nodes[places] == wanted, places, -1) if len(self.nodes) else places
+
+    def code_lengths(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """For one language after the other, the bits that these nodes charge for the last byte of each gram."""
+        paths = [self.find(nodes) for nodes in _nodes_of(grams, self.order)]
+        for places, bits in zip(self.places, self.bits, strict=True):
+            charged = np.zeros(len(self.nodes) + 1)
+            charged[places] = bits
+            yield sum(charged[path] for path in paths)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree per language, with contexts of up to ``order`` bytes."""
+    """The trees of the sorted ``languages``: their ``frequent`` nodes, and a stored table of any ``rare`` ones."""
 
-    order: int
-    trees: dict[str, ContextTree]
+    languages: list[str]
+    frequent: ContextTrees
+    rare: DataFrame | None
 
 
 def train_language_model(
-    documents: DataFrame, *, language: str = "lang", text: str = "text", order: int = 3, max_grams: int = 2_000_000
+    documents: DataFrame,
+    *,
+    language: str = "lang",
+    text: str = "text",
+    order: int = 3,
+    broadcast_nodes: int = 2_000_000,
 ) -> LanguageModel:
     """Count every byte of every document in its contexts. Rows without a language or a text teach nothing.
 
     Tasks add up their own counts before the shuffle, which is by language and gram, so no language meets in one task.
-    ``max_grams`` bounds the model, at up to 48 bytes a gram, and is shared equally by the languages. A tree that
-    would be larger loses its rarest branches, whose bytes are then coded by escaping to shorter contexts.
+    At most ``broadcast_nodes`` of all trees together are held in memory, at 24 bytes each, and the others stay in a
+    table. That bound changes how texts are scored but not what they score.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -98,51 +98,114 @@ def train_language_model(
     labelled = documents.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).dropna()
     total = F.sum("count").alias("count")
     counted = labelled.mapInArrow(partial(_count_grams, order=order), "language string, gram bigint, count bigint")
-    longest = counted.groupBy("language", "gram").agg(total)
-    marks = [1 << 8 * (length + 1) for length in range(order + 1)]
-    forms = F.explode(F.array(*(F.col("gram") % mark + mark for mark in marks))).alias("gram")
-    counts = materialize(longest.select("language", forms, "count").groupBy("language", "gram").agg(total))
+    marks = F.explode(F.lit(_marks(order)).cast("array<bigint>"))
+    forms = counted.groupBy("language", "gram").agg(total).withColumn("mark", marks)
+    counts = materialize(forms.groupBy("language", "mark", _cut_to(F.col("mark")).alias("gram")).agg(total))
+
+    # A node is frequent in all languages or in none. Quarters of a doubling give no more than 256 levels.
+    level = F.floor(4 * F.log2(F.sum("count").over(Window.partitionBy("node"))))
+    nodes = materialize(_priced_nodes(counts).select("language", "node", "bits", level.alias("level")))
+    roots = F.collect_list(F.when(F.col("node") == -1, F.col("language")))
+    languages, held, last_rare = [], 0, -1
+    for number, size, names in sorted(nodes.groupBy("level").agg(F.count("*"), roots).collect(), reverse=True):
+        languages, held = sorted(languages + names), held + size
+        if held > broadcast_nodes:
+            last_rare = max(last_rare, number)
 
-    kept = _most_frequent(counts, max_grams).toArrow().sort_by("gram")
-    trees = {}
-    for name in sorted(kept["language"].unique().to_pylist()):
-        own = kept.filter(pc.field("language") == name)
-        trees[name] = ContextTree.of(own["gram"].to_numpy(), own["count"].to_numpy())
-    return LanguageModel(order, trees)
+    frequent = ContextTrees.of(order, nodes.where(F.col("level") > last_rare).drop("level").toArrow(), languages)
+    rare = nodes.where(F.col("level") <= last_rare).drop("level") if held > broadcast_nodes else None
+    return LanguageModel(languages, frequent, rare)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add the language of each whole text, replacing columns of these names. Nothing is shuffled.
+    """Add the language of each whole text, replacing columns of these names.
 
     - ``lang_pred``: the language with the shortest code, and of equals the first in the alphabet
     - ``score``: its probability if all the model's languages are equally likely beforehand
     - ``bits_per_byte``: the length of that code, which is high for junk and for unknown languages
 
-    A text that is null or has no letter, and any text if the model is empty, gives ``und``, 0 and null.
+    A text that is null or has no letter, and any text if the model is empty, gives ``und``, 0 and null. Every row
+    gets its own result. Nothing is shuffled unless the model has rare nodes, which cost a second pass and a lookup.
+    """
+    trees = once_per_worker(documents.sparkSession, ContextTrees, *vars(model.frequent).values())
+    known = len(model.languages)
+
+    def price(texts: pa.Array) -> list[pa.Array]:
+        grams, places, lengths = _distinct_grams(texts, trees().order)
+        sums = np.array([span_sums(charged[places], lengths) for charged in trees().code_lengths(grams)])
+        lettered = pc.and_(pc.match_substring_regex(texts, r"\pL"), known > 0)
+        return [pc.if_else(lettered, as_lists(sums.T.ravel(), np.full(len(texts), known)), None)]
+
+    bits, rest = spare_name(documents, "bits"), spare_name(documents, "rare_bits")
+    names = F.lit(model.languages).cast("array<string>")
+    if model.rare is not None:
+        digest = F.unhex(F.sha2(text, 256)).substr(1, 16)
+        texts = documents.select(digest.alias("digest"), F.col(text).alias("text"))
+        documents = with_lookup(documents, digest, _rare_bits(texts, model.rare, trees).toDF("digest", rest))
+    coded = with_computed(documents, text, {bits: "array<double>"}, price, SLICE_BYTES)
+    if model.rare is not None:
+        whole = F.zip_with(bits, names, lambda own, name: own + F.coalesce(F.try_element_at(rest, name), F.lit(0.0)))
+        coded = coded.withColumn(bits, whole)
+
+    fewest = F.array_min(bits)
+    odds = F.aggregate(bits, F.lit(0.0), lambda total, own: total + F.pow(2, fewest - own))
+    best = F.get(names, F.array_position(bits, fewest).cast("int") - 1)
+    verdict = {
+        "lang_pred": F.coalesce(best, F.lit(UNDETERMINED)),
+        "score": F.coalesce(1 / odds, F.lit(0.0)),
+        "bits_per_byte": F.try_divide(fewest, F.octet_length(text)),
+    }
+    return coded.withColumns(verdict).drop(bits, rest)
+
+
+def _priced_nodes(counts: DataFrame) -> DataFrame:
+    """Turn the counts of grams into ``language``, ``node``, ``count`` and ``bits``.
+
+    A context has at most 256 grams, and a gram as many longer forms, which bounds every window and join key here.
     """
-    order, names = model.order, pa.array([*model.trees, UNDETERMINED])
-    shared = documents.sparkSession.sparkContext.broadcast([vars(tree) for tree in model.trees.values()])
-
-    def identify(texts: pa.Array) -> list:
-        if not shared.value:
-            return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts)), pa.nulls(len(texts), pa.float64())]
-        grams, lengths = _grams(texts, order)
-        encoded = pa.array(grams).dictionary_encode()
-        # Searching in ascending order is several times faster.
-        distinct, places = np.unique(encoded.dictionary, return_inverse=True)
-        places = places[encoded.indices.to_numpy()]
-        prices = (ContextTree(**tree).code_lengths(distinct, order) for tree in shared.value)
-        bits = np.array([span_sums(price[places], lengths) for price in prices])
-        fewest = bits.min(axis=0)
-        lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        return [
-            names.take(np.where(lettered, bits.argmin(axis=0), len(names) - 1)),
-            lettered / np.exp2(fewest - bits).sum(axis=0),
-            pa.array(fewest / np.maximum(lengths, 1), mask=~lettered),
-        ]
-
-    columns = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
-    return with_computed(documents, text, columns, identify, SLICE_BYTES)
+    gram, count, kinds, room = map(F.col, ["gram", "count", "kinds", "room"])
+    siblings = Window.partitionBy("language", "context")
+    grams = counts.withColumn("context", F.shiftright(gram, 8))
+    # Method C gives the escape one count for each kind of byte that the context has seen.
+    grams = grams.withColumns({"kinds": F.count("*").over(siblings), "room": F.sum(count + 1).over(siblings)})
+    shorter = grams.select("language", gram, count, room).toDF("language", "shorter", "shorter_count", "shorter_room")
+    linked = grams.withColumn("shorter", _cut_to(F.shiftright("mark", 8)))
+    linked = linked.join(shorter, ["language", "shorter"], "left")
+
+    shorter_count, shorter_room = F.col("shorter_count"), F.col("shorter_room")
+    not_ruled_out = (shorter_room - F.sum(shorter_count).over(siblings)) / shorter_room
+    escape = F.log2(room / kinds * F.coalesce(not_ruled_out, F.greatest(256 - kinds, F.lit(1))))
+    linked = linked.withColumns({"escape": escape, "is_first": gram == F.min(gram).over(siblings)})
+    change = F.log2(room / count * F.coalesce(shorter_count / shorter_room, F.lit(1))) - F.col("escape")
+
+    def entry(node: Column, occurrences: Column, bits: Column) -> Column:
+        return F.struct(node.alias("node"), occurrences.alias("count"), bits.alias("bits"))
+
+    context = F.when(F.col("is_first"), entry(-F.col("context"), room - kinds, F.col("escape")))
+    return linked.select("language", F.inline(F.array_compact(F.array(entry(gram, count, change), context))))
+
+
+def _rare_bits(texts: DataFrame, rare: DataFrame, trees: Callable[[], ContextTrees]) -> DataFrame:
+    """A stored table of each ``digest`` whose text meets ``rare`` nodes, with a map of their bits by language."""
+
+    def beyond_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.to_struct_array()):
+                grams, places, lengths = _distinct_grams(part.field("text"), trees().order)
+                owners = np.repeat(np.arange(len(part)), lengths)
+                for path in _nodes_of(grams, trees().order):
+                    missing = (trees().find(path) < 0)[places]
+                    nodes, codes = np.unique(path[places[missing]], return_inverse=True)
+                    pairs, counts = np.unique(owners[missing] << 32 | codes, return_counts=True)
+                    found = [part.field("digest").take(pairs >> 32), nodes[pairs & 0xFFFFFFFF], counts]
+                    yield pa.record_batch(found, ["digest", "node", "count"])
+
+    met = materialize(texts.dropna().mapInArrow(beyond_frequent, "digest binary, node bigint, count bigint").distinct())
+    # Decimals add up alike in any order, so languages that tie still do.
+    bits = F.sum((F.col("count") * F.col("bits")).cast("decimal(28, 12)")).cast("double").alias("bits")
+    sums = join_lookup(met, rare, "node").groupBy("digest", "language").agg(bits)
+    by_language = F.map_from_entries(F.collect_list(F.struct("language", "bits"))).alias("bits")
+    return materialize(sums.groupBy("digest").agg(by_language))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -153,17 +216,6 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch([pa.repeat(name, len(grams)), grams, counts], ["language", "gram", "count"])
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Cut each language at a count. No gram is rarer than its longer forms, so what stays is still a tree."""
-    share = max_grams // max(counts.select("language").distinct().count(), 1)
-    # Counts are told apart to a quarter of a doubling, which gives a language no more than 256 levels.
-    level = F.floor(4 * F.log2("count")).alias("level")
-    levels = counts.groupBy("language", level).agg(F.count("*").alias("grams"), F.min("count").alias("count"))
-    levels = levels.withColumn("grams", F.sum("grams").over(Window.partitionBy("language").orderBy(F.desc("level"))))
-    floors = materialize(levels.where(F.col("grams") <= share).groupBy("language").agg(F.min("count").alias("floor")))
-    return with_lookup(counts, F.col("language"), floors, "inner").where(F.col("count") >= F.col("floor")).drop("floor")
-
-
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the texts with the ``order`` bytes before it, yet without a length mark, and the texts' lengths."""
     data, lengths = bytes_of(texts)
@@ -176,11 +228,25 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return packed.view("<i8").ravel(), lengths
 
 
-def _shorten(grams: np.ndarray, order: int) -> np.ndarray:
-    mark = 1 << 8 * (order + 1)
-    return grams & mark - 1 | mark
+def _distinct_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_grams`` as their sorted distinct values, the place of each byte's among those, and the texts' lengths."""
+    grams, lengths = _grams(texts, order)
+    encoded = pa.array(grams).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()], lengths
+
+
+def _nodes_of(grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length of context, the gram and the context that the last bytes of ``_grams`` have."""
+    for mark in _marks(order):
+        shortened = grams & mark - 1 | mark
+        yield shortened
+        yield -(shortened >> 8)
+
+
+def _marks(order: int) -> list[int]:
+    return [1 << 8 * (length + 1) for length in range(order + 1)]
 
 
-def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return places, known[places] == wanted
+def _cut_to(mark: Column) -> Column:
+    return F.col("gram") % mark + mark
