@@ -54,6 +54,16 @@ def test_an_easy_query_scores_a_small_part_of_the_shard():
         assert scored < 200
 
 
+def test_copies_of_a_vector_are_scored_once_and_give_their_smallest_ids():
+    vectors = np.random.default_rng(7).normal(size=(9000, 32))
+    vectors[::3] = 3 * vectors[0]
+    forest = Forest(np.arange(9000)[::-1], vectors[::-1], ForestSettings())
+    for query, expected in ((3, [0, 6, 9, 12]), (6000, [0, 3, 6, 9])):
+        ids, _, scored = forest.search(query, vectors[query], 4)
+        assert ids.tolist() == expected
+        assert scored < 10
+
+
 def test_odd_vectors_ties_and_repeated_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     usable = [(0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, -1]), (2, [9, 9]), (1, [-1, 0]), (4, [1, 1, 1])]

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import ranges, run_starts
+from tillwise.llm.arrays import as_bytes, offsets_of, ranges, run_starts
 from tillwise.llm.frames import sorted_groups
 from tillwise.operators.ranking import top_per_group
 from tillwise.session import task_count
@@ -93,10 +93,17 @@ def nearest_neighbours(
 
 
 class Forest:
-    """The trees over one shard. They lie one after the other in ``keys``, each string behind its tree's number."""
+    """The trees over one shard. They lie one after the other in ``keys``, each string behind its tree's number.
+
+    Equal vectors share one leaf, which is hashed and scored once. Its ascending ``ids`` begin at its ``starts``.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
-        self.ids, self.vectors, self.settings = ids, vectors, settings
+        leaves = _number_equal_rows(vectors)
+        order = np.lexsort((ids, leaves))
+        self.ids, self.starts = ids[order], offsets_of(np.bincount(leaves))
+        vectors = vectors[order[self.starts[:-1]]]
+        self.vectors, self.settings = vectors, settings
         shape = (vectors.shape[1] + 1, settings.trees * HASH_BITS)
         self.planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
 
@@ -104,8 +111,8 @@ class Forest:
         lengths = np.linalg.norm(vectors, axis=1)
         self.radius = lengths.max()
         rest = np.sqrt(1 - (lengths / self.radius) ** 2)
-        keys = np.empty((settings.trees, len(ids)), np.int64)
-        for start in range(0, len(ids), ROWS_PER_STEP):
+        keys = np.empty((settings.trees, len(vectors)), np.int64)
+        for start in range(0, len(vectors), ROWS_PER_STEP):
             part = slice(start, start + ROWS_PER_STEP)
             keys[:, part] = self._hash(np.column_stack([vectors[part] / self.radius, rest[part]])).T
         self.members = np.concatenate([np.argsort(tree).astype(np.int32) for tree in keys])
@@ -113,15 +120,15 @@ class Forest:
         self.keys = keys.ravel()
 
     def search(self, query_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``count`` vectors found, and how many vectors were scored."""
+        """The ids and scores of the best ``count`` vectors found, and how many leaves were scored."""
         length = np.linalg.norm(query)
         strings = self._hash(np.append(query / length, 0)[None])[0]
         low = high = np.searchsorted(self.keys, strings)
         beside = self.keys[np.clip([low - 1, low], 0, len(self.keys) - 1)]
         longest_match = HASH_BITS - int((beside ^ strings).min()).bit_length()
 
-        unseen = self.ids != query_id
-        best, scores, scored = np.empty(0, np.intp), np.empty(0), 0
+        unseen = np.ones(len(self.vectors), bool)
+        best, scores, scored = np.empty(0, np.int64), np.empty(0), 0
         for depth in range(longest_match, -1, -1):
             free = HASH_BITS - depth
             first, last = np.searchsorted(self.keys, [strings >> free << free, (strings >> free) + 1 << free])
@@ -129,10 +136,14 @@ class Forest:
             low, high = first, last
             if len(fresh := _distinct(reached[unseen[reached]])):
                 unseen[fresh], scored = False, scored + len(fresh)
-                best, scores = self._top(np.append(best, fresh), np.append(scores, self._scores(fresh, query)), count)
+                # One more than is wanted, as the query's own id may be among them.
+                ids, values = self._contenders(fresh, self._scores(fresh, query), count + 1)
+                best, scores = np.append(best, ids[ids != query_id]), np.append(scores, values[ids != query_id])
+                top = np.lexsort((best, -scores))[:count]
+                best, scores = best[top], scores[top]
             if len(best) == count and self._chance(scores[-1] / length / self.radius, depth) >= self.settings.recall:
                 break
-        return self.ids[best], scores, scored
+        return best, scores, scored
 
     def _hash(self, directions: np.ndarray) -> np.ndarray:
         strings = np.packbits(directions.astype(np.float32) @ self.planes > 0, axis=1).view(">u4")
@@ -148,12 +159,13 @@ class Forest:
         same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
         return 1 - (1 - same_side**depth) ** self.settings.trees
 
-    def _top(self, rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(rows) > count:
+    def _contenders(self, leaves: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids in these leaves that could be among their best ``count``, each with its score."""
+        if len(leaves) > count:
             contending = scores >= np.partition(scores, -count)[-count]
-            rows, scores = rows[contending], scores[contending]
-        order = np.lexsort((self.ids[rows], -scores))[:count]
-        return rows[order], scores[order]
+            leaves, scores = leaves[contending], scores[contending]
+        taken = np.minimum(self.starts[leaves + 1] - self.starts[leaves], count)
+        return self.ids[ranges(self.starts[leaves], taken)], np.repeat(scores, taken)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -184,6 +196,11 @@ def _as_arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]
     return rows["id"].to_numpy(), components.reshape(len(rows), -1)
 
 
+def _number_equal_rows(vectors: np.ndarray) -> np.ndarray:
+    spelled = as_bytes(np.ascontiguousarray(vectors), np.full(len(vectors), vectors[0].nbytes))
+    return spelled.dictionary_encode().indices.to_numpy()
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[run_starts(values)]
