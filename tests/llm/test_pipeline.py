@@ -8,22 +8,8 @@ from tests.support import assert_same_rows, tuples
 from tillwise.llm import queries
 from tillwise.sources.folders import materialize
 
-JOBS = [
-    queries.url_verdicts,
-    queries.quality_scores,
-    queries.embedding_neighbours,
-    queries.page_texts,
-    queries.near_duplicate_classes,
-    queries.packed_pieces,
-    queries.document_languages,
-    queries.rule_verdicts,
-    queries.encoded_documents,
-    queries.archived_pages,
-    corpus_pipeline.run,
-]
-
-
-@pytest.mark.parametrize("job", JOBS)
+
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, no_corpus, job):
     assert job(spark, no_corpus).collect() == []
 

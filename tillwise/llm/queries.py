@@ -129,6 +129,20 @@ def archived_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return warc.resolve_revisits(records.select("page_id", *digests, "record_type", *links), digests).drop(*links)
 
 
+JOBS = [
+    url_verdicts,
+    quality_scores,
+    embedding_neighbours,
+    page_texts,
+    near_duplicate_classes,
+    packed_pieces,
+    document_languages,
+    rule_verdicts,
+    encoded_documents,
+    archived_pages,
+]
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a document's id, written out, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
