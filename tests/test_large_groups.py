@@ -106,6 +106,16 @@ def test_discrete_quantiles_are_the_values_at_their_ranks(samples, sample_rows):
         assert cuts == [ordered[math.ceil(size * part / 4) - 1] for part in (1, 2, 3)]
 
 
+def test_quantiles_stay_exact_when_tasks_share_the_brackets(samples, sample_rows, uncoalesced, monkeypatch):
+    monkeypatch.setattr(quantiles, "SORTED_BY_ONE_TASK", 100)
+    shared = quantiles.interpolated_quantiles(sample_rows, "name", "x", 4)
+    assert "_slice" in physical_plan(shared)
+    assert {name: (size, cuts) for name, size, cuts in shared.collect()} == {
+        name: (len(values), pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-12))
+        for name, values in samples.items()
+    }
+
+
 def test_a_missed_bracket_fails_rather_than_misleads(sample_rows, monkeypatch):
     monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 10)
     with pytest.raises(SparkRuntimeException, match="outside the bracket"):

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers a whole group in memory. Here a sketch first brackets each quantile, and the
 values outside the brackets are reduced to bare counts before the shuffle. What is left to sort is a few
-thousandths of the group, and the ranks in it are still exact.
+thousandths of the group, and the ranks in it are still exact. If even that is much, several tasks share it.
 """
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import array_literal
 from tillwise.operators.joins import join_lookup
+from tillwise.operators.ranking import sum_long_lists
 from tillwise.sources.folders import materialize
 
 SKETCH_ACCURACY = 10_000
@@ -18,6 +19,8 @@ SKETCH_ACCURACY = 10_000
 BRACKET_MARGIN = 3 / SKETCH_ACCURACY
 # Up to this many values are sorted without brackets.
 SORTED_WHOLE = 20_000
+# Up to about this many values within the brackets of a group are sorted by one task.
+SORTED_BY_ONE_TASK = 1_000_000
 
 
 def discrete_quantiles(rows: DataFrame, group: str, value: str, parts: int) -> DataFrame:
@@ -47,19 +50,19 @@ def sketched_quantiles(value: str, parts: int) -> Column:
 
 def _cuts_per_group(rows: DataFrame, group: str, value: str, cuts: list[Column]) -> DataFrame:
     values = rows.select(group, F.col(value).cast("double").alias("value")).dropna()
-    if values.count() <= SORTED_WHOLE:
+    if (count := values.count()) <= SORTED_WHOLE:
         zoned = values.withColumn("zone", F.lit(0))
     else:
         zoned = _blank_outside_brackets(values, group, len(cuts) + 1)
-    whole_group = Window.partitionBy(group)
     runs = zoned.groupBy(group, "zone", "value").agg(F.count("*").alias("copies"))
-    runs = runs.withColumns(
-        {
-            "last_rank": F.sum("copies").over(whole_group.orderBy("zone", "value")),
-            "size": F.sum("copies").over(whole_group),
-        }
-    )
-    return runs.groupBy(group, "size").agg(F.array(*cuts).alias("cuts"))
+    if 2 * BRACKET_MARGIN * len(cuts) * count > SORTED_BY_ONE_TASK:
+        runs = sum_long_lists(runs, [group], ["zone", "value"], "copies")
+    else:
+        whole_group, copies = Window.partitionBy(group), F.sum("copies")
+        in_order = whole_group.orderBy("zone", "value")
+        runs = runs.withColumns({"so_far": copies.over(in_order), "total": copies.over(whole_group)})
+    ranked = runs.withColumnsRenamed({"so_far": "last_rank", "total": "size"})
+    return ranked.groupBy(group, "size").agg(F.array(*cuts).alias("cuts"))
 
 
 def _blank_outside_brackets(values: DataFrame, group: str, parts: int) -> DataFrame:

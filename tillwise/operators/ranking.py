@@ -49,6 +49,18 @@ def number_long_lists(rows: DataFrame, group: Sequence[str], order: Order) -> Da
     return laid_out.join(shifts, [*group, "_slice"]).select(*rows.columns, position.alias("position"))
 
 
+def sum_long_lists(rows: DataFrame, group: Sequence[str], order: Order, column: str) -> DataFrame:
+    """Like ``number_long_lists``, but add the sum of ``column`` up to each row, ``so_far``, and its ``total``."""
+    laid_out, _ = _sorted_slices(rows, group, order)
+    own, whole_group = F.sum(column), Window.partitionBy(*group)
+    shifts = laid_out.groupBy(*group, "_slice").agg(
+        (F.sum(own).over(whole_group.orderBy("_slice")) - own).alias("_shift"),
+        F.sum(own).over(whole_group).alias("total"),
+    )
+    so_far = F.col("_shift") + own.over(Window.partitionBy(*group, "_slice").orderBy("_place"))
+    return laid_out.join(shifts, [*group, "_slice"]).select(*rows.columns, so_far.alias("so_far"), "total")
+
+
 def sorted_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
     """A stored dictionary that gives each distinct value of ``column`` its place, from 0, in ascending order."""
     laid_out, slices = _sorted_slices(rows.select(column).distinct(), [], [column])
