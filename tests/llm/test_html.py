@@ -84,6 +84,11 @@ def alone(html: str | None) -> str:
     return main_text(html, Template([]))[0]
 
 
+def host_pages(spark, pages: list[tuple[str, str]]):
+    rows = [(f"http://hot.example/{number}", *page) for number, page in enumerate(pages)]
+    return table(spark, rows, url="string", html="string", article="string")
+
+
 def test_pages_without_a_template():
     assert {html: alone(html) for html in ALONE} == ALONE
 
@@ -132,14 +137,44 @@ def test_templates_find_articles_that_no_page_gives_away_alone(spark, request, p
     pages = pages.withColumn("text", F.lit(0)).repartition(4)
 
     templates = deduce_templates(pages)
-    classes = {host: json.loads(template) for host, template in templates.collect()}
-    assert set(classes) == {"big.example", "copies.example"}
-    assert sum("parent" not in entry for entry in classes["big.example"]) == 1
+    classes = [(row.host, json.loads(row.definition)) for row in templates.collect()]
+    assert {host for host, _ in classes} == {"big.example", "copies.example"}
+    assert sum("parent" not in entry for host, entry in classes if host == "big.example") == 1
     extracted = extract_text(pages, templates).collect()
     assert len(extracted) == len(rows)
     assert [row.url for row in extracted if row.text != row.template] == []
 
 
+@pytest.mark.parametrize("plan", ["spark", "nothing_broadcast"])
+def test_rare_layouts_of_a_hot_host_get_their_templates(spark, request, plan):
+    def beside_a_notice(number: int) -> tuple[str, str]:
+        text = prose((number, "note"), 30)
+        return f'<div class="q1"><p>{prose("terms", 200)}</p></div><div class="q2"><p>{text}</p></div>', text
+
+    request.getfixturevalue(plan)
+    rare = [*map(unmarked_page, range(30)), *map(beside_a_notice, range(3))]
+    assert not any(alone(html) == article for html, article in rare)
+    pages = host_pages(spark, [*rare, *map(other_layout, range(2967))])
+    extracted = extract_text(pages, deduce_templates(pages)).collect()
+    assert len(extracted) == 3000
+    assert sum(row.text != row.article for row in extracted) == 0
+
+
+def test_templates_spare_copied_articles_and_fit_unseen_layouts(spark):
+    def framed(number: int, inner: str) -> str:
+        notice, comment = prose("a long notice", 400), prose((number, "comment"), 20)
+        return f'<div class="k1">{notice}</div><div class="k2">{inner}</div><div class="k3"><p>{comment}</p></div>'
+
+    story = prose("story", 90)
+    rows = [(framed(n, f"<p>{prose(n, 90)}</p>"), prose(n, 90)) for n in range(100)]
+    rows += [(framed(n, f'<p id="flood">{story}</p>'), story) for n in range(3)]
+    rows += [(framed(n, f'<div id="storm"><p>Day {n}<p>{story}</div>'), f"Day {n} {story}") for n in range(3)]
+    unseen = (framed(200, f"<blockquote>{story}</blockquote>"), story)
+    templates = deduce_templates(host_pages(spark, rows))
+    extracted = extract_text(host_pages(spark, [*rows, unseen]), templates).collect()
+    assert [row.url for row in extracted if row.text != row.article] == []
+
+
 def test_job_gives_the_article_of_every_page(spark, large_data):
     def article(html: str) -> str:
         inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]

@@ -11,6 +11,8 @@ DOMINANT_SHARE = 0.6
 # How many times the prose of a box counts if it holds an article or main element, and if it holds a title and text.
 LANDMARK_PRIOR = 10
 TITLE_PRIOR = 2
+# Copies of an article differ in less than this share of their prose, as by a date.
+COPY_DIFFERENCE = 0.1
 
 # Within an article, fixed text is a notice only in these. A fixed heading or table cell is part of the article.
 _NOTICE_HOLDERS = {"p", "div", "section", "center"}
@@ -20,13 +22,15 @@ _NOTICE_HOLDERS = {"p", "div", "section", "center"}
 class Arrangement:
     """How a class lies on a page: the ``order`` of its tokens, and the varying prose in the slot after each.
 
-    It ``occurs`` so many times within a slot of the class ``parent``. It is ``valid`` if it has the same order each
-    time, and never starts in one slot of another class to go on in the next.
+    It ``occurs`` so many times within the ``parent_slot`` of the class ``parent``. It is ``valid`` if it has the same
+    order each time, and never starts in one slot of another class to go on in the next.
     """
 
-    parent: int | None
+    parent: int | None = None
+    parent_slot: int = 0
     order: list[int] = field(default_factory=list)
     slots: list[int] = field(default_factory=list)
+    fixed_prose: int = 0
     occurs: int = 0
     valid: bool = True
     next_place: int = 0
@@ -51,7 +55,7 @@ class TokenClasses:
                 continue
             name, size = self.class_of[token]
             if name not in found:
-                found[name] = Arrangement(nest[-1] if nest else None)
+                found[name] = Arrangement(nest[-1], found[nest[-1]].next_place - 1) if nest else Arrangement()
             own = found[name]
             if not own.valid:
                 continue
@@ -65,6 +69,7 @@ class TokenClasses:
             if own.occurs == 1:
                 own.order.append(token)
                 own.slots.append(0)
+            own.fixed_prose += characters
             own.valid = own.order[own.next_place] == token
             own.next_place, own.prose_before = (own.next_place + 1) % size, varying
             if own.next_place == 0 or not own.valid:
@@ -84,13 +89,22 @@ class Template:
 
     def match(self, outline: Outline) -> dict[int, float]:
         """The tokens of the classes that lie on this page as in the template, with their elements' usual prose."""
-        matched = {}
-        for name, own in self.classes.arrange(outline.tokens, outline.prose).items():
-            order, parent = self.expected[name]["tokens"], self.expected[name].get("parent")
-            if own.valid and own.order == order and (own.parent == parent or parent not in self.expected):
+        matched, found = {}, self.classes.arrange(outline.tokens, outline.prose)
+        fitting = {name: own for name, own in found.items() if own.valid and own.order == self.expected[name]["tokens"]}
+        for name, own in fitting.items():
+            parent = self.expected[name].get("parent")
+            if (own.parent == parent or parent not in self.expected) and not self._is_copy(name, fitting):
                 matched |= self.usual_prose[name]
         return matched
 
+    def _is_copy(self, name: int, found: Mapping[int, Arrangement]) -> bool:
+        """Copies of an article with markup of its own form a class. It fills its parent's main slot with fixed text."""
+        own = found[name]
+        if own.parent not in found or found[own.parent].slots[own.parent_slot] > sum(own.slots):
+            return False
+        usual, varying = self.expected[own.parent]["slots"], sum(self.expected[name]["slots"])
+        return usual[own.parent_slot] == max(usual) and varying < COPY_DIFFERENCE * min(max(usual), own.fixed_prose)
+
 
 def main_text(html: str | None, template: Template) -> tuple[str, int]:
     """The text in the article's slots, and how many of the page's tokens the template accounts for."""

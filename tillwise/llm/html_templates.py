@@ -5,12 +5,13 @@ always come together, so they share their vector and form an equivalence class.
 keep their order and nest within each other are the template; all else is what the pages fill into its slots.
 
 No task sees all pages of a host: vectors are compared by a fingerprint that tasks add up, and each page votes on
-the order and nesting of its classes by itself.
+the order and nesting of its classes by itself. Nor does a row hold all classes of a host. A page is given those of
+its layout, the set of its elements' paths, so its template grows with the page and not with the host.
 """
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -26,8 +27,8 @@ from tillwise.llm.html_slots import Template, TokenClasses, main_text
 from tillwise.llm.url_filter import url_host
 from tillwise.sources.folders import materialize
 
-# How many hosts' classes a task keeps unpacked.
-CACHED_HOSTS = 128
+# How many layouts' classes a task keeps unpacked.
+CACHED_LAYOUTS = 128
 # Templates are unpacked once for the pages in this many bytes.
 SLICE_BYTES = 4 << 20
 
@@ -42,33 +43,31 @@ _TALLY = pa.schema(
 
 @dataclass(frozen=True)
 class Evidence:
-    """A class must be on ``min_pages`` different pages of a host and on ``min_share`` of them.
+    """A class must be on ``min_pages`` different pages of a host, however many others the host has.
 
     It is valid if more than ``agreement``, at least a half, of these pages show it in one order and one nesting.
     """
 
     min_pages: int = 3
-    min_share: float = 0.1
     agreement: float = 0.8
 
 
 def deduce_templates(
     pages: DataFrame, evidence: Evidence = Evidence(), url: str = "url", html: str = "html"
 ) -> DataFrame:
-    """A stored table with the ``template`` of each ``host`` that has enough pages, learned from all of them.
+    """A stored table with one row for each class in the template of each ``host``, learned from all its pages.
 
-    A template is a JSON list of classes, each with its ordered ``tokens``, the ``parent`` class that it nests in
-    and the mean prose in its ``slots``. Equal pages count once, and those without a host or html not at all.
+    A class is on the pages that have the element ``path``. Its ``definition`` is JSON with its ordered ``tokens``, the
+    ``parent`` class that it nests in and the mean prose in its ``slots``. Equal pages count once, and those without
+    a host or html not at all.
     """
-    known = pages.select(url_host(url).alias("host"), F.col(html).alias("html")).where(F.col("host") != "").dropna()
-    columns = {"tokens": "array<bigint>", "prose": "array<int>", "counts": "map<bigint, int>"}
-    outlines = with_computed(known.withColumn("page", F.xxhash64("html")), "html", columns, _outlines).drop("html")
-    outlines = materialize(outlines.dropDuplicates(["host", "page"]))
+    columns = {"tokens": "array<bigint>", "prose": "array<int>", "counts": "map<bigint, int>", "paths": "array<bigint>"}
+    outlines = _per_page(pages, url, html, columns, _outlines)
 
-    candidates = _per_host(_frequent_classes(outlines, evidence), F.struct("tokens", "pages"), "candidates")
-    voters = with_lookup(outlines, F.col("host"), candidates, "inner")
+    candidates = _per_layout(outlines, _per_class(_frequent_classes(outlines, evidence)), "candidates")
+    voters = with_lookup(outlines.drop("counts", "paths"), F.col("layout"), candidates, "inner")
     tallies = voters.mapInArrow(_tally, from_arrow_schema(_TALLY))
-    return _per_host(_valid_classes(tallies, evidence), F.struct("tokens", "parent", "slots"), "template")
+    return _per_class(_valid_classes(tallies, evidence))
 
 
 def extract_text(pages: DataFrame, templates: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -79,8 +78,8 @@ def extract_text(pages: DataFrame, templates: DataFrame, url: str = "url", html:
     template's notices and what the markup calls furniture. Where no template fits, as for a host with few pages, the
     page's own prose takes the place of the usual. Null html gives an empty text, and every row gets its own result.
     """
-    template = spare_name(pages, "template")
-    lookup = templates.select("host", F.col("template").alias(template))
+    layout, template = spare_name(pages, "layout"), spare_name(pages, "template")
+    layouts = _per_page(pages, url, html, {"paths": "array<bigint>"}, _layouts)
 
     def extract(rows: pa.StructArray) -> list[pa.Array]:
         stored = rows.field("template").fill_null("[]").dictionary_encode()
@@ -89,39 +88,52 @@ def extract_text(pages: DataFrame, templates: DataFrame, url: str = "url", html:
         texts, matched = zip(*(main_text(page, unpacked[number]) for page, number in own), strict=True)
         return [pa.array(texts, pa.string()), pa.array(matched, pa.int64())]
 
-    attached = with_lookup(pages, url_host(url), lookup)
+    placed = with_lookup(pages, F.xxhash64(url_host(url), html), layouts.select("page", F.col("layout").alias(layout)))
+    attached = with_lookup(placed, F.col(layout), _per_layout(layouts, templates, template)).drop(layout)
     source = F.struct(F.col(html).alias("html"), F.col(template).alias("template"))
     columns = {"text": "string", "template_tokens": "bigint"}
     return with_computed(attached, source, columns, extract, SLICE_BYTES).drop(template)
 
 
+def _per_page(pages: DataFrame, url: str, html: str, columns: Mapping[str, str], compute: Callable) -> DataFrame:
+    """A stored table of each different ``page`` with its ``host``, its ``layout`` and the computed ``columns``."""
+    known = pages.select(url_host(url).alias("host"), F.col(html).alias("html")).where(F.col("host") != "").dropna()
+    read = with_computed(known.withColumn("page", F.xxhash64("host", "html")), "html", columns, compute).drop("html")
+    return materialize(read.dropDuplicates(["page"]).withColumn("layout", F.xxhash64("host", "paths")))
+
+
 def _outlines(pages: pa.Array) -> list[pa.Array]:
     tokens, prose = zip(*((page.tokens, page.prose) for page in map(Outline, pages.to_pylist())), strict=True)
     counts = pa.array([list(Counter(own).items()) for own in tokens], pa.map_(pa.int64(), pa.int32()))
-    return [pa.array(tokens, pa.list_(pa.int64())), pa.array(prose, pa.list_(pa.int32())), counts]
+    return [pa.array(tokens, pa.list_(pa.int64())), pa.array(prose, pa.list_(pa.int32())), counts, _paths(tokens)]
+
+
+def _layouts(pages: pa.Array) -> list[pa.Array]:
+    return [_paths(Outline(page).tokens for page in pages.to_pylist())]
+
+
+def _paths(pages: Iterable[list[int]]) -> pa.Array:
+    """For the tokens of each page, the different ones that open an element, in ascending order."""
+    return pa.array([sorted({token for token in own if token & KIND == OPEN}) for own in pages], pa.list_(pa.int64()))
 
 
 def _frequent_classes(outlines: DataFrame, evidence: Evidence) -> DataFrame:
     """``host``, ``tokens`` and ``pages`` of the classes that are on enough pages and have markup in them.
 
-    Text alone is no class: a passage that several articles quote has a vector of its own. A host has at most
-    1 / ``min_share`` times as many frequent tokens as its mean page has tokens.
+    Text alone is no class: a passage that several articles quote has a vector of its own. The tokens of a class
+    are all on each of its pages, so no class is larger than a page.
     """
     occurrences = outlines.select("host", "page", F.explode("counts").alias("token", "count"))
     vector, pages = F.bit_xor(F.xxhash64("page", "count")).alias("vector"), F.count("*").alias("pages")
     tokens = occurrences.groupBy("host", "token").agg(vector, pages).where(F.col("pages") >= evidence.min_pages)
-
-    hosts = materialize(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
-    often_enough = F.col("pages") >= evidence.min_share * F.col("host_pages")
-    frequent = with_lookup(materialize(tokens), F.col("host"), hosts).where(often_enough)
-    classes = frequent.groupBy("host", "vector", "pages").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    return classes.where(F.exists("tokens", lambda token: token.bitwiseAND(KIND) == OPEN))
+    classes = tokens.groupBy("host", "vector", "pages").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return classes.where(F.exists("tokens", _opens_element))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrange each page's classes, and add up the pages of a batch that arrange a class alike."""
 
-    @lru_cache(CACHED_HOSTS)
+    @lru_cache(CACHED_LAYOUTS)
     def unpack(candidates: str) -> tuple[TokenClasses, dict[int, int]]:
         entries = json.loads(candidates)
         pages = {min(entry["tokens"]): entry["pages"] for entry in entries}
@@ -155,5 +167,21 @@ def _valid_classes(tallies: DataFrame, evidence: Evidence) -> DataFrame:
     return ordered.select("host", "ordered.token", "parent", "ordered.prose").toDF("host", "tokens", "parent", "slots")
 
 
-def _per_host(classes: DataFrame, entry: Column, name: str) -> DataFrame:
-    return materialize(classes.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(entry))).alias(name)))
+def _per_class(classes: DataFrame) -> DataFrame:
+    """Store each class under the ``path`` of one of its elements. Its tokens come together, so any one would do."""
+    path = F.array_min(F.filter("tokens", _opens_element)).alias("path")
+    definition = F.to_json(F.struct(*classes.drop("host").columns)).alias("definition")
+    return materialize(classes.select("host", path, definition))
+
+
+def _per_layout(pages: DataFrame, classes: DataFrame, name: str) -> DataFrame:
+    """A stored table of each ``layout`` among the pages with a JSON list of the classes that are on it."""
+    paths = pages.select("host", "layout", "paths").distinct().withColumn("path", F.explode("paths")).drop("paths")
+    key = F.xxhash64("host", "path")
+    found = with_lookup(paths, key, classes.select(key.alias("element"), "definition"), "inner")
+    listed = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("definition")), ","), F.lit("]"))
+    return materialize(found.groupBy("layout").agg(listed.alias(name)))
+
+
+def _opens_element(token: Column) -> Column:
+    return token.bitwiseAND(KIND) == OPEN
