@@ -401,6 +401,20 @@ def test_a_rerun_takes_in_the_files_that_have_come_since(spark, awkward_data, tm
     assert_same_rows(result, sql_table(awkward_data, statement))
 
 
+def test_interactions_are_refreshed_without_a_copy_of_the_log(spark, awkward_data, tmp_path, folder):
+    result = streams.stream_interaction_refresh(spark, awkward_data, folder.path)
+    assert_same_rows(result, sql_table(awkward_data, streams_sql.STREAM_INTERACTION_REFRESH))
+    written = [pq.read_schema(path).names for path in tmp_path.rglob("*.parquet")]
+    assert written
+    assert not any("event_time" in columns for columns in written)
+
+
+def test_interactions_that_came_from_a_copy_are_not_counted_again(spark, awkward_data, folder):
+    (folder / "input").create()
+    with pytest.raises(ValueError, match="count twice"):
+        streams.stream_interaction_refresh(spark, awkward_data, folder.path)
+
+
 def test_a_file_that_is_replaced_after_its_playback_is_refused(spark, tmp_path, folder):
     def play(rows):
         events = read_table(spark, write_tables(tmp_path / "data", shop_events=rows), "shop_events")

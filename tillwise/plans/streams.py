@@ -107,20 +107,14 @@ def stream_rfm_metrics(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_interaction_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    parts: int = 3,
-    weighting: Weighting = DEFAULT_WEIGHTING,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weighting: Weighting = DEFAULT_WEIGHTING
 ) -> DataFrame:
-    """Bring the interaction matrix up to date with the new files of the event log, which arrive in ``parts``."""
+    """Bring the interaction matrix up to date with the new files of the event log, read where they lie."""
     folder = job_folder(spark, output_dir)
+    if (folder / "input").exists():
+        raise ValueError(f"{folder.path} was fed from a copy of the event log, whose events would now count twice")
     matrix = InteractionRefresh(folder, weighting)
-    replay = Replay(read_table(spark, data_dir, "shop_events").select(*INTERACTION_INPUT), folder / "input", parts)
-    for _ in replay.arrivals():
-        matrix.catch_up(replay.stream())
-    # A run that was stopped may have let its last part arrive without merging it.
-    matrix.catch_up(replay.stream())
+    matrix.catch_up(table_stream(spark, data_dir, "shop_events").select(*INTERACTION_INPUT))
     return matrix.read()
 
 
