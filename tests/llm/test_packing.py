@@ -110,6 +110,14 @@ def test_a_key_with_most_rows_is_spread_over_lots(spark):
     assert lots.max() < 100
 
 
+@pytest.mark.parametrize("count", [200, 2000])
+def test_light_sequences_of_different_lots_are_joined(spark, count):
+    rows = [(number, 0, 1) for number in range(count)]
+    packed = pack_pieces(table(spark, rows, doc_id="bigint", piece="int", length="bigint"), capacity=10, lot_size=50)
+    assert tuples(packed.drop("sequence_id", "offset")) == rows
+    assert count_sequences(packed, 10) == count // 10
+
+
 def test_a_piece_that_cannot_fit_fails_the_job(spark):
     with pytest.raises(PythonException, match="from 1 to 10"):
         pack_pieces(table(spark, [(1, 0, 11)], doc_id="bigint", piece="int", length="bigint"), capacity=10).collect()

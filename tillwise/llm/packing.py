@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillwise.functions.evaluation import spare_name
@@ -24,9 +25,12 @@ from tillwise.llm.frames import columns_except, once_per_worker, with_computed,
 from tillwise.llm.word_memo import SLICE_BYTES, WordMemo
 from tillwise.session import task_count
 from tillwise.sources.folders import materialize
+from tillwise.sources.tables import union_all
 
 # The fewest lots that justify another task, and the most that one task should pack in turn.
 LOTS_PER_TASK = (1, 32)
+# The most lots whose lightest sequences are pooled in one further lot.
+POOLED_LOTS = 16
 
 _PIECE = "piece: int, start: bigint, length: bigint, ids: binary"
 
@@ -71,9 +75,10 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, key: str = "doc_id",
     Other columns are carried along, so drop ``ids`` if only the plan is wanted. No rows give no rows.
 
     The pieces are dealt by hash into lots of about ``lot_size``. Each lot is thus a fair mix of all lengths and is
-    packed on its own, which costs less than one sequence per lot. Equal lengths are placed in the order of their keys.
+    packed on its own, with equal lengths in the order of their keys. The lots then pool their lightest sequences in
+    ever fewer lots of that size, down to one, and the search goes on in each. No such step adds a sequence.
     """
-    lot, row, parts = (spare_name(pieces, purpose) for purpose in ("lot", "row", "parts"))
+    lot, row, parts, light = (spare_name(pieces, purpose) for purpose in ("lot", "row", "parts", "light"))
     kept = columns_except(pieces, ["sequence_id", "offset"])
     stored = materialize(pieces.select(*kept, F.monotonically_increasing_id().alias(row)))
     lots = max(math.ceil(stored.count() / lot_size), 1)
@@ -81,19 +86,44 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, key: str = "doc_id",
 
     # Only rows that repeat a key can swell a lot. Their stored row numbers tell them apart.
     swollen = dealt.groupBy(lot).agg(F.floor(F.count("*") / lot_size).alias(parts)).where(F.col(parts) > 1)
+    swollen = materialize(swollen)
     part = F.coalesce(F.pmod(F.xxhash64(row), F.col(parts)), F.lit(0))
-    dealt = with_lookup(dealt, F.col(lot), materialize(swollen))
+    dealt = with_lookup(dealt, F.col(lot), swollen)
     dealt = dealt.withColumn(lot, F.col(lot) + lots * part).drop(row, parts)
+    lot_numbers = lots * (swollen.agg(F.max(parts)).first()[0] or 1)
+    pooled = min(lot_numbers, POOLED_LOTS)
 
-    def pack(rows: pa.Table) -> pa.Table:
+    def place(rows: pa.Table, start: dict[int, list[int]]) -> pa.Table:
         rows = rows.sort_by([(key, "ascending"), ("piece", "ascending")])
-        numbers, offsets = _places(rows["length"].to_pylist(), capacity)
-        sequences = rows[lot].to_numpy() << 32 | numbers
-        return rows.drop_columns(lot).append_column("sequence_id", [sequences]).append_column("offset", [offsets])
+        bins = improve(list(start.values()), capacity)
+        numbers, offsets = _places(rows["length"].to_pylist(), bins)
+        rows = rows.append_column("sequence_id", [np.array(list(start))[numbers]]).append_column("offset", [offsets])
+        return rows.append_column(light, [_lightest(bins, capacity, lot_size // pooled)[numbers]])
 
-    schema = dealt.drop(lot).schema.add("sequence_id", "long").add("offset", "long")
-    tasks = task_count(pieces.sparkSession, lots, *LOTS_PER_TASK)
-    return dealt.repartition(tasks, lot).groupBy(lot).applyInArrow(pack, schema)
+    def pack(rows: pa.Table) -> pa.Table:
+        lengths = rows["length"].to_pylist()
+        if not all(length and 0 < length <= capacity for length in lengths):
+            raise ValueError(f"every piece must have a length from 1 to {capacity}")
+        return place(rows, dict(enumerate(best_fit(lengths, capacity), rows[lot][0].as_py() << 32)))
+
+    def repack(rows: pa.Table) -> pa.Table:
+        start = defaultdict(list)
+        for sequence, length in sorted(zip(rows["sequence_id"].to_pylist(), rows["length"].to_pylist(), strict=True)):
+            start[sequence].append(length)
+        return place(rows.drop_columns(["sequence_id", "offset", light]), start)
+
+    def per_lot(rows: DataFrame, count: int, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        tasks = task_count(pieces.sparkSession, count, *LOTS_PER_TASK)
+        return rows.repartition(tasks, lot).groupBy(lot).applyInArrow(work, schema)
+
+    schema = StructType(list(dealt.schema)).add("sequence_id", "long").add("offset", "long").add(light, "boolean")
+    packed, settled = per_lot(dealt, lots, pack), []
+    while lot_numbers > 1:
+        packed, lot_numbers = materialize(packed), math.ceil(lot_numbers / pooled)
+        settled.append(packed.where(~F.col(light)))
+        pools = packed.where(F.col(light)).withColumn(lot, F.floor(F.col(lot) / pooled))
+        packed = per_lot(pools, min(lots, lot_numbers), repack)
+    return union_all(*settled, packed).drop(lot, light)
 
 
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -112,15 +142,13 @@ def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
-def _places(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def _places(lengths: list[int], bins: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The number of the bin that each length goes into, and its offset there."""
-    if not all(length and 0 < length <= capacity for length in lengths):
-        raise ValueError(f"every piece must have a length from 1 to {capacity}")
     waiting = defaultdict(list)
     for place in reversed(range(len(lengths))):
         waiting[lengths[place]].append(place)
     numbers, offsets = np.zeros((2, len(lengths)), np.int64)
-    for number, sizes in enumerate(improve(best_fit(lengths, capacity), capacity)):
+    for number, sizes in enumerate(bins):
         offset = 0
         for size in sizes:
             place = waiting[size].pop()
@@ -129,6 +157,17 @@ def _places(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return numbers, offsets
 
 
+def _lightest(bins: list[list[int]], capacity: int, items: int) -> np.ndarray:
+    """Mark underfull bins from the lightest up, until they hold more than so many ``items``."""
+    marked = np.zeros(len(bins), bool)
+    for fill, number in sorted((sum(sizes), number) for number, sizes in enumerate(bins)):
+        if fill == capacity or items < 0:
+            break
+        marked[number] = True
+        items -= len(bins[number])
+    return marked
+
+
 def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function that gives the ids of all texts in one array, and how many each text has."""
     # Spark already runs one task per core.
