@@ -97,6 +97,23 @@ def test_nothing_to_search(spark, either_path):
     assert approximate_neighbours(some.limit(0), ShortestDistances(3)).isEmpty()
 
 
+@pytest.mark.parametrize("shard_items", [7000, 12_000])
+def test_shards_reach_their_tasks_without_being_collected(spark, nothing_broadcast, monkeypatch, shard_items):
+    rng = np.random.default_rng(5)
+    items, queries = rng.integers(0, 99, (24_000, 4)).astype(float), rng.integers(0, 99, (300, 4)).astype(float)
+    asked = vector_table(spark, "query_id", np.arange(300), queries).selectExpr("*", "-query_id AS task")
+    catalogue = vector_table(spark, "item_id", np.arange(24_000), items)
+    with monkeypatch.context() as patch:
+        for name in ("toArrow", "toPandas", "collect", "toLocalIterator"):
+            patch.setattr(type(catalogue), name, lambda _: pytest.fail("the items were collected"))
+        found = exact_matches(asked, catalogue, HighestRatings(3), Tiling(items=shard_items))
+    assert tuples(found, "query_id", "task", "position", "item_id", "value") == [
+        (query_id, -query_id, position, item_id, ratings[item_id])
+        for query_id, ratings in enumerate(queries @ items.T)
+        for position, item_id in enumerate(np.argsort(-ratings, kind="stable")[:3], 1)
+    ]
+
+
 @pytest.mark.parametrize("shape", ["uniform", "a third equal", "a third nearly equal", "few"])
 def test_approximate_neighbours_find_most(spark, shape):
     rng = np.random.default_rng(2)

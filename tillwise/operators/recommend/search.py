@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.functions.evaluation import spare_name
 from tillwise.functions.numbers import draw, held_out
 from tillwise.functions.vectors import norm
 from tillwise.operators.joins import broadcast_rows, join_lookup
@@ -49,22 +50,16 @@ DEFAULT_TILING = Tiling()
 def exact_matches(queries: DataFrame, items: DataFrame, goal: Goal, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
     """The true best matches among all items. Both tables are counted, so they should be stored or materialized.
 
-    The items are broadcast, and never shuffled. Too many for one broadcast are cut into shards, which take turns
-    on the executors, and the winners of the shards are merged.
+    Few items are broadcast. Too many for that are cut into shards, which meet the queries in one shuffle, and the
+    winners of the shards are merged.
     """
     spark, item_count = queries.sparkSession, items.count()
     shards = 1 if item_count <= broadcast_rows(spark) else math.ceil(item_count / tiling.items)
-    dealt = queries.repartition(task_count(spark, queries.count() * item_count // shards, *SCORES_PER_TASK), "query_id")
-    if shards == 1:
-        return _search_broadcast(dealt, spark.sparkContext.broadcast(item_arrays(items.toArrow(), goal)), goal)
-
-    winners = []
-    for shard in range(shards):
-        part = items.where(draw(shards, 0, "item_id") == shard)
-        shared = spark.sparkContext.broadcast(item_arrays(part.toArrow(), goal))
-        winners.append(materialize(_search_broadcast(dealt, shared, goal)))
-        shared.destroy()
-    return _merge(union_all(*winners), goal)
+    tasks = task_count(spark, queries.count() * item_count, *SCORES_PER_TASK)
+    if shards > 1:
+        return _merge(_search_shards(queries, items, goal, shards, math.ceil(tasks / shards)), goal)
+    dealt = queries.repartition(tasks, "query_id")
+    return _search_broadcast(dealt, spark.sparkContext.broadcast(item_arrays(items.toArrow(), goal)), goal)
 
 
 def highest_ratings(
@@ -158,6 +153,28 @@ def _search_broadcast(queries: DataFrame, items: Broadcast, goal: Goal) -> DataF
     return queries.mapInArrow(search, schema)
 
 
+def _search_shards(queries: DataFrame, items: DataFrame, goal: Goal, shards: int, lanes: int) -> DataFrame:
+    """Each task holds one of the ``shards`` of the items, and one of the ``lanes`` of the queries streams past it."""
+    schema, task = _result_schema(queries), spare_name(queries, "task")
+    arrow_schema = to_arrow_schema(schema)
+    first, lane = draw(shards, 0, "item_id") * lanes, draw(lanes, 0, "query_id")
+    held = items.select("item_id", "vector", F.explode(F.sequence(first, first + lanes - 1)).alias(task))
+    asking = queries.withColumn(task, F.explode(F.sequence(lane, F.lit(shards * lanes - 1), F.lit(lanes))))
+    both = held.unionByName(asking, allowMissingColumns=True).repartitionById(shards * lanes, F.col(task).cast("int"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = []
+        for batch in batches:
+            first_query = len(batch) - batch["item_id"].null_count
+            shard.append(batch[:first_query].select(["item_id", "vector"]))
+            if first_query < len(batch):
+                arrays = item_arrays(pa.Table.from_batches(shard), goal)
+                for asked in chain([batch[first_query:]], batches):
+                    yield from batch_matches(asked, *arrays, goal, arrow_schema)
+
+    return both.sortWithinPartitions(F.isnull("item_id")).mapInArrow(search, schema)
+
+
 def _search_tiles(queries: DataFrame, items: DataFrame, goal: Goal, merge: bool) -> DataFrame:
     """Search within each ``cell``, its queries cut into ``blocks`` parts and its items into ``shards`` parts."""
 
