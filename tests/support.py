@@ -4,7 +4,7 @@ import io
 import json
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -149,6 +149,25 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the ``with`` block, holds Spark's figures for each stage that was completed within it."""
+    context, stages = spark.sparkContext, []
+    tag = f"measured-{spark._jvm.java.util.UUID.randomUUID()}"
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    inner = spark._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    # Spark soon forgets the stages that it has skipped.
+    known = filter(context.statusTracker().getStageInfo, numbers)
+    stages += [stage for stage in map(inner.statusStore().lastStageAttempt, known) if stage.numCompleteTasks()]
+
+
 def neighbour_recall(found: pd.DataFrame, ids, vectors: np.ndarray, count: int = 49) -> float:
     """Check lists of other products for true distances and order, and give their mean recall by brute force."""
     place, wanted, hits = pd.Index(ids), min(count, len(ids) - 1), 0
