@@ -15,7 +15,7 @@ from tillwise.operators.joins import join_lookup
 from tillwise.operators.ranking import number_short_lists
 from tillwise.operators.recommend.candidates import NEIGHBOURS, USER_CANDIDATES, nearest_products, top_products
 from tillwise.operators.recommend.factors import FactorModel
-from tillwise.session import concurrently
+from tillwise.session import concurrently, task_count
 from tillwise.sources.folders import materialize
 
 # The rating and the purchases per view that count as a full score of 1.
@@ -25,6 +25,8 @@ FULL_CONVERSION = 0.075
 LARGEST_DISTANCE = math.sqrt(2)
 # A similar product that is not among the user's candidates gets this share of the lowest score of those that are.
 UNMATCHED_SHARE = 0.9
+# The fewest entries of blended lists that justify another task, and about the most that one task should sort.
+ENTRIES_PER_TASK = (50_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -94,18 +96,25 @@ def exclude_seen(recommendations: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def blend(
-    requests: DataFrame, similar: DataFrame, tastes: DataFrame, weights: ScoreWeights = DEFAULT_WEIGHTS
+    requests: DataFrame,
+    similar: DataFrame,
+    tastes: DataFrame,
+    weights: ScoreWeights = DEFAULT_WEIGHTS,
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """For each request, rank the viewed product's neighbours by the mean of their own and the user's score.
 
     ``similar`` holds the rows of ``score_neighbours`` with each product's ``features``, and ``tastes`` those of
     ``Ranker.tastes``; both should be stored or materialized. A neighbour is among the user's candidates if it rates
     no worse than the last of them, so the candidates themselves are never joined. Each distinct visit, a user on a
-    product page, is ranked once however often it is requested.
+    product page, is ranked once however often it is requested. ``neighbours``, the length of a list, sizes the tasks.
     """
     visit = ["user_id", "anchor_id"]
     viewing = requests.withColumnRenamed("product_id", "anchor_id").where(F.isnotnull("anchor_id"))
     visits = join_lookup(viewing.select(*visit).distinct(), tastes, "user_id", "left", keys_like=viewing)
+    # Spark would size the tasks by the visits, unaware that each is about to become a whole list.
+    tasks = task_count(requests.sparkSession, viewing.count() * neighbours, *ENTRIES_PER_TASK)
+    visits = visits.repartition(tasks, *visit)
 
     rating, last = F.col("rating"), F.col("last_rating")
     in_reach = last.isNull() | (rating > last) | (rating == last) & (F.col("product_id") <= F.col("last_product_id"))
@@ -158,7 +167,7 @@ class Ranker:
             lambda: materialize(join_lookup(scores, model.products, "product_id", costly=True)),
             lambda: materialize(self.tastes(model, viewing)),
         ]
-        return blend(viewing, *concurrently(requests.sparkSession, halves), self.weights)
+        return blend(viewing, *concurrently(requests.sparkSession, halves), self.weights, self.neighbours)
 
     def tastes(self, model: FactorModel, requests: DataFrame) -> DataFrame:
         """One row per requested user of the model: their vector ``taste``, their habit, and their last candidate.
